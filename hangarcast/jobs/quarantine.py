@@ -1,0 +1,24 @@
+"""Setting unusable input aside."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from hangarcast.runtime import write_table
+from hangarcast.sources.versions import Version
+
+log = logging.getLogger(__name__)
+
+QUARANTINE = "quarantine"
+
+
+def quarantine(rows: DataFrame, version: Version, name: str) -> DataFrame:
+    """Write rows to a run's quarantine, report how many there are and return the table."""
+    path = version.path(f"{QUARANTINE}/{name}")
+    stored = write_table(rows.hint("rebalance"), path)
+    count = stored.count()
+    if count:
+        log.warning("Set %d rows aside in %s", count, path)
+    return stored

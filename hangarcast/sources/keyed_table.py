@@ -1,0 +1,154 @@
+"""Upserts on plain Parquet, for the incremental and streaming jobs.
+
+A load writes only the rows it changes, as one finished version of the table's folder; reading
+takes each key's newest row. A load therefore costs what it changes plus a look at the days it
+touches, is applied wholly or not at all, and can be recognized by its name after a restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hangarcast.functions.times import ALL_DAYS, Period, month_start
+from hangarcast.runtime import cached, literal_table, run_together
+from hangarcast.sources.versions import Version, VersionedFolder
+
+_ROWS = "rows"
+_COMPACTED = "compacted"
+_BOOKKEEPING = "_withdrawn boolean, _version int, _day date, _month date"
+
+Records = Mapping[str, DataFrame]
+
+
+class KeyedTable:
+    """A stored table with one current row per key.
+
+    ``dated_by`` derives a day from the key columns. Rows are filed by month and sorted by that
+    day, which lets lookups skip all other days.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], dated_by: Column
+    ) -> None:
+        self.location = location
+        self.key = list(key)
+        self._spark = spark
+        self._folder = VersionedFolder(spark, location)
+        self._stored_schema = f"{schema}, {_BOOKKEEPING}"
+        self._columns = StructType.fromDDL(schema).names
+        self._values = [name for name in self._columns if name not in key]
+        self._day = F.coalesce(dated_by, F.lit("1970-01-01").cast("date"))
+
+    def is_new(self) -> bool:
+        """Whether no load has finished yet."""
+        return not self._folder.versions()
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name has finished."""
+        return self._folder.tagged(load) is not None
+
+    def read(self, period: Period = ALL_DAYS) -> DataFrame:
+        """The current rows of a period. Later loads do not change the returned DataFrame."""
+        months = period.from_month_start().covers(F.col("_month"))
+        return self._current(lambda stored: stored.where(months & period.covers(F.col("_day"))))
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match ``wanted`` on the key, or on the part that dates a row."""
+        if self.is_new():
+            return self.read()
+        on = list(on or self.key)
+        days = wanted.agg(F.collect_set(self._day)).first()[0]
+        months = {day.replace(day=1) for day in days}
+        touched = F.col("_month").isin(months) & F.col("_day").isin(days)
+        keys = wanted.select(*on).distinct()
+        return self._current(lambda stored: stored.where(touched).join(keys, on, "left_semi"))
+
+    def records(self, name: str) -> DataFrame:
+        """All rows that the loads so far have recorded under a name."""
+        loads = [version for version in self._folder.versions() if version.tag != _COMPACTED]
+        return self._spark.read.parquet(*(version.path(name) for version in loads))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        load: str,
+        *,
+        withdrawn: Column | None = None,
+        records: Records | None = None,
+    ) -> None:
+        """Set the row of each key in ``rows``, or withdraw it where ``withdrawn`` holds.
+
+        ``records``, such as quarantined rows, are stored with the load and share its fate.
+        """
+        if load == _COMPACTED:
+            raise ValueError(f"The load name {load!r} is reserved")
+        self._write(rows, load, withdrawn, records or {})
+
+    def merge(
+        self,
+        rows: DataFrame,
+        load: str,
+        combine: Callable[[DataFrame], DataFrame],
+        records: Records | None = None,
+    ) -> None:
+        """Fold rows into the table. ``combine`` reduces any rows of the table to one per key."""
+        if self.is_new():
+            self.upsert(combine(rows), load, records=records)
+            return
+        with cached(combine(rows)) as arrived:
+            self.upsert(combine(self.lookup(arrived).unionByName(arrived)), load, records=records)
+
+    def replace(self, before: DataFrame, after: DataFrame, load: str) -> None:
+        """Turn the current rows ``before`` into ``after``, writing only the difference."""
+        old = before.select(*self.key, F.struct(*self._values).alias("old"))
+        new = after.select(*self.key, F.struct(*self._values).alias("new"))
+        changed = old.join(new, self.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        self.upsert(changed.select("*", "new.*"), load, withdrawn=F.col("new").isNull())
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, so that reads skip all earlier loads."""
+        self._write(self.read(), _COMPACTED, None, {})
+
+    def _write(self, rows: DataFrame, tag: str, withdrawn: Column | None, records: Records) -> None:
+        with self._folder.publish(tag) as version:
+            stamped = rows.select(
+                *self._columns,
+                (F.lit(False) if withdrawn is None else withdrawn).alias("_withdrawn"),
+                F.lit(version.number).alias("_version"),
+                self._day.alias("_day"),
+                month_start(self._day).alias("_month"),
+            )
+            # Starting from the empty table moves the write to the table's own session. That of
+            # a stateful stream has no adaptive execution, which sizes the files.
+            filed = self._stored([]).unionByName(stamped).hint("rebalance", "_month")
+            writer = filed.sortWithinPartitions("_month", "_day").write.partitionBy("_month")
+            run_together(
+                self._spark,
+                partial(writer.parquet, version.path(_ROWS)),
+                *(partial(df.write.parquet, version.path(name)) for name, df in records.items()),
+            )
+
+    def _stored(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            return literal_table(self._spark, [], self._stored_schema)
+        reader = self._spark.read.schema(self._stored_schema)
+        # Lets one scan span several folders that each have their own month partitions.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(version.path(_ROWS) for version in versions))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._folder.versions()
+        base = max((v.number for v in versions if v.tag == _COMPACTED), default=0)
+        live = [version for version in versions if version.number >= base]
+        rows = narrow(self._stored(live))
+        if len(live) > 1:
+            changing = [*self._values, "_withdrawn"]
+            rows = rows.groupBy(*self.key).agg(
+                *(F.max_by(name, "_version").alias(name) for name in changing)
+            )
+        return rows.where(~F.col("_withdrawn")).select(*self._columns)
