@@ -122,10 +122,8 @@ def _listed_categories(
     table does the same with ``left_values``, so the two agree even on values unseen in training.
     """
     left, right = set(split.leftCategories()), set(split.rightCategories())
-    if known is None:
-        is_left = len(left) <= len(right)
-        return tuple(sorted(left if is_left else right)), is_left
-    code_of_new_values = len(known)
-    is_left = code_of_new_values not in left
+    is_left = len(left) <= len(right)
     listed = left if is_left else right
-    return tuple(sorted(value for value, code in known.items() if code in listed)), is_left
+    if known is not None:
+        listed = {value for value, code in known.items() if code in listed}
+    return tuple(sorted(listed)), is_left

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import HORIZON_DAYS, UNSCHEDULED_KINDS, WATCHED_SUBSYSTEM
@@ -32,12 +32,19 @@ def unscheduled_events(
 ) -> DataFrame:
     """The events to warn of, in one subsystem or, given None, in all. Text compares exactly."""
     require_columns(log, LOG_COLUMNS, "maintenance log")
-    wanted = all_present(LOG_COLUMNS) & F.col("kind").isin(*kinds)
+    wanted = all_present(LOG_COLUMNS) & _is_exactly("kind", kinds)
     if subsystem is not None:
-        wanted &= F.col("subsystem") == subsystem
+        wanted &= _is_exactly("subsystem", [subsystem])
     return dated_events(log.where(wanted))
 
 
+def _is_exactly(name: str, values: Sequence[str]) -> Column:
+    # Spark leaves the first test to the source, but a database may ignore case or trailing
+    # spaces. The second cannot be pushed down, so Spark applies it to the rows that come back.
+    text = F.col(name)
+    return text.isin(*values) & F.array_contains(F.lit(list(values)), text.cast("string"))
+
+
 def log_end(log: DataFrame) -> DataFrame:
     """One row with the last day on which any event began: nothing is known beyond it."""
     return dated_events(log).agg(F.max("event_day").alias("log_end"))

@@ -74,8 +74,8 @@ def _range_totals(
 ) -> DataFrame:
     # The source partition breaks ties, so that even one repeated value is spread out. Both
     # partition numbers are written down, because a recomputation could deal them differently.
-    tagged = materialize(rows.withColumn("_source", F.spark_partition_id()))
-    in_ranges = tagged.repartitionByRange(*group, order, "_source").drop("_source")
+    tagged, tasks = materialize(rows.withColumn("_source", F.spark_partition_id())), _tasks(rows)
+    in_ranges = tagged.repartitionByRange(tasks, *group, order, "_source").drop("_source")
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
 
     piece = [*group, "_range"]
@@ -86,7 +86,7 @@ def _range_totals(
         F.struct(*(F.col(f"{a}_total").alias(a) for a in amounts)).alias("_all"),
     )
     return (
-        _window_totals(ranged, piece, order, amounts)
+        _window_totals(ranged.repartitionById(tasks, "_range"), piece, order, amounts)
         .join(offsets, piece)
         .withColumns({f"{a}_so_far": F.col(f"_before.{a}") + F.col(f"{a}_so_far") for a in amounts})
         .withColumns({f"{a}_total": F.col(f"_all.{a}") for a in amounts})
@@ -107,10 +107,13 @@ def identify_rows(
     counted = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
     block_starts = F.sequence(F.lit(1), "_copies", F.lit(task_rows))
     # A fixed task count, because the blocks are far smaller than the rows they stand for.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = counted.withColumn("_first", F.explode(block_starts)).repartition(
-        tasks, *content, "_first"
+        _tasks(rows), *content, "_first"
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + task_rows - 1, "_copies"))
     copies = blocks.withColumn("_copy", F.explode(numbers))
     return copies.select(F.xxhash64(*(by or content), "_copy").alias(name), *content)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -47,12 +47,15 @@ def normalize_measures(usage: DataFrame) -> DataFrame:
 
     Nulls stay null and implausible values are not corrected.
     """
+    hours, cycles, delay, out_of_service = (
+        F.col(COLUMN_NAMES[name]).try_cast("double") for name in WAREHOUSE_MEASURES
+    )
     return usage.withColumns(
         {
-            "flight_hours": round_hundredths(F.col("flight_hours").try_cast("double")),
-            "flight_cycles": F.col("flight_cycles").try_cast("int"),
-            "delayed_minutes": F.col("delayed_minutes").try_cast("int"),
-            "unscheduled_out_of_service": F.bround("unscheduled_out_of_service").try_cast("int"),
+            "flight_hours": round_hundredths(hours),
+            "flight_cycles": cycles.try_cast("int"),
+            "delayed_minutes": delay.try_cast("int"),
+            "unscheduled_out_of_service": F.rint(out_of_service).try_cast("int"),
         }
     )
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,13 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that ``explain`` prints; after an action, the one that adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same column names, types and rows as the statement gives."""
     with connect(data_dir) as connection:
