@@ -27,15 +27,6 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number with optional padding as a double; null for any other text.
-
-    A plain cast is too lenient: it also accepts ``NaN``, ``41.7F`` and hexadecimal.
-    """
-    padded = rf"\A[ \t\r]*{DECIMAL_NUMBER}[ \t\r]*\z"
-    return F.when(text.rlike(padded), text.try_cast("double"))
-
-
 def round_hundredths(value: Column) -> Column:
     """Round a double below 1e13 to two places by its exact binary value, ties to even.
 

@@ -83,14 +83,20 @@ def days_up_to(day: Column, length: int) -> Column:
     return F.array(*(F.date_sub(day, back) for back in reversed(range(length))))
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
-    """Exact microseconds between two clock times, blind to daylight saving."""
-    return ((later - earlier).cast("decimal(20,6)") * 1_000_000).cast("long")
+def minutes(count: int) -> Column:
+    """A length of time to add to a clock time."""
+    return F.make_dt_interval(mins=F.lit(count))
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The exact seconds between two clock times as a decimal, blind to daylight saving."""
+    return (later - earlier).cast("decimal(18,6)")
 
 
 def clock_micros(ts: Column) -> Column:
-    """A clock time as microseconds since 1970."""
-    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+    """A clock time as a double that holds the whole microseconds since 1970."""
+    seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+    return F.rint(seconds.cast("double") * 1e6)
 
 
 def trailing_days(first: int, last: int) -> WindowSpec:

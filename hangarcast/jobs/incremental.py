@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
-from hangarcast.jobs.quarantine import QUARANTINE
+from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import sensor_files
 from hangarcast.operators.labels import first_logged_cover
 from hangarcast.operators.utilization import WAREHOUSE_KEY, latest_rows, rows_without_key
 from hangarcast.runtime import cached, materialize
 from hangarcast.sources import schemas
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import KeyedTable
 
 MERGED_FILES = "merged_files"
 
@@ -30,16 +30,23 @@ def totals_table(spark: SparkSession, location: str) -> KeyedTable:
 def merge_sensor_files(table: KeyedTable, files: DataFrame, load: str = "merge") -> None:
     """Add files to a ``totals_table``, skipping those whose name it has seen.
 
-    Pass the files that arrived since the last load; an overlap costs only their parsing. The
-    sums, the names and the faults are stored together, so no file is lost or counted twice.
+    Pass the files that arrived since the last load; an overlap costs only their parsing.
     """
     with cached(sensor_files.tally_files(files)) as offered:
         new = offered if table.is_new() else _not_merged(offered, table.records(MERGED_FILES))
-        records = {
-            MERGED_FILES: new.where(F.col("line_no") == 0).select("file_name", "day"),
-            QUARANTINE: sensor_files.file_faults(new),
-        }
-        table.merge(sensor_files.file_totals(new), load, sensor_files.add_totals, records)
+        add_tally(table, new, load)
+
+
+def add_tally(table: KeyedTable, tally: DataFrame, load: str) -> None:
+    """Add tallied files that are known to be new to a ``totals_table``.
+
+    Their sums, names and faults are stored together, so no file is lost or counted twice.
+    """
+    records = {
+        MERGED_FILES: tally.select("file_name", "day").sortWithinPartitions("day"),
+        QUARANTINE: sensor_files.file_faults(tally),
+    }
+    table.merge(sensor_files.file_totals(tally), load, sensor_files.add_totals, records)
 
 
 def _not_merged(tally: DataFrame, merged: DataFrame) -> DataFrame:
@@ -93,7 +100,7 @@ def correct_labels(
     Returns the corrections. Only the days that these events cover are read or written.
     """
     covered = materialize(first_logged_cover(late_events, horizon_days))
-    negatives = table.lookup(covered).where(F.col("label") == 0)
+    negatives = table.lookup(covered, AIRCRAFT_DAY).where(F.col("label") == 0)
     corrections = materialize(covered.join(negatives, list(AIRCRAFT_DAY), "left_semi"))
     table.upsert(corrections.withColumn("label", F.lit(1)), "corrections")
     return corrections

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.times import Period, as_date
-from hangarcast.jobs.quarantine import quarantine
+from hangarcast.jobs.output import publishing
 from hangarcast.jobs.sensor_input import SENSOR_FAULTS, SensorMode, load_means
 from hangarcast.operators.daily_means import usable_stored_means
 from hangarcast.operators.sensor_files import file_faults, file_readings, tally_files
-from hangarcast.runtime import run_together, write_table
 from hangarcast.sources import Source
 from hangarcast.sources.mean_store import MEANS, write_means
-from hangarcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +34,9 @@ def ingest(spark: SparkSession, files: Source, store: str, *, tag: str = "run")
     means.
     """
     means, faults = load_means(files.read(spark), SensorMode.FILES)
-    with VersionedFolder(spark, store).publish(tag) as version:
-        written, _ = run_together(
-            spark,
-            lambda: write_means(means, version.path(MEANS)),
-            lambda: quarantine(faults, version, SENSOR_FAULTS),
-        )
+    with publishing(spark, store, tag) as out:
+        out.quarantine(faults, SENSOR_FAULTS)
+        written = write_means(means, out.path(MEANS))
     stored = usable_stored_means(written.read(spark))
     for row in sample_means(stored).collect():
         log.info("Sample mean: aircraft %s on %s: %.3f", *row)
@@ -66,13 +61,10 @@ def backfill(
     in_range = period.covers(F.col("day"))
     earlier, unusable = load_means(stored.read(spark), SensorMode.STORE)
     rebuilt, faults = load_means(files.read(spark), SensorMode.FILES, period)
-    with VersionedFolder(spark, store).publish("backfill") as version:
-        written, *_ = run_together(
-            spark,
-            lambda: write_means(earlier.where(~in_range).unionByName(rebuilt), version.path(MEANS)),
-            lambda: quarantine(unusable, version, "stored_rows"),
-            lambda: quarantine(faults, version, SENSOR_FAULTS),
-        )
+    with publishing(spark, store, "backfill") as out:
+        out.quarantine(unusable, "stored_rows")
+        out.quarantine(faults, SENSOR_FAULTS)
+        written = write_means(earlier.where(~in_range).unionByName(rebuilt), out.path(MEANS))
     origin = F.when(in_range, "rebuilt").otherwise("kept")
     return usable_stored_means(written.read(spark)).withColumn("origin", origin)
 
@@ -80,12 +72,12 @@ def backfill(
 def extract_readings(spark: SparkSession, files: Source, output: str) -> DataFrame:
     """Publish every reading of the files as a typed table, and return it."""
     readings = file_readings(files.read(spark))
-    with VersionedFolder(spark, output).publish() as version:
-        return write_table(readings, version.path("readings"))
+    with publishing(spark, output) as out:
+        return out.write(readings, "readings")
 
 
 def validate(spark: SparkSession, files: Source, output: str) -> DataFrame:
     """Publish the files and lines that ingest cannot use, so that they can be sent again."""
     faults = file_faults(tally_files(files.read(spark)))
-    with VersionedFolder(spark, output).publish() as version:
-        return quarantine(faults, version, SENSOR_FAULTS)
+    with publishing(spark, output) as out:
+        return out.quarantine(faults, SENSOR_FAULTS).result()

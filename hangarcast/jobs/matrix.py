@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.jobs.quarantine import quarantine
+from hangarcast.jobs.output import publishing
 from hangarcast.jobs.sensor_input import SENSOR_FAULTS, SensorMode, load_means
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.utilization import complete_rows, incomplete_rows, usage_features
-from hangarcast.runtime import run_together, write_table
 from hangarcast.sources import Source
 from hangarcast.sources.libsvm import LIBSVM, write_libsvm
-from hangarcast.sources.versions import VersionedFolder
 
 MATRIX_ROWS = "rows"
 
@@ -39,16 +37,9 @@ def build_matrix(
     usage = usage_features(utilization.read(spark))
     events = rule.events(maintenance.read(spark))
     means, faults = load_means(sensors.read(spark), mode)
-    planned = training_matrix(usage, means, events, rule.horizon_days)
-    with VersionedFolder(spark, output).publish(tag) as version:
-        matrix, _ = run_together(
-            spark,
-            lambda: write_table(planned, version.path(MATRIX_ROWS)),
-            lambda: quarantine(faults, version, SENSOR_FAULTS),
-        )
-        run_together(
-            spark,
-            lambda: write_libsvm(complete_rows(matrix), F.col("label"), version.path(LIBSVM)),
-            lambda: quarantine(incomplete_rows(matrix), version, "null_features"),
-        )
+    with publishing(spark, output, tag) as out:
+        out.quarantine(faults, SENSOR_FAULTS)
+        matrix = out.write(training_matrix(usage, means, events, rule.horizon_days), MATRIX_ROWS)
+        out.quarantine(incomplete_rows(matrix), "null_features")
+        write_libsvm(complete_rows(matrix), F.col("label"), out.path(LIBSVM))
     return matrix

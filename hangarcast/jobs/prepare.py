@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.defaults import FEATURES
 from hangarcast.jobs.extract import load_matrix
+from hangarcast.jobs.output import publishing
 from hangarcast.learning.sampling import balanced_rows, count_classes, with_balance
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.spark_ml import category_table, coded_feature, find_categories
-from hangarcast.runtime import write_table
 from hangarcast.sources import Source
-from hangarcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +26,9 @@ def publish_balanced_set(
 
     Returns every valid line with its ``keep_chance`` and whether it was ``kept``.
     """
-    with VersionedFolder(spark, output).publish() as version:
-        lines = with_balance(load_matrix(spark, matrix, version), settings)
-        training_set = write_table(balanced_rows(lines), version.path("training_set"))
+    with publishing(spark, output) as out:
+        lines = with_balance(load_matrix(spark, matrix, out), settings)
+        training_set = out.write(balanced_rows(lines), "training_set")
     log.info("Balanced training set: %s", count_classes(training_set).first().asDict())
     return lines
 
@@ -41,9 +40,9 @@ def publish_category_codes(
 
     Returns every valid line with those features recoded.
     """
-    with VersionedFolder(spark, output).publish() as version:
-        lines = load_matrix(spark, matrix, version)
+    with publishing(spark, output) as out:
+        lines = load_matrix(spark, matrix, out)
         codes = find_categories(lines, settings.max_categories)
-        write_table(category_table(spark, codes).coalesce(1), version.path("codes"))
+        out.write(category_table(spark, codes).coalesce(1), "codes")
     coded = (coded_feature(name, codes).alias(new) for name, new in zip(FEATURES, CODED_COLUMNS))
     return lines.select("line_id", "label", *coded)

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import SCORING_START, UNKNOWN_LABEL
 from hangarcast.functions.times import Period, as_date
-from hangarcast.jobs.quarantine import quarantine
+from hangarcast.jobs.output import publishing
 from hangarcast.jobs.sensor_input import SENSOR_FAULTS, SensorMode, load_means
 from hangarcast.learning.tree import DecisionTree
 from hangarcast.operators.matrix import scoring_matrix
 from hangarcast.operators.utilization import incomplete_rows, since, usage_features
-from hangarcast.runtime import run_together, write_table
 from hangarcast.sources import Source
 from hangarcast.sources.libsvm import LIBSVM, write_libsvm, write_prediction_lines
-from hangarcast.sources.versions import VersionedFolder
 
 PREDICTIONS = "predictions"
 PREDICTION_LINES = "prediction_lines"
@@ -43,18 +41,11 @@ def score(
     mode, first_day = SensorMode(sensor_mode), as_date(from_date)
     tree = DecisionTree.from_table(model.read(spark))
     usage = since(usage_features(utilization.read(spark)), first_day)
-    means, faults = load_means(sensors.read(spark), mode, Period(first_day))
-    planned = tree.predict(scoring_matrix(usage, means))
-    with VersionedFolder(spark, output).publish(tag) as version:
-        predictions, *_ = run_together(
-            spark,
-            lambda: write_table(planned, version.path(PREDICTIONS)),
-            lambda: quarantine(faults, version, SENSOR_FAULTS),
-            lambda: quarantine(incomplete_rows(usage), version, "null_features"),
-        )
-        run_together(
-            spark,
-            lambda: write_prediction_lines(predictions, version.path(PREDICTION_LINES)),
-            lambda: write_libsvm(predictions, F.lit(UNKNOWN_LABEL), version.path(LIBSVM)),
-        )
+    with publishing(spark, output, tag) as out:
+        out.quarantine(incomplete_rows(usage), "null_features")
+        means, faults = load_means(sensors.read(spark), mode, Period(first_day))
+        out.quarantine(faults, SENSOR_FAULTS)
+        predictions = out.write(tree.predict(scoring_matrix(usage, means)), PREDICTIONS)
+        out.meanwhile(write_prediction_lines, predictions, out.path(PREDICTION_LINES))
+        write_libsvm(predictions, F.lit(UNKNOWN_LABEL), out.path(LIBSVM))
     return predictions

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.times import ALL_DAYS, Period
-from hangarcast.operators import sensor_files
 from hangarcast.operators.daily_means import (
-    MEAN_COLUMNS,
     stored_months,
+    tallied_means,
     unusable_stored_means,
     usable_stored_means,
 )
+from hangarcast.operators.sensor_files import file_faults, files_of_period, tally_files
 from hangarcast.runtime import materialize
 
 SENSOR_FAULTS = "sensor_faults"
@@ -43,6 +43,5 @@ def load_means(
         stored = stored_months(sensors, period)
         means = usable_stored_means(stored).where(period.covers(F.col("day")))
         return means, unusable_stored_means(stored)
-    tally = materialize(sensor_files.tally_files(sensor_files.files_of_period(sensors, period)))
-    means = sensor_files.with_mean(sensor_files.add_totals(sensor_files.file_totals(tally)))
-    return means.select(*MEAN_COLUMNS), sensor_files.file_faults(tally)
+    tally = materialize(tally_files(files_of_period(sensors, period)))
+    return tallied_means(tally), file_faults(tally)

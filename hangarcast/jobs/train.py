@@ -5,30 +5,28 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from urllib.parse import quote
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
 from hangarcast.jobs.extract import load_matrix
 from hangarcast.jobs.ingest import SAMPLE_ROWS
+from hangarcast.jobs.output import publishing
 from hangarcast.learning import experiments
 from hangarcast.learning.alternatives import fit_forest, score_with_forest
 from hangarcast.learning.metrics import CONFUSION_COLUMNS, with_metrics
 from hangarcast.learning.sampling import is_held_out
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.tree import DecisionTree, Node
-from hangarcast.learning.trials import Trial, run_trials
+from hangarcast.learning.trials import Outcome, Trial, run_trials
 from hangarcast.operators.events import failing_subsystems, unscheduled_events
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule, with_subsystem_labels
 from hangarcast.operators.utilization import usage_features
-from hangarcast.runtime import literal_table, run_together, write_table
+from hangarcast.runtime import literal_table, run_together
 from hangarcast.sources import Source
-from hangarcast.sources.models import SPARK_ML, save_model, save_tree
-from hangarcast.sources.versions import VersionedFolder
+from hangarcast.sources.models import NODES, SPARK_ML, save_tree
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +57,8 @@ def train(
     leaves the earlier model in service, if the rows to fit on lack a class.
     """
     trial = Trial.with_holdout(settings)
-    with VersionedFolder(spark, model).publish(tag) as version:
-        lines = load_matrix(spark, matrix, version)
+    with publishing(spark, model, tag) as out:
+        lines = load_matrix(spark, matrix, out)
         (outcome,) = run_trials(lines, [trial])
         metrics = with_metrics(
             literal_table(spark, [experiments.outcome_row(outcome)], experiments.OUTCOME_COLUMNS),
@@ -69,20 +67,21 @@ def train(
             "weighted_recall",
             "positive_recall",
         )
-        tree, _ = run_together(
-            spark,
-            lambda: save_model(spark, outcome.pipeline, version),
-            lambda: write_table(metrics, version.path(METRICS)),
-        )
-        if tree.nodes != outcome.tree.nodes:
-            raise RuntimeError(f"The model in {version.folder} is not the one that was fitted")
-
-    role = F.when(trial.tests_on, "holdout").when(outcome.is_fitted_row, "fit").otherwise("dropped")
-    run = TrainingRun(tree, metrics, tree.score(lines.withColumn("role", role)))
-    _report(run)
+        out.meanwhile(out.write, metrics, METRICS)
+        tree = _save_model(spark, outcome, out)
+        role = F.when(trial.tests_on, "holdout").when(outcome.is_fitted_row, "fit")
+        predictions = tree.score(lines.withColumn("role", role.otherwise("dropped")))
+        run = TrainingRun(tree, metrics, predictions)
+        _report(run)
     return run
 
 
+def _save_model(spark: SparkSession, fitted: Outcome, out: JobOutput) -> DecisionTree:
+    """Save a model as Spark ML stages and as a node table, and return the reloaded tree."""
+    out.meanwhile(fitted.require_model().pipeline.save, out.path(SPARK_ML))
+    return save_tree(spark, fitted.tree, out.path(NODES))
+
+
 def _report(run: TrainingRun) -> None:
     holdout = run.predictions.where(F.col("role") == "holdout").orderBy("line_id")
     for row in holdout.select("prediction", "label", *FEATURES).take(SAMPLE_ROWS):
@@ -97,13 +96,14 @@ def publish_full_tree(
 
     The risks in this tree are the matrix's true event rates. One class gives a single leaf.
     """
-    with VersionedFolder(spark, model).publish() as version:
-        lines = load_matrix(spark, matrix, version)
+    with publishing(spark, model) as out:
+        lines = load_matrix(spark, matrix, out)
         (outcome,) = run_trials(lines, [_on_all_rows(replace(settings, balance_factor=None))])
         if not outcome.total_rows:
             raise ValueError("The matrix has no valid line")
         leaf = Node(0, negatives=outcome.fit_negatives, positives=outcome.fit_positives)
-        return save_tree(spark, outcome.tree or DecisionTree([leaf]), version).to_table(spark)
+        saved = save_tree(spark, outcome.tree or DecisionTree([leaf]), out.path(NODES))
+    return saved.to_table(spark)
 
 
 def train_at_best_depth(
@@ -115,11 +115,11 @@ def train_at_best_depth(
     settings: TreeSettings = STANDARD_TREE,
 ) -> DataFrame:
     """Cross-validate the depths, publish a tree refitted with the best, and return all scores."""
-    with VersionedFolder(spark, model).publish() as version:
-        lines = load_matrix(spark, matrix, version)
+    with publishing(spark, model) as out:
+        lines = load_matrix(spark, matrix, out)
         depth, scores = experiments.cross_validate_depth(lines, depths, folds, settings)
         (refit,) = run_trials(lines, [_on_all_rows(replace(settings, max_depth=depth))])
-        save_model(spark, refit.require_model().pipeline, version)
+        _save_model(spark, refit, out)
     return scores
 
 
@@ -131,10 +131,10 @@ def train_forest(
     ``settings`` decides the holdout, so that it is the same as that of the single tree.
     """
     held_out = is_held_out(settings)
-    with VersionedFolder(spark, model).publish() as version:
-        lines = load_matrix(spark, matrix, version)
+    with publishing(spark, model) as out:
+        lines = load_matrix(spark, matrix, out)
         forest = fit_forest(lines.where(~held_out), seed=settings.seed)
-        forest.save(version.path(SPARK_ML))
+        forest.save(out.path(SPARK_ML))
     role = F.when(held_out, "holdout").otherwise("train")
     return score_with_forest(lines.withColumn("role", role), forest)
 
@@ -166,15 +166,15 @@ def train_subsystem_models(
         ]
         outcomes = run_trials(experiments.training_rows(labelled), trials, experiments.ROW_ID)
 
-    def publish(subsystem: str, pipeline: PipelineModel) -> None:
-        with VersionedFolder(spark, subsystem_model(models, subsystem)).publish() as version:
-            save_model(spark, pipeline, version)
+    def publish(subsystem: str, outcome: Outcome) -> None:
+        with publishing(spark, subsystem_model(models, subsystem)) as out:
+            _save_model(spark, outcome, out)
 
-    results = list(zip(failing, outcomes))
-    run_together(spark, *(partial(publish, name, o.pipeline) for name, o in results if o.pipeline))
+    fitted = {name: outcome for name, outcome in zip(failing, outcomes) if outcome.tree}
+    run_together(spark, publish, fitted, fitted.values())
     rows = [
         (name, failing[name], o.total_rows, o.total_positives, *(o.confusion or [None] * 4))
-        for name, o in results
+        for name, o in zip(failing, outcomes)
     ]
     sizes = "subsystem string, events bigint, total_rows bigint, total_positives bigint"
     return literal_table(spark, rows, f"{sizes}, {CONFUSION_COLUMNS}")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
-from functools import partial
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, FEATURES, FEATURES_WITH_SENSOR, HORIZON_DAYS
 from hangarcast.functions.times import month_start
-from hangarcast.learning.metrics import CONFUSION_COLUMNS, with_metrics
+from hangarcast.learning.metrics import CONFUSION_COLUMNS, Confusion, with_metrics
 from hangarcast.learning.sampling import fold_number
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.trials import Outcome, Trial, measure, run_trials
@@ -75,12 +75,13 @@ def cross_validate_depth(
     fold, deepest = fold_number(folds, settings), replace(settings, max_depth=max(depths))
     numbers = range(1, folds + 1)
     outcomes = run_trials(lines, [Trial(fold != n, fold == n, deepest) for n in numbers])
-    tests = {
-        (depth, n): partial(measure, outcome.require_model().tree.cut_at(depth), outcome.test_cells)
-        for depth in depths
-        for n, outcome in zip(numbers, outcomes)
-    }
-    results = dict(zip(tests, run_together(lines.sparkSession, *tests.values())))
+
+    def test(depth: int, n: int) -> Confusion:
+        outcome = outcomes[n - 1].require_model()
+        return measure(outcome.tree.cut_at(depth), outcome.test_cells)
+
+    cases = list(product(depths, numbers))
+    results = dict(zip(cases, run_together(lines.sparkSession, test, *zip(*cases))))
 
     def mean_score(depth: int) -> float:
         scores = (results[depth, n].mean_recall for n in numbers)

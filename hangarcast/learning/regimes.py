@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +26,8 @@ def cluster_profiles(
         return profiles.withColumn("cluster", F.lit(0))
     if len(centers) > clusters:
         points = assembler(POINT).transform(profiles)
-        fits = (KMeans(k=clusters, seed=seed + start, maxIter=50, tol=1e-2) for start in range(starts))
-        models = run_together(profiles.sparkSession, *(partial(fit.fit, points) for fit in fits))
+        fits = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=1e-2) for n in range(starts)]
+        models = run_together(profiles.sparkSession, lambda kmeans: kmeans.fit(points), fits)
         centers = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return profiles.withColumn("cluster", _nearest(sorted(tuple(map(float, c)) for c in centers)))
 

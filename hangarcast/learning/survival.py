@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
 from hangarcast.functions.times import trailing_days
 from hangarcast.learning.spark_ml import assembler
-from hangarcast.operators.history import rolling_usage, usage_since_event
-from hangarcast.operators.labels import next_events
+from hangarcast.operators import history
 
 COVARIATES = ("wear", "daily_hours", "daily_cycles", "daily_delay", "sensor_rise", "has_failed")
 
@@ -49,11 +48,12 @@ def survival_rows(usage: DataFrame, events: DataFrame, readings: DataFrame) -> D
     ``duration`` is the time from the start of the day to the next event if ``observed`` is 1,
     and otherwise to the end of the aircraft's last day in service.
     """
-    key = list(AIRCRAFT_DAY)
     days = (
-        rolling_usage(usage, readings)
-        .join(usage_since_event(usage, events), key)
-        .join(next_events(usage, events), key)
+        history.timeline(usage, events, readings)
+        .transform(history.with_rolling_week)
+        .transform(history.with_usage_since_event)
+        .transform(history.with_next_event)
+        .where(F.col("usage_rows") > 0)
     )
     last_day = F.max("day").over(Window.partitionBy("aircraft_id"))
     usual_level = F.avg("sensor_avg_7d").over(trailing_days(Window.unboundedPreceding, 0))

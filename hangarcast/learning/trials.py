@@ -117,7 +117,7 @@ def run_trials(
         tree = tree_of_pipeline(pipeline)
         return outcome(pipeline, tree, measure(tree, tests))
 
-    return run_together(rows.sparkSession, *(partial(finish, at) for at in range(len(trials))))
+    return run_together(rows.sparkSession, finish, range(len(trials)))
 
 
 def measure(tree: DecisionTree, cells: DataFrame) -> Confusion:

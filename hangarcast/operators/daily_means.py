@@ -9,7 +9,7 @@ from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.numbers import all_present, is_finite
 from hangarcast.functions.times import Period, parse_day
 from hangarcast.operators.columns import require_columns
-from hangarcast.operators.sensor_files import file_readings
+from hangarcast.operators.sensor_files import add_totals, file_totals, tally_files, with_mean
 
 MEAN_COLUMNS = (*AIRCRAFT_DAY, "sensor_avg")
 
@@ -28,9 +28,14 @@ def daily_means(readings: DataFrame, *extra: Column) -> DataFrame:
     return usable.groupBy(*AIRCRAFT_DAY).agg(*extra, F.avg("value").alias("sensor_avg"))
 
 
+def tallied_means(tally: DataFrame) -> DataFrame:
+    """The daily means of tallied files, pooled in the same way."""
+    return with_mean(add_totals(file_totals(tally))).select(*MEAN_COLUMNS)
+
+
 def file_means(files: DataFrame) -> DataFrame:
     """The daily means of raw sensor files, ignoring what cannot be parsed."""
-    return daily_means(file_readings(files))
+    return tallied_means(tally_files(files))
 
 
 def flatten_stored_means(stored: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
+from hangarcast.functions.times import minutes
 from hangarcast.operators.daily_means import is_usable_reading
-from hangarcast.operators.hot_keys import TASK_ROWS, running_totals
+from hangarcast.operators.hot_keys import TASK_ROWS, running_totals, splittable_join
 
 INSTANT = ("flight_id", "ts")
 AIRCRAFT_HOUR = ("aircraft_id", "window_start")
@@ -17,11 +18,6 @@ ALERT_LIMIT = 60.0
 ALERT_READINGS = 3
 
 
-def minutes(count: int) -> Column:
-    """A length of time to add to a timestamp."""
-    return F.make_dt_interval(mins=F.lit(count))
-
-
 def is_complete_reading() -> Column:
     """Whether a reading has all that the clean table promises."""
     return is_usable_reading(*INSTANT, *AIRCRAFT_DAY)
@@ -30,7 +26,8 @@ def is_complete_reading() -> Column:
 def first_deliveries(readings: DataFrame) -> DataFrame:
     """Of the readings of each flight and instant, the one that was received first."""
     first = F.min(F.struct("received_at", "value", *AIRCRAFT_DAY)).alias("first")
-    return readings.groupBy(*INSTANT).agg(first).select(*INSTANT, "first.*")
+    # This aggregate sorts. Times tell rows apart sooner than flight ids, which share prefixes.
+    return readings.groupBy("ts", "flight_id").agg(first).select(*INSTANT, "first.*")
 
 
 def hourly_parts(readings: DataFrame, late_minutes: int = 60) -> DataFrame:
@@ -99,6 +96,15 @@ def peak_values(readings: DataFrame) -> DataFrame:
     return usable.groupBy(*INSTANT).agg(F.max("value").alias("value"))
 
 
+def flights_with_highs(
+    readings: DataFrame, limit: float = ALERT_LIMIT, min_readings: int = ALERT_READINGS
+) -> DataFrame:
+    """The readings of the few flights that have enough high values to hold an alert."""
+    highs = readings.where(F.col("value") > limit).groupBy("flight_id").count()
+    candidates = highs.where(F.col("count") >= min_readings)
+    return splittable_join(readings, candidates, ["flight_id"], "left_semi")
+
+
 def sustained_highs(
     peaks: DataFrame,
     limit: float = ALERT_LIMIT,

@@ -1,7 +1,8 @@
-"""Features that look back over an aircraft's past days.
+"""Looking back and ahead from each of an aircraft's days.
 
-Each first reduces its inputs to one row per aircraft-day. That aggregation runs before the
-shuffle, so the windows after it see a calendar's worth of rows even for the busiest aircraft.
+All sources are first reduced to a *timeline* with one row per aircraft-day. That aggregation
+runs before the shuffle, so the windows after it see a calendar's worth of rows even for an
+aircraft that holds a third of the data. The ``with_`` steps share one further shuffle.
 """
 
 from __future__ import annotations
@@ -14,61 +15,69 @@ from hangarcast.functions.numbers import ratio, sum_or_zero
 from hangarcast.functions.times import trailing_days
 from hangarcast.operators.daily_means import is_usable_reading
 
+ROLLING_COLUMNS = ("days_7d", "hours_7d", "cycles_7d", "delay_7d", "sensor_avg_7d")
+SINCE_EVENT_COLUMNS = ("last_event_day", "hours_since", "cycles_since")
+NEXT_EVENT_COLUMNS = ("next_event_day", "days_to_event")
+
 _HOURS = "decimal(18,3)"
 _TENTHS = "decimal(18,1)"
 
 
-def rolling_usage(usage: DataFrame, readings: DataFrame, days: int = 7) -> DataFrame:
-    """Unrounded usage and the pooled sensor mean over the ``days`` calendar days up to each day."""
-    flown = usage.select(*AIRCRAFT_DAY, *FEATURES, F.lit(True).alias("flown"))
-    measured = readings.where(is_usable_reading(*AIRCRAFT_DAY)).select(*AIRCRAFT_DAY, "value")
-    daily = (
-        flown.unionByName(measured, allowMissingColumns=True)
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            F.max("flown").alias("flown"),
-            *(sum_or_zero(name).alias(name) for name in FEATURES),
-            F.sum("value").alias("total"),
-            F.count("value").alias("readings"),
-        )
-    )
-    span = trailing_days(1 - days, 0)
-    sums = {name: F.sum(name).over(span) for name in (*FEATURES, "total", "readings")}
-    rolled = daily.select(
-        *AIRCRAFT_DAY,
-        "flown",
-        F.count("flown").over(span).cast("int").alias(f"days_{days}d"),
-        sums["flight_hours"].cast(_HOURS).alias(f"hours_{days}d"),
-        sums["flight_cycles"].cast(_TENTHS).alias(f"cycles_{days}d"),
-        sums["delayed_minutes"].cast(_TENTHS).alias(f"delay_{days}d"),
-        ratio(sums["total"], sums["readings"]).alias(f"sensor_avg_{days}d"),
-    )
-    return rolled.where("flown").drop("flown")
-
-
-def usage_since_event(usage: DataFrame, events: DataFrame) -> DataFrame:
-    """Unrounded hours and cycles flown after the last event before each day, that day included."""
-    flown = usage.select(*AIRCRAFT_DAY, "flight_hours", "flight_cycles", F.lit(True).alias("flown"))
-    struck = events.select("aircraft_id", F.col("event_day").alias("day"), "event_day")
-    daily = (
-        flown.unionByName(struck, allowMissingColumns=True)
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            F.max("flown").alias("flown"),
-            F.max("event_day").alias("event_day"),
-            sum_or_zero("flight_hours").alias("hours"),
-            sum_or_zero("flight_cycles").alias("cycles"),
-        )
+def timeline(
+    usage: DataFrame, events: DataFrame | None = None, readings: DataFrame | None = None
+) -> DataFrame:
+    """One row for each aircraft-day in any of the inputs.
+
+    It holds the number of ``usage_rows`` and the sums of their measures, ``event_day`` if an
+    event began that day, and the number of ``readings`` and their ``total``.
+    """
+    rows = usage.select(*AIRCRAFT_DAY, *FEATURES, F.lit(True).alias("flown"))
+    sums = [F.count("flown").alias("usage_rows"), *(sum_or_zero(f).alias(f) for f in FEATURES)]
+    if events is not None:
+        struck = events.select("aircraft_id", F.col("event_day").alias("day"), "event_day")
+        rows = rows.unionByName(struck, allowMissingColumns=True)
+        sums += [F.max("event_day").alias("event_day")]
+    if readings is not None:
+        measured = readings.where(is_usable_reading(*AIRCRAFT_DAY)).select(*AIRCRAFT_DAY, "value")
+        rows = rows.unionByName(measured, allowMissingColumns=True)
+        sums += [F.count("value").alias("readings"), F.sum("value").alias("total")]
+    return rows.groupBy(*AIRCRAFT_DAY).agg(*sums)
+
+
+def flown_days(days: DataFrame, *columns: str) -> DataFrame:
+    """The key and the named columns of a timeline's days that have a utilization row."""
+    return days.where(F.col("usage_rows") > 0).select(*AIRCRAFT_DAY, *columns)
+
+
+def with_rolling_week(days: DataFrame) -> DataFrame:
+    """Add usage and the pooled sensor mean over the seven calendar days up to each day."""
+    week = trailing_days(-6, 0)
+    sums = {name: F.sum(name).over(week) for name in (*FEATURES, "total", "readings")}
+    return days.withColumns(
+        {
+            "days_7d": F.count_if(F.col("usage_rows") > 0).over(week).cast("int"),
+            "hours_7d": sums["flight_hours"].cast(_HOURS),
+            "cycles_7d": sums["flight_cycles"].cast(_TENTHS),
+            "delay_7d": sums["delayed_minutes"].cast(_TENTHS),
+            "sensor_avg_7d": ratio(sums["total"], sums["readings"]),
+        }
     )
+
+
+def with_usage_since_event(days: DataFrame) -> DataFrame:
+    """Add the last event before each day, and the usage after it up to and including the day."""
     earlier = trailing_days(Window.unboundedPreceding, -1)
     stint = Window.partitionBy("aircraft_id", "last_event_day").orderBy("day")
-    return (
-        daily.withColumn("last_event_day", F.max("event_day").over(earlier))
-        .where("flown")
-        .select(
-            *AIRCRAFT_DAY,
-            "last_event_day",
-            F.sum("hours").over(stint).cast(_HOURS).alias("hours_since"),
-            F.sum("cycles").over(stint).cast(_TENTHS).alias("cycles_since"),
-        )
+    return days.withColumn("last_event_day", F.max("event_day").over(earlier)).withColumns(
+        {
+            "hours_since": F.sum("flight_hours").over(stint).cast(_HOURS),
+            "cycles_since": F.sum("flight_cycles").over(stint).cast(_TENTHS),
+        }
     )
+
+
+def with_next_event(days: DataFrame) -> DataFrame:
+    """Add the first event on or after each day, however far ahead, and the days until it."""
+    from_the_end = Window.partitionBy("aircraft_id").orderBy(F.desc("day"))
+    ahead = days.withColumn("next_event_day", F.min("event_day").over(from_the_end))
+    return ahead.withColumn("days_to_event", F.datediff("next_event_day", "day"))

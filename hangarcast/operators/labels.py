@@ -17,6 +17,7 @@ from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS, UNSCHEDULED_KINDS, W
 from hangarcast.functions.numbers import ratio, sum_or_zero
 from hangarcast.functions.times import days_up_to
 from hangarcast.operators.events import log_end, unscheduled_events
+from hangarcast.operators.history import NEXT_EVENT_COLUMNS, flown_days, timeline, with_next_event
 from hangarcast.operators.hot_keys import splittable_join
 
 
@@ -106,57 +107,32 @@ def first_logged_cover(events: DataFrame, horizon_days: int = HORIZON_DAYS) -> D
     return covers.select(*AIRCRAFT_DAY, "first.*")
 
 
-def next_events(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Per aircraft-day: its ``row_count``, ``next_event_day`` and ``days_to_event``.
-
-    Rows and events are first folded into one row per day, so the look-ahead sorts at most a
-    calendar's worth of rows per aircraft, however many rows and events there are.
-    """
-    event_days = events.select("aircraft_id", F.col("event_day").alias("day"), "event_day")
-    timeline = (
-        rows.select(*AIRCRAFT_DAY)
-        .unionByName(event_days, allowMissingColumns=True)
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            F.count_if(F.col("event_day").isNull()).alias("row_count"),
-            F.max("event_day").alias("event_day"),
-        )
-    )
-    from_the_end = Window.partitionBy("aircraft_id").orderBy(F.desc("day"))
-    return (
-        timeline.withColumn("next_event_day", F.min("event_day").over(from_the_end))
-        .withColumn("days_to_event", F.datediff("next_event_day", "day"))
-        .where(F.col("row_count") > 0)
-        .drop("event_day")
-    )
-
-
 def time_to_next_event(
-    rows: DataFrame, log: DataFrame, rule: LabelRule = STANDARD_RULE
+    usage: DataFrame, log: DataFrame, rule: LabelRule = STANDARD_RULE
 ) -> DataFrame:
     """Each aircraft-day's next event; ``censored`` if there is none and the log ends too soon."""
     horizon_is_logged = log_end(log).scalar() >= F.date_add("day", rule.horizon_days - 1)
     censored = F.col("next_event_day").isNull() & ~F.coalesce(horizon_is_logged, F.lit(False))
-    return next_events(rows, rule.events(log)).drop("row_count").withColumn("censored", censored)
+    days = with_next_event(timeline(usage, rule.events(log)))
+    return flown_days(days, *NEXT_EVENT_COLUMNS).withColumn("censored", censored)
 
 
 def class_balance_by_horizon(
-    rows: DataFrame, events: DataFrame, horizons: Sequence[int] = (1, 3, 7, 14, 30)
+    usage: DataFrame, events: DataFrame, horizons: Sequence[int] = (1, 3, 7, 14, 30)
 ) -> DataFrame:
     """The share of rows that each horizon would label 1, all from one look-ahead."""
-    balances = (
-        F.struct(
+
+    def balance(horizon: int) -> Column:
+        positive_rows = F.when(F.col("days_to_event") < horizon, F.col("usage_rows"))
+        return F.struct(
             F.lit(horizon).alias("horizon_days"),
-            sum_or_zero("row_count").alias("total_rows"),
-            sum_or_zero(F.when(F.col("days_to_event") < horizon, F.col("row_count"))).alias(
-                "positive_rows"
-            ),
+            sum_or_zero("usage_rows").alias("total_rows"),
+            sum_or_zero(positive_rows).alias("positive_rows"),
         )
-        for horizon in horizons
-    )
+
     return (
-        next_events(rows, events)
-        .agg(F.array(*balances).alias("balances"))
+        with_next_event(timeline(usage, events))
+        .agg(F.array(*map(balance, horizons)).alias("balances"))
         .select(F.inline("balances"))
         .withColumn("positive_share", ratio("positive_rows", "total_rows"))
     )

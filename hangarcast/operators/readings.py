@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.numbers import all_present
-from hangarcast.functions.times import clock_micros, micros_between, month_start, month_text
+from hangarcast.functions.times import (
+    clock_micros,
+    minutes,
+    month_start,
+    month_text,
+    seconds_between,
+)
 from hangarcast.operators.daily_means import is_usable_reading
 from hangarcast.operators.hot_keys import TASK_ROWS, running_totals
 
-MINUTE_MICROS = 60_000_000
-HOUR_MICROS = 60 * MINUTE_MICROS
+HOUR_MICROS = 3_600_000_000
 
 # Percentiles are off by at most 1 in this many ranks.
 RANK_ACCURACY = 1_000
@@ -34,12 +39,12 @@ def find_gaps(readings: DataFrame, step_minutes: int = 5) -> DataFrame:
         .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
     )
     previous = F.lag("last_ts").over(Window.partitionBy("flight_id").orderBy("gap_end"))
-    elapsed = micros_between(F.col("gap_start"), F.col("gap_end"))
-    steps = F.call_function("div", elapsed, F.lit(step_minutes * MINUTE_MICROS))
+    start, end = F.col("gap_start"), F.col("gap_end")
+    steps = F.call_function("div", seconds_between(start, end), F.lit(60 * step_minutes))
     return (
-        slots.select("flight_id", previous.alias("gap_start"), "gap_end")
+        slots.select("flight_id", previous.alias("gap_start"), end)
+        .where(end >= start + minutes(2 * step_minutes))
         .withColumn("missing_readings", steps - 1)
-        .where(F.col("missing_readings") > 0)
     )
 
 
@@ -52,7 +57,7 @@ def summarize_flights(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     timed = readings.where(is_usable_reading("ts")).select(
         "flight_id",
         "value",
-        clock_micros(F.col("ts")).cast("double").alias("micros"),
+        clock_micros(F.col("ts")).alias("micros"),
         F.lit(1).alias("rows"),
     )
     ranked = running_totals(timed, ["flight_id"], "value", ["rows", "micros"], task_rows)

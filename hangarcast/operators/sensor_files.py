@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.file_names import SUFFIX, file_day, name_field
-from hangarcast.functions.numbers import is_finite, parse_number, ratio
+from hangarcast.functions.numbers import DECIMAL_NUMBER, is_finite, ratio
 from hangarcast.functions.times import Period, parse_clock_time
 from hangarcast.operators.columns import require_columns, with_costly_columns
 from hangarcast.operators.hot_keys import splittable_join
@@ -21,6 +21,9 @@ from hangarcast.runtime import materialize
 SEPARATOR = ";"
 HEADER_WORD = "date"
 
+# A line feed and a line whose third field is a number, with optional padding.
+_READING = rf"\n[^;\n]*+;[^;\n]*+;[ \t\r]*+({DECIMAL_NUMBER})[ \t\r]*+(?![^;\n])"
+
 
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that claim to be sensor files. Others, such as unfinished uploads, are ignored."""
@@ -80,44 +83,52 @@ def file_readings(files: DataFrame) -> DataFrame:
         "line_no",
         *AIRCRAFT_DAY,
         _time(F.col("line")).alias("ts"),
-        _field(F.col("line"), 1).alias("series"),
+        _series(F.col("line")).alias("series"),
         "value",
     )
 
 
 def tally_files(files: DataFrame) -> DataFrame:
-    """All that ingest needs to know about the files, from a single pass over their text.
+    """All that ingest needs to know of each file, from one pass and without a shuffle.
 
-    Each file gives a row with ``line_no`` 0 that holds its number of ``readings`` and their
-    ``total``, and one more row for each faulty ``line``. See ``file_totals`` and ``file_faults``.
+    That is its number of ``readings``, their ``total``, and its ``bad_lines`` if it has any. A
+    file's numbers are taken in a single search, which costs half as much as one per line. Only
+    a file with fewer numbers than data lines is then gone through line by line.
     """
-    # The added empty line guarantees the file's own row. Badly named files are not parsed.
-    text = F.when(F.col("day").isNotNull(), F.concat("content", F.lit("\n"))).otherwise("")
-    named = with_file_key(csv_files(files)).select("file_name", text.alias("content"))
-    faulty = F.col("value").isNull() & is_data_line(F.col("line"))
-    tally = (
-        with_values(file_lines(named))
-        .groupBy(
-            "file_name",
-            F.when(faulty, F.col("line_no")).otherwise(0).alias("line_no"),
-            F.when(faulty, F.col("line")).alias("line"),
-        )
-        .agg(F.count("value").alias("readings"), F.sum("value").alias("total"))
+
+    def if_bad(line: Column, position: Column) -> Column:
+        is_bad = is_data_line(line) & ~F.coalesce(is_finite(_number(line)), F.lit(False))
+        return F.when(is_bad, F.struct((position + 1).alias("line_no"), line.alias("line")))
+
+    data_lines = F.when(F.col("day").isNotNull(), F.filter(_lines(), is_data_line))
+    numbers = F.regexp_extract_all(F.concat_ws("\n", F.lit(""), "data_lines"), F.lit(_READING))
+    parsed = with_costly_columns(
+        with_file_key(csv_files(files)).withColumn("data_lines", data_lines),
+        values=F.filter(numbers.try_cast("array<double>"), is_finite),
+    )
+    has_bad_lines = F.array_size("values") < F.array_size("data_lines")
+    return parsed.select(
+        "file_name",
+        *AIRCRAFT_DAY,
+        F.array_size("values").cast("long").alias("readings"),
+        F.aggregate("values", F.lit(0.0), lambda total, value: total + value).alias("total"),
+        F.when(has_bad_lines, F.array_compact(F.transform(_lines(), if_bad))).alias("bad_lines"),
     )
-    return with_file_key(tally)
 
 
 def file_faults(tally: DataFrame) -> DataFrame:
-    """The files and lines that cannot be used, each with a ``reason``."""
-    line = F.col("line")
+    """The lines that cannot be used and, as line 0, the files, each with a ``reason``."""
+    whole_file = F.struct(F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
+    bad_lines = F.coalesce("bad_lines", F.array())
+    faults = F.when(F.col("readings") == 0, F.array_prepend(bad_lines, whole_file))
     reason = (
         F.when(F.col("day").isNull(), "bad_name")
-        .when(line.isNull(), "no_readings")
-        .when(_field(line, 2).isNull(), "short_line")
+        .when(F.col("line").isNull(), "no_readings")
+        .when(F.array_size(F.split("line", SEPARATOR)) < 3, "short_line")
         .otherwise("bad_value")
     )
-    faults = tally.where(F.col("readings") == 0)
-    return faults.select("file_name", "line_no", reason.alias("reason"), "line")
+    listed = tally.select("file_name", "day", F.inline(faults.otherwise(bad_lines)))
+    return listed.select("file_name", "line_no", reason.alias("reason"), "line")
 
 
 def file_totals(tally: DataFrame) -> DataFrame:
@@ -188,8 +199,8 @@ def _lines() -> Column:
     return F.split("content", "\n")
 
 
-def _field(line: Column, index: int) -> Column:
-    return F.get(F.split(line, SEPARATOR), index)
+def _series(line: Column) -> Column:
+    return F.substring_index(F.substring_index(line, SEPARATOR, 2), SEPARATOR, -1)
 
 
 def _time(line: Column) -> Column:
@@ -197,7 +208,6 @@ def _time(line: Column) -> Column:
 
 
 def _number(line: Column) -> Column:
-    # Padding the line makes the third field of a short line empty, without splitting it.
-    three_fields = F.substring_index(F.concat(line, F.lit(SEPARATOR * 2)), SEPARATOR, 3)
-    third_field = F.substring_index(three_fields, SEPARATOR, -1)
-    return F.when(is_data_line(line), parse_number(third_field))
+    # A cast alone would be too lenient: it also accepts NaN, 41.7F and hexadecimal.
+    number = F.regexp_extract(F.concat(F.lit("\n"), line), _READING, 1)
+    return F.when(is_data_line(line), number.try_cast("double"))

@@ -41,13 +41,15 @@ def days_to_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_since_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the hours and cycles that each aircraft has flown since its last event."""
     fleet = Fleet(spark, data_dir)
-    return history.usage_since_event(fleet.raw_usage(), fleet.events())
+    days = history.with_usage_since_event(history.timeline(fleet.raw_usage(), fleet.events()))
+    return history.flown_days(days, *history.SINCE_EVENT_COLUMNS)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each aircraft-day its usage, delay and sensor level over the last seven days."""
     fleet = Fleet(spark, data_dir)
-    return history.rolling_usage(fleet.raw_usage(), fleet.table(READINGS))
+    days = history.timeline(fleet.raw_usage(), readings=fleet.table(READINGS))
+    return history.flown_days(history.with_rolling_week(days), *history.ROLLING_COLUMNS)
 
 
 def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Recording the Python line behind each expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -85,11 +87,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a block ``start(action, *args)``, which runs a Spark action beside the block's own.
+
+    The block ends when all actions have, and fails if one of them did.
+    """
+    started = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+
+        def start(action: Callable[..., Any], *args: Any) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *args))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def run_together(spark: SparkSession, action: Callable[..., Any], *arguments: Iterable) -> list:
+    """Like ``map``, but the calls run at the same time. For a few independent Spark actions."""
+    with background(spark) as start:
+        running = [start(action, *args) for args in zip(*arguments, strict=True)]
+    return [future.result() for future in running]
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

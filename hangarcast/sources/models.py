@@ -8,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast.learning.spark_ml import tree_of_model, tree_of_pipeline
+from hangarcast.learning.spark_ml import tree_of_model
 from hangarcast.learning.tree import DecisionTree
-from hangarcast.runtime import run_together, write_table
-from hangarcast.sources.versions import Version, current_path
+from hangarcast.runtime import write_table
+from hangarcast.sources.versions import current_path
 
 NODES = "nodes"
 SPARK_ML = "spark_ml"
@@ -47,17 +47,9 @@ class SparkTreeFolder:
         return tree_of_model(DecisionTreeClassificationModel.load(self.path)).to_table(spark)
 
 
-def save_tree(spark: SparkSession, tree: DecisionTree, version: Version) -> DecisionTree:
-    """Write a tree's node table and return the tree as read back from it."""
-    nodes = write_table(tree.to_table(spark).coalesce(1), version.path(NODES))
-    return DecisionTree.from_table(nodes)
-
-
-def save_model(spark: SparkSession, pipeline: PipelineModel, version: Version) -> DecisionTree:
-    """Save a fitted model as Spark ML stages and as a node table; return the reloaded tree."""
-    reloaded, _ = run_together(
-        spark,
-        lambda: save_tree(spark, tree_of_pipeline(pipeline), version),
-        lambda: pipeline.save(version.path(SPARK_ML)),
-    )
+def save_tree(spark: SparkSession, tree: DecisionTree, path: str) -> DecisionTree:
+    """Write a tree's node table to a new folder, and return the tree as read back from it."""
+    reloaded = DecisionTree.from_table(write_table(tree.to_table(spark).coalesce(1), path))
+    if reloaded.nodes != tree.nodes:
+        raise RuntimeError(f"The model read back from {path} is not the one that was saved")
     return reloaded

@@ -56,7 +56,10 @@ class VersionedFolder:
         file_system, markers = hadoop_path(self._spark, self._markers)
         if not file_system.exists(markers):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(markers))
+        # The listing crosses into Python as one string; a stream's history can be long.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(markers))
+        names = re.findall(r"/_finished/([\w.-]+)", apache.commons.lang3.ArrayUtils.toString(paths))
         return sorted(
             Version(int(found[1]), found[2], f"{self._location}/{found[0]}")
             for found in map(_NAME.fullmatch, names)
@@ -70,10 +73,6 @@ class VersionedFolder:
             raise FileNotFoundError(f"No run has finished in {self._location}")
         return versions[-1]
 
-    def tagged(self, tag: str) -> Version | None:
-        """The newest finished run with this tag, if any."""
-        return max((version for version in self.versions() if version.tag == tag), default=None)
-
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[Version]:
         """Give the block a new folder, which replaces the earlier one if the block succeeds."""

@@ -18,7 +18,7 @@ from hangarcast.operators.labels import STANDARD_RULE, LabelRule, events_to_labe
 from hangarcast.operators.utilization import latest_rows, raw_usage, since, usage_features
 from hangarcast.runtime import cached, materialize
 from hangarcast.sources import Source
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import KeyedTable
 from hangarcast.streaming.runner import RunningStream, start
 
 FEATURE_COLUMNS = (
@@ -51,7 +51,11 @@ def track_labels(
             F.bool_or(F.col("event_day").isNull()).alias("flown"),
         )
     )
-    return start(events_to_label(days.where("flown")), table, table.upsert, interval)
+
+    def apply(batch: DataFrame, load: str) -> None:
+        table.upsert(batch.hint("rebalance", "day"), load)
+
+    return start(events_to_label(days.where("flown")), table, apply, interval)
 
 
 def track_predictions(
@@ -78,7 +82,7 @@ def track_predictions(
             days = batch.agg(F.collect_set("day")).first()[0]
             rows = batch.join(means.where(F.col("day").isin(days)), list(AIRCRAFT_DAY), "left")
             scorable = all_present(["sensor_avg", "prediction"])
-            table.upsert(tree.predict(rows), load, withdrawn=~scorable)
+            table.upsert(tree.predict(rows).hint("rebalance", "day"), load, withdrawn=~scorable)
 
     current = latest_rows(utilization.where(F.col("timeid") >= first_day))
     return start(usage_features(current), table, apply, interval)

@@ -8,6 +8,7 @@ Time is told by the sources' delivery stamps, not the wall clock, so catching up
 holds the contests that would have been held live. The location holds the predictions and::
 
     usage/, events/   what has streamed in so far, to train on
+    clock/            the days on which each source has delivered
     model/            one version per contest: its record and the model in service after it
 
 ``SavedModel(f"{location}/model")`` gives the model in service to the batch jobs.
@@ -31,15 +32,14 @@ from hangarcast.learning.tree import DecisionTree
 from hangarcast.learning.trials import Outcome, Trial, measure, run_trials
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule, first_logged_cover
 from hangarcast.operators.utilization import WAREHOUSE_KEY, usage_features
-from hangarcast.runtime import cached, literal_table, write_table
+from hangarcast.runtime import background, cached, literal_table, write_table
 from hangarcast.sources import Source
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
 from hangarcast.sources.models import NODES, save_tree
 from hangarcast.sources.versions import VersionedFolder
 from hangarcast.streaming.days import FEATURE_COLUMNS
 from hangarcast.streaming.runner import RunningStream, start
 
-_CLOCK = "clock"
 _CONTEST = "contest"
 _CONTEST_COLUMNS = (
     "contest_day date, fit_rows bigint, validation_rows bigint, serving_score double, "
@@ -123,13 +123,10 @@ class _Scorer:
         self._spark = spark
         self._policy = policy
         self._usage = utilization_table(spark, f"{location}/usage")
-        self._events = KeyedTable(
-            spark,
-            f"{location}/events",
-            "event_id bigint, event_day date, aircraft_id string, logged_at timestamp_ntz",
-            ["event_id", "event_day"],
-            F.col("event_day"),
-        )
+        events = "event_id bigint, aircraft_id string, event_day date, logged_at timestamp_ntz"
+        self._events = AppendTable(spark, f"{location}/events", events, F.col("event_day"))
+        undated = F.lit(None).cast("date")
+        self._clock = AppendTable(spark, f"{location}/clock", "loaded date, logged date", undated)
         schema = f"{FEATURE_COLUMNS}, prediction double, contest_day date"
         self.predictions = KeyedTable(spark, location, schema, AIRCRAFT_DAY, F.col("day"))
         self._models = VersionedFolder(spark, f"{location}/model")
@@ -142,29 +139,30 @@ class _Scorer:
         with cached(batch):
             usage = batch.where(F.col("usage").isNotNull()).select("usage.*")
             log = batch.where(F.col("entry").isNotNull()).select("entry.*")
-            if not self._usage.has_load(load):
-                merge_utilization(self._usage, usage, load)
-            if not self._events.has_load(load):
-                clock = batch.agg(
-                    F.min("usage.loaded_at").cast("date").alias("first_loaded"),
-                    F.max("usage.loaded_at").cast("date").alias("last_loaded"),
-                    F.max("entry.logged_at").cast("date").alias("last_logged"),
-                )
-                self._events.upsert(self._policy.rule.events(log), load, records={_CLOCK: clock})
+            self._store(usage, log, load)
             due = self._due_contests()
             for day, challenger in zip(due, self._fit_challengers(due)):
                 self._hold_contest(day, challenger)
-            current = usage_features(self._usage.lookup(usage.select(*WAREHOUSE_KEY)), "loaded_at")
+            current = usage_features(self._usage.lookup(usage, WAREHOUSE_KEY), "loaded_at")
             scored = current.withColumn("scored", self._score()).select("*", "scored.*")
             self.predictions.upsert(scored, load, withdrawn=F.col("prediction").isNull())
 
+    def _store(self, usage: DataFrame, log: DataFrame, load: str) -> None:
+        loaded = usage.select(F.col("loaded_at").cast("date").alias("loaded"))
+        logged = log.select(F.col("logged_at").cast("date").alias("logged"))
+        delivery_days = loaded.unionByName(logged, allowMissingColumns=True).distinct()
+        with background(self._spark) as meanwhile:
+            if not self._usage.has_load(load):
+                meanwhile(merge_utilization, self._usage, usage, load)
+            if not self._events.has_load(load):
+                meanwhile(self._events.append, self._policy.rule.events(log), load)
+            if not self._clock.has_load(load):
+                meanwhile(self._clock.append, delivery_days, load)
+
     def _due_contests(self) -> list[date]:
         """The contests not yet held whose day both sources have reached."""
-        first, *reached = (
-            self._events.records(_CLOCK)
-            .agg(F.min("first_loaded"), F.max("last_loaded"), F.max("last_logged"))
-            .first()
-        )
+        clock = self._clock.read().agg(F.min("loaded"), F.max("loaded"), F.max("logged"))
+        first, *reached = clock.first()
         if None in reached:
             return []
         return self._policy.contest_days(list(self._winners)[-1] or first, min(reached))
@@ -202,8 +200,9 @@ class _Scorer:
         )
         fit_rows = challenger.fit_positives + challenger.fit_negatives
         record = (day, fit_rows, sum(defence), defence.mean_recall, challenge, swapped)
+        winner = challenger.tree if swapped else serving
         with self._models.publish(day.isoformat()) as version:
-            winner = save_tree(self._spark, challenger.tree if swapped else serving, version)
+            save_tree(self._spark, winner, version.path(NODES))
             contest = literal_table(self._spark, [record], _CONTEST_COLUMNS)
             write_table(contest, version.path(_CONTEST))
         self._winners[day] = winner

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import KeyedTable
 
 
 @dataclass(frozen=True)

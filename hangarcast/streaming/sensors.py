@@ -12,19 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.file_names import leading_day
-from hangarcast.functions.times import Period
-from hangarcast.jobs.incremental import merge_sensor_files, totals_table
-from hangarcast.jobs.quarantine import QUARANTINE
+from hangarcast.functions.times import Period, minutes
+from hangarcast.jobs.incremental import add_tally, totals_table
+from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import feed
+from hangarcast.operators.daily_means import is_usable_reading
+from hangarcast.operators.sensor_files import tally_files
 from hangarcast.runtime import cached
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
 from hangarcast.streaming.runner import RunningStream, start
 
 
 def ingest_files(files: DataFrame, location: str, interval: str | None = None) -> RunningStream:
     """Keep the daily sensor totals current as files land, quarantining bad names and lines."""
     table = totals_table(files.sparkSession, location)
-    return start(files, table, partial(merge_sensor_files, table), interval)
+
+    def apply(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            add_tally(table, batch, load)
+
+    return start(tally_files(files), table, apply, interval)
 
 
 def deduplicate(readings: DataFrame, location: str, interval: str | None = None) -> RunningStream:
@@ -77,7 +84,7 @@ def track_sessions(
     def apply(batch: DataFrame, load: str) -> None:
         with cached(feed.activity_spans(batch, gap_minutes)) as spans:
             # A stored session that ended before an aircraft's reach cannot change.
-            earliest = F.min("first_ts") - feed.minutes(gap_minutes)
+            earliest = F.min("first_ts") - minutes(gap_minutes)
             reach = spans.groupBy("aircraft_id").agg(earliest.alias("reach"))
             recent = table.read(Period(spans.agg(earliest.cast("date")).first()[0]))
             before = recent.join(reach, "aircraft_id").where("last_ts >= reach").drop("reach")
@@ -99,9 +106,9 @@ def raise_alerts(
     stored too, and the alerts of each flight in a batch are derived from them afresh.
     """
     # Flight ids start with their day, which files all rows of a flight together.
-    spark, day = readings.sparkSession, leading_day(F.col("flight_id"))
-    peak_schema = "flight_id string, ts timestamp_ntz, value double"
-    peaks = KeyedTable(spark, f"{location}/peaks", peak_schema, feed.INSTANT, day)
+    spark, on, day = readings.sparkSession, ["flight_id"], leading_day(F.col("flight_id"))
+    seen_schema = "flight_id string, ts timestamp_ntz, value double"
+    seen = AppendTable(spark, f"{location}/readings", seen_schema, day)
     schema = (
         "flight_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, readings bigint, "
         "peak double"
@@ -109,13 +116,13 @@ def raise_alerts(
     alerts = KeyedTable(spark, location, schema, ["flight_id", "first_ts"], day)
 
     def apply(batch: DataFrame, load: str) -> None:
-        if not peaks.has_load(load):
-            peaks.merge(batch, load, feed.peak_values)
-        with (
-            cached(batch.select("flight_id").distinct()) as flights,
-            cached(peaks.lookup(flights, ["flight_id"])) as values,
-        ):
-            after = feed.sustained_highs(values, limit, min_readings)
-            alerts.replace(alerts.lookup(flights, ["flight_id"]), after, load)
-
-    return start(readings.select(*feed.INSTANT, "value"), alerts, apply, interval)
+        if not seen.has_load(load):
+            seen.append(batch, load)
+        with cached(batch.select("flight_id").distinct()) as flights:
+            suspect = feed.flights_with_highs(seen.lookup(flights, on), limit, min_readings)
+            with cached(feed.peak_values(suspect)) as peaks:
+                after = feed.sustained_highs(peaks, limit, min_readings)
+                alerts.replace(alerts.lookup(flights, on), after, load)
+
+    usable = readings.where(is_usable_reading(*feed.INSTANT)).select(*feed.INSTANT, "value")
+    return start(usable, alerts, apply, interval)

@@ -2,15 +2,16 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.functions.chance import draw
 from hangarcast.functions.file_names import NAME_FIELDS, file_day, name_field
-from hangarcast.functions.numbers import parse_number, ratio, round_hundredths
-from hangarcast.functions.times import Period, as_date, days_up_to, micros_between
+from hangarcast.functions.numbers import ratio, round_hundredths
+from hangarcast.functions.times import Period, as_date, clock_micros, days_up_to
+from hangarcast.operators.sensor_files import with_values
 from hangarcast.runtime import literal_table
 
 
@@ -34,8 +35,9 @@ def test_rounding_agrees_with_python_around_every_tie(spark):
 
 def test_only_plain_decimals_are_numbers(spark):
     cases = {" 1.5\r": 1.5, "+.5": 0.5, "2.": 2.0, "-1E2": -100.0}
-    cases |= dict.fromkeys(["", "NaN", "Infinity", "41.7F", "41,7", "0x1p3", "1\n", None])
-    assert apply(spark, parse_number, cases) == list(cases.values())
+    cases |= dict.fromkeys(["", "NaN", "Infinity", "41.7F", "41,7", "0x1p3", "1e999"])
+    lines = literal_table(spark, [(f";;{text}",) for text in cases], "line string")
+    assert [row.value for row in with_values(lines).collect()] == list(cases.values())
 
 
 def test_ratio_is_null_without_a_denominator(spark):
@@ -68,11 +70,10 @@ def test_a_span_of_days_crosses_a_leap_day(spark):
         days_up_to(F.col("day"), 0)
 
 
-def test_elapsed_time_ignores_daylight_saving(spark):
-    midnight = F.lit("2016-03-13").cast("timestamp_ntz")
-    later = [datetime(2016, 3, 13, 4, 0, 0, 1)]
-    elapsed = apply(spark, lambda ts: micros_between(midnight, ts), later, "timestamp_ntz")
-    assert elapsed == [4 * 3600 * 10**6 + 1]
+def test_clock_times_keep_microseconds_and_ignore_daylight_saving(spark):
+    times = [datetime(2016, 3, 13) + n * timedelta(minutes=1, microseconds=7) for n in range(300)]
+    expected = [(ts - datetime(1970, 1, 1)) // timedelta(microseconds=1) for ts in times]
+    assert apply(spark, clock_micros, times, "timestamp_ntz") == expected
 
 
 @pytest.mark.parametrize("bad", ["2016/09/07", "20160907", "2016-02-30", datetime(2016, 9, 7), 7])

@@ -149,7 +149,7 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
         return [len(VersionedFolder(spark, f"{output}/{stage}").versions()) for stage in stages]
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(train, "save_model", stop)
+        patch.setattr(train, "save_tree", stop)
         run()
     assert finished_runs() == [1, 1, 0, 0]
     resumed = run()

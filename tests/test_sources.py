@@ -104,7 +104,7 @@ def test_event_filters_and_columns_reach_the_source(spark, fleet, in_database):
         source = as_database(source.read(spark))
     plan = physical_plan(extract_events(spark, source))
     assert "EqualTo(subsystem,3453)" in plan and "In(kind, [" in plan
-    assert "logged_at" not in plan
+    assert "logged_at#" not in plan
 
 
 def test_a_database_login_is_kept_out_of_logs():

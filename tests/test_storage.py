@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.times import Period
 from hangarcast.runtime import literal_table, scratch_folder
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources import loaded_tables
+from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
 from hangarcast.sources.versions import VersionedFolder, current_path
 from tests.compare import assert_same_rows, physical_plan
 
@@ -89,7 +90,7 @@ def test_later_loads_set_and_withdraw_rows(table, rows):
 
 def test_a_merge_reads_and_writes_only_what_it_touches(spark, table, rows):
     table.merge(rows((MAY, 1), (JUNE, 2), (JUNE, 3)), "first", add)
-    plan = physical_plan(table.lookup(rows((JUNE, 0))))
+    plan = physical_plan(table.lookup(rows((JUNE, 0)), ["day"]))
     assert re.search(r"PartitionFilters: .*_month#\d+ = 2016-06-01", plan)
     table.merge(rows((JUNE, 10), (JULY, 20)), "second", add)
     assert_same_rows(table.read(), [(MAY, 1), (JUNE, 15), (JULY, 20)])
@@ -110,11 +111,23 @@ def test_a_load_and_its_records_fail_together(spark, table, rows):
     assert table.is_new() and table.read().collect() == []
 
 
-def test_compaction_keeps_rows_records_and_load_names(table, rows):
-    for at, day in enumerate([MAY, JUNE, MAY]):
-        table.merge(rows((day, 1)), f"load-{at}", add, {"notes": rows((day, at))})
-    table.compact()
-    assert all("compacted" in file for file in table.read().inputFiles())
-    table.merge(rows((JUNE, 5)), "last", add, {"notes": rows()})
-    assert_same_rows(table.read(), [(MAY, 2), (JUNE, 6)])
-    assert table.records("notes").count() == 3 and table.has_load("load-1")
+def test_compaction_keeps_rows_withdrawals_records_and_load_names(table, rows, monkeypatch):
+    monkeypatch.setattr(loaded_tables, "COMPACT_EVERY", 2)
+    changes = [(MAY, 1), (JUNE, 2), (MAY, 3), (JULY, 4), (JUNE, 0), (MAY, 6), (JULY, 0), (JUNE, 8)]
+    for count, change in enumerate(changes, start=1):
+        notes = {"notes": rows(change)}
+        table.upsert(rows(change), f"load-{count}", withdrawn=F.col("amount") == 0, records=notes)
+        assert_same_rows(table.read(), [row for row in dict(changes[:count]).items() if row[1]])
+        folders = {file.split("/rows/")[0] for file in table.read().inputFiles()}
+        assert len(folders) == count.bit_count()
+    assert_same_rows(table.records("notes"), changes)
+    assert table.has_load("load-1") and len(table.obsolete_folders()) == 14
+
+
+def test_appended_rows_all_stay(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(loaded_tables, "COMPACT_EVERY", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, F.col("day"))
+    for _ in range(3):
+        table.append(rows((MAY, 1), (None, 2)), "load")
+    assert_same_rows(table.read(), [(MAY, 1), (None, 2)] * 3)
+    assert_same_rows(table.lookup(rows((MAY, 0), (MAY, 0)), ["day"]), [(MAY, 1)] * 3)

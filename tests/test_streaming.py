@@ -15,7 +15,7 @@ from hangarcast.operators.sensor_files import with_mean
 from hangarcast.plans import streams, streams_sql, upkeep_sql
 from hangarcast.plans.fleet import FILES, MAINTENANCE, READINGS, SAVED_TREE, UTILIZATION, Fleet
 from hangarcast.sources import FileTable, SavedModel, SensorFolder, schemas
-from hangarcast.sources.keyed_table import KeyedTable
+from hangarcast.sources.loaded_tables import KeyedTable
 from hangarcast.streaming import days, retraining, sensors
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.odd_rows import sensor_text
