@@ -13,6 +13,7 @@ from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
 from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import sensor_files
 from hangarcast.operators.labels import first_logged_cover
+from hangarcast.operators.pruning import DaySet
 from hangarcast.operators.utilization import WAREHOUSE_KEY, latest_rows, rows_without_key
 from hangarcast.runtime import cached, materialize
 from hangarcast.sources import schemas
@@ -51,8 +52,7 @@ def add_tally(table: KeyedTable, tally: DataFrame, load: str) -> None:
 
 def _not_merged(tally: DataFrame, merged: DataFrame) -> DataFrame:
     # A name fixes the day, so only the names recorded for these days can match.
-    days = tally.agg(F.collect_set("day")).first()[0]
-    candidates = merged.where(F.col("day").isin(days) | F.col("day").isNull())
+    candidates = merged.where(DaySet.of(tally, "day").has_day("day") | F.col("day").isNull())
     return tally.join(candidates, "file_name", "left_anti")
 
 

@@ -83,7 +83,7 @@ def _save_model(spark: SparkSession, fitted: Outcome, out: JobOutput) -> Decisio
 
 
 def _report(run: TrainingRun) -> None:
-    holdout = run.predictions.where(F.col("role") == "holdout").orderBy("line_id")
+    holdout = run.predictions.where(F.col("role") == "holdout")
     for row in holdout.select("prediction", "label", *FEATURES).take(SAMPLE_ROWS):
         log.info("Sample holdout prediction: %s", row.asDict())
     log.info("Holdout metrics: %s", run.metrics.first().asDict())

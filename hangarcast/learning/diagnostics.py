@@ -30,8 +30,7 @@ def leaf_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
 
 def explain(rows: DataFrame, tree: DecisionTree) -> DataFrame:
     """Each complete row's path through the tree and each feature's share in its risk."""
-    leaves = leaf_table(rows.sparkSession, tree)
-    explained = rows.withColumn("node_id", tree.leaf_id()).join(leaves, "node_id", "left")
+    explained = _with_leaf(rows.withColumn("node_id", tree.leaf_id()), tree)
     return explained.select(*AIRCRAFT_DAY, "path", "risk", *EFFECT_COLUMNS)
 
 
@@ -104,7 +103,7 @@ def permutation_importance(labelled: DataFrame, tree: DecisionTree) -> DataFrame
         weighted_cells(labelled, FEATURES)
         .select("label", "weight", F.inline(F.array(*views)))
         .withColumn("node_id", F.explode("leaves"))
-        .join(leaf_table(labelled.sparkSession, tree), "node_id")
+        .transform(_with_leaf, tree)
         .groupBy("feature", "node_id")
         .agg(
             count("all").alias("rows"),
@@ -126,3 +125,8 @@ def permutation_importance(labelled: DataFrame, tree: DecisionTree) -> DataFrame
         )
         .withColumn("position", F.row_number().over(ranking))
     )
+
+
+def _with_leaf(rows: DataFrame, tree: DecisionTree) -> DataFrame:
+    # A tree does not grow with the data, and its size was checked when it was loaded.
+    return rows.join(F.broadcast(leaf_table(rows.sparkSession, tree)), "node_id", "left")

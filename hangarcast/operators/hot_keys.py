@@ -11,6 +11,8 @@ from hangarcast.runtime import materialize
 
 # A group with more rows than this is spread over several tasks.
 TASK_ROWS = 100_000
+# The keys of up to this many such groups are broadcast; more are joined through a shuffle.
+BROADCAST_KEYS = 100_000
 
 
 def splittable_join(
@@ -42,11 +44,14 @@ def running_totals(
     window, and oversized ones are cut into ranges that are summed side by side.
     """
     oversized = rows.groupBy(*group).count().where(F.col("count") > task_rows).drop("count")
-    if oversized.isEmpty():
+    groups = oversized.count()
+    if not groups:
         return _window_totals(rows, group, order, amounts)
     oversized = materialize(oversized)
-    ordinary = rows.join(oversized, list(group), "left_anti")
-    hot = rows.join(oversized, list(group), "left_semi")
+    if groups <= BROADCAST_KEYS:
+        oversized = F.broadcast(oversized)
+    ordinary = splittable_join(rows, oversized, group, "left_anti")
+    hot = splittable_join(rows, oversized, group, "left_semi")
     return _window_totals(ordinary, group, order, amounts).unionByName(
         _range_totals(hot, group, order, amounts)
     )

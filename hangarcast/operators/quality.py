@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from hangarcast.defaults import (
     SCHEDULED_KINDS,
     UNSCHEDULED_KINDS,
 )
-from hangarcast.functions.numbers import all_present, sum_or_zero
+from hangarcast.functions.numbers import all_present, ratio, sum_or_zero
 from hangarcast.functions.times import month_start
 from hangarcast.operators.events import dated_events
 from hangarcast.operators.labels import expand_horizon
@@ -107,3 +110,29 @@ def coverage_by_month(
             F.count_if(flown & ~measured & positive).alias("lost_positive_days"),
         )
     )
+
+
+def delivery_curves(
+    sources: Mapping[str, DataFrame], waits: Sequence[int] = (0, 1, 3, 7, 14, 30, 60)
+) -> DataFrame:
+    """The share of each source's dated rows that is delivered within so many calendar days.
+
+    Each source has two columns: when something happened, and when its row was delivered.
+    """
+
+    def curve(name: str, rows: DataFrame) -> DataFrame:
+        happened, delivered = (F.col(column).cast("date") for column in rows.columns)
+        delay = F.datediff(delivered, happened)
+        points = (
+            F.struct(
+                F.lit(name).alias("source"),
+                F.lit(wait).alias("within_days"),
+                F.count_if(delay <= wait).alias("delivered_rows"),
+                F.count(delay).alias("total_rows"),
+            )
+            for wait in waits
+        )
+        return rows.agg(F.array(*points).alias("points")).select(F.inline("points"))
+
+    curves = reduce(lambda one, other: one.union(other), map(curve, sources, sources.values()))
+    return curves.withColumn("share", ratio("delivered_rows", "total_rows"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast.operators import feature_stats, quality, sensor_files
-from hangarcast.plans.fleet import FILES, MAINTENANCE, UTILIZATION, Fleet
+from hangarcast.operators import feature_stats, quality, recorders, sensor_files
+from hangarcast.plans.fleet import FILES, MAINTENANCE, READINGS, UTILIZATION, Fleet
 
 
 def audit_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,29 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_files.resent_files(Fleet(spark, data_dir).table(FILES))
 
 
+def shared_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days on which flights overlap under one registration, and so spoil its mean."""
+    return recorders.simultaneous_flights(Fleet(spark, data_dir).table(READINGS))
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stretches of four or more readings in which a flight's sensor was frozen."""
+    return recorders.stuck_runs(Fleet(spark, data_dir).table(READINGS))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each source takes to be complete, and so when labels and means are final."""
+    fleet = Fleet(spark, data_dir)
+    return quality.delivery_curves(
+        {
+            FILES: sensor_files.accepted_files(fleet.table(FILES)).select("day", "arrived_at"),
+            READINGS: fleet.table(READINGS).select("ts", "received_at"),
+            UTILIZATION: fleet.table(UTILIZATION).select("timeid", "loaded_at"),
+            MAINTENANCE: fleet.table(MAINTENANCE).select("starttime", "logged_at"),
+        }
+    )
+
+
 def feature_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each matrix column separates the days before an event from the rest."""
     return feature_stats.class_separation(Fleet(spark, data_dir).matrix())

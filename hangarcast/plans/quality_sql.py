@@ -53,6 +53,47 @@ WHERE file_name IN (SELECT file_name FROM ({shared.FILE_READINGS}))
 QUALIFY file_name <> original_name
 """
 
+SHARED_REGISTRATIONS = """
+WITH spans AS (
+  SELECT aircraft_id, min(ts) AS first_ts, max(ts) AS last_ts FROM sensor_readings
+  WHERE aircraft_id IS NOT NULL AND ts IS NOT NULL AND isfinite(value)
+  GROUP BY aircraft_id, flight_id
+)
+SELECT aircraft_id, first_ts::DATE AS day, count(*) AS flights, max(reporting) AS most_at_once
+FROM (SELECT *, (SELECT count(*) FROM spans o WHERE o.aircraft_id = s.aircraft_id
+                 AND s.first_ts BETWEEN o.first_ts AND o.last_ts) AS reporting
+      FROM spans s)
+GROUP BY ALL HAVING most_at_once > 1
+"""
+
+STUCK_SENSOR_RUNS = """
+WITH peaks AS (
+  SELECT flight_id, ts, max(value) AS value FROM sensor_readings
+  WHERE ts IS NOT NULL AND isfinite(value) GROUP BY flight_id, ts
+), starts AS (
+  SELECT flight_id, ts AS first_ts FROM peaks
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY flight_id ORDER BY ts)
+)
+SELECT p.flight_id, first_ts, max(ts) AS last_ts, count(*) AS readings, value
+FROM peaks p ASOF JOIN starts s ON s.flight_id = p.flight_id AND p.ts >= s.first_ts
+GROUP BY ALL HAVING readings >= 4
+"""
+
+DELIVERY_DELAYS = f"""
+WITH delays(source, days) AS (
+  SELECT 'sensor_files', arrived_at::DATE - day FROM ({shared.NAMED_FILES})
+  UNION ALL SELECT 'sensor_readings', received_at::DATE - ts::DATE FROM sensor_readings
+  UNION ALL SELECT 'aircraftutilization', loaded_at::DATE - timeid FROM aircraftutilization
+  UNION ALL SELECT 'maintenanceevents', logged_at::DATE - starttime::DATE FROM maintenanceevents
+)
+SELECT source, within_days, count(*) FILTER (days <= within_days) AS delivered_rows,
+       count(days) AS total_rows, delivered_rows / nullif(total_rows, 0) AS share
+FROM (SELECT source, unnest([0, 1, 3, 7, 14, 30, 60]) AS within_days
+      FROM (VALUES ('sensor_files'), ('sensor_readings'), ('aircraftutilization'),
+                   ('maintenanceevents')) sources(source))
+LEFT JOIN delays USING (source) GROUP BY source, within_days
+"""
+
 
 def _feature_values(rows: str, *extra: str) -> str:
     names = ["flight_hours", "flight_cycles", "delayed_minutes", *extra]

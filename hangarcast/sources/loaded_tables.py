@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangarcast.functions.times import ALL_DAYS, Period, month_start
+from hangarcast.operators.hot_keys import splittable_join
+from hangarcast.operators.pruning import DaySet
 from hangarcast.runtime import background, cached, literal_table
 from hangarcast.sources.versions import Version, VersionedFolder
 
@@ -61,11 +63,11 @@ class AppendTable:
         """The rows that match one of ``wanted``. ``on`` must hold the columns that date a row."""
         if self.is_new():
             return self.read()
-        keys = wanted.select(*on).distinct()
-        days = wanted.agg(F.collect_set(self._day)).first()[0]
-        months = {day.replace(day=1) for day in days}
-        touched = F.col("_month").isin(months) & F.col("_day").isin(days)
-        return self._current(lambda stored: stored.where(touched).join(keys, [*on], "left_semi"))
+        keys, days = wanted.select(*on).distinct(), DaySet.of(wanted, self._day)
+        touched = days.has_month("_month") & days.has_day("_day")
+        return self._current(
+            lambda stored: splittable_join(stored.where(touched), keys, on, "left_semi")
+        )
 
     def records(self, name: str) -> DataFrame:
         """All rows that the loads so far have recorded under a name."""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hangarcast.functions.file_names import SUFFIX
-
-_ONE_ROW_PER_FILE = {"wholetext": True, "pathGlobFilter": f"*{SUFFIX}"}
+from hangarcast.sources.tables import FILES_OF_ANY_AGE
 
 
 @dataclass(frozen=True)
@@ -25,23 +25,23 @@ class SensorFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files now in the folder."""
-        return _as_files(
-            spark.read.text(self.path, recursiveFileLookup=self.recursive, **_ONE_ROW_PER_FILE)
-        )
+        return self._files(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files as they land."""
-        reader = spark.readStream
-        return _as_files(
-            reader.text(self.path, recursiveFileLookup=self.recursive, **_ONE_ROW_PER_FILE)
+        return self._files(spark.readStream.options(**FILES_OF_ANY_AGE))
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        texts = reader.text(
+            self.path,
+            wholetext=True,
+            pathGlobFilter=f"*{SUFFIX}",
+            recursiveFileLookup=self.recursive,
+        )
+        # Spark gives the name percent-encoded, and url_decode would turn a plus into a space.
+        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        return texts.select(
+            F.url_decode(encoded).alias("file_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("value").alias("content"),
         )
-
-
-def _as_files(texts: DataFrame) -> DataFrame:
-    # Spark gives the name percent-encoded, and url_decode would turn a plus into a space.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return texts.select(
-        F.url_decode(encoded).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("value").alias("content"),
-    )

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.runtime import hadoop_path
 
+# By default a stream silently skips a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Source(Protocol):
     """Anything that a job can read as a DataFrame."""
@@ -37,7 +40,8 @@ class FileTable:
         if file_system.isFile(found):
             # Spark streams folders and patterns only, so a lone file is named by a pattern.
             path = f"{found.getParent().toString()}/{{{found.getName()}}}"
-        return spark.readStream.load(path, format=self.format, schema=schema, **self.options)
+        options = {**FILES_OF_ANY_AGE, **self.options}
+        return spark.readStream.load(path, format=self.format, schema=schema, **options)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from hangarcast.functions.numbers import all_present
 from hangarcast.functions.times import as_date
 from hangarcast.learning.tree import DecisionTree
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule, events_to_label, expand_horizon
+from hangarcast.operators.pruning import DaySet
 from hangarcast.operators.utilization import latest_rows, raw_usage, since, usage_features
 from hangarcast.runtime import cached, materialize
 from hangarcast.sources import Source
@@ -79,8 +80,8 @@ def track_predictions(
 
     def apply(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            days = batch.agg(F.collect_set("day")).first()[0]
-            rows = batch.join(means.where(F.col("day").isin(days)), list(AIRCRAFT_DAY), "left")
+            touched = DaySet.of(batch, "day").has_day("day")
+            rows = batch.join(means.where(touched), list(AIRCRAFT_DAY), "left")
             scorable = all_present(["sensor_avg", "prediction"])
             table.upsert(tree.predict(rows).hint("rebalance", "day"), load, withdrawn=~scorable)
 

@@ -19,7 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+        # Tiny inputs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            f"-Dderby.stream.error.file={derby_log}"
+        ),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",

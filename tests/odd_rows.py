@@ -84,6 +84,7 @@ def _sensor_readings() -> list[tuple]:
         *flight("holes", noon, [0, 5, 10, 15, 20], [1, None, math.inf, -math.inf, 2]),
         *flight("instant", noon - timedelta(days=1), [0, 0, 0], [1, 2, 4]),
         *flight("quick", noon + timedelta(days=1), [0, 0.0001, 0.0003], [1, 2, 5]),
+        *flight("frozen", noon, [20, 25, 30, 35, 40, 45, 50, 55], [7, 7, 7, 8, 7, 7, 7, 7]),
         *flight("single", noon + timedelta(days=2), [0], [5]),
         *flight("ancient", datetime(1969, 12, 31, 23, 45), [0, 10, 20], [1, 2, 3]),
         ("tied", "ZZ-TWO", day, noon, "eventData", 1.0, noon + timedelta(hours=1) + TICK),

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from hangarcast.operators import feature_stats, feed, readings
+from hangarcast.operators import feature_stats, feed, readings, recorders
 from hangarcast.operators.hot_keys import identify_rows, running_totals
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.plans import quality_sql, sensors_sql, streams_sql
@@ -86,6 +86,7 @@ def test_results_are_the_same_when_groups_count_as_oversized(spark, odd_fleet, c
     results = {
         sensors_sql.FLIGHT_SENSOR_SUMMARY: readings.summarize_flights(live, task_rows=2),
         streams_sql.STREAM_SENSOR_ALERTS: feed.sustained_highs(feed.peak_values(live), task_rows=4),
+        quality_sql.SHARED_REGISTRATIONS: recorders.simultaneous_flights(live, task_rows=9),
         quality_sql.APPROX_FEATURE_BINS: feature_stats.equal_depth_bins(fleet.lines(), task_rows=9),
         quality_sql.FEATURE_DRIFT: feature_stats.monthly_drift(fleet.usage(), fleet.lines(), 9),
     }

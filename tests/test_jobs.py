@@ -171,7 +171,7 @@ def test_a_backfill_in_place_survives_a_stop_and_a_repeat(spark, fleet, output,
 
     run(fleet.source(STORED_MEANS))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ingest, "quarantine", stop)
+        patch.setattr("hangarcast.jobs.output.write_table", stop)
         run(MeanStore(output))
     assert_matches_sql(run(MeanStore(output)), fleet.data_dir, upkeep_sql.BACKFILL_STORED_MEANS)
 

@@ -1,5 +1,6 @@
 """Streams must reach the batch result whatever the arrival order, batching and restarts."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -125,15 +126,16 @@ def test_predictions(spark, roughly, odd_fleet):
     assert_matches_sql(predictions, odd_fleet, streams_sql.STREAM_SCORE_FLIGHTS)
 
 
-def test_a_running_stream_picks_up_real_files(spark, tmp_path):
+def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     files = SensorFolder(str(inbox)).stream(spark)
     stream = sensors.ingest_files(files, f"{tmp_path}/table", interval="100 milliseconds")
     try:
-        for flight, values in [("0001", (10, 20, 30)), ("0002", (60,))]:
+        for flight, values, modified in [("0001", (10, 20, 30), 1.6e9), ("0002", (60,), 1.5e9)]:
             upload = inbox / f"010320-AAA-BBB-{flight}-ZZ-ODD.csv.tmp"
             upload.write_text(sensor_text(*values))
+            os.utime(upload, (modified, modified))
             upload.rename(upload.with_suffix(""))
             stream.query.processAllAvailable()
     finally:
