@@ -5,6 +5,8 @@ An input is given in one of three ways:
   PATH.parquet   a Parquet table
   PATH           the input's own format: a folder of sensor files or LibSVM text,
                  or the output location of the job that makes it
+
+The stream commands watch folders of Parquet or sensor files, and resume where they left off.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast import defaults
 from hangarcast.functions.times import as_date
@@ -26,6 +28,7 @@ from hangarcast.jobs.score import score
 from hangarcast.jobs.sensor_input import SensorMode
 from hangarcast.jobs.train import train
 from hangarcast.learning.settings import TreeSettings
+from hangarcast.operators.daily_means import daily_means
 from hangarcast.operators.labels import LabelRule
 from hangarcast.plans.catalog import QUERIES
 from hangarcast.runtime import build_session
@@ -37,15 +40,27 @@ from hangarcast.sources import (
     SavedModel,
     SensorFolder,
     Source,
+    schemas,
 )
+from hangarcast.streaming import days, retraining, sensors
 
 Arguments = argparse.Namespace
 
+_FEED_TABLES = {
+    "readings": sensors.deduplicate,
+    "hours": sensors.track_hours,
+    "sessions": sensors.track_sessions,
+    "alerts": sensors.raise_alerts,
+}
+
 _OPTIONS = {
     "sensors": {"help": "raw sensor files or, in store mode, stored means"},
     "sensor-mode": {"choices": [mode.value for mode in SensorMode], "default": "files"},
     "utilization": {"help": "the warehouse's utilization table"},
     "maintenance": {"help": "the maintenance log"},
+    "readings": {"help": "the live feed of sensor readings"},
+    "keep": {"choices": list(_FEED_TABLES), "help": "which table to keep current"},
+    "interval": {"default": None, "help": "such as '1 minute'; without it, catch up and end"},
     "store": {"help": "location of the stored daily means"},
     "matrix": {"help": "the labelled LibSVM matrix"},
     "model": {"help": "location of the model"},
@@ -64,6 +79,7 @@ _OPTIONS = {
 }
 _RULE_OPTIONS = "subsystem kinds horizon-days"
 _TREE_OPTIONS = "holdout-share balance-factor max-depth seed"
+_TWO_STREAMS = "utilization maintenance output interval"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -89,6 +105,11 @@ def _parser() -> argparse.ArgumentParser:
             "sensors utilization maintenance output run-id from-date "
             f"{_RULE_OPTIONS} {_TREE_OPTIONS}",
         ),
+        "stream-ingest": (_stream_ingest, "sensors output interval"),
+        "stream-feed": (_stream_feed, "readings keep output interval"),
+        "stream-labels": (_stream_labels, f"{_TWO_STREAMS} {_RULE_OPTIONS}"),
+        "stream-score": (_stream_score, "utilization readings model output from-date interval"),
+        "stream-retrain": (_stream_retrain, f"{_TWO_STREAMS} model {_RULE_OPTIONS}"),
     }
     for name, (run, options) in jobs.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -169,6 +190,48 @@ def _run_all(spark: SparkSession, args: Arguments) -> None:
     ).show()
 
 
+def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Keep the daily sensor totals current as files land."""
+    source = _source(args.sensors, SensorFolder)
+    is_folder = isinstance(source, SensorFolder)
+    files = source.stream(spark) if is_folder else source.stream(spark, schemas.SENSOR_FILES)
+    sensors.ingest_files(files, args.output, args.interval).result()
+
+
+def _stream_feed(spark: SparkSession, args: Arguments) -> None:
+    """Keep clean readings, hourly levels, sessions or alerts current from the live feed."""
+    readings = FileTable(args.readings).stream(spark, schemas.SENSOR_READINGS)
+    _FEED_TABLES[args.keep](readings, args.output, interval=args.interval).result()
+
+
+def _stream_labels(spark: SparkSession, args: Arguments) -> None:
+    """Keep the labels current as utilization rows and log entries arrive."""
+    days.track_labels(*_two_streams(spark, args), args.output, _rule(args), args.interval).result()
+
+
+def _stream_score(spark: SparkSession, args: Arguments) -> None:
+    """Keep one prediction per aircraft-day current as utilization rows arrive."""
+    days.track_predictions(
+        FileTable(args.utilization).stream(spark, schemas.UTILIZATION),
+        daily_means(FileTable(args.readings).read(spark)),
+        _source(args.model, SavedModel),
+        args.output,
+        args.from_date,
+        args.interval,
+    ).result()
+
+
+def _stream_retrain(spark: SparkSession, args: Arguments) -> None:
+    """Score arriving rows, retrain each quarter and swap the model for a better one."""
+    retraining.score_and_retrain(
+        *_two_streams(spark, args),
+        _source(args.model, SavedModel),
+        args.output,
+        retraining.RetrainingPolicy(rule=_rule(args)),
+        args.interval,
+    ).result()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of fleet tables."""
     rows = QUERIES[args.name](spark, args.data_dir)
@@ -190,6 +253,13 @@ def _sensors(args: Arguments) -> Source:
     return _source(args.sensors, MeanStore if from_store else SensorFolder)
 
 
+def _two_streams(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return (
+        FileTable(args.utilization).stream(spark, schemas.UTILIZATION),
+        FileTable(args.maintenance).stream(spark, schemas.MAINTENANCE_LOG),
+    )
+
+
 def _rule(args: Arguments) -> LabelRule:
     return LabelRule(args.subsystem, tuple(args.kinds), args.horizon_days)
 

@@ -6,7 +6,7 @@ load that was stopped is simply run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
@@ -14,22 +14,15 @@ from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import sensor_files
 from hangarcast.operators.labels import first_logged_cover
 from hangarcast.operators.pruning import DaySet
-from hangarcast.operators.utilization import WAREHOUSE_KEY, latest_rows, rows_without_key
+from hangarcast.operators.utilization import latest_rows, rows_without_key
 from hangarcast.runtime import cached, materialize
-from hangarcast.sources import schemas
 from hangarcast.sources.loaded_tables import KeyedTable
 
 MERGED_FILES = "merged_files"
 
 
-def totals_table(spark: SparkSession, location: str) -> KeyedTable:
-    """Sensor counts and sums per aircraft-day. Unlike means, they can take in further files."""
-    schema = "aircraft_id string, day date, files bigint, readings bigint, total double"
-    return KeyedTable(spark, location, schema, AIRCRAFT_DAY, F.col("day"))
-
-
 def merge_sensor_files(table: KeyedTable, files: DataFrame, load: str = "merge") -> None:
-    """Add files to a ``totals_table``, skipping those whose name it has seen.
+    """Add files to a ``kept.totals`` table, skipping those whose name it has seen.
 
     Pass the files that arrived since the last load; an overlap costs only their parsing.
     """
@@ -39,7 +32,7 @@ def merge_sensor_files(table: KeyedTable, files: DataFrame, load: str = "merge")
 
 
 def add_tally(table: KeyedTable, tally: DataFrame, load: str) -> None:
-    """Add tallied files that are known to be new to a ``totals_table``.
+    """Add tallied files that are known to be new to a ``kept.totals`` table.
 
     Their sums, names and faults are stored together, so no file is lost or counted twice.
     """
@@ -57,7 +50,7 @@ def _not_merged(tally: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The means of a ``totals_table``, each with its ``change`` since an earlier reading of it."""
+    """The means of a ``kept.totals`` table, each with its ``change`` since an earlier state."""
     earlier = before.select(*AIRCRAFT_DAY, F.col("readings").alias("earlier"))
     change = (
         F.when(F.col("earlier").isNull(), "inserted")
@@ -68,26 +61,15 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*AIRCRAFT_DAY, "readings", "sensor_avg", change.alias("change"))
 
 
-def utilization_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The current warehouse row of each aircraft-day."""
-    return KeyedTable(spark, location, schemas.UTILIZATION, WAREHOUSE_KEY, F.col("timeid"))
-
-
 def merge_utilization(table: KeyedTable, rows: DataFrame, load: str = "merge") -> None:
-    """Upsert warehouse rows into a ``utilization_table``. Loads may come in any order."""
+    """Upsert warehouse rows into a ``kept.utilization`` table. Loads may come in any order."""
     table.merge(rows, load, latest_rows, {QUARANTINE: rows_without_key(rows)})
 
 
-def labels_table(spark: SparkSession, location: str) -> KeyedTable:
-    """Each aircraft-day's label and, for a positive, when and through which event it was known."""
-    schema = "aircraft_id string, day date, label int, known_at timestamp_ntz, event_id bigint"
-    return KeyedTable(spark, location, schema, AIRCRAFT_DAY, F.col("day"))
-
-
 def store_labels(
     table: KeyedTable, days: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> None:
-    """Label distinct aircraft-days by all events known so far and add them to a ``labels_table``."""
+    """Add distinct aircraft-days to a ``kept.dated_labels`` table, by the events known so far."""
     labels = days.join(first_logged_cover(events, horizon_days), list(AIRCRAFT_DAY), "left")
     table.upsert(labels.withColumn("label", F.col("event_id").isNotNull().cast("int")), "labels")
 

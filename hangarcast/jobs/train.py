@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hangarcast.defaults import FEATURES
 from hangarcast.jobs.extract import load_matrix
 from hangarcast.jobs.ingest import SAMPLE_ROWS
-from hangarcast.jobs.output import publishing
+from hangarcast.jobs.output import JobOutput, publishing
 from hangarcast.learning import experiments
 from hangarcast.learning.alternatives import fit_forest, score_with_forest
 from hangarcast.learning.metrics import CONFUSION_COLUMNS, with_metrics
@@ -54,7 +54,7 @@ def train(
 
     A random split puts days that lead up to the same event on both sides, so the metrics are
     optimistic; ``experiments.walk_forward`` gives sober ones. Raises ``MissingClassError``, and
-    leaves the earlier model in service, if the rows to fit on lack a class.
+    leaves the earlier model in service, if the training rows lack a class.
     """
     trial = Trial.with_holdout(settings)
     with publishing(spark, model, tag) as out:

@@ -39,10 +39,7 @@ def fit_forest(
     cells, size = _stored_cells(lines)
     negatives = size.rows - size.positives
     if not (size.positives and negatives):
-        raise MissingClassError(
-            f"Training needs both classes, but has {size.positives} rows with label 1 "
-            f"and {negatives} with label 0"
-        )
+        raise MissingClassError(size.positives, negatives)
     class_weight = F.when(F.col("label") == 1, negatives / size.positives).otherwise(1.0)
     balanced = in_fixed_order(cells, FEATURES, size.cells).withColumn(
         "weight", F.col("weight") * class_weight

@@ -12,6 +12,9 @@ from hangarcast.runtime import materialize, run_together
 
 POINT = ("mean_value", "stddev_value")
 
+# A fit ends once no center moves by more than this share of the points' spread.
+TOLERANCE = 0.005
+
 
 def cluster_profiles(
     profiles: DataFrame, clusters: int = 4, starts: int = 3, seed: int = SEED
@@ -26,7 +29,8 @@ def cluster_profiles(
         return profiles.withColumn("cluster", F.lit(0))
     if len(centers) > clusters:
         points = assembler(POINT).transform(profiles)
-        fits = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=1e-2) for n in range(starts)]
+        settled = TOLERANCE * profiles.agg(F.hypot(*map(F.stddev_pop, POINT))).first()[0]
+        fits = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=settled) for n in range(starts)]
         models = run_together(profiles.sparkSession, lambda kmeans: kmeans.fit(points), fits)
         centers = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return profiles.withColumn("cluster", _nearest(sorted(tuple(map(float, c)) for c in centers)))

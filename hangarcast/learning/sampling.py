@@ -18,7 +18,9 @@ from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 LINE_ID = ("line_id",)
 
 
-def is_held_out(settings: TreeSettings = STANDARD_TREE, identity: Sequence[str] = LINE_ID) -> Column:
+def is_held_out(
+    settings: TreeSettings = STANDARD_TREE, identity: Sequence[str] = LINE_ID
+) -> Column:
     """Whether a row belongs to the holdout. Rows with the same identity stay together."""
     return draw("split", settings.seed, *identity) < settings.holdout_share
 

@@ -60,10 +60,16 @@ class Node(NamedTuple):
         """1 if an event is expected. A tie gives 0."""
         return float(self.positives > self.negatives)
 
-    def goes_left(self) -> Column:
-        """Whether a row at this inner node takes the left branch."""
-        value = F.col(self.feature)
-        return value.isin(*self.left_values) if self.left_values else value <= self.threshold
+    @property
+    def goes_left(self) -> str:
+        """The SQL condition under which a row takes an inner node's left branch."""
+        if self.left_values:
+            return f"{self.feature} IN ({', '.join(map(_double, self.left_values))})"
+        return f"{self.feature} <= {_double(self.threshold)}"
+
+    def as_leaf(self) -> Node:
+        """The node without its test and children."""
+        return Node(self.node_id, negatives=self.negatives, positives=self.positives)
 
 
 class DecisionTree:
@@ -83,12 +89,14 @@ class DecisionTree:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> DecisionTree:
-        """Load a node table."""
+        """Load a node table. A row whose children name no node is a leaf."""
         require_columns(table, Node._fields, "node table")
         rows = table.select(*Node._fields).take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
             raise ValueError(f"The model has more than {MAX_NODES} nodes")
-        return cls(Node(*row)._replace(left_values=tuple(row.left_values)) for row in rows)
+        nodes = [Node(*row)._replace(left_values=tuple(row.left_values)) for row in rows]
+        ids = {node.node_id for node in nodes}
+        return cls(n if ids & {n.left_id, n.right_id} else n.as_leaf() for n in nodes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The node table."""
@@ -105,30 +113,20 @@ class DecisionTree:
         """The tree with every node at ``depth`` turned into a leaf."""
         depths = {node: len(self.path_to(node)) - 1 for node in self.nodes.values()}
         return DecisionTree(
-            Node(node.node_id, negatives=node.negatives, positives=node.positives)
-            if at == depth
-            else node
-            for node, at in depths.items()
-            if at <= depth
+            node.as_leaf() if at == depth else node for node, at in depths.items() if at <= depth
         )
 
-    def leaf_value(self, value_of: Callable[[Node], float]) -> Column:
-        """For each row, a number taken from the leaf that it reaches; null if a feature is."""
-        tested = {node.feature for node in self.nodes.values() if not node.is_leaf}
-        walk = self._case(self.root, lambda leaf: F.lit(value_of(leaf)))
-        return F.when(all_present(sorted(tested.union(FEATURES))), walk)
-
     def prediction(self) -> Column:
-        """1 for rows for which an event is expected, else 0."""
-        return self.leaf_value(lambda leaf: leaf.prediction)
+        """1 for rows for which an event is expected, else 0. Null if a feature is."""
+        return self._at_leaf(lambda leaf: _double(leaf.prediction))
 
     def risk(self) -> Column:
         """The risk of each row's leaf. Undersampling makes it higher than the true rate."""
-        return self.leaf_value(lambda leaf: leaf.risk)
+        return self._at_leaf(lambda leaf: _double(leaf.risk))
 
     def leaf_id(self) -> Column:
         """The ``node_id`` of each row's leaf."""
-        return self.leaf_value(lambda leaf: leaf.node_id).cast("long")
+        return self._at_leaf(lambda leaf: f"{leaf.node_id:d}L")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
@@ -141,9 +139,9 @@ class DecisionTree:
     def leaves_allowed_by(self, features: Collection[str]) -> Column:
         """For each row, the ids of the leaves that it could reach if only ``features`` were set."""
 
-        def below(top: Node) -> Column:
+        def below(top: Node) -> str:
             if top.is_leaf:
-                return F.array(F.lit(top.node_id).cast("long"))
+                return f"array({top.node_id:d}L)"
             branches, open_nodes = [], [top]
             while open_nodes:
                 node = open_nodes.pop()
@@ -151,9 +149,14 @@ class DecisionTree:
                     branches.append(self._case(node, below, features))
                 else:
                     open_nodes += self._children(node)
-            return F.concat(*branches)
+            return f"concat({', '.join(branches)})"
 
-        return below(self.root)
+        return F.expr(below(self.root))
+
+    def _at_leaf(self, result: Callable[[Node], str]) -> Column:
+        tested = {node.feature for node in self.nodes.values() if not node.is_leaf}
+        is_complete = all_present(sorted(tested.union(FEATURES)))
+        return F.when(is_complete, F.expr(self._case(self.root, result)))
 
     def _children(self, node: Node) -> tuple[Node, Node]:
         return self.nodes[node.left_id], self.nodes[node.right_id]
@@ -174,19 +177,22 @@ class DecisionTree:
     def _case(
         self,
         node: Node,
-        result: Callable[[Node], Column],
+        result: Callable[[Node], str],
         tested: Collection[str] = FEATURES_WITH_SENSOR,
-    ) -> Column:
-        """Follow the tests on ``tested`` down from a node, and give ``result`` where they end.
+    ) -> str:
+        """SQL that follows the tests on ``tested`` from a node, to ``result`` where they end.
 
         Only the smaller branch is nested; the larger continues the same ``CASE``. Nesting thus
         grows with the logarithm of the tree's size, and no depth overflows Spark's analyzer.
         """
-        case = None
+        branches = []
         while not node.is_leaf and node.feature in tested:
             smaller, larger = sorted(self._children(node), key=lambda n: self._sizes[n.node_id])
-            turns = node.goes_left() if smaller.node_id == node.left_id else ~node.goes_left()
-            branch = self._case(smaller, result, tested)
-            case = F.when(turns, branch) if case is None else case.when(turns, branch)
+            turns = node.goes_left if smaller.node_id == node.left_id else f"NOT {node.goes_left}"
+            branches.append(f"WHEN {turns} THEN {self._case(smaller, result, tested)}")
             node = larger
-        return result(node) if case is None else case.otherwise(result(node))
+        return f"CASE {' '.join(branches)} ELSE {result(node)} END" if branches else result(node)
+
+
+def _double(value: float) -> str:
+    return f"double('{float(value)!r}')"

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,13 @@ MAX_FIT_TASKS = 10_000
 
 
 class MissingClassError(ValueError):
-    """The rows to fit on do not hold both labels."""
+    """The training rows do not hold both labels."""
+
+    def __init__(self, positives: int, negatives: int) -> None:
+        super().__init__(
+            f"Training needs both classes, but has {positives} rows with label 1 "
+            f"and {negatives} with label 0"
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,6 +65,7 @@ class Outcome:
 
     total_rows: int
     total_positives: int
+    train_negatives: int
     fit_positives: int
     fit_negatives: int
     is_fitted_row: Column
@@ -71,10 +77,7 @@ class Outcome:
     def require_model(self) -> Outcome:
         """This outcome, or an error that says why it has no model."""
         if self.tree is None:
-            raise MissingClassError(
-                f"Training needs both classes, but has {self.fit_positives} rows with label 1 "
-                f"and {self.fit_negatives} with label 0 to fit on, out of {self.total_rows} rows"
-            )
+            raise MissingClassError(self.fit_positives, self.train_negatives)
         return self
 
 
@@ -106,16 +109,22 @@ def run_trials(
 
     def finish(at: int) -> Outcome:
         settings, n, size = trials[at].settings, counts[at], sizes[at]
-        tests = _by_class(cells, f"{names[at]}.test")
-        outcome = partial(
-            Outcome, n.rows, n.positives, size.positives, size.negatives, fitted[at], tests
+        outcome = Outcome(
+            total_rows=n.rows,
+            total_positives=n.positives,
+            train_negatives=n.train_rows - n.train_positives,
+            fit_positives=n.train_positives,
+            fit_negatives=size.negatives,
+            is_fitted_row=fitted[at],
+            test_cells=_by_class(cells, f"{names[at]}.test"),
         )
-        if not (size.positives and size.negatives):
-            return outcome()
+        if not (outcome.fit_positives and outcome.train_negatives):
+            return outcome
         training = _by_class(cells, f"{names[at]}.fit")
         pipeline = fit_pipeline(in_fixed_order(training, settings.features, size.cells), settings)
         tree = tree_of_pipeline(pipeline)
-        return outcome(pipeline, tree, measure(tree, tests))
+        confusion = measure(tree, outcome.test_cells)
+        return replace(outcome, pipeline=pipeline, tree=tree, confusion=confusion)
 
     return run_together(rows.sparkSession, finish, range(len(trials)))
 
@@ -166,7 +175,6 @@ def _fit_size(name: str) -> Column:
     negatives, positives = (F.col(f"{name}.fit")[label] for label in (0, 1))
     return F.struct(
         sum_or_zero(negatives).alias("negatives"),
-        sum_or_zero(positives).alias("positives"),
         F.count_if(negatives + positives > 0).alias("cells"),
     )
 

@@ -96,13 +96,13 @@ def peak_values(readings: DataFrame) -> DataFrame:
     return usable.groupBy(*INSTANT).agg(F.max("value").alias("value"))
 
 
-def flights_with_highs(
-    readings: DataFrame, limit: float = ALERT_LIMIT, min_readings: int = ALERT_READINGS
+def suspect_readings(
+    readings: DataFrame, flights: DataFrame, limit: float, min_readings: int
 ) -> DataFrame:
-    """The readings of the few flights that have enough high values to hold an alert."""
+    """The readings of those few ``flights`` that have enough high values to hold an alert."""
     highs = readings.where(F.col("value") > limit).groupBy("flight_id").count()
-    candidates = highs.where(F.col("count") >= min_readings)
-    return splittable_join(readings, candidates, ["flight_id"], "left_semi")
+    suspect = highs.where(F.col("count") >= min_readings).join(flights, "flight_id", "left_semi")
+    return splittable_join(readings, suspect, ["flight_id"], "left_semi")
 
 
 def sustained_highs(

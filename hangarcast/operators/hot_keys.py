@@ -25,6 +25,9 @@ def splittable_join(
     key stays in one task. Also joining on a hash of the key gives the join shuffles of its own.
     A side that proves small at run time is still broadcast.
     """
+    left_types, right_types = dict(rows.dtypes), dict(facts.dtypes)
+    if any(left_types[name] != right_types[name] for name in key):
+        raise TypeError(f"Equal values hash alike only if {key} has the same types on both sides")
     key_hash = F.xxhash64(*key)
     left, right = rows.withColumn("_key_hash", key_hash), facts.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")

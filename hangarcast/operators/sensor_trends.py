@@ -58,7 +58,8 @@ def smoothed_trend(means: DataFrame, weight: float = 0.25, allowance: float = 1.
             trend, F.array(today.withField("smoothed", smoothed).withField("rise", rise))
         )
 
-    start = F.array().cast("array<struct<day date, sensor_avg double, smoothed double, rise double>>")
+    fields = "day date, sensor_avg double, smoothed double, rise double"
+    start = F.array().cast(f"array<struct<{fields}>>")
     days = F.sort_array(F.collect_list(F.struct("day", "sensor_avg")))
     return (
         means.groupBy("aircraft_id")

@@ -19,7 +19,8 @@ from hangarcast.runtime import scratch_folder
 
 def ingest_sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the per-flight files into the store of mean sensor values per aircraft and day."""
-    return ingest.ingest(spark, Fleet(spark, data_dir).source(FILES), scratch_folder(spark, "store"))
+    files = Fleet(spark, data_dir).source(FILES)
+    return ingest.ingest(spark, files, scratch_folder(spark, "store"))
 
 
 def parse_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def _build_matrix(fleet: Fleet, sensors: str, sensor_mode: str) -> DataFrame:
 
 
 def _train(fleet: Fleet) -> train.TrainingRun:
-    return train.train(fleet.spark, fleet.source(MATRIX_LINES), scratch_folder(fleet.spark, "model"))
+    model = scratch_folder(fleet.spark, "model")
+    return train.train(fleet.spark, fleet.source(MATRIX_LINES), model)
 
 
 def _score(fleet: Fleet, sensors: str, sensor_mode: str) -> DataFrame:

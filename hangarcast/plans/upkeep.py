@@ -12,6 +12,7 @@ from hangarcast.jobs import incremental, ingest
 from hangarcast.operators.utilization import usage_days
 from hangarcast.plans.fleet import FILES, STORED_MEANS, UTILIZATION, Fleet
 from hangarcast.runtime import scratch_folder
+from hangarcast.sources import kept
 
 FIRST_LOAD_ENDS = SCORING_START
 BACKFILL_FROM, BACKFILL_UNTIL = date(2016, 6, 1), date(2016, 8, 31)
@@ -20,7 +21,7 @@ BACKFILL_FROM, BACKFILL_UNTIL = date(2016, 6, 1), date(2016, 8, 31)
 def merge_late_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly arrived and late files into stored daily means, and show what changed."""
     first, later = _split_loads(Fleet(spark, data_dir).table(FILES), "arrived_at")
-    table = incremental.totals_table(spark, scratch_folder(spark, "totals"))
+    table = kept.totals(spark, scratch_folder(spark, "totals"))
     incremental.merge_sensor_files(table, first)
     before = table.read()
     incremental.merge_sensor_files(table, later)
@@ -42,7 +43,7 @@ def backfill_stored_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per aircraft and day as the warehouse repeats and restates rows."""
-    table = incremental.utilization_table(spark, scratch_folder(spark, "usage"))
+    table = kept.utilization(spark, scratch_folder(spark, "usage"))
     for rows in _split_loads(Fleet(spark, data_dir).table(UTILIZATION), "loaded_at"):
         incremental.merge_utilization(table, rows)
     return table.read()
@@ -53,7 +54,7 @@ def relabel_after_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     known, late = _split_loads(fleet.events(), "logged_at")
     days = usage_days(fleet.table(UTILIZATION)).where(F.col("day") < FIRST_LOAD_ENDS)
-    table = incremental.labels_table(spark, scratch_folder(spark, "labels"))
+    table = kept.dated_labels(spark, scratch_folder(spark, "labels"))
     incremental.store_labels(table, days, known)
     return incremental.correct_labels(table, late)
 

@@ -4,6 +4,7 @@ Jobs take their inputs as ``Source`` objects, so each input can be a database ta
 files, a folder of raw text or the output of an earlier job.
 """
 
+from hangarcast.sources.kept import RunningMeans
 from hangarcast.sources.libsvm import MatrixFolder
 from hangarcast.sources.mean_store import MeanStore
 from hangarcast.sources.models import SavedModel, SparkTreeFolder
@@ -15,6 +16,7 @@ __all__ = [
     "FileTable",
     "MatrixFolder",
     "MeanStore",
+    "RunningMeans",
     "SavedModel",
     "SensorFolder",
     "Source",

@@ -59,12 +59,16 @@ class AppendTable:
         months = period.from_month_start().covers(F.col("_month"))
         return self._current(lambda stored: stored.where(months & period.covers(F.col("_day"))))
 
+    def on_days_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows that are dated like any of ``wanted``."""
+        touched = self._touched(wanted)
+        return self._current(lambda stored: stored.where(touched))
+
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that match one of ``wanted``. ``on`` must hold the columns that date a row."""
         if self.is_new():
             return self.read()
-        keys, days = wanted.select(*on).distinct(), DaySet.of(wanted, self._day)
-        touched = days.has_month("_month") & days.has_day("_day")
+        keys, touched = wanted.select(*on).distinct(), self._touched(wanted)
         return self._current(
             lambda stored: splittable_join(stored.where(touched), keys, on, "left_semi")
         )
@@ -103,6 +107,10 @@ class AppendTable:
             filed = empty.union(stamped.to(empty.schema)).sortWithinPartitions("_month", "_day")
             filed.write.parquet(version.path(_ROWS), partitionBy="_month")
 
+    def _touched(self, wanted: DataFrame) -> Column:
+        days = DaySet.of(wanted, self._day)
+        return days.has_month("_month") & days.has_day("_day")
+
     def _live(self) -> list[Version]:
         """The versions to read: a compaction stands for all earlier ones of a lower level."""
         live = []

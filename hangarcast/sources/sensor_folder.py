@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hangarcast.functions.file_names import SUFFIX
-from hangarcast.sources.tables import FILES_OF_ANY_AGE
+from hangarcast.sources.tables import STREAM_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class SensorFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files as they land."""
-        return self._files(spark.readStream.options(**FILES_OF_ANY_AGE))
+        return self._files(spark.readStream.options(**STREAM_OPTIONS))
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.text(

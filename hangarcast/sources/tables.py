@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.runtime import hadoop_path
 
-# By default a stream silently skips a file that is a week older than the newest one it has seen.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+STREAM_OPTIONS = {
+    # By default a stream silently skips a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+    # A backlog is worked through in batches, so that a stop does not lose all progress.
+    "maxFilesPerTrigger": "20000",
+}
 
 
 class Source(Protocol):
@@ -39,8 +43,9 @@ class FileTable:
         file_system, found = hadoop_path(spark, path)
         if file_system.isFile(found):
             # Spark streams folders and patterns only, so a lone file is named by a pattern.
-            path = f"{found.getParent().toString()}/{{{found.getName()}}}"
-        options = {**FILES_OF_ANY_AGE, **self.options}
+            folder = file_system.makeQualified(found).getParent().toString()
+            path = f"{folder}/{{{found.getName()}}}"
+        options = {**STREAM_OPTIONS, **self.options}
         return spark.readStream.load(path, format=self.format, schema=schema, **options)
 
 

@@ -18,14 +18,9 @@ from hangarcast.operators.labels import STANDARD_RULE, LabelRule, events_to_labe
 from hangarcast.operators.pruning import DaySet
 from hangarcast.operators.utilization import latest_rows, raw_usage, since, usage_features
 from hangarcast.runtime import cached, materialize
-from hangarcast.sources import Source
-from hangarcast.sources.loaded_tables import KeyedTable
+from hangarcast.sources import Source, kept
 from hangarcast.streaming.runner import RunningStream, start
 
-FEATURE_COLUMNS = (
-    "aircraft_id string, day date, flight_hours double, flight_cycles int, delayed_minutes int"
-)
-
 
 def track_labels(
     utilization: DataFrame,
@@ -39,8 +34,7 @@ def track_labels(
     An outer join of two streams needs a watermark and would lose late events. Counting both
     streams into the same aircraft-day instead makes their order irrelevant.
     """
-    schema = "aircraft_id string, day date, events bigint, label int"
-    table = KeyedTable(utilization.sparkSession, location, schema, AIRCRAFT_DAY, F.col("day"))
+    table = kept.live_labels(utilization.sparkSession, location)
     marked = expand_horizon(rule.events(log), rule.horizon_days).select(*AIRCRAFT_DAY, "event_day")
     days = (
         raw_usage(utilization)
@@ -75,8 +69,7 @@ def track_predictions(
     spark, first_day = utilization.sparkSession, as_date(from_date)
     tree = DecisionTree.from_table(model.read(spark))
     means = materialize(since(means, first_day).sortWithinPartitions("day"))
-    schema = f"{FEATURE_COLUMNS}, sensor_avg double, prediction double"
-    table = KeyedTable(spark, location, schema, AIRCRAFT_DAY, F.col("day"))
+    table = kept.predictions(spark, location)
 
     def apply(batch: DataFrame, load: str) -> None:
         with cached(batch):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.times import Period
-from hangarcast.jobs.incremental import merge_utilization, utilization_table
+from hangarcast.jobs.incremental import merge_utilization
 from hangarcast.learning.experiments import ROW_ID, training_rows
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.tree import DecisionTree
@@ -33,11 +33,10 @@ from hangarcast.learning.trials import Outcome, Trial, measure, run_trials
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule, first_logged_cover
 from hangarcast.operators.utilization import WAREHOUSE_KEY, usage_features
 from hangarcast.runtime import background, cached, literal_table, write_table
-from hangarcast.sources import Source
-from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
+from hangarcast.sources import Source, kept
+from hangarcast.sources.loaded_tables import AppendTable
 from hangarcast.sources.models import NODES, save_tree
 from hangarcast.sources.versions import VersionedFolder
-from hangarcast.streaming.days import FEATURE_COLUMNS
 from hangarcast.streaming.runner import RunningStream, start
 
 _CONTEST = "contest"
@@ -107,7 +106,8 @@ def contest_report(spark: SparkSession, location: str, predictions: DataFrame) -
     if held:
         contests = spark.read.schema(_CONTEST_COLUMNS).parquet(*held)
     scored = predictions.groupBy("contest_day").agg(
-        F.count("*").alias("scored_rows"), F.count_if(F.col("prediction") == 1).alias("flagged_rows")
+        F.count("*").alias("scored_rows"),
+        F.count_if(F.col("prediction") == 1).alias("flagged_rows"),
     )
     return contests.join(scored, "contest_day", "full").fillna(
         {"swapped": False, "scored_rows": 0, "flagged_rows": 0}
@@ -122,13 +122,12 @@ class _Scorer:
     ) -> None:
         self._spark = spark
         self._policy = policy
-        self._usage = utilization_table(spark, f"{location}/usage")
+        self._usage = kept.utilization(spark, f"{location}/usage")
         events = "event_id bigint, aircraft_id string, event_day date, logged_at timestamp_ntz"
         self._events = AppendTable(spark, f"{location}/events", events, F.col("event_day"))
         undated = F.lit(None).cast("date")
         self._clock = AppendTable(spark, f"{location}/clock", "loaded date, logged date", undated)
-        schema = f"{FEATURE_COLUMNS}, prediction double, contest_day date"
-        self.predictions = KeyedTable(spark, location, schema, AIRCRAFT_DAY, F.col("day"))
+        self.predictions = kept.retrained_predictions(spark, location)
         self._models = VersionedFolder(spark, f"{location}/model")
         self._winners: dict[date | None, DecisionTree] = {None: first_tree}
         for version in self._models.versions():

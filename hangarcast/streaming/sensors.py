@@ -1,7 +1,7 @@
 """Streams over landing sensor files and over the live feed of readings.
 
-Each takes a streaming DataFrame and the location of its table. See ``runner.start`` for
-``interval``.
+Each takes a streaming DataFrame and the location of its table in ``sources.kept``. See
+``runner.start`` for ``interval``.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.functions.file_names import leading_day
 from hangarcast.functions.times import Period, minutes
-from hangarcast.jobs.incremental import add_tally, totals_table
+from hangarcast.jobs.incremental import add_tally
 from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import feed
 from hangarcast.operators.daily_means import is_usable_reading
 from hangarcast.operators.sensor_files import tally_files
 from hangarcast.runtime import cached
-from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
+from hangarcast.sources import kept
 from hangarcast.streaming.runner import RunningStream, start
 
 
 def ingest_files(files: DataFrame, location: str, interval: str | None = None) -> RunningStream:
     """Keep the daily sensor totals current as files land, quarantining bad names and lines."""
-    table = totals_table(files.sparkSession, location)
+    table = kept.totals(files.sparkSession, location)
 
-    def apply(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            add_tally(table, batch, load)
+    def apply(tally: DataFrame, load: str) -> None:
+        with cached(tally):
+            add_tally(table, tally, load)
 
     return start(tally_files(files), table, apply, interval)
 
@@ -40,12 +39,7 @@ def deduplicate(readings: DataFrame, location: str, interval: str | None = None)
     ``dropDuplicates`` would keep whichever copy is processed first. Here the copy with the
     earliest ``received_at`` stays even if it is processed last.
     """
-    schema = (
-        "flight_id string, ts timestamp_ntz, aircraft_id string, day date, value double, "
-        "received_at timestamp_ntz"
-    )
-    day = F.col("ts").cast("date")
-    table = KeyedTable(readings.sparkSession, location, schema, feed.INSTANT, day)
+    table = kept.clean_readings(readings.sparkSession, location)
 
     def apply(batch: DataFrame, load: str) -> None:
         complete = feed.is_complete_reading()
@@ -56,13 +50,8 @@ def deduplicate(readings: DataFrame, location: str, interval: str | None = None)
 
 
 def track_hours(readings: DataFrame, location: str, interval: str | None = None) -> RunningStream:
-    """Keep the count, sum, maximum and late arrivals of each aircraft's clock hours."""
-    schema = (
-        "aircraft_id string, window_start timestamp_ntz, readings bigint, total double, "
-        "max_value double, late_readings bigint"
-    )
-    day = F.col("window_start").cast("date")
-    table = KeyedTable(readings.sparkSession, location, schema, feed.AIRCRAFT_HOUR, day)
+    """Keep each aircraft's sensor level per clock hour, and count what arrived late."""
+    table = kept.hours(readings.sparkSession, location)
     add = partial(table.merge, combine=feed.add_hourly_parts)
     return start(feed.hourly_parts(readings), table, add, interval)
 
@@ -74,12 +63,7 @@ def track_sessions(
     interval: str | None = None,
 ) -> RunningStream:
     """Keep each aircraft's unbroken periods of operation. A late reading may join two."""
-    schema = (
-        "aircraft_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, readings bigint, "
-        "total double"
-    )
-    key = ["aircraft_id", "first_ts", "last_ts"]
-    table = KeyedTable(readings.sparkSession, location, schema, key, F.col("last_ts").cast("date"))
+    table = kept.sessions(readings.sparkSession, location)
 
     def apply(batch: DataFrame, load: str) -> None:
         with cached(feed.activity_spans(batch, gap_minutes)) as spans:
@@ -105,24 +89,17 @@ def raise_alerts(
     A late reading may extend, split or withdraw an alert. The flights' values are therefore
     stored too, and the alerts of each flight in a batch are derived from them afresh.
     """
-    # Flight ids start with their day, which files all rows of a flight together.
-    spark, on, day = readings.sparkSession, ["flight_id"], leading_day(F.col("flight_id"))
-    seen_schema = "flight_id string, ts timestamp_ntz, value double"
-    seen = AppendTable(spark, f"{location}/readings", seen_schema, day)
-    schema = (
-        "flight_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, readings bigint, "
-        "peak double"
-    )
-    alerts = KeyedTable(spark, location, schema, ["flight_id", "first_ts"], day)
+    alerts = kept.alerts(readings.sparkSession, location)
+    seen = kept.flight_values(readings.sparkSession, f"{location}/values")
 
     def apply(batch: DataFrame, load: str) -> None:
         if not seen.has_load(load):
             seen.append(batch, load)
         with cached(batch.select("flight_id").distinct()) as flights:
-            suspect = feed.flights_with_highs(seen.lookup(flights, on), limit, min_readings)
+            suspect = feed.suspect_readings(seen.on_days_of(flights), flights, limit, min_readings)
             with cached(feed.peak_values(suspect)) as peaks:
                 after = feed.sustained_highs(peaks, limit, min_readings)
-                alerts.replace(alerts.lookup(flights, on), after, load)
+                alerts.replace(alerts.lookup(flights, ["flight_id"]), after, load)
 
     usable = readings.where(is_usable_reading(*feed.INSTANT)).select(*feed.INSTANT, "value")
     return start(usable, alerts, apply, interval)

@@ -6,7 +6,7 @@ import pytest
 
 from hangarcast import cli
 from hangarcast.plans import labels_sql
-from hangarcast.sources import DatabaseTable
+from hangarcast.sources import DatabaseTable, kept
 from hangarcast.sources.versions import current_path
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -39,6 +39,32 @@ def test_a_query_is_written_where_asked(spark, odd_fleet, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/rates"), odd_fleet, labels_sql.EVENT_RATES)
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-ingest --sensors {files}", kept.totals),
+        ("stream-feed {readings} --keep hours", kept.hours),
+        ("stream-labels {usage} {log}", kept.live_labels),
+        ("stream-score {usage} {readings} {model}", kept.predictions),
+        ("stream-retrain {usage} {log} {model}", kept.retrained_predictions),
+    ],
+)
+def test_a_stream_command_fills_its_table_once(
+    spark, odd_fleet, empty_fleet, sensor_folder, tmp_path, command, table
+):
+    arguments = command.format(
+        files=sensor_folder,
+        readings=f"--readings {odd_fleet}/sensor_readings.parquet",
+        usage=f"--utilization {odd_fleet}/aircraftutilization.parquet",
+        log=f"--maintenance {empty_fleet}/maintenanceevents.parquet",
+        model=f"--model {odd_fleet}/saved_tree.parquet",
+    )
+    for _ in range(2):
+        cli.main([*arguments.split(), "--output", str(tmp_path)])
+    stored = table(spark, str(tmp_path))
+    assert not stored.read().isEmpty() and not stored.has_load("batch-1")
+
+
 def test_each_database_has_its_own_settings_file(spark, tmp_path, monkeypatch):
     calls = []
     monkeypatch.setattr(cli, "build_matrix", lambda spark, **arguments: calls.append(arguments))

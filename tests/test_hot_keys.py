@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.operators import feature_stats, feed, readings, recorders
-from hangarcast.operators.hot_keys import identify_rows, running_totals
+from hangarcast.operators.hot_keys import identify_rows, running_totals, splittable_join
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.plans import quality_sql, sensors_sql, streams_sql
 from hangarcast.plans.fleet import READINGS, Fleet
@@ -79,6 +79,11 @@ def test_the_matrix_join_splits_a_hot_aircraft_day(spark, configure):
     assert largest_task_share(matrix) < 0.1
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        splittable_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_results_are_the_same_when_groups_count_as_oversized(spark, odd_fleet, configure):
     configure(KEEP_SMALL_TASKS)
     fleet = Fleet(spark, odd_fleet)

@@ -18,7 +18,7 @@ from hangarcast.operators.sensor_files import with_mean
 from hangarcast.operators.utilization import complete_rows, incomplete_rows, since, usage_days
 from hangarcast.plans import batch, batch_sql, streams_sql, upkeep_sql
 from hangarcast.plans.fleet import FILES, MAINTENANCE, SAVED_TREE, STORED_MEANS, UTILIZATION, Fleet
-from hangarcast.sources import MeanStore, SensorFolder
+from hangarcast.sources import MeanStore, RunningMeans, SensorFolder, kept
 from hangarcast.sources.versions import VersionedFolder, current_path
 from tests.brute_force import mean_recall
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -126,7 +126,8 @@ def test_bad_arguments_are_rejected_before_anything_is_read(spark, output):
 
 def test_the_snapshot_accounts_for_every_row(spark, fleet, output, published):
     kept = snapshot_utilization(spark, fleet.source(UTILIZATION), output).count()
-    assert 0 < published("quarantine/missing_key").count() == fleet.table(UTILIZATION).count() - kept
+    set_aside = published("quarantine/missing_key").count()
+    assert 0 < set_aside == fleet.table(UTILIZATION).count() - kept
 
 
 def test_subsystem_and_kinds_can_be_chosen(spark, fleet):
@@ -166,8 +167,8 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
 
 def test_a_backfill_in_place_survives_a_stop_and_a_repeat(spark, fleet, output, monkeypatch):
     def run(stored):
-        days = {"first_day": "2016-06-01", "last_day": "2016-08-31"}
-        return ingest.backfill(spark, stored=stored, files=fleet.source(FILES), store=output, **days)
+        summer = {"first_day": "2016-06-01", "last_day": "2016-08-31", "files": fleet.source(FILES)}
+        return ingest.backfill(spark, stored=stored, store=output, **summer)
 
     run(fleet.source(STORED_MEANS))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -177,23 +178,24 @@ def test_a_backfill_in_place_survives_a_stop_and_a_repeat(spark, fleet, output,
 
 
 def test_files_that_are_offered_again_count_once(spark, fleet, output):
-    table, files = incremental.totals_table(spark, output), fleet.table(FILES)
+    table, files = kept.totals(spark, output), fleet.table(FILES)
     for offered in (files.where("hash(file_name) % 2 = 0"), files, files):
         incremental.merge_sensor_files(table, offered)
     statement = streams_sql.STREAM_INGEST_SENSOR_FILES
     assert_matches_sql(with_mean(table.read()), fleet.data_dir, statement)
     assert_matches_sql(table.records("quarantine"), fleet.data_dir, batch_sql.VALIDATE_SENSOR_FILES)
+    assert_same_rows(usable_stored_means(RunningMeans(output).read(spark)), fleet.file_means())
 
 
 def test_utilization_loads_may_be_reordered_and_replayed(spark, fleet, output):
-    table, rows = incremental.utilization_table(spark, output), fleet.table(UTILIZATION)
+    table, rows = kept.utilization(spark, output), fleet.table(UTILIZATION)
     for part in (2, 0, 1, 0):
         incremental.merge_utilization(table, rows.where(F.pmod(F.hash("*"), 3) == part))
     assert_matches_sql(table.read(), fleet.data_dir, upkeep_sql.UPSERT_UTILIZATION)
 
 
 def test_corrected_labels_equal_fresh_ones_and_then_stay(spark, fleet, output):
-    table, days = incremental.labels_table(spark, output), usage_days(fleet.table(UTILIZATION))
+    table, days = kept.dated_labels(spark, output), usage_days(fleet.table(UTILIZATION))
     known, late = (fleet.events().where(f"pmod(event_id, 2) = {part}") for part in (0, 1))
     incremental.store_labels(table, days, known)
     assert not incremental.correct_labels(table, late).isEmpty()

@@ -23,6 +23,7 @@ from hangarcast.sources import DatabaseTable, FileTable, MatrixFolder, MeanStore
 from hangarcast.sources.libsvm import write_libsvm
 from hangarcast.sources.mean_store import AVRO, write_means
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
+from tests.odd_rows import sensor_text
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,16 @@ def test_a_folder_of_files_reads_like_the_table_of_files(spark, odd_fleet, senso
     assert_matches_sql(readings, odd_fleet, batch_sql.PARSE_SENSOR_FILES)
 
 
+def test_files_outside_the_period_are_never_opened(spark, tmp_path):
+    old, recent = (tmp_path / f"{day}-AAA-BBB-0001-ZZ-ODD.csv" for day in ("060916", "070916"))
+    for file in (old, recent):
+        file.write_text(sensor_text(1, 2))
+    listed = SensorFolder(str(tmp_path)).read(spark)
+    old.unlink()
+    means, _ = load_means(listed, SensorMode.FILES, Period(date(2016, 9, 7)))
+    assert means.collect() == [("ZZ-ODD", date(2016, 9, 7), 1.5)]
+
+
 def test_the_store_holds_nested_avro_records(spark, fleet, tmp_path):
     store = write_means(fleet.file_means(), f"{tmp_path}/means")
     assert_same_rows(usable_stored_means(store.read(spark)), fleet.file_means())

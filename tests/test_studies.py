@@ -71,8 +71,8 @@ def test_logistic_coefficients_equal_those_of_newtons_method(spark, odd_fleet):
 
 @pytest.mark.parametrize("condition", ["false", "label = 0", "label = int(delayed_minutes > 20)"])
 def test_a_logistic_model_without_a_maximum_still_gives_its_terms(spark, small_fleet, condition):
-    lines = Fleet(spark, small_fleet).lines().where(condition).withColumn("flight_hours", F.lit(1.0))
-    assert len(logistic_coefficients(lines).collect()) == 4
+    lines = Fleet(spark, small_fleet).lines().where(condition)
+    assert len(logistic_coefficients(lines.withColumn("flight_hours", F.lit(1.0))).collect()) == 4
 
 
 def test_the_forest_ranks_held_out_events_high(spark, large_fleet):
@@ -99,8 +99,8 @@ def test_the_sensor_mean_improves_held_out_predictions(spark, fleet):
 
 def test_walking_forward_predicts_each_month_from_its_past(spark, fleet):
     rows = training.walk_forward_backtest(spark, fleet.data_dir).collect()
-    autumn = complete_rows(fleet.labelled_usage()).where("day BETWEEN '2016-09-01' AND '2016-11-30'")
-    assert_same_rows([row[:6] for row in rows], autumn)
+    autumn = fleet.labelled_usage().where("day BETWEEN '2016-09-01' AND '2016-11-30'")
+    assert_same_rows([row[:6] for row in rows], complete_rows(autumn))
     cutoffs = {(9, date(2016, 8, 25)), (10, date(2016, 9, 24)), (11, date(2016, 10, 25))}
     assert {(row.day.month, row.train_until) for row in rows} == cutoffs
     assert mean_recall((row.label, row.prediction) for row in rows) >= 0.63
@@ -139,7 +139,8 @@ def test_each_failing_subsystem_gets_its_own_model(spark, fleet, tmp_path):
     assert recall_of(next(row for row in rows if row.subsystem == "3453")) >= 0.62
     for row in rows:
         nodes = SavedModel(subsystem_model(str(tmp_path), row.subsystem)).read(spark)
-        assert DecisionTree.from_table(nodes).root.positives + row.tp + row.fn == row.total_positives
+        fit_positives = DecisionTree.from_table(nodes).root.positives
+        assert fit_positives + row.tp + row.fn == row.total_positives
 
 
 def test_survival_regression_recovers_a_known_law_despite_censoring(spark):
@@ -153,7 +154,8 @@ def test_survival_regression_recovers_a_known_law_despite_censoring(spark):
     model = survival.fit_survival_model(rows)
     found = (model.intercept, model.coefficients["wear"], model.scale)
     assert found == pytest.approx((3, -0.5, 0.5), abs=0.05)
-    medians, risks = np.array(rows.select(model.days_until(0.5), model.chance_within(7)).collect()).T
+    outlooks = rows.select(model.days_until(0.5), model.chance_within(7))
+    medians, risks = np.array(outlooks.collect()).T
     assert np.mean(lives < medians) == pytest.approx(0.5, abs=0.03)
     assert risks.mean() == pytest.approx(np.mean(lives < 7), abs=0.02)
 

@@ -83,6 +83,12 @@ def test_a_broken_node_table_is_rejected(nodes):
         DecisionTree(nodes)
 
 
+def test_a_row_whose_children_name_no_node_is_a_leaf(spark):
+    rows = [Node(5, 6, 7, 1), Node(6, 4, 4, 2), Node(7)]
+    tree = DecisionTree.from_table(literal_table(spark, rows, tree_module.NODE_TABLE))
+    assert [leaf.node_id for leaf in tree.leaves] == [6, 7]
+
+
 def test_an_oversized_node_table_is_not_loaded(spark, monkeypatch):
     monkeypatch.setattr(tree_module, "MAX_NODES", 5)
     with pytest.raises(ValueError, match="more than 5 nodes"):
@@ -113,7 +119,8 @@ def test_a_bare_spark_ml_tree_can_be_used(spark, tmp_path):
 
 def test_a_deep_tree_cut_back_predicts_like_a_shallow_fit(spark, small_fleet):
     lines = Fleet(spark, small_fleet).lines().withColumn("weight", F.lit(1))
-    deep, shallow = (tree_of_pipeline(fit_pipeline(lines, TreeSettings(max_depth=d))) for d in (6, 3))
+    fits = (fit_pipeline(lines, TreeSettings(max_depth=depth)) for depth in (6, 3))
+    deep, shallow = map(tree_of_pipeline, fits)
     assert len(deep.nodes) > len(shallow.nodes)
     assert_same_rows(deep.cut_at(3).predict(lines), shallow.predict(lines))
 
