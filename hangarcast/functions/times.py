@@ -27,6 +27,11 @@ def as_date(value: date | str) -> date:
         raise problem from None
 
 
+def day_literal(day: date) -> Column:
+    """A date as a constant. ``lit`` fails before the year 1000, where a broken clock can lie."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``first`` to ``last``, both included. Either end may be open."""
@@ -40,8 +45,8 @@ class Period:
 
     def covers(self, day: Column) -> Column:
         """Whether a day lies in the period, in a form that scans can push down."""
-        started = day >= self.first if self.first else F.lit(True)
-        return started & (day <= self.last) if self.last else started
+        started = day >= day_literal(self.first) if self.first else F.lit(True)
+        return started & (day <= day_literal(self.last)) if self.last else started
 
     def from_month_start(self) -> Period:
         """The period widened to the start of its first month, to select month partitions."""

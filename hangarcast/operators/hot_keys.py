@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarcast.runtime import materialize
+from hangarcast.runtime import cached, materialize
 
 # A group with more rows than this is spread over several tasks.
 TASK_ROWS = 100_000
@@ -46,11 +46,12 @@ def running_totals(
     come in any order. The group sizes are counted at once. Ordinary groups then go through a
     window, and oversized ones are cut into ranges that are summed side by side.
     """
-    oversized = rows.groupBy(*group).count().where(F.col("count") > task_rows).drop("count")
-    groups = oversized.count()
-    if not groups:
-        return _window_totals(rows, group, order, amounts)
-    oversized = materialize(oversized)
+    sizes = rows.groupBy(*group).count()
+    with cached(sizes.where(F.col("count") > task_rows).drop("count")) as found:
+        groups = found.count()
+        if not groups:
+            return _window_totals(rows, group, order, amounts)
+        oversized = materialize(found)
     if groups <= BROADCAST_KEYS:
         oversized = F.broadcast(oversized)
     ordinary = splittable_join(rows, oversized, group, "left_anti")

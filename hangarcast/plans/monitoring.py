@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.defaults import SCORING_START
-from hangarcast.functions.times import month_start
+from hangarcast.functions.times import Period, month_start
 from hangarcast.learning import diagnostics
 from hangarcast.learning.metrics import confusion_counts, with_metrics
 from hangarcast.operators import alerts
-from hangarcast.operators.sensor_files import measured_days
+from hangarcast.operators.sensor_files import files_of_period, measured_days
 from hangarcast.operators.utilization import complete_rows, since
 from hangarcast.plans.fleet import FILES, Fleet
 
@@ -59,7 +59,8 @@ def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each recent day the aircraft that were scored, flagged and left unscored."""
     fleet = Fleet(spark, data_dir)
     scored = fleet.tree().score(since(fleet.usage(), SCORING_START))
-    return alerts.alerts_per_day(scored, since(measured_days(fleet.table(FILES)), SCORING_START))
+    recent_files = files_of_period(fleet.table(FILES), Period(SCORING_START))
+    return alerts.alerts_per_day(scored, measured_days(recent_files))
 
 
 def top_risk_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:

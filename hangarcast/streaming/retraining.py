@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
-from hangarcast.functions.times import Period
+from hangarcast.functions.times import Period, day_literal
 from hangarcast.jobs.incremental import merge_utilization
 from hangarcast.learning.experiments import ROW_ID, training_rows
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
@@ -63,10 +63,11 @@ class RetrainingPolicy:
     rule: LabelRule = STANDARD_RULE
     settings: TreeSettings = STANDARD_TREE
 
-    def contest_days(self, after: date, until: date) -> list[date]:
-        """The first days of the contest months that lie after one day and not after another."""
-        months = range(after.year * 12 + after.month, until.year * 12 + until.month)
-        return [date(m // 12, m % 12 + 1, 1) for m in months if m % self.every_months == 0]
+    def contest_before(self, day: date) -> date:
+        """The last contest day on or before a day: by default, the start of its quarter."""
+        month = day.year * 12 + day.month - 1
+        year, month_in_year = divmod(month - month % self.every_months, 12)
+        return date(year, month_in_year + 1, 1)
 
     def validation_period(self, contest_day: date) -> Period:
         """The days on which a contest measures both models."""
@@ -159,12 +160,14 @@ class _Scorer:
                 meanwhile(self._clock.append, delivery_days, load)
 
     def _due_contests(self) -> list[date]:
-        """The contests not yet held whose day both sources have reached."""
-        clock = self._clock.read().agg(F.min("loaded"), F.max("loaded"), F.max("logged"))
-        first, *reached = clock.first()
-        if None in reached:
+        """The contests not yet held that both sources have reached and whose winner has work."""
+        clock = self._clock.read().agg(F.collect_set("loaded"), F.max("logged"))
+        load_days, last_logged = clock.first()
+        if not (load_days and last_logged):
             return []
-        return self._policy.contest_days(list(self._winners)[-1] or first, min(reached))
+        last_held = list(self._winners)[-1] or min(load_days)
+        days = set(map(self._policy.contest_before, load_days))
+        return sorted(day for day in days if last_held < day <= last_logged)
 
     def _fit_challengers(self, days: list[date]) -> list[Outcome]:
         """Fit all due challengers together, each on what had been delivered before its day."""
@@ -177,11 +180,11 @@ class _Scorer:
         rows = usage.join(covers, list(AIRCRAFT_DAY), "left")
         trials = []
         for at, day in enumerate(days):
-            known = F.coalesce(F.col("known_at").cast("date") < day, F.lit(False))
+            known = F.coalesce(_is_before("known_at", day), F.lit(False))
             rows = rows.withColumn(f"label_{at}", known.cast("int"))
             trains_on, tests_on = (
-                period.covers(F.col("day")) & _loaded_before(day)
-                for period in (policy.training_period(day), policy.validation_period(day))
+                part.covers(F.col("day")) & _is_before("loaded_at", day)
+                for part in (policy.training_period(day), policy.validation_period(day))
             )
             trials.append(Trial(trains_on, tests_on, policy.settings, f"label_{at}"))
         return run_trials(training_rows(rows), trials, ROW_ID)
@@ -212,9 +215,9 @@ class _Scorer:
         for since, until in pairwise([*self._winners, None]):
             prediction = self._winners[since].prediction().alias("prediction")
             scored = F.struct(prediction, F.lit(since).cast("date").alias("contest_day"))
-            terms.append(F.when(_loaded_before(until), scored) if until else scored)
+            terms.append(F.when(_is_before("loaded_at", until), scored) if until else scored)
         return F.coalesce(*terms)
 
 
-def _loaded_before(day: date) -> Column:
-    return F.col("loaded_at").cast("date") < day
+def _is_before(stamp: str, day: date) -> Column:
+    return F.col(stamp).cast("date") < day_literal(day)

@@ -23,7 +23,10 @@ from hangarcast.streaming.runner import RunningStream, start
 
 
 def ingest_files(files: DataFrame, location: str, interval: str | None = None) -> RunningStream:
-    """Keep the daily sensor totals current as files land, quarantining bad names and lines."""
+    """Keep the daily sensor totals current as files land, quarantining bad names and lines.
+
+    The checkpoint already hands over each file once, so the merged names are not searched.
+    """
     table = kept.totals(files.sparkSession, location)
 
     def apply(tally: DataFrame, load: str) -> None:

@@ -87,6 +87,7 @@ def _sensor_readings() -> list[tuple]:
         *flight("frozen", noon, [20, 25, 30, 35, 40, 45, 50, 55], [7, 7, 7, 8, 7, 7, 7, 7]),
         *flight("single", noon + timedelta(days=2), [0], [5]),
         *flight("ancient", datetime(1969, 12, 31, 23, 45), [0, 10, 20], [1, 2, 3]),
+        *flight("unset clock", datetime(1, 1, 2), [0, 5, 10, 15], [61, 62, 63, 64]),
         ("tied", "ZZ-TWO", day, noon, "eventData", 1.0, noon + timedelta(hours=1) + TICK),
         ("tied", "ZZ-TWO", day, noon, None, 3.0, noon),
         ("tied", "zz-two", day, noon, "other", 2.0, noon),

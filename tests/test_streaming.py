@@ -145,8 +145,8 @@ def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
 
 def test_contests_fall_on_the_first_days_of_quarters_and_leave_gaps():
     policy, july = retraining.RetrainingPolicy(), date(2016, 7, 1)
-    assert policy.contest_days(date(2016, 1, 1), july) == [date(2016, 4, 1), july]
-    assert policy.contest_days(date(2015, 12, 31), date(2016, 3, 31)) == [date(2016, 1, 1)]
+    assert policy.contest_before(july) == policy.contest_before(date(2016, 9, 30)) == july
+    assert policy.contest_before(date(2015, 12, 31)) == date(2015, 10, 1)
     validation, last_labelled = policy.validation_period(july), timedelta(days=6)
     assert policy.training_period(july).last + last_labelled < validation.first
     assert validation.last + last_labelled + timedelta(days=policy.logging_days) < july
