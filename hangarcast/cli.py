@@ -1,7 +1,9 @@
 """Predict unscheduled aircraft maintenance with Spark.
 
-An input is given in one of three ways:
+An input is given in one of these ways:
   db:FILE.json   a database table; the file holds url, table, properties and so on
+  totals:PATH    the output of stream-ingest, as --sensors in store mode
+  sparkml:PATH   a bare Spark ML decision tree, as --model
   PATH.parquet   a Parquet table
   PATH           the input's own format: a folder of sensor files or LibSVM text,
                  or the output location of the job that makes it
@@ -37,9 +39,11 @@ from hangarcast.sources import (
     FileTable,
     MatrixFolder,
     MeanStore,
+    RunningMeans,
     SavedModel,
     SensorFolder,
     Source,
+    SparkTreeFolder,
     schemas,
 )
 from hangarcast.streaming import days, retraining, sensors
@@ -242,12 +246,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _source(given: str, own_format: Callable[[str], Source]) -> Source:
-    # Connection settings come from a file, which keeps passwords out of the process list.
-    if given.startswith("db:"):
-        return DatabaseTable(**json.loads(Path(given.removeprefix("db:")).read_text()))
+    prefix, _, rest = given.partition(":")
+    prefixed = {"db": _database, "totals": RunningMeans, "sparkml": SparkTreeFolder}
+    if rest and prefix in prefixed:
+        return prefixed[prefix](rest)
     return FileTable(given) if given.rstrip("/").endswith(".parquet") else own_format(given)
 
 
+def _database(settings_file: str) -> DatabaseTable:
+    # Connection settings come from a file, which keeps passwords out of the process list.
+    return DatabaseTable(**json.loads(Path(settings_file).read_text()))
+
+
 def _sensors(args: Arguments) -> Source:
     from_store = args.sensor_mode == SensorMode.STORE
     return _source(args.sensors, MeanStore if from_store else SensorFolder)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarcast.defaults import FEATURES
 from hangarcast.jobs.extract import load_matrix
 from hangarcast.jobs.output import publishing
+from hangarcast.learning import spark_ml
 from hangarcast.learning.sampling import balanced_rows, count_classes, with_balance
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
-from hangarcast.learning.spark_ml import category_table, coded_feature, find_categories
 from hangarcast.sources import Source
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,8 @@ def publish_category_codes(
     """
     with publishing(spark, output) as out:
         lines = load_matrix(spark, matrix, out)
-        codes = find_categories(lines, settings.max_categories)
-        out.write(category_table(spark, codes).coalesce(1), "codes")
-    coded = (coded_feature(name, codes).alias(new) for name, new in zip(FEATURES, CODED_COLUMNS))
-    return lines.select("line_id", "label", *coded)
+        found = spark_ml.find_categories(lines, settings.max_categories)
+        stored = out.write(spark_ml.category_table(spark, found).coalesce(1), "codes")
+    codes = spark_ml.codes_of_table(stored)
+    coded = {new: spark_ml.coded_feature(name, codes) for name, new in zip(FEATURES, CODED_COLUMNS)}
+    return lines.withColumns(coded).drop(*FEATURES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import Any
@@ -62,7 +63,7 @@ def find_categories(rows: DataFrame, max_categories: int = MAX_CATEGORIES) -> Ca
 
 
 def coded_feature(name: str, codes: CategoryCodes) -> Column:
-    """A feature's category code, or its unchanged value if it is not categorical."""
+    """A feature's category code, null for a new value; its own value if it is not categorical."""
     known = codes.get(FEATURES.index(name))
     if known is None:
         return F.col(name)
@@ -76,6 +77,14 @@ def category_table(spark: SparkSession, codes: CategoryCodes) -> DataFrame:
     return literal_table(spark, rows, "feature string, value double, code int")
 
 
+def codes_of_table(table: DataFrame) -> CategoryCodes:
+    """Load a ``category_table``, to recode new rows as the training rows were."""
+    codes = defaultdict(dict)
+    for feature, value, code in table.collect():
+        codes[FEATURES.index(feature)][value] = code
+    return dict(codes)
+
+
 def tree_of_pipeline(pipeline: PipelineModel) -> DecisionTree:
     """The tree of a fitted pipeline, with its category codes turned back into values."""
     packer, indexer, model = pipeline.stages

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
+from hangarcast.functions.folds import running_fold
 from hangarcast.functions.numbers import sum_or_zero
 from hangarcast.operators.hot_keys import splittable_join
 from hangarcast.operators.labels import expand_horizon
@@ -58,22 +59,20 @@ def riskiest_aircraft(scored: DataFrame, count: int = 5) -> DataFrame:
 def work_orders(scored: DataFrame, cover_days: int = HORIZON_DAYS) -> DataFrame:
     """Open an order on each warned day that the aircraft's previous order does not cover.
 
-    Where an order opens depends on where the one before did, which no window can state. The
-    distinct warned days of an aircraft, bounded by the calendar, are folded as one array.
+    Where an order opens depends on where the one before did, so the distinct warned days of an
+    aircraft, which the calendar bounds, are folded as one array.
     """
 
-    def add_day(openings: Column, day: Column) -> Column:
-        latest = F.try_element_at(openings, F.lit(-1))
-        covered = F.datediff(day, latest) < cover_days
-        return F.concat(openings, F.array(F.when(covered, latest).otherwise(day)))
+    def opening_day(latest: Column, day: Column) -> Column:
+        return F.when(F.datediff(day, latest) < cover_days, latest).otherwise(day)
 
     warned = scored.where(F.col("prediction") == 1).select(*AIRCRAFT_DAY).distinct()
-    days = F.sort_array(F.collect_list("day"))
+    openings = running_fold(F.col("days"), opening_day, "date")
     order_no = F.row_number().over(Window.partitionBy("aircraft_id").orderBy("day"))
     return (
         warned.groupBy("aircraft_id")
-        .agg(F.aggregate(days, F.array().cast("array<date>"), add_day).alias("openings"))
-        .select("aircraft_id", F.explode_outer("openings").alias("day"))
+        .agg(F.sort_array(F.collect_list("day")).alias("days"))
+        .select("aircraft_id", F.explode(openings).alias("day"))
         .groupBy(*AIRCRAFT_DAY)
         .agg(F.count("*").cast("int").alias("warned_days"))
         .select(*AIRCRAFT_DAY, order_no.alias("order_no"), "warned_days")

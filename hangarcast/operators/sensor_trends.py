@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
+from hangarcast.functions.folds import running_fold
 from hangarcast.functions.times import trailing_days
 from hangarcast.operators.labels import expand_horizon
 
@@ -46,23 +47,20 @@ def anomaly_scores(means: DataFrame, baseline_days: int = 30) -> DataFrame:
 def smoothed_trend(means: DataFrame, weight: float = 0.25, allowance: float = 1.0) -> DataFrame:
     """Exponential smoothing, and the cumulative ``rise`` above it beyond a daily allowance.
 
-    Each day depends on the result for the day before, which no window can state. The days of an
-    aircraft, bounded by the calendar, are therefore folded as one array.
+    Each day builds on the day before, so the days of an aircraft, which the calendar bounds,
+    are folded as one array.
     """
 
-    def add_day(trend: Column, today: Column) -> Column:
-        before, mean = F.try_element_at(trend, F.lit(-1)), today["sensor_avg"]
+    def next_day(before: Column, today: Column) -> Column:
+        mean = today["sensor_avg"]
         smoothed = F.coalesce(weight * mean + (1 - weight) * before["smoothed"], mean)
         rise = F.greatest(before["rise"] + mean - before["smoothed"] - allowance, F.lit(0.0))
-        return F.concat(
-            trend, F.array(today.withField("smoothed", smoothed).withField("rise", rise))
-        )
+        return F.struct(smoothed.alias("smoothed"), rise.alias("rise"))
 
-    fields = "day date, sensor_avg double, smoothed double, rise double"
-    start = F.array().cast(f"array<struct<{fields}>>")
-    days = F.sort_array(F.collect_list(F.struct("day", "sensor_avg")))
+    trend = running_fold(F.col("days"), next_day, "struct<smoothed double, rise double>")
     return (
         means.groupBy("aircraft_id")
-        .agg(F.aggregate(days, start, add_day).alias("trend"))
-        .select("aircraft_id", F.inline_outer("trend"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", "sensor_avg"))).alias("days"))
+        .select("aircraft_id", F.inline(F.arrays_zip("days", trend.alias("trend"))))
+        .select("aircraft_id", "days.*", "trend.*")
     )

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from datetime import date, datetime
+from functools import partial
+from itertools import pairwise
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.runtime import hadoop_path
 
+log = logging.getLogger(__name__)
+
 STREAM_OPTIONS = {
     # By default a stream silently skips a file that is a week older than the newest it has seen.
     "maxFileAge": "36500d",
@@ -55,32 +61,49 @@ class DatabaseTable:
 
     ``properties`` holds the login and any other connection settings. Without ``split_by`` one
     task reads the whole table, so name a numeric, date or timestamp column for a large one.
-    ``bounds`` only spaces the ``connections`` ranges: rows outside it are still read.
+    ``bounds``, by default its least and greatest value, only spaces the ``connections`` ranges:
+    rows outside the bounds are still read.
     """
 
     url: str = field(repr=False)
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_by: str | None = None
-    bounds: tuple[object, object] | None = None
+    bounds: tuple[Any, Any] | None = None
     connections: int = 8
     fetch_size: int = 10_000
 
     def __post_init__(self) -> None:
-        if (self.split_by is None) != (self.bounds is None):
-            raise ValueError("split_by and bounds must be given together")
+        if self.bounds and not self.split_by:
+            raise ValueError("bounds can only be given together with split_by")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table, with timestamps as zone-free clock times."""
-        reader = spark.read.format("jdbc").options(
-            url=self.url, dbtable=self.table, fetchsize=self.fetch_size, preferTimestampNTZ=True
-        )
-        if self.split_by:
-            lower, upper = self.bounds
-            reader = reader.options(
-                partitionColumn=self.split_by,
-                lowerBound=lower,
-                upperBound=upper,
-                numPartitions=self.connections,
-            )
-        return reader.options(**self.properties).load()
+        settings = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true"}
+        jdbc = partial(spark.read.jdbc, self.url, properties={**settings, **self.properties})
+        if not self.split_by:
+            log.warning("Reading %s through one connection; set split_by to spread it", self.table)
+            return jdbc(self.table)
+        column = f'"{self.split_by}"'
+        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}) ends"
+        lower, upper = self.bounds or jdbc(extremes).first()
+        return jdbc(self.table, predicates=_ranges(column, lower, upper, self.connections))
+
+
+def _ranges(column: str, lower: Any, upper: Any, count: int) -> list[str]:
+    """Conditions of which every row meets exactly one.
+
+    Spark's own ``partitionColumn`` would do the same, but refuses zone-free timestamps.
+    """
+    if isinstance(lower, str):
+        kind = date if len(lower) == len("YYYY-MM-DD") else datetime
+        lower, upper = kind.fromisoformat(lower), kind.fromisoformat(upper)
+    if lower == upper or count < 2:
+        return ["1 = 1"]
+    points = sorted({lower + (upper - lower) * n // count for n in range(1, count)})
+    cuts = [f"'{point}'" if isinstance(point, date) else str(point) for point in points]
+    return [
+        f"{column} < {cuts[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
+        f"{column} >= {cuts[-1]}",
+    ]

@@ -1,12 +1,13 @@
 """The command line, run in the order in which a user would."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from hangarcast import cli
 from hangarcast.plans import labels_sql
-from hangarcast.sources import DatabaseTable, kept
+from hangarcast.sources import DatabaseTable, FileTable, RunningMeans, SparkTreeFolder, kept
 from hangarcast.sources.versions import current_path
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -76,6 +77,15 @@ def test_each_database_has_its_own_settings_file(spark, tmp_path, monkeypatch):
     assert calls[0]["maintenance"] == DatabaseTable("jdbc:x:log", "log")
 
 
+def test_a_prefix_chooses_the_kind_of_input(spark, monkeypatch):
+    score = Mock()
+    monkeypatch.setattr(cli, "score", score)
+    inputs = "--utilization file:/u --sensors totals:t --model sparkml:file:/m"
+    cli.main(f"score {inputs} --sensor-mode store --output o".split())
+    given = [score.call_args.kwargs[name] for name in ("utilization", "sensors", "model")]
+    assert given == [FileTable("file:/u"), RunningMeans("t"), SparkTreeFolder("file:/m")]
+
+
 @pytest.mark.parametrize("mistake", ["--from-date 2016/09/07", "--sensor-mode ftp"])
 def test_a_bad_option_is_refused(mistake, capsys):
     with pytest.raises(SystemExit):

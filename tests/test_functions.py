@@ -3,12 +3,14 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.functions.chance import draw
 from hangarcast.functions.file_names import NAME_FIELDS, file_day, name_field
+from hangarcast.functions.folds import running_fold
 from hangarcast.functions.numbers import ratio, round_hundredths
 from hangarcast.functions.times import Period, as_date, clock_micros, days_up_to
 from hangarcast.operators.sensor_files import with_values
@@ -87,6 +89,15 @@ def test_a_period_cannot_end_before_it_starts():
         Period(date(2016, 9, 7), date(2016, 9, 6))
 
 
+def test_a_running_fold_carries_its_result_across_blocks(spark):
+    def fold(items):
+        return running_fold(items, lambda before, item: F.coalesce(item - before, item), "bigint")
+
+    arrays = [[n * n for n in range(length)] for length in (1, 63, 64, 65, 1000)]
+    expected = [list(accumulate(items, lambda before, item: item - before)) for items in arrays]
+    assert apply(spark, fold, arrays, "array<bigint>") == expected
+
+
 def test_draws_are_even_and_independent_between_purposes(spark):
     rows = 90_000
     thirds = (F.floor(draw(purpose, 42, "id") * 3).alias(purpose) for purpose in ("one", "other"))

@@ -2,8 +2,10 @@
 
 import logging
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, FEATURES, SCORING_START
@@ -114,6 +116,23 @@ def test_scoring_publishes_keys_text_and_the_scored_matrix(spark, fleet, output,
     assert not published("quarantine/sensor_faults").where("reason = 'bad_name'").isEmpty()
 
 
+def test_tasks_that_die_half_way_leave_no_trace(spark, fleet, output):
+    def dying_once(name):
+        def half_then_all(batches):
+            for batch in batches:
+                if TaskContext.get().attemptNumber() == 0:
+                    yield batch.slice(0, len(batch) // 2)
+                    raise OSError("executor lost")
+                yield batch
+
+        table = fleet.table(name)
+        return SimpleNamespace(read=lambda _: table.mapInArrow(half_then_all, table.schema))
+
+    sources = {"sensors": FILES, "utilization": UTILIZATION, "maintenance": MAINTENANCE}
+    matrix = build_matrix(spark, output=output, **{k: dying_once(v) for k, v in sources.items()})
+    assert_matches_sql(matrix, fleet.data_dir, batch_sql.BUILD_TRAINING_MATRIX)
+
+
 def test_bad_arguments_are_rejected_before_anything_is_read(spark, output):
     nothing = {"utilization": None, "sensors": None, "output": output}
     with pytest.raises(ValueError, match="sensor mode 'ftp'"):

@@ -124,9 +124,26 @@ def test_a_database_login_is_kept_out_of_logs():
     assert "made-up" not in repr(table)
 
 
-def test_a_split_column_needs_bounds():
+def test_bounds_need_a_split_column():
     with pytest.raises(ValueError, match="together"):
-        DatabaseTable("jdbc:x", "t", split_by="timeid")
+        DatabaseTable("jdbc:x", "t", bounds=(0, 9))
+
+
+@pytest.mark.parametrize(
+    ("split_by", "bounds", "rows", "tasks"),
+    [
+        ("starttime", None, "true", 4),
+        ("starttime", ["2016-03-01 00:00:00", "2016-04-01 12:00:00"], "true", 4),
+        ("starttime", None, "starttime IS NULL", 1),
+        ("event_id", None, "true", 4),
+        ("event_id", (5, 6), "true", 2),
+    ],
+)
+def test_a_split_read_gives_every_row_once(spark, fleet, split_by, bounds, rows, tasks):
+    log = fleet.table(MAINTENANCE).where(rows)
+    table = as_database(log, split_by=split_by, bounds=bounds, connections=4).read(spark)
+    assert f"numPartitions={tasks}" in physical_plan(table)
+    assert_same_rows(table, log)
 
 
 def test_missing_columns_are_named(fleet):
