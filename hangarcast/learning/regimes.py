@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Iterable, Sequence
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from hangarcast.runtime import materialize, run_together
 
 POINT = ("mean_value", "stddev_value")
 
-# A fit ends once no center moves by more than this share of the points' spread.
-TOLERANCE = 0.005
+# Distances below this share of the middle 90% of the flights make no difference to a fit.
+RESOLUTION = 0.002
 
 
 def cluster_profiles(
@@ -21,21 +23,44 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add each flight's k-means ``cluster``, numbered from 0 by rising sensor level.
 
-    One start can settle in a poor optimum, so several run side by side and the best is kept.
+    The centers are fitted on a fine grid of weighted points, which stops growing with the fleet;
+    every flight then goes to its nearest one. One start can settle in a poor optimum, so several
+    run side by side and the best is kept.
     """
     profiles = materialize(profiles)
-    centers = profiles.select(*POINT).distinct().take(clusters + 1)
-    if not centers:
+    ranges = (F.percentile_approx(name, 0.95) - F.percentile_approx(name, 0.05) for name in POINT)
+    spread = profiles.agg(F.hypot(*ranges)).first()[0]
+    if spread is None:
         return profiles.withColumn("cluster", F.lit(0))
-    if len(centers) > clusters:
-        points = assembler(POINT).transform(profiles)
-        settled = TOLERANCE * profiles.agg(F.hypot(*map(F.stddev_pop, POINT))).first()[0]
-        fits = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=settled) for n in range(starts)]
-        models = run_together(profiles.sparkSession, lambda kmeans: kmeans.fit(points), fits)
-        centers = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    step = RESOLUTION * spread
+
+    # If the grid leaves too few points to fill the clusters, the exact points may still do.
+    for cell in ([F.rint(F.try_divide(name, F.lit(step))) for name in POINT], [F.struct(*POINT)]):
+        points = materialize(_weighted_points(profiles, cell))
+        centers = points.select(*POINT).take(clusters + 1)
+        if len(centers) > clusters:
+            centers = _best_centers(points, clusters, step, range(seed, seed + starts))
+            break
     return profiles.withColumn("cluster", _nearest(sorted(tuple(map(float, c)) for c in centers)))
 
 
+def _weighted_points(profiles: DataFrame, cell: Sequence[Column]) -> DataFrame:
+    means = (F.avg(name).alias(name) for name in POINT)
+    cells = profiles.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
+    return cells.select(*POINT, "weight")
+
+
+def _best_centers(points: DataFrame, clusters: int, settled: float, seeds: Iterable[int]) -> list:
+    vectors = assembler(POINT).transform(points)
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=clusters, weightCol="weight", maxIter=50, tol=settled, seed=seed)
+        return kmeans.fit(vectors)
+
+    models = run_together(points.sparkSession, fit, seeds)
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _nearest(centers: list[tuple[float, ...]]) -> Column:
     distances = F.array(*(F.hypot(F.col(POINT[0]) - x, F.col(POINT[1]) - y) for x, y in centers))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -10,16 +10,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
+from hangarcast.functions.numbers import ratio
 from hangarcast.functions.times import trailing_days
 from hangarcast.learning.spark_ml import assembler
 from hangarcast.operators import history
 
 COVARIATES = ("wear", "daily_hours", "daily_cycles", "daily_delay", "sensor_rise", "has_failed")
 
+# Usage and sensor level are averaged over this many days, the day itself included.
+RECENT_DAYS = 3
+
 
 @dataclass(frozen=True)
 class SurvivalModel:
@@ -50,34 +54,49 @@ def survival_rows(usage: DataFrame, events: DataFrame, readings: DataFrame) -> D
     """
     days = (
         history.timeline(usage, events, readings)
-        .transform(history.with_rolling_week)
         .transform(history.with_usage_since_event)
         .transform(history.with_next_event)
+        .transform(_with_covariates)
         .where(F.col("usage_rows") > 0)
     )
     last_day = F.max("day").over(Window.partitionBy("aircraft_id"))
-    usual_level = F.avg("sensor_avg_7d").over(trailing_days(Window.unboundedPreceding, 0))
     observed = F.coalesce(F.col("next_event_day") <= last_day, F.lit(False))
     duration = F.when(observed, F.col("days_to_event") + 0.5)
-
-    def damped(amount: Column) -> Column:
-        return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
-
     return days.select(
         *AIRCRAFT_DAY,
         "last_event_day",
         (F.col("day") == last_day).alias("is_latest"),
-        damped(F.col("hours_since")).alias("wear"),
-        damped(F.col("hours_7d") / F.col("days_7d")).alias("daily_hours"),
-        damped(F.col("cycles_7d") / F.col("days_7d")).alias("daily_cycles"),
-        damped(F.col("delay_7d") / F.col("days_7d")).alias("daily_delay"),
-        F.asinh(F.coalesce(F.col("sensor_avg_7d") - usual_level, F.lit(0.0))).alias("sensor_rise"),
-        F.col("last_event_day").isNotNull().cast("double").alias("has_failed"),
+        *COVARIATES,
         duration.otherwise(F.datediff(last_day, "day") + 1.0).alias("duration"),
         observed.cast("double").alias("observed"),
     )
 
 
+def _with_covariates(days: DataFrame) -> DataFrame:
+    # An event is followed by a repair, so symptoms from before it say nothing about the next.
+    stint = Window.partitionBy("aircraft_id", "last_event_day").orderBy(F.unix_date("day"))
+    recent = stint.rangeBetween(1 - RECENT_DAYS, 0)
+    so_far = trailing_days(Window.unboundedPreceding, 0)
+
+    def mean(amount: str, count: str, span: WindowSpec = recent) -> Column:
+        return ratio(F.sum(amount).over(span).cast("double"), F.sum(count).over(span))
+
+    def damped(amount: Column) -> Column:
+        # Like a logarithm, but defined for the zeros and negatives in the sources.
+        return F.asinh(F.coalesce(amount.cast("double"), F.lit(0.0)))
+
+    return days.withColumns(
+        {
+            "wear": damped(F.col("hours_since")),
+            "daily_hours": damped(mean("flight_hours", "usage_rows")),
+            "daily_cycles": damped(mean("flight_cycles", "usage_rows")),
+            "daily_delay": damped(mean("delayed_minutes", "usage_rows")),
+            "sensor_rise": damped(mean("total", "readings") - mean("total", "readings", so_far)),
+            "has_failed": F.col("last_event_day").isNotNull().cast("double"),
+        }
+    )
+
+
 def fit_survival_model(rows: DataFrame) -> SurvivalModel | None:
     """Fit on ``survival_rows``. Without a single observed event there is nothing to learn."""
     if rows.where(F.col("observed") == 1).isEmpty():
