@@ -28,3 +28,6 @@ SEED = 42
 # The first day that is scored, and the label that stands in for the unknown outcome in exports.
 SCORING_START = date(2016, 9, 7)
 UNKNOWN_LABEL = 99
+
+# How many rows a job shows in its log, for a person to look at.
+SAMPLE_ROWS = 5

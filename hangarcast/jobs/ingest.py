@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import AIRCRAFT_DAY
+from hangarcast.defaults import SAMPLE_ROWS
 from hangarcast.functions.times import Period, as_date
 from hangarcast.jobs.output import publishing
 from hangarcast.jobs.sensor_input import SENSOR_FAULTS, SensorMode, load_means
@@ -19,13 +19,6 @@ from hangarcast.sources.mean_store import MEANS, write_means
 
 log = logging.getLogger(__name__)
 
-SAMPLE_ROWS = 5
-
-
-def sample_means(means: DataFrame) -> DataFrame:
-    """A few means for a person to look at, the same ones on every run."""
-    return means.orderBy(*AIRCRAFT_DAY).limit(SAMPLE_ROWS)
-
 
 def ingest(spark: SparkSession, files: Source, store: str, *, tag: str = "run") -> DataFrame:
     """Compact per-flight files into the Avro store of daily means, replacing its content.
@@ -38,7 +31,7 @@ def ingest(spark: SparkSession, files: Source, store: str, *, tag: str = "run")
         out.quarantine(faults, SENSOR_FAULTS)
         written = write_means(means, out.path(MEANS))
     stored = usable_stored_means(written.read(spark))
-    for row in sample_means(stored).collect():
+    for row in stored.take(SAMPLE_ROWS):
         log.info("Sample mean: aircraft %s on %s: %.3f", *row)
     return stored
 

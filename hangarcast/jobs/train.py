@@ -10,9 +10,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import FEATURES
+from hangarcast.defaults import FEATURES, SAMPLE_ROWS
 from hangarcast.jobs.extract import load_matrix
-from hangarcast.jobs.ingest import SAMPLE_ROWS
 from hangarcast.jobs.output import JobOutput, publishing
 from hangarcast.learning import experiments
 from hangarcast.learning.alternatives import fit_forest, score_with_forest

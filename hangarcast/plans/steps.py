@@ -14,11 +14,11 @@ from hangarcast.defaults import (
     BALANCE_FACTOR,
     FEATURES,
     FEATURES_WITH_SENSOR,
+    SAMPLE_ROWS,
     SCORING_START,
     UNKNOWN_LABEL,
 )
 from hangarcast.functions.times import day_text
-from hangarcast.jobs.ingest import sample_means
 from hangarcast.jobs.sensor_input import SensorMode, load_means
 from hangarcast.jobs.train import train
 from hangarcast.learning import sampling
@@ -67,8 +67,8 @@ def extract_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five daily means that ingest shows."""
-    return sample_means(Fleet(spark, data_dir).file_means())
+    """The first five daily means, by aircraft and day."""
+    return Fleet(spark, data_dir).file_means().orderBy(*AIRCRAFT_DAY).limit(SAMPLE_ROWS)
 
 
 def sink_sensor_avro(spark: SparkSession, data_dir: str) -> DataFrame:

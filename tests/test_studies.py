@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
-from hangarcast.jobs.train import subsystem_model, train_forest, train_subsystem_models
+from hangarcast.jobs.train import (
+    subsystem_model,
+    train_at_best_depth,
+    train_forest,
+    train_subsystem_models,
+)
 from hangarcast.learning import survival
 from hangarcast.learning.alternatives import logistic_coefficients, score_with_forest
 from hangarcast.learning.experiments import walk_forward
@@ -20,7 +25,7 @@ from hangarcast.operators.utilization import complete_rows
 from hangarcast.plans import sensors, shared_sql, training
 from hangarcast.plans.fleet import MAINTENANCE, MATRIX_LINES, UTILIZATION, Fleet
 from hangarcast.runtime import literal_table, materialize
-from hangarcast.sources import SavedModel
+from hangarcast.sources import MatrixFolder, SavedModel
 from tests.brute_force import mean_recall, ranking_quality
 from tests.compare import assert_same_rows, sql_rows
 
@@ -57,6 +62,14 @@ def test_cross_validation_chooses_the_best_depth(spark, large_fleet):
     assert max(scores.values()) >= 0.7
 
 
+def test_a_tie_goes_to_the_shallowest_tree_which_is_refitted_on_all_lines(spark, tmp_path):
+    (tmp_path / "lines").write_text("1 3:60\n" * 40 + "0 3:1\n" * 80)
+    matrix, model = MatrixFolder(f"{tmp_path}/lines"), SavedModel(f"{tmp_path}/model")
+    scores = train_at_best_depth(spark, matrix, model.location, depths=(4, 2), folds=2).collect()
+    assert {(row.max_depth, row.score, row.chosen) for row in scores} == {(2, 1, 1), (4, 1, 0)}
+    assert DecisionTree.from_table(model.read(spark)).root.positives == 40
+
+
 def test_logistic_coefficients_equal_those_of_newtons_method(spark, odd_fleet):
     lines = np.array(Fleet(spark, odd_fleet).lines().select(F.lit(1), *FEATURES, "label").collect())
     x, y, weights = lines[:, :4], lines[:, 4], np.zeros(4)
