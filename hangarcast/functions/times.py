@@ -93,14 +93,14 @@ def minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """The exact seconds between two clock times as a decimal, blind to daylight saving."""
-    return (later - earlier).cast("decimal(18,6)")
+def whole_steps(earlier: Column, later: Column, step_minutes: int) -> Column:
+    """How many whole steps fit between two clock times."""
+    return F.call_function("div", later - earlier, minutes(step_minutes))
 
 
 def clock_micros(ts: Column) -> Column:
     """A clock time as a double that holds the whole microseconds since 1970."""
-    seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+    seconds = (ts - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
     return F.rint(seconds.cast("double") * 1e6)
 
 

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.numbers import all_present
-from hangarcast.functions.times import (
-    clock_micros,
-    minutes,
-    month_start,
-    month_text,
-    seconds_between,
-)
+from hangarcast.functions.times import clock_micros, month_start, month_text, whole_steps
 from hangarcast.operators.daily_means import is_usable_reading
 from hangarcast.operators.hot_keys import TASK_ROWS, running_totals
 
 HOUR_MICROS = 3_600_000_000
+SLOTS_PER_BLOCK = 6
 
 # Percentiles are off by at most 1 in this many ranks.
 RANK_ACCURACY = 1_000
@@ -30,21 +25,30 @@ SKETCH_BITS = 14
 def find_gaps(readings: DataFrame, step_minutes: int = 5) -> DataFrame:
     """Neighbouring usable readings of a flight that are two or more steps apart.
 
-    No gap fits inside a slot of two steps, so each slot is first reduced to its first and last
-    time. A flight's window then grows with its duration, not with its number of rows.
+    No gap fits inside a slot of two steps, so only each slot's first and last time matter. They
+    are gathered for blocks of slots before the shuffle. A flight's window then grows with its
+    duration, by one row per block, and not with its number of readings.
     """
-    slots = (
+    slot_minutes, ts = 2 * step_minutes, F.col("ts")
+    block = F.window(ts, f"{SLOTS_PER_BLOCK * slot_minutes} minutes")["start"]
+    in_slots = [F.when(F.col("slot") == slot, ts) for slot in range(SLOTS_PER_BLOCK)]
+    blocks = (
         readings.where(is_usable_reading("ts"))
-        .groupBy("flight_id", F.window("ts", f"{2 * step_minutes} minutes")["start"])
-        .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
+        .withColumn("block", block)
+        .withColumn("slot", whole_steps(F.col("block"), ts, slot_minutes))
+        .groupBy("flight_id", "block")
+        .agg(
+            F.array_compact(F.array(*map(F.min, in_slots))).alias("firsts"),
+            F.array_compact(F.array(*map(F.max, in_slots))).alias("lasts"),
+        )
     )
-    previous = F.lag("last_ts").over(Window.partitionBy("flight_id").orderBy("gap_end"))
+    carried = F.lag(F.array_max("lasts")).over(Window.partitionBy("flight_id").orderBy("block"))
     start, end = F.col("gap_start"), F.col("gap_end")
-    steps = F.call_function("div", seconds_between(start, end), F.lit(60 * step_minutes))
     return (
-        slots.select("flight_id", previous.alias("gap_start"), end)
-        .where(end >= start + minutes(2 * step_minutes))
-        .withColumn("missing_readings", steps - 1)
+        blocks.withColumn("gap_start", F.array_prepend("lasts", carried))
+        .select("flight_id", F.inline(F.arrays_zip(start, F.col("firsts").alias("gap_end"))))
+        .withColumn("missing_readings", whole_steps(start, end, step_minutes) - 1)
+        .where(F.col("missing_readings") > 0)
     )
 
 

@@ -7,15 +7,18 @@ import pytest
 from hangarcast.operators import alerts, feed, recorders
 from hangarcast.operators.daily_means import file_means
 from hangarcast.operators.events import group_episodes, unscheduled_events
+from hangarcast.operators.labels import time_to_next_event
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.readings import find_gaps, summarize_flights
 from hangarcast.operators.sensor_files import file_faults, tally_files
-from hangarcast.operators.sensor_trends import smoothed_trend
+from hangarcast.operators.sensor_trends import anomaly_scores, smoothed_trend
 from hangarcast.runtime import literal_table
 from tests.compare import assert_same_rows
 from tests.odd_rows import sensor_text
 
 DAY = "aircraft_id string, day date"
+USAGE = f"{DAY}, flight_hours double, flight_cycles int, delayed_minutes int"
+LOG = "aircraftregistration string, starttime timestamp_ntz, subsystem string, kind string"
 
 
 def day(number):
@@ -65,12 +68,10 @@ def test_the_matrix_pools_readings_and_looks_six_days_ahead(spark):
         (f"{when:%d%m%y}-AAA-BBB-{number:04d}-{aircraft}.csv", sensor_text(*values))
         for number, (aircraft, when, values) in enumerate(recorded)
     ]
-    features = "flight_hours double, flight_cycles int, delayed_minutes int"
-    entries = "aircraftregistration string, starttime timestamp_ntz, subsystem string, kind string"
     matrix = training_matrix(
-        literal_table(spark, [(*key, 5.0, 2, 0) for key in flown], f"{DAY}, {features}"),
+        literal_table(spark, [(*key, 5.0, 2, 0) for key in flown], USAGE),
         file_means(literal_table(spark, files, "file_name string, content string")),
-        unscheduled_events(literal_table(spark, log, entries)),
+        unscheduled_events(literal_table(spark, log, LOG)),
     )
     assert_same_rows(matrix.select("aircraft_id", "day", "sensor_avg", "label"), expected)
 
@@ -95,6 +96,22 @@ def test_an_event_seven_days_after_the_last_opens_an_episode(spark):
     assert_same_rows(episodes, expected)
 
 
+def test_a_day_is_censored_unless_the_log_reaches_the_end_of_its_horizon(spark):
+    usage = literal_table(spark, [("A", day(number), 5.0, 2, 0) for number in (-6, -5)], USAGE)
+    log = literal_table(spark, [("B", minute(0), "2100", "Revision")], LOG)
+    expected = [("A", day(-6), None, None, False), ("A", day(-5), None, None, True)]
+    assert_same_rows(time_to_next_event(usage, log), expected)
+
+
+def test_the_baseline_is_the_thirty_days_before(spark):
+    levels = {-31: 9.0, -30: 9.0, -2: 10.0, -1: 11.0, 0: 14.0}
+    rows = [("A", day(number), level) for number, level in levels.items()]
+    scores = anomaly_scores(literal_table(spark, rows, f"{DAY}, sensor_avg double")).collect()
+    by_day = {row.day: row[3:] for row in scores}
+    assert by_day[day(0)] == (3, 10.0, 4.0)
+    assert by_day[day(-2)] == (2, 9.0, None)
+
+
 def test_warnings_never_extend_a_work_order(spark):
     scored = [("A", day(number), 1.0) for number in (0, 0, 6, 7, 12, 14)] + [("A", day(-1), 0.0)]
     orders = alerts.work_orders(literal_table(spark, scored, f"{DAY}, prediction double"))
