@@ -79,8 +79,9 @@ class AppendTable:
         return self._spark.read.parquet(*(version.path(name) for version in loads))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders whose rows have been compacted into others, and that may be expired."""
-        return [old.path(_ROWS) for old in sorted({*self._folder.versions()} - {*self._live()})]
+        """The folders that may be expired: compacted rows, and loads that stopped half-way."""
+        compacted = sorted({*self._folder.versions()} - {*self._live()})
+        return [old.path(_ROWS) for old in compacted] + self._folder.abandoned_folders()
 
     def append(self, rows: DataFrame, load: str, records: Records | None = None) -> None:
         """Add rows. ``records``, such as quarantined input, share the fate of the load."""

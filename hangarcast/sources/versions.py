@@ -53,18 +53,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The finished runs, oldest first."""
-        file_system, markers = hadoop_path(self._spark, self._markers)
-        if not file_system.exists(markers):
-            return []
-        # The listing crosses into Python as one string; a stream's history can be long.
-        apache = self._spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(markers))
-        names = re.findall(r"/_finished/([\w.-]+)", apache.commons.lang3.ArrayUtils.toString(paths))
-        return sorted(
-            Version(int(found[1]), found[2], f"{self._location}/{found[0]}")
-            for found in map(_NAME.fullmatch, names)
-            if found
-        )
+        return self._named_in(self._markers)
 
     def latest(self) -> Version:
         """The run now in service."""
@@ -73,6 +62,16 @@ class VersionedFolder:
             raise FileNotFoundError(f"No run has finished in {self._location}")
         return versions[-1]
 
+    def abandoned_folders(self) -> list[str]:
+        """The folders of runs that stopped half-way and have since been overtaken."""
+        finished = self.versions()
+        unfinished = sorted({*self._named_in(self._location)} - {*finished})
+        return [run.folder for run in unfinished if finished and run.number <= finished[-1].number]
+
+    def obsolete_folders(self) -> list[str]:
+        """Where each run replaces the last: the folders that may be expired."""
+        return [run.folder for run in self.versions()[:-1]] + self.abandoned_folders()
+
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[Version]:
         """Give the block a new folder, which replaces the earlier one if the block succeeds."""
@@ -87,6 +86,20 @@ class VersionedFolder:
             raise RuntimeError(f"Another run finished in {self._location} while this one wrote")
         file_system.create(marker, False).close()
 
+    def _named_in(self, folder: str) -> list[Version]:
+        file_system, path = hadoop_path(self._spark, folder)
+        if not file_system.exists(path):
+            return []
+        # The listing crosses into Python as one string; a stream's history can be long.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        names = re.findall(r"/([\w.-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))
+        return sorted(
+            Version(int(found[1]), found[2], f"{self._location}/{found[0]}")
+            for found in map(_NAME.fullmatch, names)
+            if found
+        )
+
     def _next_number(self) -> int:
         return max((version.number for version in self.versions()), default=0) + 1
 

@@ -50,12 +50,14 @@ def test_a_failed_run_leaves_the_earlier_one_in_service(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with folder.publish("good") as first:
         pass
-    with pytest.raises(KeyboardInterrupt), folder.publish("bad"):
+    with pytest.raises(KeyboardInterrupt), folder.publish("bad") as failed:
         raise KeyboardInterrupt
     assert current_path(spark, str(tmp_path), "rows") == first.path("rows")
     with folder.publish("next") as second:
-        assert folder.latest() == first
+        Path(failed.folder).mkdir()
+        assert folder.latest() == first and folder.obsolete_folders() == []
     assert folder.versions() == [first, second]
+    assert folder.obsolete_folders() == [first.folder, failed.folder]
 
 
 def test_a_half_written_first_run_is_not_read(spark, tmp_path):
