@@ -30,7 +30,6 @@ from hangarcast.jobs.score import score
 from hangarcast.jobs.sensor_input import SensorMode
 from hangarcast.jobs.train import train
 from hangarcast.learning.settings import TreeSettings
-from hangarcast.operators.daily_means import daily_means
 from hangarcast.operators.labels import LabelRule
 from hangarcast.plans.catalog import QUERIES
 from hangarcast.runtime import build_session
@@ -217,7 +216,7 @@ def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Keep one prediction per aircraft-day current as utilization rows arrive."""
     days.track_predictions(
         FileTable(args.utilization).stream(spark, schemas.UTILIZATION),
-        daily_means(FileTable(args.readings).read(spark)),
+        FileTable(args.readings),
         _source(args.model, SavedModel),
         args.output,
         args.from_date,

@@ -44,7 +44,7 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     return days.track_predictions(
         fleet.stream(UTILIZATION, schemas.UTILIZATION),
-        fleet.live_means(),
+        fleet.source(READINGS),
         fleet.source(SAVED_TREE),
         scratch_folder(spark, "predictions"),
     ).result()

@@ -14,10 +14,11 @@ from hangarcast.defaults import AIRCRAFT_DAY, SCORING_START
 from hangarcast.functions.numbers import all_present
 from hangarcast.functions.times import as_date
 from hangarcast.learning.tree import DecisionTree
+from hangarcast.operators.daily_means import daily_means
 from hangarcast.operators.labels import STANDARD_RULE, LabelRule, events_to_label, expand_horizon
 from hangarcast.operators.pruning import DaySet
-from hangarcast.operators.utilization import latest_rows, raw_usage, since, usage_features
-from hangarcast.runtime import cached, materialize
+from hangarcast.operators.utilization import latest_rows, raw_usage, usage_features
+from hangarcast.runtime import cached
 from hangarcast.sources import Source, kept
 from hangarcast.streaming.runner import RunningStream, start
 
@@ -55,7 +56,7 @@ def track_labels(
 
 def track_predictions(
     utilization: DataFrame,
-    means: DataFrame,
+    readings: Source,
     model: Source,
     location: str,
     from_date: date | str = SCORING_START,
@@ -63,18 +64,19 @@ def track_predictions(
 ) -> RunningStream:
     """Score warehouse rows as they are loaded, keeping the prediction for each current row.
 
-    The model and the daily ``means`` are read once, at the start. A restatement that blanks a
-    measure withdraws the day's prediction.
+    The model is loaded once. A row gets the mean of the ``readings`` that exist when it is
+    scored, and each batch reads only those of its own days. A restatement that blanks a measure
+    withdraws the day's prediction.
     """
     spark, first_day = utilization.sparkSession, as_date(from_date)
     tree = DecisionTree.from_table(model.read(spark))
-    means = materialize(since(means, first_day).sortWithinPartitions("day"))
     table = kept.predictions(spark, location)
 
     def apply(batch: DataFrame, load: str) -> None:
         with cached(batch):
             touched = DaySet.of(batch, "day").has_day("day")
-            rows = batch.join(means.where(touched), list(AIRCRAFT_DAY), "left")
+            means = daily_means(readings.read(spark).where(touched))
+            rows = batch.join(means, list(AIRCRAFT_DAY), "left")
             scorable = all_present(["sensor_avg", "prediction"])
             table.upsert(tree.predict(rows).hint("rebalance", "day"), load, withdrawn=~scorable)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -30,6 +31,14 @@ SCHEMAS = {
 DELIVERIES = 3
 
 
+def await_batches(stream, count):
+    """Wait until a running stream has stored this many micro-batches."""
+    deadline = time.monotonic() + 120
+    while not stream.table.has_load(f"batch-{count - 1}"):
+        assert time.monotonic() < deadline, "the stream did not pick up the delivery"
+        stream.query.processAllAvailable()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Drop rows into a table's inbox, and return the inbox as a stream."""
@@ -37,7 +46,8 @@ def deliver(spark, tmp_path):
     def drop(name, rows, inbox="inbox"):
         folder = tmp_path / inbox / name
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(rows, tmp_path / "upload")
+        (tmp_path / "upload").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return FileTable(str(folder)).stream(spark, SCHEMAS[name])
 
     return drop
@@ -117,15 +127,35 @@ def test_labels(roughly, odd_fleet):
 
 
 def test_predictions(spark, roughly, odd_fleet):
-    fleet = Fleet(spark, odd_fleet)
+    readings, model = map(Fleet(spark, odd_fleet).source, (READINGS, SAVED_TREE))
 
     def job(usage, location):
-        return days.track_predictions(usage, fleet.live_means(), fleet.source(SAVED_TREE), location)
+        return days.track_predictions(usage, readings, model, location)
 
     predictions = roughly(job, UTILIZATION).read()
     assert_matches_sql(predictions, odd_fleet, streams_sql.STREAM_SCORE_FLIGHTS)
 
 
+def test_scoring_sees_readings_that_land_after_its_start(spark, odd_fleet, tmp_path, deliver):
+    usage, feed = (pq.read_table(f"{odd_fleet}/{name}.parquet") for name in (UTILIZATION, READINGS))
+    deliver(READINGS, feed[:0])
+    stream = days.track_predictions(
+        deliver(UTILIZATION, usage[:0]),
+        FileTable(f"{tmp_path}/inbox/{READINGS}"),
+        Fleet(spark, odd_fleet).source(SAVED_TREE),
+        f"{tmp_path}/table",
+        interval="100 milliseconds",
+    )
+    try:
+        await_batches(stream, 1)
+        deliver(READINGS, feed)
+        deliver(UTILIZATION, usage)
+        await_batches(stream, 2)
+    finally:
+        stream.query.stop()
+    assert_matches_sql(stream.table.read(), odd_fleet, streams_sql.STREAM_SCORE_FLIGHTS)
+
+
 def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -137,7 +167,7 @@ def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
             upload.write_text(sensor_text(*values))
             os.utime(upload, (modified, modified))
             upload.rename(upload.with_suffix(""))
-            stream.query.processAllAvailable()
+            await_batches(stream, int(flight))
     finally:
         stream.query.stop()
     assert with_mean(stream.table.read()).collect() == [("ZZ-ODD", date(2020, 3, 1), 2, 4, 30.0)]
