@@ -122,6 +122,20 @@ def train_at_best_depth(
     return scores
 
 
+def train_with_sensor(
+    spark: SparkSession, matrix: DataFrame, model: str, settings: TreeSettings = STANDARD_TREE
+) -> DataFrame:
+    """Publish a tree that also sees the sensor mean, for the scoring job to use like any other.
+
+    ``matrix`` holds the matrix job's keyed rows, since its LibSVM export has no sensor mean.
+    Returns them with the predictions of this tree and of a standard one.
+    """
+    tree, compared = experiments.compare_sensor_feature(matrix, settings)
+    with publishing(spark, model) as out:
+        save_tree(spark, tree, out.path(NODES))
+    return compared
+
+
 def train_forest(
     spark: SparkSession, matrix: Source, model: str, settings: TreeSettings = STANDARD_TREE
 ) -> DataFrame:

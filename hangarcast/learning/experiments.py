@@ -18,6 +18,7 @@ from hangarcast.functions.times import month_start
 from hangarcast.learning.metrics import CONFUSION_COLUMNS, Confusion, with_metrics
 from hangarcast.learning.sampling import fold_number
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
+from hangarcast.learning.tree import DecisionTree
 from hangarcast.learning.trials import Outcome, Trial, measure, run_trials
 from hangarcast.operators.hot_keys import identify_rows
 from hangarcast.operators.utilization import complete_rows
@@ -99,11 +100,13 @@ def cross_validate_depth(
     return best, literal_table(lines.sparkSession, rows, schema)
 
 
-def compare_sensor_feature(matrix: DataFrame, settings: TreeSettings = STANDARD_TREE) -> DataFrame:
+def compare_sensor_feature(
+    matrix: DataFrame, settings: TreeSettings = STANDARD_TREE
+) -> tuple[DecisionTree, DataFrame]:
     """Predict each matrix row with and without the sensor mean, and log both holdout results.
 
     Both trees learn from the same rows. The split is by aircraft-day, so that a repeated row
-    cannot be on both sides.
+    cannot be on both sides. Returns the tree that sees the sensor, and the rows.
     """
     rows = training_rows(matrix)
     variants = {"base": FEATURES, "sensor": FEATURES_WITH_SENSOR}
@@ -112,10 +115,11 @@ def compare_sensor_feature(matrix: DataFrame, settings: TreeSettings = STANDARD_
         for features in variants.values()
     ]
     columns = {"role": F.when(trials[0].tests_on, "holdout").otherwise("train")}
-    for name, outcome in zip(variants, run_trials(rows, trials, ROW_ID)):
+    outcomes = dict(zip(variants, run_trials(rows, trials, ROW_ID)))
+    for name, outcome in outcomes.items():
         columns[f"{name}_prediction"] = outcome.require_model().tree.prediction()
         _log_result(f"Holdout of the {name} model", outcome)
-    return rows.withColumns(columns).drop(*ROW_ID)
+    return outcomes["sensor"].tree, rows.withColumns(columns).drop(*ROW_ID)
 
 
 def walk_forward(

@@ -11,8 +11,8 @@ from hangarcast import defaults
 class TreeSettings:
     """The choices that make up a training run; the defaults give the standard model.
 
-    The standard model leaves the sensor mean out; add ``sensor_avg`` to ``features`` to use it.
-    A ``balance_factor`` of None fits on all training rows.
+    The standard model leaves the sensor mean out; ``features`` may name ``sensor_avg`` where the
+    rows have it, which LibSVM lines do not. A ``balance_factor`` of None fits on all training rows.
     """
 
     features: tuple[str, ...] = defaults.FEATURES

@@ -22,6 +22,7 @@ from hangarcast.learning.sampling import LINE_ID, is_held_out, is_kept, negative
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.spark_ml import fit_pipeline, tree_of_pipeline
 from hangarcast.learning.tree import DecisionTree
+from hangarcast.operators.columns import require_columns
 from hangarcast.runtime import materialize, run_together
 
 CELLS_PER_TASK = 10_000
@@ -90,6 +91,8 @@ def run_trials(
     """
     if not trials:
         return []
+    features = dict.fromkeys(name for trial in trials for name in trial.settings.features)
+    require_columns(rows, features, "training data")
     counts = rows.agg(*map(_class_counts, trials)).first()
     fitted = [
         trial.trains_on
@@ -101,7 +104,6 @@ def run_trials(
         )
         for trial, n in zip(trials, counts)
     ]
-    features = dict.fromkeys(name for trial in trials for name in trial.settings.features)
     names = [f"trial_{at}" for at in range(len(trials))]
     tallies = (_tally(*pair).alias(name) for name, pair in zip(names, zip(trials, fitted)))
     cells = materialize(rows.groupBy(*features).agg(*tallies))

@@ -76,7 +76,8 @@ def train_tree_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_with_sensor_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the sensor mean, which the standard model leaves out, helps."""
-    return experiments.compare_sensor_feature(Fleet(spark, data_dir).matrix())
+    matrix = Fleet(spark, data_dir).matrix()
+    return train.train_with_sensor(spark, matrix, scratch_folder(spark, "model"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hangarcast.runtime import hadoop_path
 from hangarcast.sources.loaded_tables import KeyedTable
 
 
@@ -36,6 +37,10 @@ def start(
     it works through what has arrived and ends. Its checkpoint lies inside the table's folder,
     because a table and the position that it has reached make sense only together.
     """
+    checkpoint = f"{table.location}/_checkpoint"
+    file_system, path = hadoop_path(stream.sparkSession, checkpoint)
+    if table.has_load("batch-0") and not file_system.exists(path):
+        raise RuntimeError(f"{checkpoint} is missing, so new batches would pass for stored ones")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
@@ -48,5 +53,5 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{table.location}/_checkpoint")
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     return RunningStream(query, table)

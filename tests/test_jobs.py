@@ -20,7 +20,7 @@ from hangarcast.operators.sensor_files import with_mean
 from hangarcast.operators.utilization import complete_rows, incomplete_rows, since, usage_days
 from hangarcast.plans import batch, batch_sql, streams_sql, upkeep_sql
 from hangarcast.plans.fleet import FILES, MAINTENANCE, SAVED_TREE, STORED_MEANS, UTILIZATION, Fleet
-from hangarcast.sources import MeanStore, RunningMeans, SensorFolder, kept
+from hangarcast.sources import MeanStore, RunningMeans, SavedModel, SensorFolder, kept
 from hangarcast.sources.versions import VersionedFolder, current_path
 from tests.brute_force import mean_recall
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -116,6 +116,20 @@ def test_scoring_publishes_keys_text_and_the_scored_matrix(spark, fleet, output,
     assert not published("quarantine/sensor_faults").where("reason = 'bad_name'").isEmpty()
 
 
+def test_scoring_can_use_the_model_that_sees_the_sensor(spark, fleet, output, tmp_path):
+    compared = train.train_with_sensor(spark, fleet.matrix(), f"{tmp_path}/model")
+    assert not compared.where("base_prediction != sensor_prediction").isEmpty()
+    predictions = score(
+        spark,
+        utilization=fleet.source(UTILIZATION),
+        sensors=fleet.source(FILES),
+        model=SavedModel(f"{tmp_path}/model"),
+        output=output,
+        from_date="2000-01-01",
+    )
+    assert_same_rows(predictions, compared.drop("label", "role", "base_prediction"))
+
+
 def test_tasks_that_die_half_way_leave_no_trace(spark, fleet, output):
     def dying_once(name):
         def half_then_all(batches):

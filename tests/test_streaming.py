@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -173,6 +174,15 @@ def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
     assert with_mean(stream.table.read()).collect() == [("ZZ-ODD", date(2020, 3, 1), 2, 4, 30.0)]
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_fleet, tmp_path):
+    feed = Fleet(spark, odd_fleet).stream(READINGS, schemas.SENSOR_READINGS)
+    sensors.track_hours(feed, f"{tmp_path}/table").result()
+    without_checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=without_checkpoint)
+    with pytest.raises(RuntimeError, match="_checkpoint is missing"):
+        sensors.track_hours(feed, f"{tmp_path}/copy")
+
+
 def test_contests_fall_on_the_first_days_of_quarters_and_leave_gaps():
     policy, july = retraining.RetrainingPolicy(), date(2016, 7, 1)
     assert policy.contest_before(july) == policy.contest_before(date(2016, 9, 30)) == july
