@@ -8,6 +8,7 @@ argument, so buckets stay small and no link is lost. Copies enter the search as
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -22,7 +23,6 @@ from hangarcast.llm.arrays import MASK, run_starts, spread
 from hangarcast.llm.components import LINKS, connected_components, stars
 from hangarcast.llm.tasks import Columns, array_column, map_groups, settle, whole_text
 from hangarcast.operators.hot_keys import splittable_join
-from hangarcast.runtime import literal_table
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -51,7 +51,7 @@ def near_duplicates(
     """
     prints = fingerprint(docs.sparkSession, "text", shingle_words).alias("fingerprint")
     rows = settle(docs.select("doc_id", prints))
-    distinct = _distinct_with_roots(rows, F.col("doc_id"), radius, bucket_rows)
+    distinct = _with_roots(rows, F.col("doc_id"), radius, bucket_rows)
     smallest = distinct.groupBy("root").agg(F.min("first").alias("component_id"))
     components = splittable_join(distinct, smallest, ["root"]).drop("root", "first")
     return splittable_join(rows, components, ["fingerprint"]).select(*rows.columns, "component_id")
@@ -72,7 +72,7 @@ def drop_near_duplicates(
     prints = fingerprint(docs.sparkSession, "text", shingle_words).alias("fingerprint")
     rows = settle(docs.select("doc_id", key, prints))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
-    distinct = _distinct_with_roots(rows, precedence, radius, bucket_rows)
+    distinct = _with_roots(rows, precedence, radius, bucket_rows)
     kept = distinct.groupBy("root").agg(F.min("first")["key"].alias("key"))
     unique = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return unique.join(kept, "key", "left_semi").select("row.*")
@@ -109,13 +109,11 @@ def link_fingerprints(
     crowded, masks = prints.select("fingerprint", F.lit(-1).cast("long").alias("mask")), [-1]
     ready = []
     while masks:
-        pairs = [(mask, part) for mask in masks for part in _narrower_masks(mask, radius)]
-        narrower = literal_table(prints.sparkSession, pairs, "mask long, part long")
-        entries = crowded.join(narrower, "mask").select(
-            "fingerprint",
-            F.col("part").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.bitwise_not("part")).alias("agreed"),
-        )
+        table = F.lit(json.dumps({mask: _narrower_masks(mask, radius) for mask in masks}))
+        narrower = F.from_json(table, "map<string, array<long>>")[F.col("mask").cast("string")]
+        agreed = F.col("fingerprint").bitwiseAND(F.bitwise_not("mask"))
+        entries = crowded.select("fingerprint", F.explode(narrower).alias("mask"))
+        entries = entries.withColumn("agreed", agreed)
         sizes = entries.groupBy(*bucket).count().where("count > 1")
         sized = settle(splittable_join(entries, sizes, bucket))
         ready.append(sized.where(~is_crowded).drop("count"))
@@ -155,7 +153,7 @@ def close_pairs(prints: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.n
     return probe[found], block[found] * BITS + lane
 
 
-def _distinct_with_roots(rows: DataFrame, order: Column, radius: int, bucket_rows: int) -> DataFrame:
+def _with_roots(rows: DataFrame, order: Column, radius: int, bucket_rows: int) -> DataFrame:
     """Each fingerprint once, with the ``first`` of its rows and the ``root`` of its component."""
     distinct = settle(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
     roots = connected_components(link_fingerprints(distinct, radius, bucket_rows))
