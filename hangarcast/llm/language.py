@@ -98,6 +98,7 @@ def count_features(labelled: DataFrame, max_order: int = MAX_ORDER) -> DataFrame
     grams = (
         words.select("lang", "count", F.posexplode(F.array(*by_order)).alias("place", "grams"))
         .withColumns({"order": F.col("place") + 1, "gram": F.explode("grams")})
+        .where(F.col("gram") != " ")
         .groupBy(*tokens.columns)
         .agg(F.sum("count").alias("count"))
     )
@@ -149,7 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, whose ``text`` is in a known language with a score above ``min_score``.
 
     A model without languages can reject nothing but the texts without a letter.
