@@ -222,7 +222,7 @@ class _Segmentation:
             propose(np.concatenate([preceding[left[~self.opens[left]]], left[~self.opens[beyond]]]))
 
     def _merge_with_heap(self, start: int, end: int) -> None:
-        """The same for one long stretch, where looking for the best each time would be quadratic."""
+        """The same for one long stretch, where a search for each best would be quadratic."""
         symbols, keys = [*self.symbols[start:end].tolist(), _UNKNOWN], self.keys[start:end].tolist()
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
         vocabulary, agenda = self.vocabulary, []

@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.llm import contamination, language, pieces, simhash
+from hangarcast.llm import (
+    contamination,
+    language,
+    main_text,
+    passages,
+    personal_data,
+    pieces,
+    quality,
+    simhash,
+    top_k,
+    warc,
+)
+from hangarcast.llm.example_notes import example_notes
+from hangarcast.llm.example_pages import example_pages
 from hangarcast.llm.samples import held_out
+from hangarcast.runtime import scratch_folder
+
+QUALITY_THRESHOLD = 0.3
+# Every so many-th embedding is a query, and gets so many neighbours.
+QUERY_SPACING, NEIGHBOURS = 50, 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +58,68 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an exact or edited benchmark item, with the item and its place."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination.find_contamination(docs, benchmark)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and describe the record that is read back for each."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    damage = F.raise_error(F.format_string("%s at byte %d of %s", "fault", "offset", "archive"))
+    page_id = F.when(F.isnull("fault"), warc.page_id_of("record_id")).otherwise(damage)
+    return warc.read_archives(spark, folder).select(
+        page_id.alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model of common layouts and of pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.fit_extractor(example_pages(spark).union(main_text.label_by_markup(pages)))
+    articles = main_text.extract_main_text(pages, model)
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: the patterns' counts and digest, and all spans as text."""
+    model = personal_data.fit_tagger(example_notes(spark))
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), model)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    kinds = personal_data.PATTERN_KINDS
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that repeat, exactly or nearly, an earlier document's."""
+    found = passages.find_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("source_id", "source_doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, by the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantize("embedding").alias("vector"))
+    return top_k.top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS)
