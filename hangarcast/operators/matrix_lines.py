@@ -17,20 +17,21 @@ _WELL_FORMED = rf"\A *{DECIMAL_NUMBER}{_ENTRIES} *\z"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every line but blanks and comments. An invalid one keeps its text in ``bad_line``.
 
-    A valid line is a label of 0 or 1 and finite ``index:number`` entries with rising indices.
+    A valid line is a label of 0 or 1 and finite ``index:number`` entries with rising indices. A
+    ``line_id`` is passed on if the lines have one.
     """
-    require_columns(lines, ["line_id", "line"], "matrix")
-    line = F.col("line")
+    require_columns(lines, ["line"], "matrix")
+    line, ids = F.col("line"), [name for name in lines.columns if name == "line_id"]
     stated = lines.where((F.ltrim(line) != "") & ~F.ltrim(line).startswith("#"))
     parsed = with_costly_columns(
-        stated.select("line_id", "line"),
+        stated.select(*ids, "line"),
         label=F.when(line.rlike(_WELL_FORMED), _first_number(F.ltrim(line))),
         **{name: _feature(line, index) for name, index in _INDICES.items()},
     )
     largest = F.greatest(*(F.abs(name) for name in FEATURES))
     valid = F.col("label").isin(0.0, 1.0) & is_finite(largest)
     return parsed.select(
-        "line_id",
+        *ids,
         F.when(valid, F.col("label").cast("int")).alias("label"),
         *FEATURES,
         F.when(valid, None).otherwise(line).alias("bad_line"),
@@ -38,13 +39,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
-    """``line_id``, ``label`` and features of the valid lines. A feature left out is 0."""
+    """The valid lines with their ``label`` and features. A feature left out is 0."""
     return parsed.where(F.col("label").isNotNull()).drop("bad_line")
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """``line_id`` and ``line`` of the invalid lines."""
-    return parsed.where(F.col("label").isNull()).select("line_id", F.col("bad_line").alias("line"))
+    """The invalid lines, each as its ``line`` of text."""
+    invalid = parsed.where(F.col("label").isNull()).drop("label", *FEATURES)
+    return invalid.withColumnRenamed("bad_line", "line")
 
 
 def _first_number(text: Column) -> Column:

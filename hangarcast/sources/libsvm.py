@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
-from hangarcast.operators.hot_keys import identify_rows
 from hangarcast.sources.versions import current_path
 
 LIBSVM = "libsvm"
@@ -18,17 +17,14 @@ LIBSVM = "libsvm"
 class MatrixFolder:
     """The output location of the matrix job, or any file or folder of LibSVM text.
 
-    Lines are read as text, because Spark's LibSVM reader stops at the first bad one. A line's
-    id follows from its content, so training splits the matrix the same way however the lines
-    are ordered or spread over files.
+    Lines are read as text, because Spark's LibSVM reader stops at the first bad one.
     """
 
     location: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of ``line_id`` and ``line``."""
-        lines = spark.read.text(current_path(spark, self.location, LIBSVM))
-        return identify_rows(lines.select(F.col("value").alias("line")), "line_id")
+        """Rows of ``line``."""
+        return spark.read.text(current_path(spark, self.location, LIBSVM)).toDF("line")
 
 
 def write_libsvm(rows: DataFrame, label: Column, path: str) -> None:

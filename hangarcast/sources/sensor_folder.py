@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hangarcast.functions.file_names import SUFFIX
+from hangarcast.runtime import hadoop_path
 from hangarcast.sources.tables import STREAM_OPTIONS
 
 
@@ -16,22 +21,70 @@ from hangarcast.sources.tables import STREAM_OPTIONS
 class SensorFolder:
     """The ``*.csv`` files of a folder as rows of ``file_name``, ``arrived_at`` and ``content``.
 
-    ``arrived_at`` is the modification time. Filters on it or on the name keep files from being
-    opened at all. Spark does not scan files of zero bytes, so those do not appear.
+    ``path`` may be a pattern. ``arrived_at`` is the modification time. Filters on it or on the
+    name keep files from being opened at all. Subfolders such as ``_temporary`` are not entered.
+
+    Spark's scan passes over empty files and those whose name starts with ``_`` or ``.``, so tasks
+    fetch these through PyArrow. Turn ``fetch_skipped`` off on a file system that only Hadoop knows.
     """
 
     path: str
     recursive: bool = False
+    fetch_skipped: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files now in the folder."""
-        return self._files(spark.read)
+        scanned = self._scan(spark.read)
+        return scanned.unionByName(self.skipped(spark)) if self.fetch_skipped else scanned
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The files as they land."""
-        return self._files(spark.readStream.options(**STREAM_OPTIONS))
+        """The files that Spark scans, as they land. ``streaming.sensors.ingest_folder`` has all."""
+        return self._scan(spark.readStream.options(**STREAM_OPTIONS))
+
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """The files now in the folder that Spark's scan passes over."""
+        # The functions below travel to the executors by value, so these need not have the library.
+        (root, patterns), recursive = _root_and_patterns(spark, self.path), self.recursive
+
+        def is_hidden(entry: FileInfo) -> bool:
+            return bool(re.match(r"\.|_[^=]*\Z", entry.base_name))
+
+        def list_skipped(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, top = FileSystem.from_uri(root)
+
+            def inside(entry: FileInfo) -> list[FileInfo]:
+                is_folder = entry.type == FileType.Directory
+                return file_system.get_file_info(FileSelector(entry.path)) if is_folder else []
+
+            entries = [file_system.get_file_info(top)]
+            for pattern in patterns:
+                entries = [e for d in entries for e in inside(d) if pattern.fullmatch(e.base_name)]
+            for entry in entries:
+                entries += [
+                    e
+                    for e in inside(entry)
+                    if e.is_file or (not is_hidden(e) and (recursive or "=" in e.base_name))
+                ]
+            files = [e for e in entries if e.is_file and e.base_name.endswith(SUFFIX)]
+            rows = [{"path": e.path, "ns": e.mtime_ns} for e in files if is_hidden(e) or not e.size]
+            yield from pa.Table.from_pylist(rows).to_batches()
 
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        @F.arrow_udf("binary")
+        def content_of(paths: pa.Array) -> pa.Array:
+            (file_system, _), contents = FileSystem.from_uri(root), []
+            for path in paths.to_pylist():
+                with file_system.open_input_file(path) as file:
+                    contents.append(file.read())
+            return pa.array(contents, pa.binary())
+
+        listed = spark.range(1, numPartitions=1).mapInArrow(list_skipped, "path string, ns long")
+        return listed.repartition(spark.sparkContext.defaultParallelism, "path").select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.timestamp_millis(F.expr("ns div 1000000")).cast("timestamp_ntz").alias("arrived_at"),
+            content_of("path").cast("string").alias("content"),
+        )
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.text(
             self.path,
             wholetext=True,
@@ -45,3 +98,14 @@ class SensorFolder:
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
             F.col("value").alias("content"),
         )
+
+
+def _root_and_patterns(spark: SparkSession, location: str) -> tuple[str, list[re.Pattern]]:
+    """The URI of a location up to its first wildcard, and a pattern for each level from there."""
+    file_system, path = hadoop_path(spark, location)
+    glob, path = spark._jvm.org.apache.hadoop.fs.GlobPattern, file_system.makeQualified(path)
+    patterns: list[re.Pattern] = []
+    while glob(path.toUri().getPath()).hasWildcard():
+        patterns.insert(0, re.compile(glob(path.getName()).compiled().pattern(), re.DOTALL))
+        path = path.getParent()
+    return path.toUri().toASCIIString(), patterns

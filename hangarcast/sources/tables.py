@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -23,9 +25,15 @@ STREAM_OPTIONS = {
     "maxFilesPerTrigger": "20000",
 }
 
+# A password as a setting, or before the host as in user:password@host.
+_PASSWORD = re.compile(r"(?i)(?:password|pwd)=[^;&]*|[:/][^:/@;?]+(?=@)")
+
 
 class Source(Protocol):
-    """Anything that a job can read as a DataFrame."""
+    """Anything that a job can read as a DataFrame.
+
+    Its ``repr`` must tell it from every other source, because a resumed run compares those.
+    """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The source's rows."""
@@ -62,7 +70,8 @@ class DatabaseTable:
     ``properties`` holds the login and any other connection settings. Without ``split_by`` one
     task reads the whole table, so name a numeric, date or timestamp column for a large one.
     ``bounds``, by default its least and greatest value, only spaces the ``connections`` ranges:
-    rows outside the bounds are still read.
+    rows outside the bounds are still read. In logs and in a resumed run, ``database`` stands for
+    the connection: it is a digest of the URL and the settings, without the password.
     """
 
     url: str = field(repr=False)
@@ -72,10 +81,14 @@ class DatabaseTable:
     bounds: tuple[Any, Any] | None = None
     connections: int = 8
     fetch_size: int = 10_000
+    database: str = field(init=False)
 
     def __post_init__(self) -> None:
         if self.bounds and not self.split_by:
             raise ValueError("bounds can only be given together with split_by")
+        connection = ";".join([self.url, *sorted(f"{k}={v}" for k, v in self.properties.items())])
+        digest = hashlib.sha256(_PASSWORD.sub("", connection).encode()).hexdigest()
+        object.__setattr__(self, "database", digest[:16])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table, with timestamps as zone-free clock times."""

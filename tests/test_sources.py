@@ -14,7 +14,7 @@ from hangarcast.jobs.matrix import build_matrix
 from hangarcast.jobs.sensor_input import SensorMode, load_means
 from hangarcast.operators.daily_means import usable_stored_means
 from hangarcast.operators.matrix_lines import parse_lines, valid_lines
-from hangarcast.operators.sensor_files import file_readings
+from hangarcast.operators.sensor_files import file_faults, file_readings, tally_files
 from hangarcast.operators.utilization import since, usage_features
 from hangarcast.plans import batch_sql
 from hangarcast.plans.fleet import FILES, MAINTENANCE, UTILIZATION, Fleet
@@ -48,6 +48,32 @@ def test_a_folder_of_files_reads_like_the_table_of_files(spark, odd_fleet, senso
     assert_matches_sql(readings, odd_fleet, batch_sql.PARSE_SENSOR_FILES)
 
 
+def test_a_folder_has_the_faults_of_the_table_of_files(spark, odd_fleet, sensor_folder):
+    faults = file_faults(tally_files(SensorFolder(sensor_folder).read(spark)))
+    assert_matches_sql(faults, odd_fleet, batch_sql.VALIDATE_SENSOR_FILES)
+
+
+@pytest.mark.parametrize(
+    ("path", "recursive", "folders"),
+    [
+        ("in box", False, ["in box"]),
+        ("in box/*", False, ["in box", "in box/day"]),
+        ("i*/{day,night}/*.csv", False, ["in box/day"]),
+        ("", True, ["in box", "in box/day"]),
+    ],
+)
+def test_a_folder_loses_no_file(spark, tmp_path, path, recursive, folders):
+    names = ["a.csv", "_b.csv", ".c.csv", "_d=1.csv", "_metadata.csv", "_e +%.csv"]
+    for folder in ("in box", "in box/day", "_temporary"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "empty.csv").touch()
+        for name in [*names, "_upload.tmp"]:
+            (tmp_path / folder / name).write_text(f"{folder} é")
+    files = SensorFolder(f"{tmp_path}/{path}", recursive).read(spark).select("file_name", "content")
+    expected = [(name, f"{folder} é") for name in names for folder in folders]
+    assert_same_rows(files, expected + [("empty.csv", "")] * len(folders))
+
+
 def test_files_outside_the_period_are_never_opened(spark, tmp_path):
     old, recent = (tmp_path / f"{day}-AAA-BBB-0001-ZZ-ODD.csv" for day in ("060916", "070916"))
     for file in (old, recent):
@@ -88,6 +114,7 @@ def test_libsvm_text_survives_both_readers_exactly(spark, tmp_path):
 
     own = valid_lines(parse_lines(MatrixFolder(f"{tmp_path}/matrix").read(spark)))
     assert sorted(own.select("label", *FEATURES).collect()) == sorted(rows)
+    assert "Exchange" not in physical_plan(own)
     built_in = spark.read.format("libsvm").load(f"{tmp_path}/matrix", numFeatures=3).collect()
     assert sorted((row.label, *row.features.toArray()) for row in built_in) == sorted(rows)
 
@@ -124,6 +151,16 @@ def test_a_database_login_is_kept_out_of_logs():
     assert "made-up" not in repr(table)
 
 
+@pytest.mark.parametrize("url", ["jdbc:x://{host}?password={key}", "jdbc:x://me:{key}@{host}/db"])
+def test_a_database_is_known_by_its_address_and_not_by_its_password(url):
+    # The addresses and passwords are made up for the test.
+    def known_as(host, key):
+        return repr(DatabaseTable(url.format(host=host, key=key), "t", {"password": key}))
+
+    assert known_as("a.invalid", "old") == known_as("a.invalid", "new")
+    assert known_as("a.invalid", "old") != known_as("b.invalid", "old")
+
+
 def test_bounds_need_a_split_column():
     with pytest.raises(ValueError, match="together"):
         DatabaseTable("jdbc:x", "t", bounds=(0, 9))
