@@ -196,9 +196,11 @@ def _run_all(spark: SparkSession, args: Arguments) -> None:
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Keep the daily sensor totals current as files land."""
     source = _source(args.sensors, SensorFolder)
-    is_folder = isinstance(source, SensorFolder)
-    files = source.stream(spark) if is_folder else source.stream(spark, schemas.SENSOR_FILES)
-    sensors.ingest_files(files, args.output, args.interval).result()
+    if isinstance(source, SensorFolder):
+        sensors.ingest_folder(spark, source, args.output, args.interval).result()
+    else:
+        files = source.stream(spark, schemas.SENSOR_FILES)
+        sensors.ingest_files(files, args.output, args.interval).result()
 
 
 def _stream_feed(spark: SparkSession, args: Arguments) -> None:

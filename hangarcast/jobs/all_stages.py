@@ -61,7 +61,7 @@ def run_all(
     for location, stage in stages.items():
         folder = VersionedFolder(spark, location)
         tag = hashlib.sha256(repr((upstream, stage.keywords)).encode()).hexdigest()[:16]
-        if tag in (version.tag for version in folder.versions()[-1:]):
+        if folder.last_number() and folder.latest().tag == tag:
             log.info("Skipping %s, which has finished in run %s", stage.func.__name__, run_id)
         else:
             stage(spark, tag=tag)

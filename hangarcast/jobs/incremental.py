@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import AIRCRAFT_DAY, HORIZON_DAYS
+from hangarcast.functions.file_names import file_day
+from hangarcast.functions.times import month_start
 from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import sensor_files
 from hangarcast.operators.labels import first_logged_cover
@@ -19,16 +21,26 @@ from hangarcast.runtime import cached, materialize
 from hangarcast.sources.loaded_tables import KeyedTable
 
 MERGED_FILES = "merged_files"
+_LEDGER = "file_name string, day date, month date"
 
 
 def merge_sensor_files(table: KeyedTable, files: DataFrame, load: str = "merge") -> None:
     """Add files to a ``kept.totals`` table, skipping those whose name it has seen.
 
-    Pass the files that arrived since the last load; an overlap costs only their parsing.
+    Pass the files that arrived since the last load; those of an overlap are not even parsed.
     """
-    with cached(sensor_files.tally_files(files)) as offered:
-        new = offered if table.is_new() else _not_merged(offered, table.records(MERGED_FILES))
-        add_tally(table, new, load)
+    with cached(sensor_files.tally_files(unmerged_files(table, files))) as tally:
+        add_tally(table, tally, load)
+
+
+def unmerged_files(table: KeyedTable, files: DataFrame) -> DataFrame:
+    """The files whose name no load of a ``kept.totals`` table has recorded."""
+    if table.is_new():
+        return files
+    # A name fixes the day, so only the names recorded for these days can match.
+    days = DaySet.of(files, file_day(F.col("file_name")))
+    months = table.records(MERGED_FILES, _LEDGER).where(days.has_month("month") | F.isnull("month"))
+    return files.join(months.where(days.has_day("day") | F.isnull("day")), "file_name", "left_anti")
 
 
 def add_tally(table: KeyedTable, tally: DataFrame, load: str) -> None:
@@ -36,19 +48,14 @@ def add_tally(table: KeyedTable, tally: DataFrame, load: str) -> None:
 
     Their sums, names and faults are stored together, so no file is lost or counted twice.
     """
+    names = tally.select("file_name", "day", month_start("day").alias("month"))
     records = {
-        MERGED_FILES: tally.select("file_name", "day").sortWithinPartitions("day"),
+        MERGED_FILES: names.hint("rebalance", "month").sortWithinPartitions("month", "day"),
         QUARANTINE: sensor_files.file_faults(tally),
     }
     table.merge(sensor_files.file_totals(tally), load, sensor_files.add_totals, records)
 
 
-def _not_merged(tally: DataFrame, merged: DataFrame) -> DataFrame:
-    # A name fixes the day, so only the names recorded for these days can match.
-    candidates = merged.where(DaySet.of(tally, "day").has_day("day") | F.col("day").isNull())
-    return tally.join(candidates, "file_name", "left_anti")
-
-
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The means of a ``kept.totals`` table, each with its ``change`` since an earlier state."""
     earlier = before.select(*AIRCRAFT_DAY, F.col("readings").alias("earlier"))

@@ -96,12 +96,10 @@ def peak_values(readings: DataFrame) -> DataFrame:
     return usable.groupBy(*INSTANT).agg(F.max("value").alias("value"))
 
 
-def suspect_readings(
-    readings: DataFrame, flights: DataFrame, limit: float, min_readings: int
-) -> DataFrame:
-    """The readings of those few ``flights`` that have enough high values to hold an alert."""
+def suspect_readings(readings: DataFrame, limit: float, min_readings: int) -> DataFrame:
+    """The readings of those few flights that have enough high values to hold an alert."""
     highs = readings.where(F.col("value") > limit).groupBy("flight_id").count()
-    suspect = highs.where(F.col("count") >= min_readings).join(flights, "flight_id", "left_semi")
+    suspect = highs.where(F.col("count") >= min_readings)
     return splittable_join(readings, suspect, ["flight_id"], "left_semi")
 
 

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -33,6 +35,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -74,8 +79,37 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they survive the loss of an executor."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    """Compute rows once into shared storage, where they survive the loss of an executor.
+
+    The table lasts until it is released, its ``scratch_scope`` ends or the application does.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = write_table(rows, f"{folder}/rows")
+    _folder_of[table] = folder
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, path = hadoop_path(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the tables that this thread materializes in a block, for a long-lived session.
+
+    Write or collect results inside the block, as they may be views of such tables.
+    """
+    token = _tables_in_scope.set(tables := [])
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        release(*tables)
 
 
 @contextmanager

@@ -91,10 +91,15 @@ def hours(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def sessions(spark: SparkSession, location: str) -> KeyedTable:
-    """Each aircraft's unbroken periods of operation, filed by the day on which they end."""
+    """Each aircraft's unbroken periods of operation.
+
+    A session is filed by the day on which it ends, and the rare one that spans a whole calendar
+    day under no day. So all that touch a day are found under that day, the next or none.
+    """
     schema = f"aircraft_id string, {_SPAN}, total double"
     key = ["aircraft_id", "first_ts", "last_ts"]
-    return KeyedTable(spark, location, schema, key, _date_of("last_ts"))
+    is_short = F.datediff(_date_of("last_ts"), _date_of("first_ts")) <= 1
+    return KeyedTable(spark, location, schema, key, F.when(is_short, _date_of("last_ts")))
 
 
 def alerts(spark: SparkSession, location: str) -> KeyedTable:
@@ -106,7 +111,7 @@ def alerts(spark: SparkSession, location: str) -> KeyedTable:
 def flight_values(spark: SparkSession, location: str) -> AppendTable:
     """Every value seen so far, from which a flight's alerts can be derived again."""
     schema = "flight_id string, ts timestamp_ntz, value double"
-    return AppendTable(spark, location, schema, _flight_day())
+    return AppendTable(spark, location, schema, _flight_day(), "flight_id")
 
 
 def _date_of(name: str) -> Column:

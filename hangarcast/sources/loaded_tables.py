@@ -2,7 +2,7 @@
 
 A load writes only its own rows, as one finished version of the table's folder. It is therefore
 applied wholly or not at all, can be recognized by its name after a restart, and costs what it
-changes plus a look at the days that it touches, however large the table has become.
+changes plus a look at the days and owners that it touches, however large the table has become.
 """
 
 from __future__ import annotations
@@ -26,65 +26,81 @@ _COMPACTED = "compacted."
 # then opens a few dozen folders at most, and each row is rewritten only a few times.
 COMPACT_EVERY = 16
 
+# Within a day, rows are sorted into this many slots by their owner. Parquet pages hold few enough
+# rows that looking up one owner decodes little of the others.
+OWNER_SLOTS = 1024
+PAGE_ROWS = 1000
+
 Records = Mapping[str, DataFrame]
 
 
 class AppendTable:
     """A stored table to which each load adds rows.
 
-    Rows are filed by the month of the day that ``dated_by`` derives, and sorted by that day, so
-    that a lookup skips all other days.
+    Rows are filed by the month of the day that ``dated_by`` derives. They are sorted by that day
+    and then by the column ``owner``, such as the flight, so that a lookup skips all other days and
+    nearly all other owners.
     """
 
-    _BOOKKEEPING = "_version int, _day date, _month date"
+    _BOOKKEEPING = "_version int, _day date, _slot int, _month date"
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, dated_by: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        dated_by: Column,
+        owner: str | None = None,
+    ) -> None:
         self.location = location
         self._spark = spark
         self._folder = VersionedFolder(spark, location)
         self._stored_schema = f"{schema}, {self._BOOKKEEPING}"
         self._columns = StructType.fromDDL(schema).names
         self._day = F.coalesce(dated_by, F.lit("1970-01-01").cast("date"))
+        self._slot = F.pmod(F.hash(owner), F.lit(OWNER_SLOTS)) if owner else F.lit(0)
 
     def is_new(self) -> bool:
         """Whether no load has finished yet."""
-        return not self._folder.versions()
+        return not self._folder.last_number()
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has finished."""
-        return any(version.tag == load for version in self._folder.versions())
+        return self._folder.has_finished(load)
 
     def read(self, period: Period = ALL_DAYS) -> DataFrame:
         """The rows of a period. Later loads do not change the returned DataFrame."""
         months = period.from_month_start().covers(F.col("_month"))
         return self._current(lambda stored: stored.where(months & period.covers(F.col("_day"))))
 
-    def on_days_of(self, wanted: DataFrame) -> DataFrame:
-        """The rows that are dated like any of ``wanted``."""
-        touched = self._touched(wanted)
-        return self._current(lambda stored: stored.where(touched))
-
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that match one of ``wanted``. ``on`` must hold the columns that date a row."""
+        """The rows that are dated like one of ``wanted`` and equal it in the columns ``on``."""
         if self.is_new():
             return self.read()
-        keys, touched = wanted.select(*on).distinct(), self._touched(wanted)
+        keys = wanted.select(*on, self._day.alias("_day")).distinct()
+        touched = self._touched(wanted)
         return self._current(
-            lambda stored: splittable_join(stored.where(touched), keys, on, "left_semi")
+            lambda stored: splittable_join(stored.where(touched), keys, keys.columns, "left_semi")
         )
 
-    def records(self, name: str) -> DataFrame:
-        """All rows that the loads so far have recorded under a name."""
-        loads = [version for version in self._folder.versions() if _level(version) == 0]
-        return self._spark.read.parquet(*(version.path(name) for version in loads))
+    def records(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """All rows that the loads so far have recorded under a name.
+
+        Records are compacted along with the rows. Those with a column ``month`` are filed by it,
+        and need their ``schema`` to be read.
+        """
+        return self._scan(self._live(), name, schema)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that may be expired: compacted rows, and loads that stopped half-way."""
+        """The folders that may be expired: compacted loads, and those that stopped half-way."""
         compacted = sorted({*self._folder.versions()} - {*self._live()})
-        return [old.path(_ROWS) for old in compacted] + self._folder.abandoned_folders()
+        return [old.folder for old in compacted] + self._folder.abandoned_folders()
 
     def append(self, rows: DataFrame, load: str, records: Records | None = None) -> None:
-        """Add rows. ``records``, such as quarantined input, share the fate of the load."""
+        """Add rows. ``records``, such as quarantined input, share the fate of the load.
+
+        All loads of a table must record under the same names.
+        """
         self._load(rows.select(*self._columns), load, records)
 
     def _load(self, rows: DataFrame, load: str, records: Records | None) -> None:
@@ -94,38 +110,55 @@ class AppendTable:
         level = 0
         while len(due := [v for v in self._live() if _level(v) <= level]) >= COMPACT_EVERY:
             level += 1
-            self._write(self._fold(self._stored(due)), f"{_COMPACTED}{level}", {})
+            gathered = {
+                name: self._scan(due, name, new.schema).hint("rebalance", *_filing(new))
+                for name, new in (records or {}).items()
+            }
+            folded = self._fold(self._stored(due)).withColumn("_day", self._day)
+            tag = f"{_COMPACTED}{level}.{_first_covered(due[0])}"
+            self._write(folded.hint("rebalance", "_day"), tag, gathered)
 
     def _write(self, rows: DataFrame, tag: str, records: Records) -> None:
         with self._folder.publish(tag) as version, background(self._spark) as meanwhile:
             for name, recorded in records.items():
-                meanwhile(recorded.write.parquet, version.path(name))
-            stamps = {"_version": F.lit(version.number), "_day": self._day}
+                meanwhile(recorded.write.partitionBy(_filing(recorded)).parquet, version.path(name))
+            stamps = {"_version": F.lit(version.number), "_day": self._day, "_slot": self._slot}
             stamped = rows.withColumns(stamps).withColumn("_month", month_start("_day"))
             # Starting from the empty table moves the write to the table's own session. That of
             # a stateful stream has no adaptive execution, which sizes the files.
             empty = self._stored([])
-            filed = empty.union(stamped.to(empty.schema)).sortWithinPartitions("_month", "_day")
-            filed.write.parquet(version.path(_ROWS), partitionBy="_month")
+            filed = empty.union(stamped.to(empty.schema))
+            writer = filed.sortWithinPartitions("_month", "_day", "_slot").write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.parquet(version.path(_ROWS), partitionBy="_month")
 
     def _touched(self, wanted: DataFrame) -> Column:
-        days = DaySet.of(wanted, self._day)
-        return days.has_month("_month") & days.has_day("_day")
+        found = wanted.agg(F.collect_set(F.unix_date(self._day)), F.collect_set(self._slot)).first()
+        days, slots = DaySet(tuple(found[0])), ", ".join(map(str, found[1])) or "NULL"
+        owned = F.expr(f"_slot IN ({slots}) OR _slot IS NULL")
+        return days.has_month("_month") & days.has_day("_day") & owned
 
     def _live(self) -> list[Version]:
         """The versions to read: a compaction stands for all earlier ones of a lower level."""
-        live = []
-        for version in self._folder.versions():
-            live = [*(older for older in live if _level(older) >= _level(version)), version]
+        live, number = [], self._folder.last_number()
+        while number:
+            version = self._folder.numbered(number)
+            if not live or _level(version) >= _level(live[0]):
+                live.insert(0, version)
+            number = _first_covered(version) - 1
         return live
 
     def _stored(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return literal_table(self._spark, [], self._stored_schema)
-        reader = self._spark.read.schema(self._stored_schema)
+        return self._scan(versions, _ROWS, self._stored_schema)
+
+    def _scan(
+        self, versions: Sequence[Version], part: str, schema: StructType | str | None
+    ) -> DataFrame:
+        if not versions and isinstance(schema, str):
+            return literal_table(self._spark, [], schema)
+        folders = [version.path(part) for version in versions]
         # Lets one scan span several folders that each have their own month partitions.
-        reader = reader.option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(version.path(_ROWS) for version in versions))
+        return self._spark.read.load(folders, "parquet", schema, ignoreInvalidPartitionPaths=True)
 
     def _fold(self, stored: DataFrame) -> DataFrame:
         """The rows of several versions as those of one."""
@@ -136,14 +169,17 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A stored table in which each key's newest row counts. ``dated_by`` may use only the key."""
+    """A stored table in which each key's newest row counts.
+
+    ``dated_by`` may use only the key, whose first column is a row's owner.
+    """
 
     _BOOKKEEPING = f"_withdrawn boolean, {AppendTable._BOOKKEEPING}"
 
     def __init__(
         self, spark: SparkSession, location: str, schema: str, key: Sequence[str], dated_by: Column
     ) -> None:
-        super().__init__(spark, location, schema, dated_by)
+        super().__init__(spark, location, schema, dated_by, key[0])
         self.key = list(key)
         self._values = [name for name in self._columns if name not in key]
 
@@ -197,4 +233,14 @@ class KeyedTable(AppendTable):
 
 def _level(version: Version) -> int:
     """0 for a load, 1 for a compaction of loads, 2 for a compaction of those, and so on."""
-    return int(version.tag.removeprefix(_COMPACTED)) if version.tag.startswith(_COMPACTED) else 0
+    return int(version.tag.split(".")[1]) if version.tag.startswith(_COMPACTED) else 0
+
+
+def _first_covered(version: Version) -> int:
+    """The number of the oldest version that this one stands for."""
+    named = version.tag.split(".")[2:] if _level(version) else []
+    return int(named[0]) if named else version.number
+
+
+def _filing(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name == "month"]

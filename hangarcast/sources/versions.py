@@ -8,12 +8,16 @@ Each run writes a new numbered folder and then marks it as finished::
 
 Readers take the newest marked folder, here the first. A run that stops half-way is never seen
 and leaves the earlier output in service. A location has one writer at a time.
+
+A stream finishes runs by the hundred thousand. Their markers therefore go on in ``_finished-1``,
+``_finished-2`` and so on, and nothing that a run needs to know takes a listing of them all.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +26,8 @@ from pyspark.sql import SparkSession
 
 from hangarcast.runtime import hadoop_path
 
+MARKERS_PER_FOLDER = 128
+
 _NAME = re.compile(r"([0-9]+)-([A-Za-z0-9_.-]+)-[0-9a-f]{8}")
 
 
@@ -44,23 +50,44 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._markers = f"{self._location}/_finished"
+        self._known: dict[int, Version] = {}
 
     def is_in_use(self) -> bool:
         """Whether a run has ever started here."""
-        file_system, markers = hadoop_path(self._spark, self._markers)
-        return file_system.exists(markers)
+        return self._exists(self._markers(0))
+
+    def last_number(self) -> int:
+        """The number of the newest finished run, or 0."""
+        beyond = 1
+        while self._exists(self._markers(beyond)):
+            beyond *= 2
+        folders = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda at: not self._exists(self._markers(at))
+        )
+        listings = (self._named_in(self._markers(at)) for at in reversed(range(folders)))
+        return next((listed[-1].number for listed in listings if listed), 0)
+
+    def numbered(self, number: int) -> Version:
+        """One finished run. They are numbered from 1 without gaps."""
+        if number not in self._known:
+            listed = self._named_in(self._markers(number // MARKERS_PER_FOLDER))
+            self._known = {version.number: version for version in listed}
+        return self._known[number]
 
     def versions(self) -> list[Version]:
-        """The finished runs, oldest first."""
-        return self._named_in(self._markers)
+        """All finished runs, oldest first."""
+        return [self.numbered(number) for number in range(1, self.last_number() + 1)]
 
     def latest(self) -> Version:
         """The run now in service."""
-        versions = self.versions()
-        if not versions:
+        if not (number := self.last_number()):
             raise FileNotFoundError(f"No run has finished in {self._location}")
-        return versions[-1]
+        return self.numbered(number)
+
+    def has_finished(self, tag: str) -> bool:
+        """Whether any run with this tag has finished. Each run files the tag of the one before."""
+        last = self.last_number()
+        return last > 0 and (self.numbered(last).tag == tag or self._exists(self._tag_file(tag)))
 
     def abandoned_folders(self) -> list[str]:
         """The folders of runs that stopped half-way and have since been overtaken."""
@@ -75,22 +102,36 @@ class VersionedFolder:
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[Version]:
         """Give the block a new folder, which replaces the earlier one if the block succeeds."""
-        number = self._next_number()
-        name = f"{number:06d}-{tag}-{uuid.uuid4().hex[:8]}"
+        last = self.last_number()
+        name = f"{last + 1:06d}-{tag}-{uuid.uuid4().hex[:8]}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-', got {tag!r}")
-        file_system, marker = hadoop_path(self._spark, f"{self._markers}/{name}")
+        markers = self._markers((last + 1) // MARKERS_PER_FOLDER)
+        file_system, marker = hadoop_path(self._spark, f"{markers}/{name}")
         file_system.mkdirs(marker.getParent())
-        yield Version(number, tag, f"{self._location}/{name}")
-        if self._next_number() != number:
+        if last:
+            _, tag_file = hadoop_path(self._spark, self._tag_file(self.numbered(last).tag))
+            file_system.createNewFile(tag_file)
+        yield Version(last + 1, tag, f"{self._location}/{name}")
+        if self.last_number() != last:
             raise RuntimeError(f"Another run finished in {self._location} while this one wrote")
         file_system.create(marker, False).close()
 
+    def _markers(self, folder_number: int) -> str:
+        return f"{self._location}/_finished" + (f"-{folder_number}" if folder_number else "")
+
+    def _tag_file(self, tag: str) -> str:
+        return f"{self._location}/_tags/tag-{tag}"
+
+    def _exists(self, location: str) -> bool:
+        file_system, path = hadoop_path(self._spark, location)
+        return file_system.exists(path)
+
     def _named_in(self, folder: str) -> list[Version]:
         file_system, path = hadoop_path(self._spark, folder)
         if not file_system.exists(path):
             return []
-        # The listing crosses into Python as one string; a stream's history can be long.
+        # The listing crosses into Python as one string, which saves a call for each name.
         apache = self._spark._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
         names = re.findall(r"/([\w.-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))
@@ -100,9 +141,6 @@ class VersionedFolder:
             if found
         )
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0) + 1
-
 
 def current_path(spark: SparkSession, location: str, part: str) -> str:
     """``part`` of the newest run at a job's output location, or a plain folder as it is."""

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.times import Period, minutes
-from hangarcast.jobs.incremental import add_tally
+from hangarcast.functions.times import minutes
+from hangarcast.jobs.incremental import add_tally, unmerged_files
 from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import feed
 from hangarcast.operators.daily_means import is_usable_reading
 from hangarcast.operators.sensor_files import tally_files
 from hangarcast.runtime import cached
-from hangarcast.sources import kept
+from hangarcast.sources import SensorFolder, kept
 from hangarcast.streaming.runner import RunningStream, start
 
 
@@ -36,6 +36,22 @@ def ingest_files(files: DataFrame, location: str, interval: str | None = None) -
     return start(tally_files(files), table, apply, interval)
 
 
+def ingest_folder(
+    spark: SparkSession, folder: SensorFolder, location: str, interval: str | None = None
+) -> RunningStream:
+    """``ingest_files`` for a folder. The files that Spark passes over join the next batch."""
+    if not folder.fetch_skipped:
+        return ingest_files(folder.stream(spark), location, interval)
+    table = kept.totals(spark, location)
+
+    def apply(landed: DataFrame, load: str) -> None:
+        with cached(folder.skipped(spark)) as skipped:
+            with cached(tally_files(unmerged_files(table, skipped).unionByName(landed))) as tally:
+                add_tally(table, tally, load)
+
+    return start(folder.stream(spark), table, apply, interval)
+
+
 def deduplicate(readings: DataFrame, location: str, interval: str | None = None) -> RunningStream:
     """Land one reading per flight and instant, quarantining incomplete ones.
 
@@ -70,16 +86,22 @@ def track_sessions(
 
     def apply(batch: DataFrame, load: str) -> None:
         with cached(feed.activity_spans(batch, gap_minutes)) as spans:
-            # A stored session that ended before an aircraft's reach cannot change.
-            earliest = F.min("first_ts") - minutes(gap_minutes)
-            reach = spans.groupBy("aircraft_id").agg(earliest.alias("reach"))
-            recent = table.read(Period(spans.agg(earliest.cast("date")).first()[0]))
-            before = recent.join(reach, "aircraft_id").where("last_ts >= reach").drop("reach")
+            before = table.lookup(_days_in_reach(spans, gap_minutes), ["aircraft_id"])
             table.replace(before, feed.join_spans(before.unionByName(spans), gap_minutes), load)
 
     return start(readings.select("aircraft_id", "ts", "value"), table, apply, interval)
 
 
+def _days_in_reach(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """A stand-in for a session on each day under which one that touches a span may be filed."""
+    first = (F.col("first_ts") - minutes(gap_minutes)).cast("date")
+    last = (F.col("last_ts") + minutes(gap_minutes)).cast("date")
+    days = F.array_append(F.sequence(first, F.date_add(last, 1)), F.lit(None).cast("date"))
+    reached = spans.select("aircraft_id", F.explode(days).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    return reached.withColumns({"first_ts": midnight, "last_ts": midnight})
+
+
 def raise_alerts(
     readings: DataFrame,
     location: str,
@@ -96,13 +118,14 @@ def raise_alerts(
     seen = kept.flight_values(readings.sparkSession, f"{location}/values")
 
     def apply(batch: DataFrame, load: str) -> None:
-        if not seen.has_load(load):
-            seen.append(batch, load)
-        with cached(batch.select("flight_id").distinct()) as flights:
-            suspect = feed.suspect_readings(seen.on_days_of(flights), flights, limit, min_readings)
+        with cached(batch), cached(seen.lookup(batch, ["flight_id"])) as earlier:
+            if not seen.has_load(load):
+                seen.append(batch, load)
+            # On a replay the batch is among the earlier values too, which changes no peak.
+            suspect = feed.suspect_readings(earlier.unionByName(batch), limit, min_readings)
             with cached(feed.peak_values(suspect)) as peaks:
                 after = feed.sustained_highs(peaks, limit, min_readings)
-                alerts.replace(alerts.lookup(flights, ["flight_id"]), after, load)
+                alerts.replace(alerts.lookup(batch, ["flight_id"]), after, load)
 
     usable = readings.where(is_usable_reading(*feed.INSTANT)).select(*feed.INSTANT, "value")
     return start(usable, alerts, apply, interval)

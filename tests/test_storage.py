@@ -10,8 +10,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hangarcast.functions.times import Period
-from hangarcast.runtime import literal_table, scratch_folder
-from hangarcast.sources import loaded_tables
+from hangarcast.runtime import literal_table, materialize, release, scratch_folder, scratch_scope
+from hangarcast.sources import loaded_tables, versions
 from hangarcast.sources.loaded_tables import AppendTable, KeyedTable
 from hangarcast.sources.versions import VersionedFolder, current_path
 from tests.compare import assert_same_rows, physical_plan
@@ -39,6 +39,19 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path, monk
     assert Path(scratch_folder(spark, "test")).parent == tmp_path
 
 
+def test_only_materialized_tables_are_ever_released(spark):
+    def exists(files):
+        return [Path(file.removeprefix("file://")).exists() for file in files]
+
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        files = [outer.inputFiles()[0], materialize(outer).inputFiles()[0]]
+    release(spark.read.parquet(files[0]), outer.select("id"))
+    assert exists(files) == [True, False]
+    release(outer, outer)
+    assert exists(files) == [False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -73,6 +86,27 @@ def test_a_run_that_was_overtaken_does_not_finish(spark, tmp_path):
     assert [version.tag for version in folder.versions()] == ["quick"]
 
 
+def test_hundreds_of_runs_are_never_listed_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MARKERS_PER_FOLDER", 8)
+    folder = VersionedFolder(spark, str(tmp_path))
+    listed, list_folder = [], VersionedFolder._named_in
+    for number in range(1, 208):
+        with folder.publish(f"batch-{number}") as version:
+            assert version.number == number
+    with pytest.raises(KeyboardInterrupt), folder.publish("stopped"):
+        raise KeyboardInterrupt
+
+    def list_and_note(*arguments):
+        listed.extend(found := list_folder(*arguments))
+        return found
+
+    monkeypatch.setattr(VersionedFolder, "_named_in", list_and_note)
+    again = VersionedFolder(spark, str(tmp_path))
+    assert again.has_finished("batch-3") and len(listed) <= 16
+    assert again.has_finished("batch-207") and not again.has_finished("stopped")
+    assert [version.number for version in again.versions()] == list(range(1, 208))
+
+
 def test_a_tag_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="tag"):
         with VersionedFolder(spark, str(tmp_path)).publish("../elsewhere"):
@@ -121,7 +155,8 @@ def test_compaction_keeps_rows_withdrawals_records_and_load_names(table, rows, m
         table.upsert(rows(change), f"load-{count}", withdrawn=F.col("amount") == 0, records=notes)
         assert_same_rows(table.read(), [row for row in dict(changes[:count]).items() if row[1]])
         folders = {file.split("/rows/")[0] for file in table.read().inputFiles()}
-        assert len(folders) == count.bit_count()
+        recorded = {file.split("/notes/")[0] for file in table.records("notes").inputFiles()}
+        assert len(folders) == len(recorded) == count.bit_count()
     assert_same_rows(table.records("notes"), changes)
     assert table.has_load("load-1") and len(table.obsolete_folders()) == 14
 
