@@ -2,7 +2,8 @@
 
 Every few months there is a *contest*. A challenger is fitted on the labels that have matured by
 then, and it and the model in service are both measured on later days that it has not seen. The
-winner scores all rows loaded until the next contest.
+winner scores all rows loaded until the next contest. If the maintenance log lags and a contest
+is held late, the rows loaded since its day are scored again.
 
 Time is told by the sources' delivery stamps, not the wall clock, so catching up on a backlog
 holds the contests that would have been held live. The location holds the predictions and::
@@ -131,9 +132,11 @@ class _Scorer:
         self.predictions = kept.retrained_predictions(spark, location)
         self._models = VersionedFolder(spark, f"{location}/model")
         self._winners: dict[date | None, DecisionTree] = {None: first_tree}
+        self._first_contest_of: dict[str, date] = {}
         for version in self._models.versions():
+            day, _, load = version.tag.partition("_")
             nodes = spark.read.parquet(version.path(NODES))
-            self._winners[date.fromisoformat(version.tag)] = DecisionTree.from_table(nodes)
+            self._note_winner(date.fromisoformat(day), DecisionTree.from_table(nodes), load)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         with cached(batch):
@@ -142,8 +145,12 @@ class _Scorer:
             self._store(usage, log, load)
             due = self._due_contests()
             for day, challenger in zip(due, self._fit_challengers(due)):
-                self._hold_contest(day, challenger)
-            current = usage_features(self._usage.lookup(usage, WAREHOUSE_KEY), "loaded_at")
+                self._hold_contest(day, challenger, load)
+            rows = self._usage.lookup(usage, WAREHOUSE_KEY)
+            if contest_day := self._first_contest_of.get(load):
+                settled = _is_before("loaded_at", contest_day)
+                rows = rows.where(settled).unionByName(self._usage.read().where(~settled))
+            current = usage_features(rows, "loaded_at")
             scored = current.withColumn("scored", self._score()).select("*", "scored.*")
             self.predictions.upsert(scored, load, withdrawn=F.col("prediction").isNull())
 
@@ -189,7 +196,7 @@ class _Scorer:
             trials.append(Trial(trains_on, tests_on, policy.settings, f"label_{at}"))
         return run_trials(training_rows(rows), trials, ROW_ID)
 
-    def _hold_contest(self, day: date, challenger: Outcome) -> None:
+    def _hold_contest(self, day: date, challenger: Outcome, load: str) -> None:
         serving = list(self._winners.values())[-1]
         defence = measure(serving, challenger.test_cells)
         challenge = challenger.confusion.mean_recall if challenger.confusion else None
@@ -203,11 +210,15 @@ class _Scorer:
         fit_rows = challenger.fit_positives + challenger.fit_negatives
         record = (day, fit_rows, sum(defence), defence.mean_recall, challenge, swapped)
         winner = challenger.tree if swapped else serving
-        with self._models.publish(day.isoformat()) as version:
+        with self._models.publish(f"{day.isoformat()}_{load}") as version:
             save_tree(self._spark, winner, version.path(NODES))
             contest = literal_table(self._spark, [record], _CONTEST_COLUMNS)
             write_table(contest, version.path(_CONTEST))
+        self._note_winner(day, winner, load)
+
+    def _note_winner(self, day: date, winner: DecisionTree, load: str) -> None:
         self._winners[day] = winner
+        self._first_contest_of.setdefault(load, day)
 
     def _score(self) -> Column:
         """The prediction of the model that was in service when a row was loaded."""

@@ -174,6 +174,28 @@ def test_a_running_stream_picks_up_real_files_however_old(spark, tmp_path):
     assert with_mean(stream.table.read()).collect() == [("ZZ-ODD", date(2020, 3, 1), 2, 4, 30.0)]
 
 
+def test_a_folder_stream_counts_the_files_that_spark_skips_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "_010320-AAA-BBB-0001-ZZ-ODD.csv").write_text(sensor_text(10))
+    (inbox / "010320-AAA-BBB-0002-ZZ-ODD.csv").touch()
+    for flight, value in [("0003", 20), ("0004", 60)]:
+        (inbox / f"010320-AAA-BBB-{flight}-ZZ-ODD.csv").write_text(sensor_text(value))
+        stream = sensors.ingest_folder(spark, SensorFolder(str(inbox)), f"{tmp_path}/table")
+        totals = stream.result()
+    assert with_mean(totals).collect() == [("ZZ-ODD", date(2020, 3, 1), 3, 3, 30.0)]
+    assert [row.reason for row in stream.table.records("quarantine").collect()] == ["no_readings"]
+
+
+def test_a_late_reading_finds_a_session_that_lasts_for_days(odd_fleet, tmp_path, deliver):
+    start, schema = datetime(2016, 1, 30, 23), pq.read_schema(f"{odd_fleet}/{READINGS}.parquet")
+    for minutes in (range(0, 6000, 20), [1510, -25]):
+        times = [start + timedelta(minutes=minute) for minute in minutes]
+        rows = [{"flight_id": "f", "ts": ts, "received_at": ts, "value": 1.0} for ts in times]
+        feed = pa.Table.from_pylist([row | {"aircraft_id": "ZZ-ODD"} for row in rows], schema)
+        sessions = sensors.track_sessions(deliver(READINGS, feed), f"{tmp_path}/table").result()
+    assert [(row.first_ts, row.readings) for row in sessions.collect()] == [(times[-1], 302)]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_fleet, tmp_path):
     feed = Fleet(spark, odd_fleet).stream(READINGS, schemas.SENSOR_READINGS)
     sensors.track_hours(feed, f"{tmp_path}/table").result()
@@ -210,7 +232,7 @@ def delay_foretells_events(like: str, numbers: range) -> dict[str, pa.Table]:
 
 
 def test_a_model_is_swapped_only_for_a_better_one(
-    spark, small_fleet, tmp_path, deliver, crash_after_load
+    spark, small_fleet, tmp_path, deliver, crash_after_load, monkeypatch
 ):
     never_warns = FileTable(f"{tmp_path}/first")
     DecisionTree([Node(0, negatives=1)]).to_table(spark).write.parquet(never_warns.path)
@@ -235,6 +257,17 @@ def test_a_model_is_swapped_only_for_a_better_one(
     assert in_service.root.feature == "delayed_minutes"
     assert_same_rows(start("backlog", range(200)).result(), predictions)
 
+    def start_lagging(usage, log):
+        inputs = deliver(UTILIZATION, usage, "lagging"), deliver(MAINTENANCE, log, "lagging")
+        return retraining.score_and_retrain(*inputs, never_warns, f"{tmp_path}/late")
+
+    usage, log = delay_foretells_events(small_fleet, range(200)).values()
+    assert start_lagging(usage, log[:0]).result().where("prediction = 1").isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="zero"):
+        patch.setattr(retraining._Scorer, "_score", lambda _: 1 / 0)
+        start_lagging(usage[:0], log).result()
+    assert_same_rows(start_lagging(usage[:0], log[:0]).result(), predictions)
+
 
 def test_retraining_scores_every_current_row(spark, odd_fleet):
     report = streams.stream_retrain_and_swap(spark, odd_fleet).collect()
