@@ -7,13 +7,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import AIRCRAFT_DAY, FEATURES
+from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.numbers import ratio, sum_or_zero
 from hangarcast.learning.tree import DecisionTree
 from hangarcast.learning.trials import weighted_cells
 from hangarcast.runtime import literal_table
 
-EFFECT_COLUMNS = ("hours_effect", "cycles_effect", "delay_effect")
+EFFECT_COLUMNS = {
+    "flight_hours": "hours_effect",
+    "flight_cycles": "cycles_effect",
+    "delayed_minutes": "delay_effect",
+    "sensor_avg": "sensor_effect",
+}
 
 
 def leaf_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
@@ -22,16 +27,17 @@ def leaf_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
     for leaf in tree.leaves:
         path = tree.path_to(leaf)
         steps = [(parent.feature, child.risk - parent.risk) for parent, child in pairwise(path)]
-        effects = (sum((step for f, step in steps if f == feature), 0.0) for feature in FEATURES)
+        effects = (sum((step for f, step in steps if f == name), 0.0) for name in tree.features)
         rows.append((leaf.node_id, leaf.prediction, [n.node_id for n in path], leaf.risk, *effects))
     schema = "node_id bigint, prediction double, path array<bigint>, risk double, "
-    return literal_table(spark, rows, schema + ", ".join(f"{c} double" for c in EFFECT_COLUMNS))
+    schema += ", ".join(f"{EFFECT_COLUMNS[name]} double" for name in tree.features)
+    return literal_table(spark, rows, schema)
 
 
 def explain(rows: DataFrame, tree: DecisionTree) -> DataFrame:
     """Each complete row's path through the tree and each feature's share in its risk."""
     explained = _with_leaf(rows.withColumn("node_id", tree.leaf_id()), tree)
-    return explained.select(*AIRCRAFT_DAY, "path", "risk", *EFFECT_COLUMNS)
+    return explained.select(*AIRCRAFT_DAY, "path", "risk", *map(EFFECT_COLUMNS.get, tree.features))
 
 
 def calibration(labelled: DataFrame, tree: DecisionTree) -> DataFrame:
@@ -86,10 +92,10 @@ def permutation_importance(labelled: DataFrame, tree: DecisionTree) -> DataFrame
 
     views = [
         leaves(feature, by, features)
-        for feature in FEATURES
+        for feature in tree.features
         for by, features in (
-            ("all", set(FEATURES)),
-            ("others", set(FEATURES) - {feature}),
+            ("all", set(tree.features)),
+            ("others", set(tree.features) - {feature}),
             ("value", {feature}),
         )
     ]
@@ -100,7 +106,7 @@ def permutation_importance(labelled: DataFrame, tree: DecisionTree) -> DataFrame
         return rows.cast("decimal(18,0)")
 
     per_leaf = (
-        weighted_cells(labelled, FEATURES)
+        weighted_cells(labelled, tree.features)
         .select("label", "weight", F.inline(F.array(*views)))
         .withColumn("node_id", F.explode("leaves"))
         .transform(_with_leaf, tree)

@@ -73,7 +73,10 @@ class Node(NamedTuple):
 
 
 class DecisionTree:
-    """A binary tree whose root is the node with the smallest id."""
+    """A binary tree whose root is the node with the smallest id.
+
+    Its ``features`` are the standard ones, and the sensor mean too if a node tests that.
+    """
 
     def __init__(self, nodes: Iterable[Node]) -> None:
         self.nodes = {node.node_id: node for node in nodes}
@@ -83,6 +86,8 @@ class DecisionTree:
         self._parents: dict[int, Node] = {}
         top_down = self._walk()
         self.leaves = [node for node in top_down if node.is_leaf]
+        tested = {node.feature for node in top_down if not node.is_leaf}
+        self.features = FEATURES if tested <= set(FEATURES) else FEATURES_WITH_SENSOR
         self._sizes = dict.fromkeys(self.nodes, 1)
         for node in reversed(top_down[1:]):
             self._sizes[self._parents[node.node_id].node_id] += self._sizes[node.node_id]
@@ -154,9 +159,7 @@ class DecisionTree:
         return F.expr(below(self.root))
 
     def _at_leaf(self, result: Callable[[Node], str]) -> Column:
-        tested = {node.feature for node in self.nodes.values() if not node.is_leaf}
-        is_complete = all_present(sorted(tested.union(FEATURES)))
-        return F.when(is_complete, F.expr(self._case(self.root, result)))
+        return F.when(all_present(self.features), F.expr(self._case(self.root, result)))
 
     def _children(self, node: Node) -> tuple[Node, Node]:
         return self.nodes[node.left_id], self.nodes[node.right_id]

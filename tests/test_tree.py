@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
 from hangarcast.learning import tree as tree_module
-from hangarcast.learning.diagnostics import permutation_importance
+from hangarcast.learning.diagnostics import explain, permutation_importance
 from hangarcast.learning.settings import TreeSettings
 from hangarcast.learning.spark_ml import fit_pipeline, tree_of_pipeline
 from hangarcast.learning.tree import DecisionTree, Node
@@ -156,3 +156,15 @@ def test_importance_of_the_saved_model(spark, odd_fleet, empty_fleet):
     expected = importance_by_trying_every_value(fleet.tree(), rows)
     assert_same_rows(monitoring.rank_feature_importance(spark, odd_fleet), expected)
     assert monitoring.rank_feature_importance(spark, empty_fleet).collect() == []
+
+
+def test_diagnostics_follow_a_tree_that_tests_the_sensor(spark):
+    leaves = [Node(1, negatives=9, positives=1), Node(2, negatives=1, positives=9)]
+    tree = DecisionTree([Node(0, 1, 2, 4, 50.0, (), 10, 10), *leaves])
+    schema = f"aircraft_id string, day date, {POINTS}, sensor_avg double, label int"
+    days = [("ZZ-ODD", None, 5.0, 2.0, 0.0, 40.0 + 20 * label, label) for label in (0, 1)]
+    rows = literal_table(spark, days, schema)
+    ranked = permutation_importance(rows, tree).select("feature", "base_accuracy", "importance")
+    assert_same_rows(ranked, [*((name, 1.0, 0.0) for name in FEATURES), ("sensor_avg", 1.0, 0.5)])
+    effects = explain(rows, tree).select("risk", "hours_effect", "sensor_effect")
+    assert_same_rows(effects, [(0.1, 0.0, -0.4), (0.9, 0.0, 0.4)])
