@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from hangarcast.runtime import materialize, run_together
 
 POINT = ("mean_value", "stddev_value")
 
-# Distances below this share of the middle 90% of the flights make no difference to a fit.
-RESOLUTION = 0.002
+# A fit has settled once no center moves by this share of the middle 90% of the flights.
+TOLERANCE = 0.002
 
 
 def cluster_profiles(
@@ -23,33 +23,22 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add each flight's k-means ``cluster``, numbered from 0 by rising sensor level.
 
-    The centers are fitted on a fine grid of weighted points, which stops growing with the fleet;
-    every flight then goes to its nearest one. One start can settle in a poor optimum, so several
-    run side by side and the best is kept.
+    The centers are fitted on the distinct points, each weighted by its flights; with no more
+    points than clusters, each is a center. One start can settle in a poor optimum, so several run
+    side by side and the best is kept.
     """
     profiles = materialize(profiles)
     ranges = (F.percentile_approx(name, 0.95) - F.percentile_approx(name, 0.05) for name in POINT)
     spread = profiles.agg(F.hypot(*ranges)).first()[0]
     if spread is None:
         return profiles.withColumn("cluster", F.lit(0))
-    step = RESOLUTION * spread
-
-    # If the grid leaves too few points to fill the clusters, the exact points may still do.
-    for cell in ([F.rint(F.try_divide(name, F.lit(step))) for name in POINT], [F.struct(*POINT)]):
-        points = materialize(_weighted_points(profiles, cell))
-        centers = points.select(*POINT).take(clusters + 1)
-        if len(centers) > clusters:
-            centers = _best_centers(points, clusters, step, range(seed, seed + starts))
-            break
+    points = materialize(profiles.groupBy(*POINT).agg(F.count("*").alias("weight")))
+    centers = points.select(*POINT).take(clusters + 1)
+    if len(centers) > clusters:
+        centers = _best_centers(points, clusters, TOLERANCE * spread, range(seed, seed + starts))
     return profiles.withColumn("cluster", _nearest(sorted(tuple(map(float, c)) for c in centers)))
 
 
-def _weighted_points(profiles: DataFrame, cell: Sequence[Column]) -> DataFrame:
-    means = (F.avg(name).alias(name) for name in POINT)
-    cells = profiles.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
-    return cells.select(*POINT, "weight")
-
-
 def _best_centers(points: DataFrame, clusters: int, settled: float, seeds: Iterable[int]) -> list:
     vectors = assembler(POINT).transform(points)
 
