@@ -37,9 +37,12 @@ def build_matrix(
     usage = usage_features(utilization.read(spark))
     events = rule.events(maintenance.read(spark))
     means, faults = load_means(sensors.read(spark), mode)
+    rows = training_matrix(
+        usage, means, events, rule.horizon_days, one_mean_per_day=mode is SensorMode.FILES
+    )
     with publishing(spark, output, tag) as out:
         out.quarantine(faults, SENSOR_FAULTS)
-        matrix = out.write(training_matrix(usage, means, events, rule.horizon_days), MATRIX_ROWS)
+        matrix = out.write(rows, MATRIX_ROWS)
         out.quarantine(incomplete_rows(matrix), "null_features")
         write_libsvm(complete_rows(matrix), F.col("label"), out.path(LIBSVM))
     return matrix

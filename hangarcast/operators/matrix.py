@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hangarcast.defaults import AIRCRAFT_DAY, FEATURES_WITH_SENSOR, HORIZON_DAYS
 from hangarcast.operators.hot_keys import splittable_join
-from hangarcast.operators.labels import with_label
+from hangarcast.operators.labels import events_to_label, marked_days, with_label
 from hangarcast.operators.utilization import complete_rows
 
 MATRIX_COLUMNS = (*AIRCRAFT_DAY, *FEATURES_WITH_SENSOR)
@@ -18,13 +18,22 @@ def with_sensor_mean(rows: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def training_matrix(
-    usage: DataFrame, means: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS
+    usage: DataFrame,
+    means: DataFrame,
+    events: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    one_mean_per_day: bool = False,
 ) -> DataFrame:
     """Features, sensor mean and label for every utilization row that has a mean.
 
-    The means are labelled first, so that utilization passes through one join only.
+    The means are labelled first, so that utilization passes through one join only. With
+    ``one_mean_per_day`` no key of that first join can be hot, and it needs no shuffle of its own.
     """
-    labelled_means = with_label(means, events, horizon_days)
+    if one_mean_per_day:
+        marked = marked_days(events, horizon_days)
+        labelled_means = events_to_label(means.join(marked, list(AIRCRAFT_DAY), "left"))
+    else:
+        labelled_means = with_label(means, events, horizon_days)
     return with_sensor_mean(usage, labelled_means).select(*MATRIX_COLUMNS, "label")
 
 

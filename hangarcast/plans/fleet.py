@@ -22,6 +22,7 @@ UTILIZATION = "aircraftutilization"
 MAINTENANCE = "maintenanceevents"
 MATRIX_LINES = "matrix_lines"
 SAVED_TREE = "saved_tree"
+REGISTER = "fleet_register"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ class Fleet:
 
     def matrix(self) -> DataFrame:
         """The training matrix, built from the per-flight files."""
-        return training_matrix(self.usage(), self.file_means(), self.events())
+        means = self.file_means()
+        return training_matrix(self.usage(), means, self.events(), one_mean_per_day=True)
 
     def lines(self) -> DataFrame:
         """The valid lines of the LibSVM matrix."""
