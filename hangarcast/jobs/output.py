@@ -16,6 +16,7 @@ from hangarcast.sources.versions import Version, VersionedFolder
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+METRICS = "metrics"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class JobOutput:
         """Write a result as Parquet and return the written table."""
         return write_table(rows, self.path(part))
 
+    def report(self, metrics: DataFrame) -> None:
+        """Write a few rows of figures as the run's ``metrics``, and log them."""
+        for row in self.write(metrics, METRICS).collect():
+            log.info("Metrics: %s", row.asDict())
+
     def quarantine(self, rows: DataFrame, name: str) -> Future[DataFrame]:
         """Meanwhile, write rows that the job cannot use and report how many there are."""
         return self.meanwhile(self._set_aside, rows, f"{QUARANTINE}/{name}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.defaults import FEATURES
@@ -14,8 +12,6 @@ from hangarcast.learning.sampling import balanced_rows, count_classes, with_bala
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.sources import Source
 
-log = logging.getLogger(__name__)
-
 CODED_COLUMNS = ("hours_indexed", "cycles_indexed", "delay_indexed")
 
 
@@ -24,12 +20,13 @@ def publish_balanced_set(
 ) -> DataFrame:
     """Publish all positives and a sample of the negatives as ``training_set``.
 
-    Returns every valid line with its ``keep_chance`` and whether it was ``kept``.
+    Its class counts are published as ``metrics``. Returns every valid line with its
+    ``keep_chance`` and whether it was ``kept``.
     """
     with publishing(spark, output) as out:
         lines = with_balance(load_matrix(spark, matrix, out), settings)
         training_set = out.write(balanced_rows(lines), "training_set")
-    log.info("Balanced training set: %s", count_classes(training_set).first().asDict())
+        out.report(count_classes(training_set))
     return lines
 
 

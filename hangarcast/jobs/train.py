@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import FEATURES, SAMPLE_ROWS
+from hangarcast.defaults import FEATURES, HORIZON_DAYS, SAMPLE_ROWS
+from hangarcast.functions.times import month_start
 from hangarcast.jobs.extract import load_matrix
-from hangarcast.jobs.output import JobOutput, publishing
+from hangarcast.jobs.output import METRICS, JobOutput, publishing
 from hangarcast.learning import experiments
 from hangarcast.learning.alternatives import fit_forest, score_with_forest
-from hangarcast.learning.metrics import CONFUSION_COLUMNS, with_metrics
+from hangarcast.learning.metrics import CONFUSION_COLUMNS, confusion_counts, with_metrics
 from hangarcast.learning.sampling import is_held_out
 from hangarcast.learning.settings import STANDARD_TREE, TreeSettings
 from hangarcast.learning.tree import DecisionTree, Node
@@ -29,8 +31,6 @@ from hangarcast.sources.models import NODES, SPARK_ML, save_tree
 
 log = logging.getLogger(__name__)
 
-METRICS = "metrics"
-
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -52,7 +52,7 @@ def train(
     """Split and rebalance a LibSVM matrix, fit the tree, measure it and publish it at ``model``.
 
     A random split puts days that lead up to the same event on both sides, so the metrics are
-    optimistic; ``experiments.walk_forward`` gives sober ones. Raises ``MissingClassError``, and
+    optimistic; ``backtest_months`` gives sober ones. Raises ``MissingClassError``, and
     leaves the earlier model in service, if the training rows lack a class.
     """
     trial = Trial.with_holdout(settings)
@@ -128,14 +128,38 @@ def train_with_sensor(
     """Publish a tree that also sees the sensor mean, for the scoring job to use like any other.
 
     ``matrix`` holds the matrix job's keyed rows, since its LibSVM export has no sensor mean.
-    Returns them with the predictions of this tree and of a standard one.
+    Returns them with the predictions of this tree and of a standard one, and publishes the
+    holdout ``metrics`` of both.
     """
     tree, compared = experiments.compare_sensor_feature(matrix, settings)
     with publishing(spark, model) as out:
         save_tree(spark, tree, out.path(NODES))
+        by_model = [F.col(f"{name}_prediction").alias(name) for name in ("base", "sensor")]
+        holdout = compared.where(F.col("role") == "holdout")
+        out.report(_metrics_by(holdout.unpivot("label", by_model, "model", "prediction"), "model"))
     return compared
 
 
+def backtest_months(
+    spark: SparkSession,
+    labelled: DataFrame,
+    months: Sequence[date],
+    output: str,
+    horizon_days: int = HORIZON_DAYS,
+    settings: TreeSettings = STANDARD_TREE,
+) -> DataFrame:
+    """Predict each month from its past alone, publish its ``metrics`` and return the rows."""
+    tested = experiments.walk_forward(labelled, months, horizon_days, settings)
+    with publishing(spark, output) as out:
+        out.report(_metrics_by(tested, month_start("day").alias("month")))
+    return tested
+
+
+def _metrics_by(predictions: DataFrame, group: Column | str) -> DataFrame:
+    counts = confusion_counts(predictions, group)
+    return with_metrics(counts, "accuracy", "positive_recall", "positive_precision")
+
+
 def train_forest(
     spark: SparkSession, matrix: Source, model: str, settings: TreeSettings = STANDARD_TREE
 ) -> DataFrame:

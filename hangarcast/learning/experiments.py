@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -24,8 +23,6 @@ from hangarcast.operators.hot_keys import identify_rows
 from hangarcast.operators.utilization import complete_rows
 from hangarcast.runtime import literal_table, materialize, run_together
 
-log = logging.getLogger(__name__)
-
 ROW_ID = ("row_id",)
 OUTCOME_COLUMNS = (
     "total_rows bigint, total_positives bigint, fit_positives bigint, fit_negatives bigint, "
@@ -103,7 +100,7 @@ def cross_validate_depth(
 def compare_sensor_feature(
     matrix: DataFrame, settings: TreeSettings = STANDARD_TREE
 ) -> tuple[DecisionTree, DataFrame]:
-    """Predict each matrix row with and without the sensor mean, and log both holdout results.
+    """Predict each matrix row with and without the sensor mean.
 
     Both trees learn from the same rows. The split is by aircraft-day, so that a repeated row
     cannot be on both sides. Returns the tree that sees the sensor, and the rows.
@@ -118,7 +115,6 @@ def compare_sensor_feature(
     outcomes = dict(zip(variants, run_trials(rows, trials, ROW_ID)))
     for name, outcome in outcomes.items():
         columns[f"{name}_prediction"] = outcome.require_model().tree.prediction()
-        _log_result(f"Holdout of the {name} model", outcome)
     return outcomes["sensor"].tree, rows.withColumns(columns).drop(*ROW_ID)
 
 
@@ -128,7 +124,7 @@ def walk_forward(
     horizon_days: int = HORIZON_DAYS,
     settings: TreeSettings = STANDARD_TREE,
 ) -> DataFrame:
-    """Predict each month with a tree fitted on its past alone, and log each month's result.
+    """Predict each month with a tree fitted on its past alone.
 
     Training stops a full horizon before the month, so that no training label looks into it. A
     month whose past lacks a class gets null predictions.
@@ -145,13 +141,5 @@ def walk_forward(
         prediction = outcome.tree.prediction() if outcome.tree else F.lit(None).cast("double")
         result = F.struct(F.lit(cutoff).alias("train_until"), prediction.alias("prediction"))
         by_month.append(F.when(month == start, result))
-        _log_result(f"Month {start:%Y-%m}", outcome)
     tested = rows.where(month.isin(starts)).withColumn("result", F.coalesce(*by_month))
     return tested.select(*labelled.columns, "result.*")
-
-
-def _log_result(what: str, outcome: Outcome) -> None:
-    if outcome.confusion is None:
-        log.warning("%s: no model, as training lacked a class", what)
-    else:
-        log.info("%s: %s, mean recall %s", what, outcome.confusion, outcome.confusion.mean_recall)

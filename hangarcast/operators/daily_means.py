@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import AIRCRAFT_DAY
+from hangarcast.defaults import AIRCRAFT_DAY, SAMPLE_ROWS
 from hangarcast.functions.numbers import all_present, is_finite
 from hangarcast.functions.times import Period, parse_day
 from hangarcast.operators.columns import require_columns
@@ -38,6 +38,11 @@ def file_means(files: DataFrame) -> DataFrame:
     return tallied_means(tally_files(files))
 
 
+def first_means(means: DataFrame) -> DataFrame:
+    """The first few daily means by aircraft and day, for a person to look at."""
+    return means.orderBy(*AIRCRAFT_DAY).limit(SAMPLE_ROWS)
+
+
 def flatten_stored_means(stored: DataFrame) -> DataFrame:
     """Add the plain key and ``sensor_avg`` to stored rows; a bad day text gives a null day."""
     require_columns(stored, ["mean_key", "mean_value"], "sensor store")

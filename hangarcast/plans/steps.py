@@ -14,7 +14,6 @@ from hangarcast.defaults import (
     BALANCE_FACTOR,
     FEATURES,
     FEATURES_WITH_SENSOR,
-    SAMPLE_ROWS,
     SCORING_START,
     UNKNOWN_LABEL,
 )
@@ -22,8 +21,10 @@ from hangarcast.functions.times import day_text
 from hangarcast.jobs.sensor_input import SensorMode, load_means
 from hangarcast.jobs.train import train
 from hangarcast.learning import sampling
-from hangarcast.learning.metrics import confusion_counts, with_metrics
+from hangarcast.learning.metrics import CONFUSION_COLUMNS, with_metrics
+from hangarcast.learning.settings import STANDARD_TREE
 from hangarcast.learning.spark_ml import assembler
+from hangarcast.learning.trials import Trial, run_trials
 from hangarcast.operators import daily_means, labels, sensor_files, utilization
 from hangarcast.operators.events import dated_events
 from hangarcast.operators.matrix import scoring_matrix, with_sensor_mean
@@ -35,7 +36,7 @@ from hangarcast.plans.fleet import (
     UTILIZATION,
     Fleet,
 )
-from hangarcast.runtime import literal_table, scratch_folder
+from hangarcast.runtime import literal_table, materialize, scratch_folder
 from hangarcast.sources import SavedModel, libsvm, mean_store
 
 
@@ -67,8 +68,8 @@ def extract_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five daily means, by aircraft and day."""
-    return Fleet(spark, data_dir).file_means().orderBy(*AIRCRAFT_DAY).limit(SAMPLE_ROWS)
+    """The five daily means that ingest shows: the first by aircraft and day."""
+    return daily_means.first_means(Fleet(spark, data_dir).file_means())
 
 
 def sink_sensor_avro(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy and error of the model in service on the holdout split."""
+    """The accuracy and error of a newly fitted tree on the lines held out from it."""
     return with_metrics(_holdout_counts(Fleet(spark, data_dir)), "accuracy", "test_error")
 
 
@@ -256,7 +257,8 @@ def _training_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_counts(fleet: Fleet) -> DataFrame:
-    return confusion_counts(fleet.tree().predict(fleet.lines().where(sampling.is_held_out())))
+    (outcome,) = run_trials(materialize(fleet.lines()), [Trial.with_holdout(STANDARD_TREE)])
+    return literal_table(fleet.spark, [outcome.require_model().confusion], CONFUSION_COLUMNS)
 
 
 def _trained_model(fleet: Fleet) -> SavedModel:

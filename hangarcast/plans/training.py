@@ -82,7 +82,8 @@ def train_with_sensor_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate future performance by retraining for each month on its past alone."""
-    return experiments.walk_forward(Fleet(spark, data_dir).labelled_usage(), BACKTEST_MONTHS)
+    days = Fleet(spark, data_dir).labelled_usage()
+    return train.backtest_months(spark, days, BACKTEST_MONTHS, scratch_folder(spark, "backtest"))
 
 
 def train_per_subsystem(spark: SparkSession, data_dir: str) -> DataFrame:

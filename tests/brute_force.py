@@ -30,3 +30,9 @@ def ranking_quality(pairs: Iterable[Sequence[float]]) -> float:
     labels, scores = np.array(list(pairs), dtype=float).T
     wins = np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :])
     return (wins.mean() + 1) / 2
+
+
+def confusion(pairs: Iterable[Sequence]) -> tuple[int, ...]:
+    """The true and false positives, then the true and false negatives, of (label, prediction)."""
+    outcomes = list(map(tuple, pairs))
+    return tuple(map(outcomes.count, [(1, 1), (0, 1), (0, 0), (1, 0)]))

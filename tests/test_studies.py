@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
 from hangarcast.jobs.train import (
+    backtest_months,
     subsystem_model,
     train_at_best_depth,
     train_forest,
@@ -26,7 +27,8 @@ from hangarcast.plans import sensors, shared_sql, training
 from hangarcast.plans.fleet import MAINTENANCE, MATRIX_LINES, UTILIZATION, Fleet
 from hangarcast.runtime import literal_table, materialize
 from hangarcast.sources import MatrixFolder, SavedModel
-from tests.brute_force import mean_recall, ranking_quality
+from hangarcast.sources.versions import current_path
+from tests.brute_force import confusion, mean_recall, ranking_quality
 from tests.compare import assert_same_rows, sql_rows
 
 PROFILES = "flight_id string, mean_value double, stddev_value double"
@@ -119,6 +121,16 @@ def test_walking_forward_predicts_each_month_from_its_past(spark, fleet):
     assert mean_recall((row.label, row.prediction) for row in rows) >= 0.63
 
 
+def test_a_backtest_publishes_each_months_counts(spark, small_fleet, tmp_path):
+    days, months = Fleet(spark, small_fleet).labelled_usage(), training.BACKTEST_MONTHS[:2]
+    rows = backtest_months(spark, days, months, str(tmp_path)).collect()
+    metrics = spark.read.parquet(current_path(spark, str(tmp_path), "metrics")).collect()
+    assert {row.month: row[1:5] for row in metrics} == {
+        month: confusion((r.label, r.prediction) for r in rows if r.day.month == month.month)
+        for month in months
+    }
+
+
 def test_walking_forward_learns_nothing_from_the_last_six_days(spark):
     def days(day, label, copies=1):
         return [("ZZ-ODD", day, 5.0, 2, 60 * label, label)] * copies

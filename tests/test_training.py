@@ -72,6 +72,9 @@ def test_balancing_keeps_every_positive_and_a_share_of_negatives(spark, fleet, t
     stored = spark.read.parquet(current_path(spark, str(tmp_path), "training_set"))
     again = training.balance_classes(spark, fleet.data_dir).where("kept")
     assert_same_rows(stored.select("line_id"), again.select("line_id"))
+    kept = [row.label for row in rows if row.kept]
+    counts = spark.read.parquet(current_path(spark, str(tmp_path), "metrics"))
+    assert_same_rows(counts, [(len(kept), kept.count(1), kept.count(0))])
 
 
 def test_label_zero_comes_first_only_on_a_tie_or_when_commoner(spark):
@@ -157,10 +160,12 @@ def test_the_single_steps_show_what_training_did(spark, fleet, run):
     counts = (len(labels), labels.count(1), labels.count(0), 1.7 * fmean(labels))
     assert_same_rows(steps.class_counts(spark, data_dir), [counts])
 
-    tree, holdout = fleet.tree(), lines("role = 'holdout'").collect()
+    tree, holdout = run.tree, lines("role = 'holdout'").collect()
     accuracy = pytest.approx(fmean(walk(tree, r[2:])[-1].prediction == r.label for r in holdout))
-    assert steps.evaluate_accuracy(spark, data_dir).first().accuracy == accuracy
-    assert steps.evaluate_weighted_recall(spark, data_dir).first().weighted_recall == accuracy
+    assert run.metrics.first().accuracy == accuracy == run.metrics.first().weighted_recall
+    for step in (steps.evaluate_accuracy, steps.evaluate_weighted_recall):
+        metrics = step(spark, data_dir)
+        assert_same_rows(metrics, run.metrics.select(*metrics.columns))
 
 
 def test_separate_runs_on_odd_lines_agree(spark, odd_fleet):
