@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.defaults import SAMPLE_ROWS
+from hangarcast.defaults import AIRCRAFT_DAY
 from hangarcast.functions.times import Period, as_date
 from hangarcast.jobs.output import publishing
 from hangarcast.jobs.sensor_input import SENSOR_FAULTS, SensorMode, load_means
-from hangarcast.operators.daily_means import usable_stored_means
-from hangarcast.operators.sensor_files import file_faults, file_readings, tally_files
+from hangarcast.operators.daily_means import first_means, is_usable_reading, usable_stored_means
+from hangarcast.operators.sensor_files import file_faults, file_readings, file_totals, tally_files
+from hangarcast.operators.sensor_history import daily_history
+from hangarcast.operators.utilization import raw_usage
+from hangarcast.runtime import materialize
 from hangarcast.sources import Source
 from hangarcast.sources.mean_store import MEANS, write_means
 
@@ -31,7 +34,7 @@ def ingest(spark: SparkSession, files: Source, store: str, *, tag: str = "run")
         out.quarantine(faults, SENSOR_FAULTS)
         written = write_means(means, out.path(MEANS))
     stored = usable_stored_means(written.read(spark))
-    for row in stored.take(SAMPLE_ROWS):
+    for row in first_means(stored).collect():
         log.info("Sample mean: aircraft %s on %s: %.3f", *row)
     return stored
 
@@ -62,6 +65,29 @@ def backfill(
     return usable_stored_means(written.read(spark)).withColumn("origin", origin)
 
 
+def consolidate(
+    spark: SparkSession,
+    *,
+    files: Source,
+    readings: Source,
+    stored: Source,
+    utilization: Source,
+    output: str,
+) -> DataFrame:
+    """Publish and return one daily ``history`` of all three sensor sources, with its holes filled.
+
+    See ``daily_history`` for which source wins. What a source cannot contribute is quarantined.
+    """
+    tally, live = materialize(tally_files(files.read(spark))), readings.read(spark)
+    means, unusable = load_means(stored.read(spark), SensorMode.STORE)
+    history = daily_history(file_totals(tally), live, means, raw_usage(utilization.read(spark)))
+    with publishing(spark, output) as out:
+        out.quarantine(file_faults(tally), SENSOR_FAULTS)
+        out.quarantine(live.where(~is_usable_reading(*AIRCRAFT_DAY)), "readings")
+        out.quarantine(unusable, "stored_rows")
+        return out.write(history, "history")
+
+
 def extract_readings(spark: SparkSession, files: Source, output: str) -> DataFrame:
     """Publish every reading of the files as a typed table, and return it."""
     readings = file_readings(files.read(spark))

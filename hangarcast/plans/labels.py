@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast.operators import events, history, labels
+from hangarcast.operators import events, history, labels, reliability
 from hangarcast.operators.utilization import usage_days
-from hangarcast.plans.fleet import MAINTENANCE, READINGS, UTILIZATION, Fleet
+from hangarcast.plans.fleet import MAINTENANCE, READINGS, REGISTER, UTILIZATION, Fleet
+
+REGISTER_DATE = date(2016, 11, 30)
 
 
 def distinct_horizon_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,14 @@ def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.group_episodes(Fleet(spark, data_dir).events())
 
 
+def event_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each subsystem's chance of lasting so many days after an event without another."""
+    fleet = Fleet(spark, data_dir)
+    unscheduled = events.unscheduled_events(fleet.table(MAINTENANCE), subsystem=None)
+    spans = reliability.service_spans(fleet.table(REGISTER), REGISTER_DATE)
+    return reliability.survival_curves(reliability.event_free_spells(unscheduled, spans))
+
+
 def event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each aircraft's unscheduled events per 1,000 flight hours, by month and overall."""
     fleet = Fleet(spark, data_dir)

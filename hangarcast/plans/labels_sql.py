@@ -96,3 +96,29 @@ SELECT aircraft_id, coalesce(month, 'all') AS period,
          AS events_per_1000_hours
 FROM facts GROUP BY aircraft_id, ROLLUP (month)
 """
+
+EVENT_FREE_SURVIVAL = f"""
+WITH spans AS (
+  SELECT aircraft_id, min(entered_on) AS entered_on,
+         max(if(left_on <= DATE '2016-11-30', left_on, DATE '2016-11-30')) AS left_on
+  FROM fleet_register GROUP BY ALL
+), starts AS (
+  SELECT DISTINCT aircraft_id, subsystem, event_day, left_on
+  FROM ({shared.UNSCHEDULED_EVENTS}) JOIN spans USING (aircraft_id)
+  WHERE event_day BETWEEN entered_on AND left_on
+), spells AS (
+  SELECT s.subsystem, (coalesce(n.event_day, s.left_on) - s.event_day)::INT AS days,
+         n.event_day IS NOT NULL AS fails
+  FROM starts s ASOF LEFT JOIN starts n
+    ON n.aircraft_id = s.aircraft_id AND n.subsystem = s.subsystem AND n.event_day > s.event_day
+), counts AS (
+  SELECT subsystem, l.days, count(*) AS at_risk,
+         count(*) FILTER (s.days = l.days AND fails) AS failed,
+         count(*) FILTER (s.days = l.days AND NOT fails) AS censored
+  FROM (SELECT DISTINCT subsystem, days FROM spells) l JOIN spells s USING (subsystem)
+  WHERE s.days >= l.days GROUP BY ALL
+)
+SELECT *, (SELECT product(1 - e.failed / e.at_risk) FROM counts e
+           WHERE e.subsystem = c.subsystem AND e.days <= c.days) AS survival
+FROM counts c
+"""

@@ -8,7 +8,7 @@ from hangarcast.defaults import SCORING_START
 from hangarcast.functions.times import Period, month_start
 from hangarcast.learning import diagnostics
 from hangarcast.learning.metrics import confusion_counts, with_metrics
-from hangarcast.operators import alerts
+from hangarcast.operators import alerts, precedents
 from hangarcast.operators.sensor_files import files_of_period, measured_days
 from hangarcast.operators.utilization import complete_rows, since
 from hangarcast.plans.fleet import FILES, Fleet
@@ -55,6 +55,11 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.explain(since(complete_rows(fleet.usage()), SCORING_START), fleet.tree())
 
 
+def find_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each recent aircraft-day's five closest precedents, and whether an event followed."""
+    return precedents.similar_days(Fleet(spark, data_dir).matrix(), SCORING_START)
+
+
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each recent day the aircraft that were scored, flagged and left unscored."""
     fleet = Fleet(spark, data_dir)

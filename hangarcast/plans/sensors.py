@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.jobs.ingest import consolidate
 from hangarcast.learning.regimes import cluster_profiles
 from hangarcast.operators import readings, sensor_trends
 from hangarcast.operators.daily_means import daily_means
 from hangarcast.operators.sensor_files import catalog_flights
-from hangarcast.plans.fleet import FILES, READINGS, Fleet
+from hangarcast.plans.fleet import FILES, READINGS, STORED_MEANS, UTILIZATION, Fleet
+from hangarcast.runtime import scratch_folder
 
 
 def sensor_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,19 @@ def sensor_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_means(Fleet(spark, data_dir).table(READINGS), *counts)
 
 
+def consolidate_sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite files, live feed and store into one daily history, and carry means into its holes."""
+    fleet = Fleet(spark, data_dir)
+    return consolidate(
+        spark,
+        files=fleet.source(FILES),
+        readings=fleet.source(READINGS),
+        stored=fleet.source(STORED_MEANS),
+        utilization=fleet.source(UTILIZATION),
+        output=scratch_folder(spark, "history"),
+    )
+
+
 def flight_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the recorded flights with their route and time span."""
     return catalog_flights(Fleet(spark, data_dir).table(FILES))

@@ -9,6 +9,27 @@ FROM sensor_readings WHERE aircraft_id IS NOT NULL AND day IS NOT NULL AND isfin
 GROUP BY ALL
 """
 
+CONSOLIDATE_SENSOR_HISTORY = f"""
+WITH measured AS (
+  SELECT aircraft_id, day, avg(value) AS mean, count(*) FILTER (in_file) AS file_readings,
+         count(*) FILTER (NOT in_file) AS live_readings
+  FROM (SELECT aircraft_id, day, value, true AS in_file FROM ({shared.FILE_READINGS}) UNION ALL
+        SELECT aircraft_id, day, value, false FROM sensor_readings WHERE isfinite(value))
+  WHERE aircraft_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+), own AS (
+  SELECT *, 'measured' AS origin FROM measured UNION ALL
+  SELECT aircraft_id, day, avg(sensor_avg), 0, 0, 'stored'
+  FROM ({shared.USABLE_STORED_MEANS}) ANTI JOIN measured USING (aircraft_id, day) GROUP BY 1, 2
+)
+SELECT d.aircraft_id, d.day, mean AS sensor_avg,
+       CASE WHEN o.day = d.day THEN origin WHEN o.day < d.day THEN 'carried' ELSE 'none'
+       END AS origin,
+       (d.day - o.day)::INT AS age_days, if(o.day = d.day, file_readings, 0) AS file_readings,
+       if(o.day = d.day, live_readings, 0) AS live_readings
+FROM (SELECT aircraft_id, day FROM own UNION {shared.USAGE_DAYS}) d
+ASOF LEFT JOIN own o ON o.aircraft_id = d.aircraft_id AND o.day <= d.day
+"""
+
 FLIGHT_CATALOG = f"""
 SELECT file_name, f.aircraft_id, f.day, substr(right(file_name, 30), 8, 3) AS origin,
        substr(right(file_name, 30), 12, 3) AS destination,

@@ -161,6 +161,18 @@ def _maintenance_log() -> list[tuple]:
     return [(-number, *entry) for number, entry in enumerate(entries, start=1)]
 
 
+def _register() -> list[tuple]:
+    spans = [
+        ("ZZ-ODD", date(2016, 3, 13), date(2016, 5, 1)),
+        ("ZZ-ODD", date(2016, 8, 1), date(2016, 9, 9)),
+        ("ZZ-NEW", date(2016, 9, 7), date(2017, 5, 1)),
+        ("ZZ-NEW", date(2016, 9, 7), None),
+        ("", date(2016, 10, 1), date(2016, 1, 1)),
+        (None, date(2015, 1, 1), None),
+    ]
+    return [(-number, *span) for number, span in enumerate(spans, start=1)]
+
+
 # Each table's odd rows, with the columns that they give values for.
 ODD_ROWS = {
     "sensor_files": ("file_name arrived_at content", _sensor_files()),
@@ -180,6 +192,7 @@ ODD_ROWS = {
     ),
     "matrix_lines": ("line_id line", [(-at, line) for at, line in enumerate(MATRIX_LINES, 1)]),
     "saved_tree": ("", []),
+    "fleet_register": ("register_id aircraft_id entered_on left_on", _register()),
 }
 
 

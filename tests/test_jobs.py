@@ -1,6 +1,7 @@
 """What the batch and incremental jobs leave behind, and how they recover from a stop."""
 
 import logging
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -18,11 +19,11 @@ from hangarcast.operators.daily_means import usable_stored_means
 from hangarcast.operators.labels import LabelRule, with_label
 from hangarcast.operators.sensor_files import with_mean
 from hangarcast.operators.utilization import complete_rows, incomplete_rows, since, usage_days
-from hangarcast.plans import batch, batch_sql, streams_sql, upkeep_sql
+from hangarcast.plans import batch, batch_sql, steps, streams_sql, upkeep_sql
 from hangarcast.plans.fleet import FILES, MAINTENANCE, SAVED_TREE, STORED_MEANS, UTILIZATION, Fleet
 from hangarcast.sources import MeanStore, RunningMeans, SavedModel, SensorFolder, kept
 from hangarcast.sources.versions import VersionedFolder, current_path
-from tests.brute_force import mean_recall
+from tests.brute_force import confusion, mean_recall
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import sensor_text
 
@@ -69,7 +70,9 @@ def test_ingest_quarantines_shows_samples_and_replaces(
     faults = published("quarantine/sensor_faults")
     assert_matches_sql(faults, fleet.data_dir, batch_sql.VALIDATE_SENSOR_FILES)
     assert f"Set {faults.count()} rows aside" in caplog.text
-    assert caplog.text.count("Sample mean") == 5
+    shown = re.findall("Sample mean: aircraft (.*)", caplog.text)
+    preview = steps.preview_rows(spark, fleet.data_dir).collect()
+    assert shown == ["%s on %s: %.3f" % tuple(row) for row in preview] and len(shown) == 5
 
     after_midnight = sensor_text(60, time="2020-03-02 00:10:00.000")
     (tmp_path / "010320-AAA-BBB-0001-ZZ-ODD.csv").write_text(sensor_text(10, 20, 30))
@@ -79,6 +82,16 @@ def test_ingest_quarantines_shows_samples_and_replaces(
     assert stored.collect() == [("ZZ-ODD", date(2020, 3, 1), 30.0)]
 
 
+def test_the_history_sets_aside_what_each_source_cannot_give(spark, fleet, output, published):
+    roles = {"files": FILES, "readings": "sensor_readings", "stored": STORED_MEANS}
+    sources = {r: fleet.source(name) for r, name in (roles | {"utilization": UTILIZATION}).items()}
+    rows = ingest.consolidate(spark, **sources, output=output)
+    assert_same_rows(published("history"), rows)
+    live = rows.agg(F.sum("live_readings")).first()[0] + published("quarantine/readings").count()
+    assert live == sources["readings"].read(spark).count()
+    assert all(published(f"quarantine/{name}").count() for name in ("sensor_faults", "stored_rows"))
+
+
 def test_the_matrix_export_holds_the_complete_rows(spark, fleet, output, published):
     matrix = build_matrix(
         spark,
@@ -119,6 +132,12 @@ def test_scoring_publishes_keys_text_and_the_scored_matrix(spark, fleet, output,
 def test_scoring_can_use_the_model_that_sees_the_sensor(spark, fleet, output, tmp_path):
     compared = train.train_with_sensor(spark, fleet.matrix(), f"{tmp_path}/model")
     assert not compared.where("base_prediction != sensor_prediction").isEmpty()
+    holdout = compared.where("role = 'holdout'").collect()
+    metrics = spark.read.parquet(current_path(spark, f"{tmp_path}/model", "metrics")).collect()
+    assert {row.model: row[1:5] for row in metrics} == {
+        name: confusion((row.label, row[f"{name}_prediction"]) for row in holdout)
+        for name in ("base", "sensor")
+    }
     predictions = score(
         spark,
         utilization=fleet.source(UTILIZATION),
@@ -220,6 +239,17 @@ def test_files_that_are_offered_again_count_once(spark, fleet, output):
     assert_same_rows(usable_stored_means(RunningMeans(output).read(spark)), fleet.file_means())
 
 
+def test_a_merge_opens_few_folders_however_many_came_before(spark, fleet, output, monkeypatch):
+    monkeypatch.setattr("hangarcast.sources.loaded_tables.COMPACT_EVERY", 2)
+    table, files = kept.totals(spark, output), fleet.table(FILES)
+    for part in range(4):
+        incremental.merge_sensor_files(table, files.where(f"pmod(hash(file_name), 3) = {part}"))
+    unmerged = incremental.unmerged_files(table, files)
+    ledger = [file.split("/merged_files/") for file in unmerged.inputFiles() if "/merged_" in file]
+    assert len({folder for folder, _ in ledger}) == 1 and all("month=" in f for _, f in ledger)
+    assert unmerged.where(F.col("file_name").endswith(".csv")).isEmpty()
+
+
 def test_utilization_loads_may_be_reordered_and_replayed(spark, fleet, output):
     table, rows = kept.utilization(spark, output), fleet.table(UTILIZATION)
     for part in (2, 0, 1, 0):
