@@ -8,12 +8,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hangarcast.runtime import build_session
+from tests.compare import physical_plan
 from tests.odd_rows import write_empty_fleet, write_odd_fleet
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
@@ -50,15 +57,28 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of everything that a test writes. A job returns no more than a scan of that."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_fleet() -> str:
     """Enough rows for a model to be held to an accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,11 @@
 """Every query whose result SQL can state is held to that statement, and to a scalable plan."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from hangarcast.plans import steps
+from hangarcast.plans import batch, steps, streams
 from hangarcast.plans.catalog import QUERIES
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -13,15 +14,33 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
+UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|MapIn(?:Arrow|Pandas)"
+
+
+def unwanted_operators(plans):
+    return re.findall(f"{UNWANTED_OPERATORS}|ExistingRDD", "".join(plans))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, odd_fleet, name):
+def test_query_matches_its_sql(spark, odd_fleet, name, written_plans):
     result = QUERIES[name](spark, odd_fleet)
     assert_matches_sql(result, odd_fleet, STATEMENTS[name])
-    plan = physical_plan(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert not unwanted_operators([physical_plan(result)])
+    # Spark hands a micro-batch over as an RDD scan.
+    allowed = {"ExistingRDD"} if hasattr(streams, name) else set()
+    assert set(unwanted_operators(written_plans)) <= allowed
+
+
+def test_the_four_jobs_write_through_scalable_plans(spark, odd_fleet, written_plans):
+    batch.run_all_stages(spark, odd_fleet)
+    assert "Join" in "".join(written_plans) and not unwanted_operators(written_plans)
+
+
+def test_the_matrix_of_raw_files_takes_four_shuffles(spark, odd_fleet, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch.build_training_matrix(spark, odd_fleet)
+    (plan,) = (plan for plan in written_plans if "Join" in plan)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 4
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if not hasattr(steps, name)])
