@@ -115,7 +115,10 @@ class Forest:
         )
         share = prose / prose[self.root].clip(1)
         # A name like "has-sidebar" on an element around the page's title says nothing against it.
-        side = marked_side & (titles == 0)
+        # On a page without a title, the element that claims most of its text stands in for one.
+        claims = (self.is_a("article") | named_content) & ~marked_side & (share > 0.8)
+        (anchors,) = self.below(self.is_a("main") | claims & (titles[self.root] == 0))
+        side = marked_side & (titles + anchors == 0)
         in_side, in_header = self.within(side, named_header | self.is_a("header"))
         landmark = (self.is_a("article") | self.is_a("main")) & ~in_side
         article = self.is_a("article") & ~in_side & ((titles > 0) | (share > 0.3))
