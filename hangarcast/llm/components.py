@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.llm.tasks import Columns, as_arrays, map_batches, settle
 from hangarcast.operators.hot_keys import splittable_join
+from hangarcast.runtime import release
 
 LINKS = "node long, parent long"
 # A task contracts this many Arrow batches of links together.
@@ -28,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = settle(map_batches(links.select("node", "parent"), _contract, LINKS))
     while not _are_stars(links):
-        links = settle(map_batches(_shortcut(links).distinct(), _contract, LINKS))
+        shorter = settle(map_batches(_shortcut(links).distinct(), _contract, LINKS))
+        release(links)
+        links = shorter
     return links
 
 
