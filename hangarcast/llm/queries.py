@@ -20,16 +20,26 @@ from hangarcast.llm import (
 from hangarcast.llm.example_notes import example_notes
 from hangarcast.llm.example_pages import example_pages
 from hangarcast.llm.samples import held_out
-from hangarcast.runtime import scratch_folder
+from hangarcast.runtime import hadoop_path, scratch_folder
 
+SMALL_FILE_MEGABYTES = 128
 QUALITY_THRESHOLD = 0.3
 # Every so many-th embedding is a query, and gets so many neighbours.
 QUERY_SPACING, NEIGHBOURS = 50, 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<name>.parquet`` of a data folder.
+
+    A table in one small file is dealt out to several tasks. It may be a single row group, which
+    Spark cannot split, and text takes far longer to work on than to move.
+    """
+    location = f"{data_dir}/{name}.parquet"
+    rows, (file_system, path) = spark.read.parquet(location), hadoop_path(spark, location)
+    megabytes = file_system.getFileStatus(path).getLen() >> 20
+    if 1 < megabytes <= SMALL_FILE_MEGABYTES:
+        return rows.repartition(min(megabytes, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def test_odd_rows_and_removal(spark):
     shared, long = prose(60, "shared"), prose(100_000, "long")
     untouched = [(None, shared), (1, None), (2, ""), (3, f"{shared} {shared}"), (4, long)]
     untouched += [(5, "la " * 20_000), (1, None)]
-    changed = [(6, f"é {shared.upper()} ü {prose(55, 'long')} ö")] * 2 + [(7, long), (8, "la " * 70)]
+    changed = [(6, f"é {shared.upper()} ü {prose(55, 'long')} ö")] * 2
+    changed += [(7, long), (8, "la " * 70)]
     docs = documents(spark, untouched + changed)
     cleaned = passages.remove_passages(docs, find_repeated_passages(docs))
     expected = [*untouched, (6, "é  ü  ö"), (6, "é  ü  ö"), (7, ""), (8, " ")]
