@@ -14,6 +14,7 @@ from hangarcast.llm import contamination, language, personal_data, pieces, simha
 from hangarcast.llm.example_notes import example_notes
 from hangarcast.llm.queries import read_table
 from hangarcast.llm.tasks import settle
+from hangarcast.runtime import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +63,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages in order to the ``documents`` of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, settle(docs) if number else docs, sf_dir)
-    return docs
+    for _, stage in STAGES[:-1]:
+        kept = settle(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
+    return STAGES[-1][1](spark, docs, sf_dir)
