@@ -21,10 +21,10 @@ from hangarcast.llm.characters import LETTERS_AND_DIGITS, Words, members
 
 LABELS = ("other", "name", "secret", "number")
 SWEEPS = 4
-TRAINING_STEPS = 80
+TRAINING_STEPS = 100
 LEARNING_RATE = 0.3
 # The L1 penalty, which leaves weights only on contexts that really are cues.
-PENALTY = 0.5
+PENALTY = 1.0
 # A feature is learned only if this many training texts have it.
 MIN_FEATURE_TEXTS = 6
 # Tokens look alike if they begin with the same so many characters.
@@ -84,10 +84,10 @@ class TokenGraph:
             (nodes[similar], first_similar[similar]),
         ]
 
-        shape, before, after = shapes[tokens], gaps[tokens], gaps[tokens + 1]
-        two_back, previous, own, following = (self._word_at(step) for step in (-2, -1, 0, 1))
-        length = np.digitize(lengths, _LENGTH_STEPS)
-        previous_shape = shapes[tokens - 1] * (previous > 0)
+        shape, before, length = shapes[tokens], gaps[tokens], np.digitize(lengths, _LENGTH_STEPS)
+        own, previous, two_back, three_back = map(self._word_before, range(4))
+        # How a token goes on from the one before, as a family name does from a given one.
+        goes_on = (shapes[tokens - 1] * ((previous > 0) & (previous != own)), before, shape)
         templates = [
             (shape,),
             (shape, length),
@@ -95,9 +95,9 @@ class TokenGraph:
             (previous, before),
             (previous, before, shape),
             (two_back, previous, before, shape),
-            (previous_shape, before, shape),
-            (two_back, previous_shape, before, shape),
-            (following, after, shape),
+            goes_on,
+            (two_back, gaps[tokens - 1] * (two_back > 0), *goes_on),
+            (three_back, two_back, *goes_on),
         ]
         self.features = np.array([combine(*parts) + n for n, parts in enumerate(templates)])
         # The mentions of a token share their potentials: a feature that several have counts once.
@@ -135,10 +135,9 @@ class TokenGraph:
         agreeing = [((1 + b) * p / (1 + b * p)).sum() for b, p in zip(bonuses, by_chance)]
         return softmax(beliefs, axis=0), np.array(agreeing)
 
-    def _word_at(self, step: int) -> np.ndarray:
-        at, bounds = self.tokens + step, self.words.first_word
-        in_text = (at >= bounds[self.text_of]) & (at < bounds[self.text_of + 1])
-        return self.words.hashes.take(at, mode="clip") * in_text
+    def _word_before(self, steps: int) -> np.ndarray:
+        at = self.tokens - steps
+        return self.words.hashes.take(at, mode="clip") * (at >= self.words.first_word[self.text_of])
 
 
 @dataclass(frozen=True)
