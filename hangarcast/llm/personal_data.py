@@ -3,6 +3,9 @@
 Patterns find what has a fixed form: mail and IP addresses, card and phone numbers. A skip-chain
 model adds what only context gives away: names, secrets and personal numbers. It never takes a
 pattern's span away. Each document is handled where it lies, without a shuffle.
+
+A card or phone number that runs straight into other figures fails its pattern. It is then reported
+as a plain number, so that it is still masked.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+_SOLID_CARD = re.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -92,13 +96,26 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _all_spans(texts: pa.Array, model: SkipChainModel) -> list[list[Span]]:
     strings, possible = texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-    fixed = [pattern_spans(text) if worth else [] for text, worth in zip(strings, possible)]
+    fixed = [_fixed_spans(text) if worth else [] for text, worth in zip(strings, possible)]
     return [
-        spans + sorted(added, key=lambda span: KINDS.index(span.kind))
+        sorted(spans + added, key=lambda span: (KINDS.index(span.kind), span.start))
         for spans, added in zip(fixed, model.tag(strings, fixed))
     ]
 
 
+def _fixed_spans(text: str) -> list[Span]:
+    """The patterns' spans, the cards that ran into other figures, and what ran into either."""
+    spans = pattern_spans(text)
+    cards = (Span("card", *m.span()) for m in _SOLID_CARD.finditer(text) if _is_card_number(m[0]))
+    if not (known := {*spans, *cards}):
+        return []
+    rest = list(text)
+    for span in known:
+        rest[span.start : span.end] = "#" * (span.end - span.start)
+    hidden = known.difference(spans).union(pattern_spans("".join(rest)))
+    return spans + [span._replace(kind="number") for span in hidden]
+
+
 def _mail_addresses(text: str) -> Iterator[Span]:
     """Find domains and extend them leftwards; looking for mailboxes first takes quadratic time."""
     free = 0

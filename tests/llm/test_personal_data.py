@@ -57,11 +57,13 @@ def test_patterns_match_like_plain_regular_expressions(parts):
     assert personal_data.pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
 
-def test_the_corpus_gains_its_secrets_and_nothing_else(spark, corpus_dir, corpus):
+def test_the_corpus_gains_only_its_secrets_and_its_crowded_cards(spark, corpus_dir, corpus):
     def row(doc_id, text):
         base = plain_spans(text)
-        secrets = [("secret", *match.span(1)) for match in re.finditer(r'token = "(\w+)"', text)]
-        fixed, every = (",".join("%s:%d:%d" % s for s in spans) for spans in (base, base + secrets))
+        added = [("secret", *match.span(1)) for match in re.finditer(r'token = "(\w+)"', text)]
+        cards = [m.span() for m in re.finditer(r"\b[0-9]{16}\b", text) if plain_spans(m[0])]
+        added += [("number", *span) for span in cards if ("card", *span) not in base]
+        fixed, every = (",".join("%s:%d:%d" % s for s in spans) for spans in (base, base + added))
         counts = (sum(span[0] == kind for span in base) for kind in PATTERNS)
         return (doc_id, *counts, hashlib.sha256(fixed.encode()).hexdigest(), every)
 
@@ -102,6 +104,8 @@ def test_masking_odd_rows(spark, model):
         "": "",
         "😀 to a.b@example.com, 10.0.0.1 or 300.1.1.1": "😀 to [EMAIL], [IP] or 300.1.1.1",
         "4111111111111111@example.com +1 (555) 555-0100": "[EMAIL] [PHONE]",
+        "+1 555 555-0100 4111111111111111 4111111111111112": "[NUMBER] [NUMBER] 4111111111111112",
+        "+1 555 555-0100 100.100.0.1": "[NUMBER] [IP]",
         "password: hunter22, SSN 123-45-6789": "password: [SECRET], SSN [NUMBER]",
         f"Mrs. Oravel {long}met Oravel": f"Mrs. [NAME] {long}met [NAME]",
     }
