@@ -283,7 +283,8 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
         room -= len(line)
         text = line.decode(errors="replace").rstrip()
         # A header that was cut off runs straight into the next record's version line.
-        if not line.endswith(b"\r\n") or (line[-10:-3] == b"WARC/1." and "://" not in text):
+        runs_on = _VERSION_LINE.search(line) and "-uri:" not in text.lower()
+        if runs_on or not line.endswith(b"\r\n"):
             raise DamagedRecord("truncated header")
         if name and line[:1] in b" \t":
             fields[name] += f" {text.lstrip()}"

@@ -30,7 +30,7 @@ def record(number, body=None):
 def test_pages_come_back_as_responses_and_revisits(spark, corpus_dir, tmp_path):
     htmls = [None, "", "é" * 500, "é" * 500, "é" * 500, "x" * 999, "x" * 999, prose(400_000, 1)]
     htmls += [record(0).decode(), "\r\n\r\n"]
-    urls = [None, "http://example.com/a b\r\nWARC-Type: forged", "http://example.com/WARC/1.0"]
+    urls = [None, "http://example.com/a b\r\nWARC-Type: forged", "WARC/1.0"]
     odd = table(spark, [(-1 - n, urls[n % 3], html) for n, html in enumerate(htmls)], PAGES)
     pages = queries.read_table(spark, corpus_dir, "pages").unionByName(odd, True)
     pages.write.parquet(f"{tmp_path}/pages.parquet")
