@@ -67,19 +67,27 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
     return docs.select("doc_id", personal_spans(docs.sparkSession, "text", model).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. All rows and columns stay.
+def masked_text(spark: SparkSession, text: Column | str, model: SkipChainModel) -> Column:
+    """A text with each span replaced by its kind, as in ``[EMAIL]``. A null text stays null.
 
-    Overlapping spans become one mark, named after the first. A null text stays null.
+    Overlapping spans become one mark, named after the first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> pa.Array:
         masked = map(_mask, texts.to_pylist(), _all_spans(texts, shared.value))
         return pa.array(masked, pa.string())
 
-    masked = array_column(docs.sparkSession, compute, "string", whole_text("text"))
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
+    return F.when(F.isnotnull(text), array_column(spark, compute, "string", whole_text(text)))
+
+
+def mask_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
+    """Mask ``text`` in all rows. Where that changes it, a column ``n_chars`` is counted anew."""
+    changes = {"text": (masked := masked_text(docs.sparkSession, "text", model))}
+    if "n_chars" in docs.columns:
+        length = F.length(masked).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(masked != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -19,12 +19,12 @@ def test_each_stage_takes_effect(spark, corpus_dir):
     leaking = (4, f"{prose(40, 4)} {item}", "xx", "a", 0)
     copies = [clean[0], (5, clean[0][1].upper(), "xx", "a", 0)]
     unreadable = [(6, None, "xx", "a", 0), (7, "", "xx", "a", 0), (8, "12 34", "xx", "a", 5)]
-    masked = [*clean, (3, f"{prose(40, 3)} [EMAIL]", "xx", "b", 0)]
+    masked = [*clean, (3, f"{prose(40, 3)} [EMAIL]", "xx", "b", len(prose(40, 3)) + 8)]
     expected = [
         [*clean, private, leaking, *copies],
         [*clean, private, leaking],
         [*clean, private],
-        [(*row[:4], len(row[1])) for row in masked],
+        masked,
     ]
     docs = table(spark, expected[0] + unreadable, SCHEMA)
     *filters, (_, encode) = corpus_pipeline.STAGES

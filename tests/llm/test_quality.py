@@ -33,7 +33,7 @@ def model(examples):
     return quality.fit_quality(*examples, settings=SMALL)
 
 
-def test_unseen_words_are_judged_by_their_parts(spark, model):
+def test_unseen_words_are_scored_by_their_parts(spark, model):
     docs = documents(spark, [(n, text(n, n % 2)) for n in range(100, 140)])
     scores = quality.score_quality(docs, model).collect()
     assert all(round(score) == doc_id % 2 for doc_id, score in scores)
@@ -77,7 +77,7 @@ def test_without_labels_every_text_scores_a_half(spark, examples):
     assert quality.score_quality(documents(spark, []), model).collect() == []
 
 
-def test_held_out_documents_are_judged_without_their_labels(spark, corpus_dir, corpus, tmp_path):
+def test_held_out_documents_are_scored_without_their_labels(spark, corpus_dir, corpus, tmp_path):
     labels = queries.read_table(spark, corpus_dir, "labels")
     misleading = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", misleading).write.parquet(f"{tmp_path}/labels.parquet")
