@@ -8,7 +8,6 @@ storage, so the loss of an executor costs no more than one stage's lost tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hangarcast.llm import contamination, language, personal_data, pieces, simhash
 from hangarcast.llm.example_notes import example_notes
@@ -37,9 +36,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every row and count ``n_chars`` anew. A null text stays null."""
-    masked = personal_data.mask_personal_data(docs, personal_data.fit_tagger(example_notes(spark)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data and count ``n_chars`` anew. Rows without any, even null ones, stay."""
+    return personal_data.mask_personal_data(docs, personal_data.fit_tagger(example_notes(spark)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
