@@ -135,17 +135,14 @@ class AppendTable:
     def _touched(self, wanted: DataFrame) -> Column:
         found = wanted.agg(F.collect_set(F.unix_date(self._day)), F.collect_set(self._slot)).first()
         days, slots = DaySet(tuple(found[0])), ", ".join(map(str, found[1])) or "NULL"
-        owned = F.expr(f"_slot IN ({slots}) OR _slot IS NULL")
-        return days.has_month("_month") & days.has_day("_day") & owned
+        return days.has_month("_month") & days.has_day("_day") & F.expr(f"_slot IN ({slots})")
 
     def _live(self) -> list[Version]:
         """The versions to read: a compaction stands for all earlier ones of a lower level."""
         live, number = [], self._folder.last_number()
         while number:
-            version = self._folder.numbered(number)
-            if not live or _level(version) >= _level(live[0]):
-                live.insert(0, version)
-            number = _first_covered(version) - 1
+            live.insert(0, self._folder.numbered(number))
+            number = _first_covered(live[0]) - 1
         return live
 
     def _stored(self, versions: Sequence[Version]) -> DataFrame:
@@ -238,8 +235,7 @@ def _level(version: Version) -> int:
 
 def _first_covered(version: Version) -> int:
     """The number of the oldest version that this one stands for."""
-    named = version.tag.split(".")[2:] if _level(version) else []
-    return int(named[0]) if named else version.number
+    return int(version.tag.split(".")[2]) if _level(version) else version.number
 
 
 def _filing(records: DataFrame) -> list[str]:
