@@ -122,7 +122,7 @@ def test_walking_forward_predicts_each_month_from_its_past(spark, fleet):
 
 
 def test_a_backtest_publishes_each_months_counts(spark, small_fleet, tmp_path):
-    days, months = Fleet(spark, small_fleet).labelled_usage(), training.BACKTEST_MONTHS[:2]
+    days, months = Fleet(spark, small_fleet).labelled_usage(), [date(2016, 8, 1), date(2016, 9, 1)]
     rows = backtest_months(spark, days, months, str(tmp_path)).collect()
     metrics = spark.read.parquet(current_path(spark, str(tmp_path), "metrics")).collect()
     assert {row.month: row[1:5] for row in metrics} == {
