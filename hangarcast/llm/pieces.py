@@ -53,6 +53,20 @@ class Vocabulary:
         """The piece that each pair makes, or ``_UNKNOWN``."""
         return self.merged_ids[self.pairs.get_indexer(left << 32 | right)]
 
+    def encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.ListArray:
+        """Each text's token ids, with the merges skipped that its key decides on."""
+        segmentation = _Segmentation(self, texts.to_pylist(), keys.fill_null(0).to_numpy(), dropout)
+        segmentation.merge_all()
+        return segmentation.token_ids()
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text that each list of token ids spells."""
+        ids, unknown = lists.flatten().fill_null(_UNKNOWN).to_numpy(), len(self.surfaces) - 1
+        pieces = self.surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
+        return pa.array([t.decode(errors="replace").removeprefix(" ") for t in joined], pa.string())
+
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a SentencePiece model, by default the one in the folder that ``TOKENIZER_DIR`` names.
@@ -99,24 +113,31 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 
 def encode(
-    spark: SparkSession, text: Column, key: Column, vocabulary: Vocabulary, dropout: float = DROPOUT
+    spark: SparkSession,
+    text: Column,
+    key: Column,
+    vocabulary: Vocabulary,
+    dropout: float = DROPOUT,
+    and_decode: bool = False,
 ) -> Column:
-    """The token ids of a whole text: null for null and none for an empty text.
+    """A struct of a whole text's ``token_ids``, none for an empty text. Null for a null text.
 
     ``key`` is a long that seeds the dropout. Without dropout the ids are SentencePiece's own,
     except that a literal U+2581 is spelled in bytes, so that it does not come back as a space.
+    ``and_decode`` adds the field ``decoded``, without sending the ids to Python a second time.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout rate must lie between 0 and 1")
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        segmentation = _Segmentation(shared.value, texts.to_pylist(), keys.to_numpy(), dropout)
-        segmentation.merge_all()
-        return segmentation.token_ids()
+        fields = {"token_ids": shared.value.encode(texts, keys, dropout)}
+        if and_decode:
+            fields["decoded"] = shared.value.decode(fields["token_ids"])
+        return pa.record_batch(fields).to_struct_array()
 
-    ids = array_column(spark, compute, "array<int>", whole_text(text), F.coalesce(key, F.lit(0)))
-    return F.when(text.isNotNull(), ids)
+    result = f"struct<token_ids: array<int>{', decoded: string' if and_decode else ''}>"
+    return F.when(text.isNotNull(), array_column(spark, compute, result, whole_text(text), key))
 
 
 def decode(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -124,31 +145,29 @@ def decode(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary) -> Co
 
     Control pieces give nothing. Null or unknown ids, and bytes that are no UTF-8, give U+FFFD.
     """
-    shared = spark.sparkContext.broadcast(vocabulary.surfaces)
-
-    def compute(lists: pa.ListArray) -> pa.Array:
-        ids, unknown = lists.flatten().fill_null(_UNKNOWN).to_numpy(), len(shared.value) - 1
-        pieces = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
-        return pa.array([t.decode(errors="replace").removeprefix(" ") for t in joined], pa.string())
-
-    texts = array_column(spark, compute, "string", token_ids.cast("array<int>"))
+    shared, ids = spark.sparkContext.broadcast(vocabulary), token_ids.cast("array<int>")
+    texts = array_column(spark, lambda lists: shared.value.decode(lists), "string", ids)
     return F.when(token_ids.isNotNull(), texts)
 
 
 def tokenize(
-    docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    dropout: float = DROPOUT,
+    seed: int = 0,
+    decode_into: str | None = None,
 ) -> DataFrame:
-    """Set ``token_ids`` and ``n_tokens`` from ``text``, replacing columns of those names.
+    """Set ``token_ids`` and ``n_tokens`` from ``text``, and ``decode_into`` to what the ids spell.
 
     The dropout is keyed by ``seed`` and ``doc_id``: take a new seed for each epoch. Repeated rows
     get the same ids, and rows without an id share one key. A null text has null ids and 0 tokens.
+    Columns that already have one of the new names are replaced.
     """
     key = F.xxhash64(F.lit(seed).cast("long"), "doc_id")
-    ids = encode(docs.sparkSession, F.col("text"), key, vocabulary, dropout)
-    count = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count)
+    found = encode(docs.sparkSession, F.col("text"), key, vocabulary, dropout, bool(decode_into))
+    count = F.coalesce(F.array_size(found["token_ids"]), F.lit(0)).cast("long")
+    decoded = {decode_into: found["decoded"]} if decode_into else {}
+    return docs.withColumns({"token_ids": found["token_ids"], "n_tokens": count, **decoded})
 
 
 def detokenize(docs: DataFrame, vocabulary: Vocabulary, into: str = "text") -> DataFrame:

@@ -50,11 +50,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids under merge dropout, and whether they decode to its text."""
-    vocabulary = pieces.load_vocabulary()
-    tokens = pieces.tokenize(read_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
+    tokens = pieces.tokenize(docs, pieces.load_vocabulary(), decode_into="decoded")
     lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    decoded = pieces.detokenize(tokens, vocabulary, into="decoded")
-    return decoded.select("doc_id", "token_ids", "n_tokens", lossless)
+    return tokens.select("doc_id", "token_ids", "n_tokens", lossless)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hangarcast.llm import pieces, queries
 from hangarcast.llm.arrays import GOLDEN, mix
 from hangarcast.runtime import literal_table
+from tests.compare import physical_plan
 from tests.llm.texts import documents, prose
 
 ODD_TEXTS = [
@@ -67,7 +68,7 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, corpus, vocab
 @pytest.mark.parametrize("dropout", [0.1, 0.6, 1.0])
 def test_dropout_skips_the_merges_that_the_hash_names(spark, vocabulary, model, dropout):
     rows = [(-7 * number, text) for number, text in enumerate(ODD_TEXTS)]
-    ids = pieces.encode(spark, F.col("text"), F.col("doc_id"), vocabulary, dropout)
+    ids = pieces.encode(spark, F.col("text"), F.col("doc_id"), vocabulary, dropout)["token_ids"]
     for key, text, found in documents(spark, rows).select("doc_id", "text", ids).collect():
         assert found == naive_ids(model, text, key, dropout)
         assert model.decode(found) == text
@@ -103,7 +104,9 @@ def test_odd_ids_decode_to_replacement_characters(spark, vocabulary, model):
 
 
 def test_the_whole_corpus_is_lossless(spark, corpus_dir, corpus):
-    assert queries.sampled_token_ids(spark, corpus_dir).where("lossless").count() == corpus.count()
+    tokens = queries.sampled_token_ids(spark, corpus_dir)
+    assert physical_plan(tokens).count("in_slices(") == 1
+    assert tokens.where("lossless").count() == corpus.count()
 
 
 def test_no_rows(spark, vocabulary):
