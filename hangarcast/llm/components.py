@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     halves all paths, and tasks contract whatever links they hold. No node's links are ever
     gathered in one place, so one component may hold most of the graph.
     """
-    links = settle(map_batches(links.select("node", "parent"), _contract, LINKS))
+    links = settle(map_batches(links.select("node", "parent").distinct(), _contract, LINKS))
     while not _are_stars(links):
         shorter = settle(map_batches(_shortcut(links).distinct(), _contract, LINKS))
         release(links)
