@@ -45,8 +45,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     An empty text has no ids and a null text null ones.
     """
-    vocabulary = pieces.load_vocabulary()
-    return pieces.detokenize(pieces.tokenize(docs, vocabulary), vocabulary)
+    return pieces.tokenize(docs, pieces.load_vocabulary(), decode_into="text")
 
 
 STAGES = [
