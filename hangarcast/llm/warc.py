@@ -13,7 +13,8 @@ import logging
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -63,7 +64,11 @@ log = logging.getLogger(__name__)
 
 
 class DamagedRecord(ValueError):
-    """Bytes that fail one of a record's checks."""
+    """Bytes that fail one of a record's checks, and the ``intact`` records among them."""
+
+    def __init__(self, fault: str, intact: Sequence[dict] = ()):
+        super().__init__(fault)
+        self.intact = intact
 
 
 def write_archives(
@@ -114,6 +119,10 @@ def read_archives(
     passes. The bytes in between are logged and become a row of type ``gap`` with the first
     ``fault``, so the rows account for every byte. A revisit has no ``payload``, but the size and
     hex digest of the one it stands for. Empty files and folders give no rows.
+
+    A member of several records is searched from within in the same way, and its rows all carry the
+    member's ``offset`` and ``length``. If it is cut short or corrupt it is a gap, but still yields
+    the records that inflate and that a block digest vouches for.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     schema = ", ".join(f"{name} {kind}" for name, kind in ENTRY_COLUMNS.items())
@@ -195,28 +204,38 @@ def _read_archives(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
             yield {name: [row.get(name) for row in waiting] for name in ENTRY_COLUMNS}
 
 
-def _entries(stream: BinaryIO, size: int, limit: int) -> Iterator[dict]:
-    """The records and gaps of one archive, in order."""
-    offset, gap = 0, None
+def _entries(stream: BinaryIO, size: int, limit: int, inflated: bool = False) -> Iterator[dict]:
+    """The records and gaps of one archive, or of one member that is ``inflated``."""
+    offset, gap, rescued = 0, None, set()
     while offset < size:
         stream.seek(offset)
-        packed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        packed = not inflated and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(offset)
         try:
             records = _read_member(stream, limit) if packed else [_read_record(stream, size, limit)]
         except DamagedRecord as fault:
             gap = gap or {"record_type": GAP, "offset": offset, "fault": str(fault)}
+            rescued.update(record["record_id"] for record in fault.intact)
+            yield from _placed(fault.intact, offset, stream.tell())
             offset = _next_start(stream, offset + 1, size)
             continue
+        # The search meets rescued records again where their member stored them uncompressed.
+        if not packed and records[0]["record_id"] in rescued:
+            offset = stream.tell()
+            continue
         if gap:
             yield {**gap, "length": offset - gap["offset"]}
         end = stream.tell()
-        yield from ({**record, "offset": offset, "length": end - offset} for record in records)
-        offset, gap = end, None
+        yield from _placed(records, offset, end)
+        offset, gap, rescued = end, None, set()
     if gap:
         yield {**gap, "length": size - gap["offset"]}
 
 
+def _placed(entries: Sequence[dict], offset: int, end: int) -> Iterator[dict]:
+    return ({**entry, "offset": offset, "length": end - offset} for entry in entries)
+
+
 def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
     for chunk_start in range(offset, size, _CHUNK_BYTES):
         stream.seek(chunk_start)
@@ -226,22 +245,35 @@ def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
 
 
 def _read_member(stream: BinaryIO, limit: int) -> list[dict]:
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
+    fault = _inflate(stream, content := io.BytesIO(), limit)
+    entries = list(_entries(content, content.tell(), limit, inflated=True))
+    if fault:
+        # In a member of one record, the damage can only be that record's.
+        several = _VERSION_LINE.search(content.getvalue(), 1)
+        raise DamagedRecord(fault, [entry for entry in entries if several and entry.get("vouched")])
+    if all("fault" in entry for entry in entries):
+        raise DamagedRecord(entries[0]["fault"] if entries else "no version line")
+    return entries
+
+
+def _inflate(stream: BinaryIO, content: BinaryIO, limit: int) -> str | None:
+    """Inflate as much of one gzip member as possible, and name what stopped that, if anything."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
     while not inflater.eof:
         if not (chunk := stream.read(_CHUNK_BYTES)):
-            raise DamagedRecord("truncated gzip member")
+            return "truncated gzip member"
+        before = inflater.copy()
         try:
             content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise DamagedRecord("corrupt gzip member") from error
+        except zlib.error:
+            # A failed call returns nothing, so the bytes before the error are fed again one by one.
+            with suppress(zlib.error):
+                content.writelines(before.decompress(bytes([value])) for value in chunk)
+            return "corrupt gzip member"
         if content.tell() > limit:
-            raise DamagedRecord("oversized gzip member")
+            return "oversized gzip member"
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    size, records = content.tell(), []
-    content.seek(0)
-    while content.tell() < size or not records:
-        records.append(_read_record(content, size, limit))
-    return records
+    return None
 
 
 def _read_record(stream: BinaryIO, size: int, limit: int) -> dict:
@@ -253,7 +285,8 @@ def _read_record(stream: BinaryIO, size: int, limit: int) -> dict:
     block = stream.read(int(stated))
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise DamagedRecord("wrong content length")
-    if _sha1_in(fields, "warc-block-digest") not in (None, hashlib.sha1(block).hexdigest()):
+    block_digest = _sha1_in(fields, "warc-block-digest")
+    if block_digest not in (None, hashlib.sha1(block).hexdigest()):
         raise DamagedRecord("wrong block digest")
 
     is_http = fields.get("content-type", "").startswith("application/http")
@@ -272,6 +305,7 @@ def _read_record(stream: BinaryIO, size: int, limit: int) -> dict:
         "payload": payload,
         "payload_bytes": length,
         "payload_digest": digest,
+        "vouched": block_digest is not None,
     }
 
 

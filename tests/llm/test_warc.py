@@ -118,6 +118,33 @@ def test_each_failed_check_is_named_and_nested_records_stay_nested(spark, tmp_pa
     assert "".join(row.record_id[10] for row in entries if row.record_id) == "11111245"
 
 
+def test_an_archive_gzipped_as_a_whole_is_salvaged_from_within(spark, tmp_path):
+    # The archives are corrupted on purpose.
+    records = [record(number) for number in range(6)]
+    whole = gzip.compress(b"".join(records), compresslevel=0)
+    undigested = [data.replace(b"WARC-Block-Digest", b"X-Digest") for data in records]
+    archives = {
+        "cut_record": gzip.compress(b"".join([*records[:2], records[2][:-50], *records[3:]])),
+        "cut_file": whole[: whole.index(records[4]) + 300],
+        "wrong_byte": whole.replace(records[1][-30:], records[1][-30:].upper()),
+        "unverifiable": gzip.compress(b"".join(undigested))[:-30],
+    }
+    for name, content in archives.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    found = {name: [] for name in archives}
+    for row in warc.read_archives(spark, str(tmp_path)).collect():
+        name = Path(row.archive).name.removesuffix(".warc.gz")
+        found[name].append(row.fault or int(row.record_id[10]))
+        assert (row.offset, row.length) == (0, len(archives[name]))
+        assert row.fault or row.payload == prose(40, row.record_id[10]).encode()
+    assert found == {
+        "cut_record": [0, 1, "wrong content length", 3, 4, 5],
+        "cut_file": [0, 1, 2, 3, "truncated gzip member"],
+        "wrong_byte": [0, 2, 3, 4, 5, "corrupt gzip member"],
+        "unverifiable": ["truncated gzip member"],
+    }
+
+
 def test_no_rows(spark, tmp_path):
     assert warc.write_archives(table(spark, [], PAGES), str(tmp_path)).collect() == []
     assert warc.read_archives(spark, str(tmp_path)).collect() == []
