@@ -81,6 +81,38 @@ def test_edited_passages_are_found_and_a_common_one_is_linked_to_its_first_holde
     assert len({(1000 + n, n) for n in range(100)} & set(pairs)) >= 97
 
 
+def changed_at(passage, *places):
+    return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def test_an_edited_passage_is_found_though_earlier_documents_hold_its_phrases(spark):
+    rows = []
+    for n in range(100):
+        passage = words(70, n)
+        for at in range(0, 66, 4):
+            phrase = " ".join(passage[at : at + 8])
+            rows.append((100 * n + at, f"{prose(45, (n, at, 1))} {phrase} {prose(45, (n, at, 2))}"))
+        rows.append((10_000 + n, " ".join(passage)))
+        rows.append((20_000 + n, " ".join(changed_at(passage, 25 + n % 20))))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+    pairs = {(row.doc_id, row.source_id) for row in found}
+    assert len(pairs) >= 95 and pairs <= {(20_000 + n, 10_000 + n) for n in range(100)}
+
+
+def test_an_edited_passage_is_found_though_it_is_far_from_the_first_version(spark):
+    rows = []
+    for n in range(100):
+        first = words(80, n)
+        second = changed_at(first, 8, 24, 56, 72)
+        versions = (first, second, changed_at(second, 40))
+        rows += [(1000 * age + n, " ".join(version)) for age, version in enumerate(versions)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+    pairs = {(row.doc_id, row.source_id) for row in found}
+    assert len(pairs) >= 95 and pairs <= {(2000 + n, 1000 + n) for n in range(100)}
+
+
 def test_odd_rows_and_removal(spark):
     shared, long = prose(60, "shared"), prose(100_000, "long")
     untouched = [(None, shared), (1, None), (2, ""), (3, f"{shared} {shared}"), (4, long)]
