@@ -1,6 +1,7 @@
 """Repeated passages against a table of every subsequence."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -113,6 +114,54 @@ def test_an_edited_passage_is_found_though_it_is_far_from_the_first_version(spar
     assert len(pairs) >= 95 and pairs <= {(2000 + n, 1000 + n) for n in range(100)}
 
 
+def test_a_passage_that_spans_the_widest_break_of_its_candidate_is_found(spark):
+    rows = [(n, prose(64, n)) for n in range(20)]
+    rows += [(100 + n, " ".join(changed_at(words(64, n), 7, 37))) for n in range(20)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+    lengths = {(row.doc_id, row.source_id, row.n_words) for row in found}
+    # In one pair only three min-hashes agree, so it never becomes a candidate.
+    assert len(lengths) >= 19 and lengths <= {(100 + n, n, 56) for n in range(20)}
+
+
+def plain_passages(own, other, rule):
+    """The widest stretches that are similar to any part of the other that holds both ends."""
+    ends = [at for at, shingle in enumerate(own) if shingle in other]
+    parts = [set(other[low:high]) for low, high in combinations(range(len(other) + 1), 2)]
+    widest = [(-1, -1)]
+    for first in ends:
+        least = max(widest[-1][1] + 1, first + rule.min_shingles - 1)
+        for last in (at for at in reversed(ends) if at >= least):
+            one = set(own[first : last + 1])
+            holding = (two for two in parts if {own[first], own[last]} <= two)
+            if any(len(one & two) / len(one | two) >= rule.similarity for two in holding):
+                widest.append((first, last))
+                break
+    return widest[1:]
+
+
+def stretches(own, other, rule):
+    found = passages._similar_stretches(np.array(own, np.uint64), np.array(other, np.uint64), rule)
+    return [stretch[:2] for stretch in found]
+
+
+def test_a_candidate_with_several_edits_gives_all_its_widest_passages():
+    random, rule, other = Random(0), PassageRule(12, 3), list(range(32))
+    for _ in range(100):
+        own = list(other)
+        for at in sorted(random.sample(other, random.randint(2, 8)), reverse=True):
+            own[at : at + random.randint(0, 2)] = random.sample(range(50, 90), random.randint(0, 3))
+        assert stretches(own, other, rule) == plain_passages(own, other, rule)
+
+
+def test_moved_phrases_do_not_hide_a_passage():
+    rule, other = PassageRule(12, 3), list(range(40))
+    moved_in = [*range(6), 39, *range(6, 12)]
+    swapped = [*range(6, 12), *range(6), *range(50, 60), 39]
+    for own in moved_in, swapped:
+        assert stretches(own, other, rule) == plain_passages(own, other, rule) != []
+
+
 def test_odd_rows_and_removal(spark):
     shared, long = prose(60, "shared"), prose(100_000, "long")
     untouched = [(None, shared), (1, None), (2, ""), (3, f"{shared} {shared}"), (4, long)]
