@@ -3,7 +3,7 @@
 The CGK embedding walks over a sequence, writing out the current word at every step and moving on
 when a hash of that word and the step says so. Two walks that an edit has thrown out of step soon
 meet again, so a small edit distance becomes a small Hamming distance. A few sampled places of the
-output make an LSH key. Item-sized windows that share a key with an item are then verified exactly.
+output make an LSH key. Windows that share a key with either end of an item are verified exactly.
 
 The benchmark goes to the documents, in blocks of bounded size; the corpus is never shuffled.
 """
@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.llm.arrays import combine, gram_hashes, offsets_of, run_starts, spread
+from hangarcast.llm.arrays import combine, gram_hashes, mix, offsets_of, run_starts, spread
 from hangarcast.llm.characters import LETTERS_AND_DIGITS, Words
 from hangarcast.llm.tasks import array_column, settle, whole_text
 
-# An item is embedded in the largest of these windows that it fills. A longer item is cut into
-# pieces, since any close copy of it holds an equally close copy of one of them.
+# Both ends of an item are embedded, in the largest of these windows that it fills. A longer item is
+# cut into pieces, since any close copy of it holds an equally close copy of one of them.
 WINDOW_SIZES = (1, 2, 3, 5, 8, 11, 14, 18, 24, 32, 42, 54)
 MAX_PIECE_WORDS = 64
 PLACES_PER_KEY = 4
@@ -55,8 +55,8 @@ class MatchRule:
 
     Words are runs of letters and digits, in any case. A copy differs from its item by at most
     ``edit_rate`` insertions, deletions or substitutions per item word. Exact copies are always
-    found, and those with the most edits allowed at the rate ``recall``. Items of fewer than
-    ``min_words`` words are ignored, because clean text holds them by chance.
+    found, and those with the most edits allowed, scattered or bunched, at the rate ``recall``.
+    Items of fewer than ``min_words`` words are ignored, because clean text holds them by chance.
     """
 
     edit_rate: float = 0.2
@@ -113,7 +113,12 @@ class Embedding:
         random = np.random.default_rng(seed)
         coins = random.integers(0, 2**64, (2 * MAX_PIECE_WORDS, MAX_WALKS, 1), np.uint64)
         self.coins = coins[:, :walks] | 1
-        self.places = random.random((PLACES_PER_KEY, KEYS_PER_WALK, MAX_WALKS))[..., :walks]
+        # The places of a key lie in different parts of the output, so it seldom holds one word
+        # twice. The keys take turns to leave out a part, so edits bunched there spare some keys.
+        parts, part = PLACES_PER_KEY + 1, np.arange(PLACES_PER_KEY)[:, None, None]
+        left_out = np.arange(walks * KEYS_PER_WALK).reshape(walks, -1).T % parts
+        within = random.random((PLACES_PER_KEY, KEYS_PER_WALK, MAX_WALKS))[..., :walks]
+        self.places = (part + (part >= left_out) + within) / parts
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """A column of LSH keys for each row of hashed words."""
@@ -125,9 +130,7 @@ class Embedding:
         for step, current in enumerate(output):
             windows.take(at, out=current, mode="clip")
             at += (current * self.coins[step] >> 63).view(np.int64)
-        # One place from each quarter of the output, so that a key seldom holds one word twice.
-        strata = (self.places + np.arange(PLACES_PER_KEY)[:, None, None]) / PLACES_PER_KEY
-        sampled = output[(strata * 1.75 * size).astype(int), walks]
+        sampled = output[(self.places * 1.75 * size).astype(int), walks]
         table = np.arange(KEYS_PER_WALK * len(walks), dtype=np.uint64)[:, None]
         return combine(*sampled).reshape(len(table), -1) + table
 
@@ -136,24 +139,43 @@ class Embedding:
 def walks_needed(size: int, longest: int, rule: MatchRule) -> int:
     """How many walks reach the rule's recall, on trial pieces with the most edits allowed.
 
-    The trials try one window for each copy. A search tries the overlapping ones too, and does
-    better.
+    The recall must hold for the shortest and the longest piece, with the edits scattered, and
+    bunched at the head, the tail, both ends or anywhere. The trials try one window at each end of a
+    copy, or only the first for scattered edits. A search tries all windows, and does better.
     """
     random = np.random.default_rng([rule.seed, size])
-    pieces = random.integers(1, 2**64, (RECALL_TRIALS, 2 * longest), np.uint64)
-    copies = pieces.copy()
-    for copy in copies:
-        for at in sorted(random.choice(longest, rule.edits(longest), replace=False), reverse=True):
-            removed, added = ((1, 0), (0, 1), (1, 1))[random.integers(3)]
-            new = random.integers(1, 2**64, added, np.uint64)
-            copy[at:] = np.concatenate([new, copy[at + removed :], copy[-1:]])[: len(copy) - at]
+    needed = 1
+    for length in sorted({size, longest}):
+        edits, places = rule.edits(length), np.tile(np.arange(length), (RECALL_TRIALS, 1))
+        trials = [_trial_ends(random.permuted(places, axis=1) < edits, size, random)[:, :, :1]]
+        for shift in 0, edits, edits // 2, random.integers(length, size=(RECALL_TRIALS, 1)):
+            trials.append(_trial_ends((places + shift) % length < edits, size, random))
+        needed = max(needed, *(_walks_for(pieces, copies, rule) for pieces, copies in trials))
+    return needed
+
+
+def _trial_ends(edited: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """The first and last window of random pieces, and of copies edited at the marked places."""
+    pieces, new, around = random.integers(1, 2**64, (3, *edited.shape), np.uint64)
+    # A word is deleted (0), replaced (1) or has a new one put before it (2).
+    kinds = random.integers(3, size=edited.shape)
+    written = np.dstack([edited & (kinds > 0), ~edited | (kinds == 2)])
+    ends = []
+    for piece, words, kept, other in zip(pieces, np.dstack([new, pieces]), written, around):
+        text = np.concatenate([other[:size], words[kept], other[-size:]])
+        ends.append([[piece[:size], piece[-size:]], [text[size:][:size], text[:-size][-size:]]])
+    return np.array(ends).swapaxes(0, 1)
+
+
+def _walks_for(pieces: np.ndarray, copies: np.ndarray, rule: MatchRule) -> int:
     walks = 16
+    first_hits = np.full(len(pieces), MAX_WALKS)
     while walks <= MAX_WALKS:
-        embedding, first_hits = Embedding(walks, rule.seed), []
-        for some in np.array_split(np.arange(RECALL_TRIALS), walks // 16):
-            one, other = (embedding.keys(words[some, :size]) for words in (pieces, copies))
-            hits = (one == other).reshape(KEYS_PER_WALK, walks, -1).any(0)
-            first_hits += np.where(hits.any(0), hits.argmax(0), walks).tolist()
+        embedding, missed = Embedding(walks, rule.seed), np.flatnonzero(first_hits == MAX_WALKS)
+        for some in np.array_split(missed, min(walks // 16, len(missed))):
+            one, other = (embedding.keys(np.vstack(ends[some])) for ends in (pieces, copies))
+            hits = (one == other).reshape(KEYS_PER_WALK, walks, len(some), -1).any((0, 3))
+            first_hits[some] = np.where(hits.any(0), hits.argmax(0), MAX_WALKS)
         needed = int(np.quantile(first_hits, rule.recall, method="higher")) + 1
         if needed <= walks:
             return needed
@@ -171,28 +193,42 @@ class _WindowTable:
         # An edit spoils at most three trigrams, so every copy keeps this many within this reach.
         self.trigrams_kept = int((lengths - 2 - 3 * rule.edits(lengths)).min())
         self.reach = int((lengths + rule.edits(lengths)).max())
+        # The last window of a shortened copy begins up to so many words before the copy does.
+        self.lead = max(size - int((lengths - rule.edits(lengths)).min()), 0)
+        items, longer = pieces["item"].to_numpy(np.int32), lengths > size
+        starts = np.concatenate([starts, (starts + lengths - size)[longer]])
         windows = (words[some[:, None] + np.arange(size)] for some in _chunks(starts))
         keys = np.hstack([self.embedding.keys(some) for some in windows])
         order = np.argsort(keys, axis=None)
         keys = keys.ravel()[order]
         firsts = np.flatnonzero(run_starts(keys))
         self.keys, self.offsets = pd.Index(keys[firsts]), np.append(firsts, len(keys))
-        self.items = pieces["item"].to_numpy(np.int32)[order % len(starts)]
+        self.items = np.concatenate([items, items[longer]])[order % len(starts)]
 
     def candidates(self, words: Words, known_before: np.ndarray) -> Iterator[np.ndarray]:
         """The windows that share a key with an item, each as ``item << 32 | start``.
 
         ``known_before`` counts the benchmark's trigrams up to each word. A window with too few of
-        them provably begins no copy, and is spared the embedding.
+        them around it provably neither begins nor ends a copy, and is spared the embedding.
         """
-        needed = known_before[: len(words)] + self.trigrams_kept
-        possible = np.flatnonzero(known_before[self.reach :][: len(words)] >= needed)
-        text_ends = words.first_word[1:]
-        possible = possible[known_before[text_ends[words.text_of[possible]]] >= needed[possible]]
-        for starts in _chunks(possible):
-            places = starts[:, None] + np.arange(self.size)
-            in_text = places < text_ends[words.text_of[starts], None]
-            keys = self.embedding.keys(words.hashes.take(places, mode="clip") * in_text)
+        known = np.diff(known_before[words.first_word])
+        texts = np.flatnonzero((known >= self.trigrams_kept) & (np.diff(words.first_word) > 0))
+        lows, highs = words.first_word[texts], words.first_word[texts + 1]
+        text, begins = spread(lows - self.lead, highs - lows + self.lead)
+        lows, highs = lows[text], highs[text]
+
+        def may_hold_copy(since: np.ndarray) -> np.ndarray:
+            since, until = since.clip(lows, highs), (since + self.reach).clip(lows, highs)
+            return known_before[until] - known_before[since] >= self.trigrams_kept
+
+        possible = may_hold_copy(begins) | may_hold_copy(begins + self.size - self.reach)
+        for some in _chunks(np.flatnonzero(possible)):
+            places = begins[some, None] + np.arange(self.size)
+            windows = words.hashes.take(places, mode="clip") * (places < highs[some, None])
+            # A walk never leaves a zero, so what lies before a text reads as arbitrary words.
+            early = lows[some, None] - places
+            windows[early > 0] = mix(early[early > 0].astype(np.uint64))
+            starts, keys = np.maximum(begins[some], lows[some]), self.embedding.keys(windows)
             found = self.keys.get_indexer(keys.ravel())
             hits = np.flatnonzero(found >= 0)
             first, last = self.offsets[found[hits]], self.offsets[found[hits] + 1]
@@ -241,7 +277,7 @@ class BenchmarkIndex:
         """The item, text and range of words of everything that is worth verifying."""
         known = self.trigrams.get_indexer(gram_hashes(words.hashes, 3)) >= 0
         known &= words.text_of[2:] == words.text_of[:-2]
-        known_before = offsets_of(np.pad(known, (0, 2 * MAX_PIECE_WORDS)))
+        known_before = offsets_of(np.pad(known, (0, 2)))
         found = [c for table in self.tables for c in table.candidates(words, known_before)]
         item, start = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *found])), 2**32)
         text, length = words.text_of[start], self.offsets[item + 1] - self.offsets[item]

@@ -3,6 +3,7 @@
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,23 @@ def test_edited_copies_reach_the_recall_and_none_is_false(spark):
     assert found <= expected and len(found) >= contamination.MatchRule().recall * len(expected)
 
 
+@pytest.mark.parametrize("length", [10, 31, 32, 41, 53, 64])
+@pytest.mark.parametrize("share_at_head", [1, 0.5, 0])
+def test_copies_with_their_edits_at_the_ends_reach_the_recall(length, share_at_head):
+    random, rule, edits = Random(length), contamination.MatchRule(), length // 5
+    head = int(edits * share_at_head)
+    tail = length - (edits - head)
+    items, texts = [words(length, ("item", length, n)) for n in range(200)], []
+    for n, item in enumerate(items):
+        copy = edited(random, item[:head], head) + item[head:tail]
+        copy += edited(random, item[tail:], edits - head)
+        texts.append(" ".join(words(n % 3 * 10, (n, 1)) + copy + words(n % 5, (n, 2))))
+    index = contamination.BenchmarkIndex(list(range(200)), list(map(" ".join, items)), rule)
+    found = index.search(pa.array(texts)).to_pylist()
+    assert all(match["item_id"] == n for n, matches in enumerate(found) for match in matches)
+    assert sum(map(len, found)) >= rule.recall * len(items)
+
+
 def test_the_corpus_gives_its_copies(spark, corpus_dir, corpus):
     def plain(rows):
         return [(key, " %s " % " ".join(re.findall(r"\w+", text.lower()))) for key, text in rows]
