@@ -2,25 +2,28 @@
 
 A word that some language knows scores its log frequency in each language. Any other word scores
 the mean over its known n-grams of the greatest length that has one. Spark counts words and
-n-grams over all labelled text; the model is the frequent part of those counts.
+n-grams over all labelled text; the frequent ones go to every executor, and the rarer words are
+joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarcast.llm.arrays import softmax, spread
+from hangarcast.llm.arrays import offsets_of, spread
 from hangarcast.llm.characters import LETTERS, Words
 from hangarcast.llm.tasks import array_column, settle, slices, whole_text
 from hangarcast.operators.hot_keys import splittable_join
+from hangarcast.runtime import release
 
 UNDETERMINED = "und"
 MAX_ORDER = 5
@@ -31,33 +34,43 @@ WORD = 0
 # A feature that a language lacks counts as this many times rarer than the rarest one kept.
 UNSEEN_FACTOR = 10
 MAX_MODEL_CELLS = 50_000_000
+# Gains are whole multiples of this, so that their sum does not depend on the order of the rows.
+GAIN_UNIT = 2.0**-24
+# Texts meet the rare words in so many passes, each of which frees its shuffle's disk for the next.
+JOIN_PASSES = 4
 
 _LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies, with a row for each hashed word or n-gram and a column for each language."""
+    """Log frequencies, with a row for each hashed word or n-gram and a column for each language.
+
+    ``rare_words`` has every other hashed ``word`` that was seen, and the ``gains`` of its own log
+    frequencies over those of its n-grams.
+    """
 
     languages: list[str]
     features: pd.Index
     log_shares: np.ndarray
     max_order: int
+    rare_words: DataFrame | None = None
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and the confidence in it."""
+    def tally(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's totals by the frequent features, and the words that are not among them."""
         strings = texts.to_pylist()
-        names, confidence = np.full(len(strings), UNDETERMINED, object), np.zeros(len(strings))
-        if self.languages:
-            words = Words(strings, LETTERS)
-            totals = _sum_by(words.text_of, self._word_scores(words), len(strings))
-            # Words are far from independent, so their evidence counts by its square root.
-            chances = softmax(totals / np.sqrt(np.diff(words.first_word).clip(1))[:, None])
-            lettered = np.array([bool(_LETTER.search(text)) for text in strings], bool)
-            names[lettered] = np.array(self.languages, object)[totals.argmax(1)[lettered]]
-            confidence[lettered] = chances.max(1)[lettered]
-        columns = [pa.array(names, pa.string()), pa.array(confidence)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        words = Words(strings, LETTERS)
+        totals = _sum_by(words.text_of, self._word_scores(words), len(strings)).astype(float)
+        unknown = self.features.get_indexer(words.hashes + WORD) < 0
+        columns = {
+            "lettered": pa.array([bool(_LETTER.search(text)) for text in strings], pa.bool_()),
+            "n_words": pa.array(np.diff(words.first_word), pa.int64()),
+            "totals": _lists(np.arange(len(strings) + 1) * len(self.languages), totals.ravel()),
+            "unknown": _lists(
+                offsets_of(unknown)[words.first_word], words.hashes[unknown].view(np.int64)
+            ),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def _word_scores(self, words: Words) -> np.ndarray:
         word_of, distinct = pd.factorize(words.hashes)
@@ -110,15 +123,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from all rows of ``text`` and ``lang``. Without any, the model knows no language.
 
-    A word or n-gram that makes up less than ``min_share`` of its kind in its language is left to
-    the next shorter n-grams. So however large the corpus, a language has at most ``1 / min_share``
-    features of each order.
+    However large the corpus, a language sends at most ``1 / min_share`` features of each order to
+    the executors. A word that makes up less than ``min_share`` of every language stays in a table.
+    An n-gram that is as rare in its language is left to the next shorter ones.
     """
     counts, kind = count_features(labelled, max_order), ["lang", "order"]
     totals = counts.groupBy(*kind).agg(F.sum("count").alias("total"))
     shares = splittable_join(counts, totals, kind).withColumn("share", F.expr("count / total"))
-    kept = settle(shares.where(F.col("share") >= min_share).select(*kind, "gram", "share"))
-    if math.prod(kept.agg(F.count("*"), F.countDistinct("lang")).first()) > MAX_MODEL_CELLS:
+    is_word, is_frequent = F.col("order") == WORD, F.col("share") >= min_share
+    frequent = F.max(is_frequent).over(Window.partitionBy("order", "gram")).alias("frequent")
+    seen = settle(shares.where(is_word | is_frequent).select(*kind, "gram", "share", frequent))
+    kept = seen.where("frequent")
+    shape = kept.agg(F.countDistinct("order", "gram"), F.countDistinct("lang")).first()
+    if math.prod(shape) > MAX_MODEL_CELLS:
         raise ValueError("The model is too large to send to every executor; raise min_share")
 
     table = kept.toArrow()
@@ -128,26 +145,31 @@ def fit_languages(
     row, features = pd.factorize(hashes + table["order"].to_numpy().astype(np.uint64))
     frequencies = np.zeros((len(features), len(languages)), np.float32)
     np.add.at(frequencies, (row, column), table["share"].to_numpy())
-    log_shares = np.log(frequencies.clip(min_share / UNSEEN_FACTOR))
-    return LanguageModel(list(languages), pd.Index(features), log_shares, max_order)
+    rarest = seen.agg(F.least(F.min("share"), F.lit(min_share))).first()[0]
+    floors = np.full((len(features), 1), min_share / UNSEEN_FACTOR, np.float32)
+    floors[row[table["order"].to_numpy() == WORD]] = rarest / UNSEEN_FACTOR
+    log_shares = np.log(frequencies.clip(floors))
+    model = LanguageModel(list(languages), pd.Index(features), log_shares, max_order)
+    if model.languages and rarest < min_share:
+        rare_words = _gains(seen.where("NOT frequent"), model, rarest / UNSEEN_FACTOR)
+        model = replace(model, rare_words=settle(rare_words))
+    release(seen)
+    return model
 
 
-def language_of(spark: SparkSession, text: Column | str, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and a ``score`` from 0 to 1, from the whole text.
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for every row, from its whole ``text``.
 
     A null text, one without a letter, and any text under a model without languages give ``und``
     and 0. Of languages that tie, the first by name wins; so a text in an unknown script gets
     that one, with a score of one over the number of languages.
     """
-    shared = spark.sparkContext.broadcast(model)
-    result = "struct<lang_pred: string, score: double>"
-    return array_column(spark, lambda texts: shared.value.identify(texts), result, whole_text(text))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated or not, from its ``text``."""
-    found = language_of(docs.sparkSession, "text", model).alias("found")
-    return docs.select("doc_id", found).select("doc_id", "found.*")
+    if not model.languages:
+        nothing = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return docs.select("doc_id").withColumns(nothing)
+    rows = docs.select("doc_id", _digest())
+    found = splittable_join(rows, _identified(docs, model), ["digest"], "left")
+    return found.select("doc_id", "lang_pred", "score")
 
 
 def keep_identified(
@@ -159,7 +181,63 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(whole_text("text").rlike(_LETTER.pattern))
-    return docs.where(language_of(docs.sparkSession, "text", model)["score"] > min_score)
+    identified = _identified(docs, model)
+    unclear = settle(identified.where(F.col("score") <= min_score).select("digest"))
+    release(identified)
+    rows = docs.select(_digest(), F.struct("*").alias("row"))
+    return rows.join(unclear, "digest", "left_anti").select("row.*")
+
+
+def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """A table of ``digest``, ``lang_pred`` and ``score`` with one row for each distinct text."""
+    tallies = docs.select(_digest(), _tally(docs.sparkSession, "text", model))
+    texts = scored = settle(tallies.select("digest", "tally.*").dropDuplicates(["digest"]))
+    parts = []
+    if model.rare_words is not None:
+        words = texts.select("digest", F.explode("unknown").alias("word"))
+        sums = F.array(*(F.sum(F.col("gains")[at]) for at in range(len(model.languages))))
+        for number in range(JOIN_PASSES):
+            some = words.where(F.crc32("digest") % JOIN_PASSES == number)
+            known = splittable_join(some, model.rare_words, ["word"])
+            parts.append(settle(known.groupBy("digest").agg(sums.alias("gains"))))
+        totals = F.zip_with("totals", "gains", lambda total, gain: total + gain * GAIN_UNIT)
+        scored = texts.join(reduce(DataFrame.union, parts), "digest", "left")
+        scored = scored.withColumn("totals", F.coalesce(totals, "totals"))
+    # Words are far from independent, so their evidence counts by its square root.
+    best, weight = F.array_max("totals"), F.sqrt(F.greatest("n_words", F.lit(1)))
+    odds = F.aggregate("totals", F.lit(0.0), lambda odds, t: odds + F.exp((t - best) / weight))
+    name = F.element_at(F.lit(model.languages), F.array_position("totals", best).cast("int"))
+    name = F.when(F.col("lettered"), name).otherwise(UNDETERMINED).alias("lang_pred")
+    score = F.when(F.col("lettered"), 1 / odds).otherwise(0.0).alias("score")
+    identified = settle(scored.select("digest", name, score))
+    release(texts, *parts)
+    return identified
+
+
+def _gains(shares: DataFrame, model: LanguageModel, floor: float) -> DataFrame:
+    """What each word scores in each language beyond what the model's n-grams give it."""
+    words = shares.select("lang", "share", _tally(shares.sparkSession, "gram", model))
+    word = F.when(F.col("tally.n_words") == 1, F.get("tally.unknown", 0)).alias("word")
+    gains = []
+    for at, name in enumerate(model.languages):
+        share = F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("share"))), F.lit(floor))
+        gains.append(((F.log(share) - F.min(F.col("tally.totals")[at])) / GAIN_UNIT).cast("long"))
+    return words.groupBy(word).agg(F.array(*gains).alias("gains"))
+
+
+def _tally(spark: SparkSession, text: str, model: LanguageModel) -> Column:
+    shared = spark.sparkContext.broadcast(replace(model, rare_words=None))
+    result = "struct<lettered: boolean, n_words: long, totals: array<double>, unknown: array<long>>"
+    tally = array_column(spark, lambda texts: shared.value.tally(texts), result, whole_text(text))
+    return tally.alias("tally")
+
+
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2(whole_text("text"), 256), 1, 32)).alias("digest")
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
 def _hash_grams(grams: pa.Array) -> np.ndarray:

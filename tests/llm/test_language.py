@@ -80,6 +80,19 @@ def test_the_model_is_bounded_by_the_smallest_share(corpus):
     assert 0 < len(model.features) <= len(model.languages) * 3 * 100
 
 
+def test_a_rare_word_counts_for_the_language_that_it_was_seen_in(spark):
+    # Made-up languages: each has one rare word that is spelled like the other's common one.
+    rows = [("abab " * 199 + "cdcdcd", "aa"), ("cdcd " * 199 + "ababab", "cc")]
+    labelled = table(spark, rows, "text string, lang string")
+    model = language.fit_languages(labelled, min_share=0.01)
+    docs = documents(spark, enumerate(["cdcdcd", "cdcdcd", "ababab " * 4, "abababab"]))
+    found = sorted(language.identify_languages(docs, model).collect())
+    assert [row.lang_pred for row in found] == ["aa", "aa", "cc", "aa"]
+    assert [row.score for row in found[:3]] == pytest.approx([10 / 11, 10 / 11, 100 / 101])
+    kept = language.keep_identified(docs, model, min_score=0.95)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, corpus, tmp_path):
     truth = dict(corpus.select("doc_id", "lang").collect())
     held_out = [doc_id for doc_id in truth if crc32(str(doc_id).encode()) % 5 == 0]
