@@ -1,21 +1,35 @@
-"""A folder of raw per-flight sensor files."""
+"""A folder of raw per-flight sensor files.
+
+The functions that run in tasks are nested ones and travel by value, so executors need not have
+the library.
+"""
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hangarcast.functions.file_names import SUFFIX
-from hangarcast.runtime import hadoop_path
+from hangarcast.runtime import hadoop_path, literal_table, materialize
 from hangarcast.sources.tables import STREAM_OPTIONS
 
+# A task reads up to about this many files or bytes. Listings are handed on in pieces of as many.
+TASK_FILES, TASK_BYTES = 10_000, 128 * 2**20
+
+_ENTRY = "path string, is_folder boolean, size long, millis long"
+_HIDDEN = r"^(\.|_[^=]*\z)"
+
 
 @dataclass(frozen=True)
 class SensorFolder:
@@ -24,8 +38,10 @@ class SensorFolder:
     ``path`` may be a pattern. ``arrived_at`` is the modification time. Filters on it or on the
     name keep files from being opened at all. Subfolders such as ``_temporary`` are not entered.
 
-    Spark's scan passes over empty files and those whose name starts with ``_`` or ``.``, so tasks
-    fetch these through PyArrow. Turn ``fetch_skipped`` off on a file system that only Hadoop knows.
+    Spark's scan holds an entry for every file in one process, and passes over empty files and
+    those whose name starts with ``_`` or ``.``. So tasks list the folder into a table and read the
+    files through PyArrow. On a file system that only Hadoop knows, turn ``fetch_skipped`` off to
+    use Spark's scan alone.
     """
 
     path: str
@@ -33,9 +49,13 @@ class SensorFolder:
     fetch_skipped: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files now in the folder."""
-        scanned = self._scan(spark.read)
-        return scanned.unionByName(self.skipped(spark)) if self.fetch_skipped else scanned
+        """The files now in the folder. It is an error if nothing lies at ``path``."""
+        if not self.fetch_skipped:
+            return self._scan(spark.read)
+        root, matches = _matches(spark, self.path)
+        if matches.isEmpty():
+            raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {self.path}")
+        return _with_content(root, self._files_below(root, matches))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files that Spark scans, as they land. ``streaming.sensors.ingest_folder`` has all."""
@@ -43,46 +63,18 @@ class SensorFolder:
 
     def skipped(self, spark: SparkSession) -> DataFrame:
         """The files now in the folder that Spark's scan passes over."""
-        # The functions below travel to the executors by value, so these need not have the library.
-        (root, patterns), recursive = _root_and_patterns(spark, self.path), self.recursive
-
-        def is_hidden(entry: FileInfo) -> bool:
-            return bool(re.match(r"\.|_[^=]*\Z", entry.base_name))
-
-        def list_skipped(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, top = FileSystem.from_uri(root)
-
-            def inside(entry: FileInfo) -> list[FileInfo]:
-                is_folder = entry.type == FileType.Directory
-                return file_system.get_file_info(FileSelector(entry.path)) if is_folder else []
-
-            entries = [file_system.get_file_info(top)]
-            for pattern in patterns:
-                entries = [e for d in entries for e in inside(d) if pattern.fullmatch(e.base_name)]
-            for entry in entries:
-                entries += [
-                    e
-                    for e in inside(entry)
-                    if e.is_file or (not is_hidden(e) and (recursive or "=" in e.base_name))
-                ]
-            files = [e for e in entries if e.is_file and e.base_name.endswith(SUFFIX)]
-            rows = [{"path": e.path, "ns": e.mtime_ns} for e in files if is_hidden(e) or not e.size]
-            yield from pa.Table.from_pylist(rows).to_batches()
-
-        @F.arrow_udf("binary")
-        def content_of(paths: pa.Array) -> pa.Array:
-            (file_system, _), contents = FileSystem.from_uri(root), []
-            for path in paths.to_pylist():
-                with file_system.open_input_file(path) as file:
-                    contents.append(file.read())
-            return pa.array(contents, pa.binary())
-
-        listed = spark.range(1, numPartitions=1).mapInArrow(list_skipped, "path string, ns long")
-        return listed.repartition(spark.sparkContext.defaultParallelism, "path").select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.timestamp_millis(F.expr("ns div 1000000")).cast("timestamp_ntz").alias("arrived_at"),
-            content_of("path").cast("string").alias("content"),
-        )
+        root, matches = _matches(spark, self.path)
+        is_skipped = _name().rlike(_HIDDEN) | (F.col("size") == 0)
+        return _with_content(root, self._files_below(root, matches).where(is_skipped))
+
+    def _files_below(self, root: str, entries: DataFrame) -> DataFrame:
+        """The sensor files among some entries and within them, found a level at a time."""
+        is_entered = ~_name().rlike(_HIDDEN) & (F.lit(self.recursive) | _name().contains("="))
+        folders = entries.where("is_folder")
+        while not folders.isEmpty():
+            level = _entries_of(root, folders)
+            entries, folders = entries.union(level), level.where(F.col("is_folder") & is_entered)
+        return entries.where(~F.col("is_folder") & _name().endswith(SUFFIX))
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.text(
@@ -100,6 +92,75 @@ class SensorFolder:
         )
 
 
+def _name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _matches(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
+    """A URI on a location's file system, and the files and folders that the location names."""
+    root, patterns = _root_and_patterns(spark, location)
+    file_system, path = FileSystem.from_uri(root)
+    top = file_system.get_file_info(path)
+    entry = top.path, top.type == FileType.Directory, top.size or 0, (top.mtime_ns or 0) // 10**6
+    entries = literal_table(spark, [entry], _ENTRY).where(F.lit(top.type != FileType.NotFound))
+    for pattern in patterns:
+        entries = _entries_of(root, entries.where("is_folder"), pattern)
+    return root, entries
+
+
+def _entries_of(root: str, folders: DataFrame, pattern: re.Pattern | None = None) -> DataFrame:
+    """Store what lies directly in some folders. Tasks list the folders side by side."""
+
+    def inside(file_system: FileSystem, folder: str) -> Iterator[tuple]:
+        if not isinstance(file_system, LocalFileSystem):
+            for info in file_system.get_file_info(FileSelector(folder, allow_not_found=True)):
+                yield info.path, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 10**6
+            return
+        # Unlike PyArrow, this does not hold all entries of a folder at once.
+        with suppress(FileNotFoundError), os.scandir(folder) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    stat = entry.stat()
+                    if entry.is_dir() or entry.is_file():
+                        yield entry.path, entry.is_dir(), stat.st_size, stat.st_mtime_ns // 10**6
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(root)
+        entries = (
+            entry
+            for batch in batches
+            for folder in batch["path"].to_pylist()
+            for entry in inside(file_system, folder)
+            if pattern is None or pattern.fullmatch(entry[0].rpartition("/")[2])
+        )
+        while piece := list(islice(entries, TASK_FILES)):
+            yield pa.record_batch(dict(zip(("path", "is_folder", "size", "millis"), zip(*piece))))
+
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    return materialize(folders.select("path").repartition(tasks).mapInArrow(list_folders, _ENTRY))
+
+
+def _with_content(root: str, files: DataFrame) -> DataFrame:
+    """Deal listed files out evenly, whichever folders they lie in, and read them."""
+    spark, connection = files.sparkSession, []
+
+    # Row by row, since an Arrow batch is sized by the paths and not by what the files hold.
+    @F.udf("binary", useArrow=False)
+    def content_of(path: str) -> bytes:
+        if not connection:
+            connection.append(FileSystem.from_uri(root)[0])
+        with connection[0].open_input_file(path) as file:
+            return file.read()
+
+    load = F.count("*") / TASK_FILES + F.coalesce(F.sum("size"), F.lit(0)) / TASK_BYTES
+    tasks = max(files.agg(F.ceil(load)).first()[0], spark.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "path").select(
+        _name().alias("file_name"),
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("arrived_at"),
+        content_of("path").cast("string").alias("content"),
+    )
+
+
 def _root_and_patterns(spark: SparkSession, location: str) -> tuple[str, list[re.Pattern]]:
     """The URI of a location up to its first wildcard, and a pattern for each level from there."""
     file_system, path = hadoop_path(spark, location)

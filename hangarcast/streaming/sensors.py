@@ -17,7 +17,7 @@ from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import feed
 from hangarcast.operators.daily_means import is_usable_reading
 from hangarcast.operators.sensor_files import tally_files
-from hangarcast.runtime import cached
+from hangarcast.runtime import cached, scratch_scope
 from hangarcast.sources import SensorFolder, kept
 from hangarcast.streaming.runner import RunningStream, start
 
@@ -45,7 +45,7 @@ def ingest_folder(
     table = kept.totals(spark, location)
 
     def apply(landed: DataFrame, load: str) -> None:
-        with cached(folder.skipped(spark)) as skipped:
+        with scratch_scope(), cached(folder.skipped(spark)) as skipped:
             with cached(tally_files(unmerged_files(table, skipped).unionByName(landed))) as tally:
                 add_tally(table, tally, load)
 

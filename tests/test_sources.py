@@ -5,6 +5,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hangarcast.defaults import FEATURES
@@ -74,6 +75,27 @@ def test_a_folder_loses_no_file(spark, tmp_path, path, recursive, folders):
     assert_same_rows(files, expected + [("empty.csv", "")] * len(folders))
 
 
+def test_tasks_list_a_folder_and_share_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hangarcast.sources.sensor_folder.TASK_FILES", 10)
+    for folder, count in ((tmp_path, 300), (tmp_path / "2016/09/07", 20)):
+        folder.mkdir(parents=True, exist_ok=True)
+        for number in range(count):
+            (folder / f"{count}-{number}.csv").write_text(f"\ufeff{number} é\r\n")
+    files = SensorFolder(str(tmp_path), recursive=True).read(spark)
+    # These are the files of which the session holds an entry each.
+    assert not [path for path in files.inputFiles() if path.endswith(".csv")]
+    shares = files.groupBy(F.spark_partition_id()).agg(F.count("content")).collect()
+    assert sum(share for _, share in shares) == 320 and max(share for _, share in shares) < 40
+    assert_same_rows(files, SensorFolder(str(tmp_path), True, fetch_skipped=False).read(spark))
+
+
+def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
+    assert SensorFolder(str(tmp_path)).read(spark).collect() == []
+    for missing in ("missing", "*.csv"):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            SensorFolder(f"{tmp_path}/{missing}").read(spark)
+
+
 def test_files_outside_the_period_are_never_opened(spark, tmp_path):
     old, recent = (tmp_path / f"{day}-AAA-BBB-0001-ZZ-ODD.csv" for day in ("060916", "070916"))
     for file in (old, recent):
