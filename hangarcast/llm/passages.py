@@ -3,17 +3,18 @@
 For each of several hash functions, a Cartesian tree over a document's shingle hashes groups its
 subsequences by their min-hash: all that contain a node and stay within its subtree share that
 node's hash. Each such *compact window* is one row, so a document of n words has about 2n / 50 rows
-for each hash function and not n² subsequences. Then:
-
-1. A window is linked to the first window in the corpus with its signature, never to all others,
-   so a passage in a million documents costs a million links.
-2. An interval join across the hash functions finds the subsequences that enough of them link to
-   the same place, and those whose whole signature occurs elsewhere. Where the links lead to
-   different places, the first holders may share no more than a phrase with the passage. *Bands* of
-   several min-hashes are then linked to their own first holders, which share more.
-3. These candidates are cut out of the texts and verified by their exact Jaccard similarity.
-4. What a candidate's source does not explain is matched word for word with the other leftovers.
-   So no exact repeat is lost to a first holder that only shared its signature.
+for each hash function and not n² subsequences. An interval join across the hash functions finds
+the *regions* in which enough windows have a signature that occurs elsewhere. What follows leaves
+nothing to chance:
+
+1. Each shingle of a region learns its *club*, the set of regions that hold it.
+2. Word-for-word copies are linked to their first holder, which stands for them from then on. So a
+   passage in a million documents costs a million links.
+3. A passage and its source have a rarest shingle in common, and both consist mostly of shingles
+   that are at least as frequent. So at each level of frequency, the *segments* that are dense in
+   such shingles meet all others with which they share a club of that level. A stock phrase is too
+   short to be a segment, and brings no documents together.
+4. Segments that meet are verified by their exact Jaccard similarity.
 
 In the tables here, a window stands for the subsequences of the least length that begin from byte
 ``start`` up to but excluding ``stop``; the last of them ends at ``end``.
@@ -21,33 +22,46 @@ In the tables here, a window stands for the subsequences of the least length tha
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarcast.llm.arrays import gram_hashes, mix, offsets_of, run_starts
+from hangarcast.llm.arrays import combine, gram_hashes, mix, offsets_of, run_starts, spread
 from hangarcast.llm.characters import NON_SPACE, Words
-from hangarcast.llm.tasks import Columns, map_groups, map_slices, settle, whole_text
+from hangarcast.llm.tasks import SLICE_BYTES, Columns, map_groups, map_slices, settle, whole_text
 from hangarcast.operators.hot_keys import splittable_join
 from hangarcast.runtime import release
 
 # The low bits of a signature number its hash function.
 MAX_HASHES = 64
+# Many versions of one text are dealt into blocks of about this size, which tasks compare in twos.
+BLOCK_BYTES = 250_000
 PAIR = ["doc_id", "source_id"]
 SPANS = ["start", "end", "source_start", "source_end"]
 
 _WINDOW = ["signature", "doc_id", "start", "stop", "end"]
-_LINK = [*_WINDOW, "source_id", "source_start", "source_end"]
-_CHECKED = [*_LINK, "n_words", "similarity", "salt"]
-# Where windows and pairs share a table, the windows have no source yet.
-_IS_WINDOW = "source_end = 0"
-_TYPES = {"signature": "long", "doc_id": "long", "source_id": "long", "similarity": "double"}
+_OCCURRENCE = ["signature", "region", "at", "before", "after"]
+_MARK = ["holders", "club", "joins", "forks"]
+_PASSAGE = [*PAIR, *SPANS, "n_words", "similarity"]
+_TYPES = {
+    **dict.fromkeys(["signature", *PAIR, "region", "before", "after"], "long"),
+    "similarity": "double",
+    "windows": "array<struct<signature: long, start: int, stop: int, end: int, size: int>>",
+    "segments": (
+        "array<struct<start: int, end: int, passage: string, content: long, home: long, "
+        "clubs: array<long>>>"
+    ),
+}
+# Pairs with up to this many runs of shared shingles are verified many at a time.
+_FEW_RUNS = 256
 # An odd number and so a reversible scrambler of 32-bit positions.
 _SCRAMBLER = 0x9E3779B1
 
@@ -57,11 +71,10 @@ class PassageRule:
     """What counts as a repeated passage, and how hard near repeats are looked for.
 
     Words lie between white space and compare in any case. A passage has at least ``min_words``,
-    and its set of shingles has at least the Jaccard ``similarity`` with its source's. It becomes a
-    candidate if ``votes`` of the ``hashes`` min-hashes agree. For the shortest and least similar
-    passage the defaults make that 99% likely, and for an exact repeat it is certain. If earlier
-    documents hold single shingles of it, one of the ``bands`` that the hashes are dealt into must
-    agree as well, which is 98% likely.
+    and its set of shingles has at least the Jaccard ``similarity`` with its source's. The two are
+    compared if ``votes`` of the ``hashes`` min-hashes agree, whatever other documents hold. For
+    the shortest and least similar passage the defaults make that 99% likely, and for an exact
+    repeat it is certain.
     """
 
     min_words: int = 50
@@ -69,11 +82,10 @@ class PassageRule:
     similarity: float = 0.8
     hashes: int = 8
     votes: int = 4
-    bands: int = 4
 
     def __post_init__(self) -> None:
         sizes_fit = 1 <= self.shingle_words < self.min_words and 0 < self.similarity <= 1
-        if not (sizes_fit and 1 <= self.votes <= self.hashes <= MAX_HASHES and self.bands >= 1):
+        if not (sizes_fit and 1 <= self.votes <= self.hashes <= MAX_HASHES):
             raise ValueError(f"{self} is out of range")
 
     @property
@@ -86,19 +98,23 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     """The passages of ``text`` that a document with a smaller ``doc_id`` holds too.
 
     A row has ``doc_id`` and ``source_id``, the passage's ``start`` and ``end`` and its source's in
-    UTF-8 bytes, ``n_words`` and ``similarity``. Passages may overlap, but one is left out if
-    the widest passage around it has the same or an earlier source.
+    UTF-8 bytes, ``n_words`` and ``similarity``. A passage has a row for every earlier version that
+    is similar but not the same, so n different versions can give n² / 2 rows. A word-for-word copy
+    is linked to its first holder, whose links hold for it too. Passages may overlap, but one is
+    left out if it lies within another that has the same source document.
     Repeats within one document do not count. Null ids and null, empty or short texts have no
     passages. An id counts once, with the first of its texts by value. Other columns are ignored.
     """
-    texts = _one_text_per_id(docs)
-    candidates = _candidates(texts, rule)
-    cut = _cut_out(_cut_out(candidates, texts, "doc_id", ""), texts, "source_id", "source_")
-    checked = _unless_alone(map_slices(cut, "passage", partial(_verify, rule), _schema(_CHECKED)))
-    release(candidates)
-    exact = _chain(_with_first_holder(checked.where(_IS_WINDOW).select(*_WINDOW)), rule)
-    found = checked.where(f"NOT {_IS_WINDOW}").select(*exact.columns).union(exact)
-    return _unless_enclosed(_unless_enclosed(found, ["doc_id"]), PAIR)
+    all_regions = _regions(_one_text_per_id(docs), rule)
+    copied_regions, regions = _set_copies_aside(all_regions, ["passage"], rule)
+    release(all_regions)
+    parts = _shared_parts(regions, rule)
+    windows, segments = (parts.select("doc_id", F.inline(name)) for name in ("windows", "segments"))
+    copied_segments, segments = _set_copies_aside(segments, ["content", "home"], rule)
+    verify = partial(_verify_in_slices, rule)
+    near = map_groups(_tiles(segments), ["tile"], ["doc_id"], verify, _schema(_PASSAGE))
+    exact = _exact_repeats(windows, rule).union(copied_regions).union(copied_segments)
+    return _unless_enclosed(near.union(exact))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,19 +172,17 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
     return texts.withColumn("text", whole_text("text"))
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches of a document and of a source that are worth comparing."""
+def _regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches of the documents that are worth comparing, with their text as ``passage``."""
     windows = map_slices(texts, "text", partial(_windows, rule), _schema([*_WINDOW, "salt"]))
     shared, join = _unless_alone(windows), partial(_join_intervals, rule)
-    links = _with_first_holder(shared)
-    joined = settle(map_groups(links, ["doc_id"], ["start"], join, _schema(_LINK)))
+    numbered = shared.withColumn("signature", F.pmod("signature", F.lit(MAX_HASHES)))
+    spans = map_groups(numbered, ["doc_id"], ["start"], join, _schema(["doc_id", "start", "end"]))
+    start, end = F.col("start"), F.col("end")
+    passage = F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
+    regions = settle(spans.join(texts, "doc_id").withColumn("passage", passage).drop("text"))
     release(shared)
-    whole = _with_first_holder(joined.where(_IS_WINDOW).select(*_WINDOW))
-    later = whole.where("doc_id != source_id OR start != source_start").select(*PAIR, *SPANS)
-    proposed = joined.where(f"NOT {_IS_WINDOW}").select(*later.columns).union(later)
-    candidates = settle(map_groups(proposed, PAIR, SPANS, _merge, _schema(later.columns)))
-    release(joined)
-    return candidates
+    return regions
 
 
 def _unless_alone(windows: DataFrame) -> DataFrame:
@@ -178,57 +192,128 @@ def _unless_alone(windows: DataFrame) -> DataFrame:
     return settle(shared.drop("holders", "salt"))
 
 
-def _unless_enclosed(passages: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The passages that reach further than those before them in a group, or further back."""
-    by_place = Window.partitionBy(*group).orderBy("start", F.desc("end"), "source_id", *SPANS[2:])
-    reach = F.struct("end", F.bitwise_not("source_id").alias("age"))
-    widest = F.max(reach).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = F.coalesce((reach.end > widest.end) | (reach.age > widest.age), F.lit(True))
+def _unless_enclosed(passages: DataFrame) -> DataFrame:
+    """The passages that reach further than those before them with the same source document."""
+    by_place = Window.partitionBy(*PAIR).orderBy(
+        "start", F.desc("end"), F.desc("similarity"), "source_start", F.desc("source_end")
+    )
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.coalesce(F.col("end") > reached, F.lit(True))
     return passages.withColumn("is_new", is_new).where("is_new").drop("is_new")
 
 
-def _with_first_holder(windows: DataFrame) -> DataFrame:
-    """The windows whose signature several documents have, each beside the first such window."""
+def _with_first_holder(copies: DataFrame, how: str = "inner") -> DataFrame:
+    """Put the first row of a text that several documents have beside each row of that text.
+
+    The ``signature`` must hash the whole text. A first holder cannot stand for mere near repeats.
+    """
     place = F.struct("doc_id", "start", "stop", "end")
     first_holders = (
-        windows.groupBy("signature")
+        copies.groupBy("signature")
         .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
         .select("signature", "first.*")
         .toDF("signature", "source_id", "source_start", "source_stop", "source_end")
     )
-    return splittable_join(windows, first_holders, ["signature"])
+    return splittable_join(copies, first_holders, ["signature"], how)
+
+
+def _set_copies_aside(
+    spans: DataFrame, content: Sequence[str], rule: PassageRule
+) -> tuple[DataFrame, DataFrame]:
+    """The spans whose content an earlier document has, as passages, and the other spans."""
+    signed = spans.withColumns({"signature": F.xxhash64(*content), "stop": F.col("end")})
+    n_words = F.regexp_count("passage", F.lit(f"{NON_SPACE}+"))
+    linked = settle(
+        _with_first_holder(signed, "left")
+        .withColumn("n_words", F.when(F.expr("source_id < doc_id"), n_words))
+        .withColumn("passage", F.when(F.isnull("n_words"), F.col("passage")))
+    )
+    copies = linked.where(F.col("n_words") >= rule.min_words).withColumn("similarity", F.lit(1.0))
+    return copies.select(*_PASSAGE), linked.where(F.isnull("n_words")).select(*spans.columns)
 
 
-def _cut_out(candidates: DataFrame, texts: DataFrame, id_column: str, side: str) -> DataFrame:
-    start, end = F.col(f"{side}start"), F.col(f"{side}end")
-    passage = F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
-    joined = candidates.join(texts.withColumnRenamed("doc_id", id_column), id_column)
-    return joined.withColumn(f"{side}passage", passage).drop("text")
+def _shared_parts(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each region, the ``windows`` that others may hold word for word, and its ``segments``.
+
+    A shingle ``joins`` unless all its holders have the same word before it, and ``forks`` unless
+    they have the same word after it.
+    """
+
+    def varies(side: str) -> Column:
+        return (F.min(side) != F.max(side)) | (F.min(side) == 0)
+
+    regions = regions.withColumn("region", F.xxhash64("doc_id", "start"))
+    held = map_slices(regions, "passage", partial(_occurrences, rule), _schema(_OCCURRENCE))
+    facts = F.count("*"), F.bit_xor("region"), varies("before"), varies("after")
+    shingles = held.groupBy("signature").agg(*(f.alias(name) for f, name in zip(facts, _MARK)))
+    shared = settle(shingles.where("holders > 1"))
+    marks = (
+        held.join(shared, "signature")
+        .repartition("region")
+        .groupBy("region")
+        .agg(F.collect_list(F.struct("at", *_MARK)).alias("marks"))
+    )
+    marked, schema = regions.join(marks, "region"), _schema(["doc_id", "windows", "segments"])
+    parts = settle(map_slices(marked, "passage", partial(_parts, rule), schema))
+    release(shared)
+    return parts
+
 
+def _exact_repeats(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Join equal windows into passages: first along the source, then around a loop in it."""
+    links = _with_first_holder(windows).where("doc_id != source_id")
+    chained = _chain(_chain(links, "source_stop"), "source_start")
+    n_words = (F.col("size") + rule.min_words - 1).cast("int")
+    return chained.withColumns({"n_words": n_words, "similarity": F.lit(1.0)}).select(*_PASSAGE)
 
-def _chain(links: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join equal subsequences that follow one another, in document and source, into passages."""
+
+def _chain(links: DataFrame, resumes_at: str) -> DataFrame:
+    """Unite each window with the one before it, if its source starts at that one's given place."""
     in_order = Window.partitionBy(*PAIR).orderBy("start")
     follows = (F.lag("stop").over(in_order) == F.col("start")) & (
-        F.lag("source_stop").over(in_order) == F.col("source_start")
+        F.lag(resumes_at).over(in_order) == F.col("source_start")
     )
     return (
-        links.where("doc_id != source_id")
-        .repartition(*PAIR)
-        .distinct()
-        .withColumn("opens", F.when(follows, 0).otherwise(1))
+        links.withColumn("opens", F.when(follows, 0).otherwise(1))
         .withColumn("passage", F.sum("opens").over(in_order))
         .groupBy(*PAIR, "passage")
         .agg(
             *((F.min if name.endswith("start") else F.max)(name).alias(name) for name in SPANS),
-            (F.count("*") + rule.min_words - 1).cast("int").alias("n_words"),
-            F.lit(1.0).alias("similarity"),
+            F.max("stop").alias("stop"),
+            F.sum("size").alias("size"),
         )
         .drop("passage")
     )
 
 
+def _tiles(segments: DataFrame) -> DataFrame:
+    """Repeat the segments so that any two with a club in common lie together in one ``tile``.
+
+    A tile is a pair of blocks, a segment's own ``block`` and an ``other``. Blocks are made of
+    segments with the same largest club, their ``home``, so one trip serves many comparisons.
+    """
+    segments = segments.withColumn("segment", F.xxhash64("doc_id", "start", "home"))
+    blocks = F.ceil(F.sum(F.col("end") - F.col("start")) / BLOCK_BYTES).alias("blocks")
+    members = splittable_join(segments, segments.groupBy("home").agg(blocks), ["home"]).select(
+        "segment",
+        F.xxhash64("home", F.pmod("segment", "blocks")).alias("block"),
+        F.explode("clubs").alias("club"),
+    )
+    clubs = members.groupBy("club").agg(
+        F.collect_set("block").alias("others"), F.count("*").alias("size")
+    )
+    trips = (
+        splittable_join(members, clubs.where("size > 1"), ["club"])
+        .repartition("segment")
+        .select("segment", "block", F.explode("others").alias("other"))
+        .distinct()
+    )
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+    columns = "block", "other", "doc_id", "start", "passage", "clubs"
+    return trips.join(segments, "segment").select(tile, *columns)
+
+
 def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"].to_pylist(), NON_SPACE)
     shingles = gram_hashes(words.hashes, rule.shingle_words)
@@ -260,92 +345,230 @@ def _salt(rows: dict[str, np.ndarray]) -> np.ndarray:
     return (rows["doc_id"] + rows["start"]).astype(np.int32) | 1
 
 
-def _join_intervals(rule: PassageRule, links: dict[str, np.ndarray]) -> Columns:
-    """Candidates where enough links agree, and the windows of whole signatures and of bands.
+def _join_intervals(rule: PassageRule, windows: dict[str, np.ndarray]) -> Columns:
+    """Unite into regions the windows that overlap with those of enough other hash functions.
 
-    A link is a rectangle of starts in a document and in its source. One hash function's windows
-    do not overlap, so wherever a window starts, only the latest of each function can cover it.
+    One hash function's windows do not overlap, so wherever a window starts, only the latest of
+    each function can cover it.
     """
-    doc_ids, starts, rows = links["doc_id"], links["start"], np.arange(len(links["start"]))
+    doc_ids, starts, rows = windows["doc_id"], windows["start"], np.arange(len(windows["start"]))
     probes = rows[np.roll(run_starts(doc_ids, starts), -1)]
-    of_function = links["signature"] % MAX_HASHES == np.arange(rule.hashes)[:, None]
+    of_function = windows["signature"] % MAX_HASHES == np.arange(rule.hashes)[:, None]
     latest = np.maximum.accumulate(np.where(of_function, rows, -1), axis=1)[:, probes]
     covers = (latest >= 0) & (doc_ids[latest] == doc_ids[probes])
-    covers &= links["stop"][latest] > starts[probes]
-
-    source, low, high = (links[f"source_{name}"][latest] for name in ("id", "start", "stop"))
-    meets = covers & (source == source[:, None]) & (low <= low[:, None]) & (low[:, None] < high)
-    votes, linked = meets.sum(1), covers.sum(0)
-    voted = np.unique(latest[covers & (votes >= rule.votes) & (source != doc_ids[probes])])
-    voted = voted[np.lexsort([links[name][voted] for name in reversed(PAIR + SPANS)])]
-    candidates = _merge({name: links[name][voted] for name in PAIR + SPANS})
-
-    disputed = (linked >= rule.votes) & (votes.max(0) < linked)
-    bands = (slice(first, None, rule.bands) for first in range(min(rule.bands, rule.hashes)))
-    banded = (_overlaps(links, latest[band][:, disputed & covers[band].all(0)]) for band in bands)
-    return _stacked(_LINK, candidates, _overlaps(links, latest[:, covers.all(0)]), *banded)
-
-
-def _overlaps(links: dict[str, np.ndarray], members: np.ndarray) -> Columns:
-    """The window that each column of links has in common, signed by all of them together."""
-    members = members[:, run_starts(*members)]
-    signatures, starts = links["signature"][members].sum(0), links["start"][members].max(0)
-    rest = {name: links[name][members].min(0) for name in ("doc_id", "stop", "end")}
-    return {"signature": signatures, "start": starts, **rest}
-
-
-def _merge(spans: dict[str, np.ndarray]) -> Columns:
-    """Unite the candidates, sorted by pair and place, that overlap in document and source."""
-    pair = np.cumsum(run_starts(*(spans[name] for name in PAIR)))
-    rows = np.arange(len(pair))
-    extends = run_starts(np.maximum.accumulate(pair << 32 | spans["end"]))
-    widest = np.maximum.accumulate(rows * extends)
-    low, high = spans["source_start"], spans["source_end"]
-    adds = extends | (low < low[widest]) | (high > high[widest])
-    start, end, low, high = (spans[name][adds] for name in SPANS)
-    opens = run_starts(pair[adds])
-    opens[1:] |= (start[1:] > end[:-1]) | (low[1:] > high[:-1]) | (high[1:] < low[:-1])
-    cuts = np.flatnonzero(opens)
-    return {
-        name: (np.maximum if name.endswith("end") else np.minimum).reduceat(values[adds], cuts)
-        for name, values in spans.items()
-    }
-
-
-def _verify(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    """The passages within the candidates, and a window for each subsequence that is left over."""
-    words = Words(batch["passage"].to_pylist() + batch["source_passage"].to_pylist(), NON_SPACE)
-    ids = np.concatenate([batch[name] for name in PAIR])
-    origin = np.concatenate([batch["start"], batch["source_start"]])[words.text_of]
-    starts, ends = (places + origin for places in words.byte_spans())
-    shingles = gram_hashes(words.hashes, rule.shingle_words)
-    subsequences = gram_hashes(words.hashes, rule.min_words).view(np.int64)
-
-    passages, leftovers = [], [np.empty(0, int)]
-    for pair in zip(range(len(batch)), range(len(batch), len(ids))):
-        own, other = (np.arange(*words.first_word[text : text + 2]) for text in pair)
-        own_firsts, other_firsts = own[: 1 - rule.min_words], other[: 1 - rule.min_words]
-        if ids[pair[0]] == ids[pair[1]]:
-            leftovers.append(own_firsts)
-            continue
-        covered, tail = np.zeros(len(own_firsts), bool), rule.shingle_words - 1
-        compared = shingles[own[: len(own) - tail]], shingles[other[: len(other) - tail]]
-        for first, last, low, high, similarity in _similar_stretches(*compared, rule):
-            covered[first : last - rule.min_shingles + 2] = True
-            place = starts[own[first]], ends[own[last + tail]]
-            source_place = starts[other[low]], ends[other[high + tail]]
-            length = last - first + rule.shingle_words
-            passages.append((*ids[list(pair)], *place, *source_place, length, similarity))
-        in_source = _find(subsequences[own_firsts], subsequences[other_firsts])[0] >= 0
-        leftovers.append(own_firsts[~(covered & in_source)])
-        if (in_source & ~covered).any():
-            leftovers.append(other_firsts)
-
-    left = np.concatenate(leftovers)
-    places = starts[left], starts[left + 1], ends[left + rule.min_words - 1]
-    windows = _salted(subsequences[left], ids[words.text_of[left]], *places)
-    found = dict(zip([*PAIR, *SPANS, "n_words", "similarity"], map(np.array, zip(*passages))))
-    return _stacked(_CHECKED, found and found | {"salt": _salt(found)}, windows)
+    covers &= windows["stop"][latest] > starts[probes]
+
+    voted = np.unique(latest[covers & (covers.sum(0) >= rule.votes)])
+    doc_ids, starts = doc_ids[voted], starts[voted]
+    opens = run_starts(doc_ids)
+    base = np.cumsum(opens) << 32
+    reached = np.maximum.accumulate(base + windows["end"][voted]) - base
+    opens[1:] |= starts[1:] > reached[:-1]
+    return {"doc_id": doc_ids[opens], "start": starts[opens], "end": reached[np.roll(opens, -1)]}
+
+
+class _Shingles:
+    """The shingles of several texts, end to end. Each text's begin at its entry in ``offsets``.
+
+    ``word`` is a shingle's first word, and ``kind`` is the same for equal shingles of one text.
+    """
+
+    def __init__(self, texts: Sequence[str], rule: PassageRule):
+        self.words, self.tail = Words(texts, NON_SPACE), rule.shingle_words - 1
+        self.sizes = np.diff(self.words.first_word) - self.tail
+        self.offsets = offsets_of(self.sizes)
+        self.text_of, self.word = spread(self.words.first_word[:-1], self.sizes)
+        self.hashes = gram_hashes(self.words.hashes, rule.shingle_words)[self.word]
+        self.kind = pd.factorize(combine(self.hashes, self.text_of))[0]
+        self.is_new = run_starts(np.maximum.accumulate(self.kind))
+        self.is_last = _is_new(self.kind[::-1])[::-1]
+        self.repeats = ~(self.is_new & self.is_last)
+        self.repeats_before = offsets_of(self.repeats)
+
+    def byte_spans(self, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each shingle starts and ends, given the byte at which each text starts."""
+        (starts, ends), origin = self.words.byte_spans(), origins[self.text_of]
+        return starts[self.word] + origin, ends[self.word + self.tail] + origin
+
+    def text(self, first: int, last: int) -> str:
+        """The text from one shingle to another."""
+        words = self.words
+        start, end = words.starts[self.word[first]], words.ends[self.word[last] + self.tail]
+        return words.codes[start:end].tobytes().decode("utf-32-le")
+
+    def content(self, first: int, last: int, width: int) -> int:
+        """A hash that copies of the text from one shingle to another have in common.
+
+        A phrase said over and over is the same however long it goes on, once there is room for
+        ``width`` shingles from each of its words: further turns add no new set of shingles.
+        """
+        hashes = self.hashes[first : last + 1]
+        turn = len(pd.unique(hashes))
+        if np.array_equal(hashes[turn:], hashes[:-turn]):
+            hashes = hashes[: turn + max(turn, width)]
+        return combine(hashes, np.arange(len(hashes))).view(np.int64).sum()
+
+
+def _occurrences(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
+    """Each region's distinct shingles and the words around them: 0 at an end, or if it repeats."""
+    shingles = _Shingles(batch["passage"].to_pylist(), rule)
+    words, opens = np.pad(shingles.words.hashes, 1).view(np.int64), run_starts(shingles.text_of)
+    columns = (
+        shingles.hashes.view(np.int64),
+        batch["region"].to_numpy()[shingles.text_of],
+        np.arange(len(opens)) - shingles.offsets[shingles.text_of],
+        words[shingles.word] * ~(shingles.repeats | opens),
+        words[shingles.word + rule.shingle_words + 1] * ~(shingles.repeats | np.roll(opens, -1)),
+    )
+    return {name: values[shingles.is_new] for name, values in zip(_OCCURRENCE, columns)}
+
+
+def _parts(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
+    shingles, marks = _Shingles(batch["passage"].to_pylist(), rule), batch["marks"].flatten()
+    origins = np.repeat(shingles.offsets[:-1], batch["marks"].value_lengths().to_numpy())
+    mark_of = np.full(len(shingles.kind), -1)
+    mark_of[shingles.kind[origins + marks.field("at").to_numpy()]] = np.arange(len(marks))
+    holders, clubs, joins, forks = (
+        np.pad(np.array(marks.field(name)), (0, 1))[mark_of[shingles.kind]] for name in _MARK
+    )
+    starts, ends = shingles.byte_spans(batch["start"].to_numpy())
+
+    first, last = _uniform_windows(shingles, holders > 0, joins | np.roll(forks, 1), rule)
+    signatures = combine(*(shingles.hashes[first + at] for at in range(rule.min_shingles)))
+    places = starts[first], starts[last + 1], ends[last + rule.min_shingles - 1]
+    fields = signatures.view(np.int64), *places, last - first + 1
+    windows = pa.ListArray.from_arrays(
+        np.searchsorted(first, shingles.offsets).astype(np.int32),
+        pa.StructArray.from_arrays(fields, ["signature", "start", "stop", "end", "size"]),
+    )
+
+    # From one level to the next, shingles have four times as many holders.
+    levels, segments = np.frexp(holders)[1] // 2, [[] for _ in range(len(batch))]
+    for level in np.flatnonzero(np.bincount(levels[levels > 0])):
+        for low, high in _dense_stretches(shingles, levels >= level, rule):
+            if len(rarest := low + np.flatnonzero(levels[low : high + 1] == level)):
+                keys = clubs[rarest[holders[rarest].argmax()]], pd.unique(clubs[rarest])
+                text = shingles.text(low, high), shingles.content(low, high, rule.min_shingles)
+                segments[shingles.text_of[low]].append((starts[low], ends[high], *text, *keys))
+    return {"doc_id": batch["doc_id"], "windows": windows, "segments": segments}
+
+
+def _uniform_windows(
+    shingles: _Shingles, shared: np.ndarray, branches: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of each window whose subsequences have the same holders.
+
+    Holders come and go only where the text branches, so all of them get the same windows.
+    """
+    before, width = offsets_of(shared), rule.min_shingles
+    starts = np.flatnonzero(before[width:] - before[:-width] == width)
+    starts = starts[shingles.text_of[starts] == shingles.text_of[starts + width - 1]]
+    opens = branches[starts] | branches[starts + width - 1]
+    return starts[opens], starts[np.roll(opens, -1)]
+
+
+def _dense_stretches(
+    shingles: _Shingles, shared: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[int, int]]:
+    """Unite all stretches that have enough of the shared shingles to be a passage or a source.
+
+    A stretch has at most the shared shingles that were met by its end and not used up before its
+    start, and at least the unshared ones that are first met in it.
+    """
+    here, rounding = np.flatnonzero(shared), 1e-4
+    met, used_up = np.cumsum(shingles.is_new[here]), offsets_of(shingles.is_last[here])[:-1]
+    # The end of a text costs more than any stretch can gain.
+    cost = np.cumsum(shingles.is_new & ~shared)[here] * rule.similarity
+    cost, gain = cost + shingles.text_of[here] * (len(shared) + 1), 1 - rule.similarity
+    best_ahead = np.maximum.accumulate((met * gain - cost)[::-1])
+    furthest = here[::-1][np.searchsorted(best_ahead, used_up * gain - cost - rounding)]
+    wide = furthest - here + 1 >= rule.similarity * rule.min_shingles - rounding
+    firsts, reached = here[wide], np.maximum.accumulate(furthest[wide])
+    opens = firsts > np.append(-1, reached)[:-1]
+    return zip(firsts[opens].tolist(), reached[np.roll(opens, -1)].tolist())
+
+
+def _verify_in_slices(rule: PassageRule, rows: dict[str, np.ndarray]) -> Columns:
+    tiles = np.flatnonzero(run_starts(rows["tile"]))
+    before = offsets_of([len(passage) for passage in rows["passage"]])
+    cuts = pairwise([*tiles[run_starts(before[tiles] // SLICE_BYTES)], len(rows["tile"])])
+    found = [_verify(rule, {name: rows[name][low:high] for name in rows}) for low, high in cuts]
+    return dict(zip(_PASSAGE, map(np.concatenate, zip(*found))))
+
+
+def _verify(rule: PassageRule, rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The columns of the passages in some tiles, but for those that a source has word for word."""
+    shingles = _Shingles(rows["passage"], rule)
+    offsets, codes = shingles.offsets, pd.factorize(shingles.hashes)[0]
+    place_in_source, found = np.full(len(codes), -1), [np.empty((0, 5))]
+    for source, later in _partners(rows):
+        other = np.arange(*offsets[source : source + 2])
+        here = spread(offsets[later], shingles.sizes[later])[1]
+        place_in_source[codes[other]] = other
+        there = place_in_source[codes[here]]
+        place_in_source[codes[other]] = -1
+        stretches, tangled = _stretches_in_line(shingles, here[there >= 0], there[there >= 0], rule)
+        found.append(stretches)
+        for row in tangled:
+            one, two = shingles.hashes[offsets[row] : offsets[row + 1]], shingles.hashes[other]
+            for *place, similarity in _similar_stretches(one, two, rule):
+                if similarity < 1 or one[place[0] : place[1] + 1].tobytes() not in two.tobytes():
+                    found.append([*(place + offsets[[row, row, source, source]]), similarity])
+
+    table = np.vstack(found).T
+    first, last, low, high = table[:4].astype(np.int64)
+    doc_ids, (starts, ends) = rows["doc_id"][shingles.text_of], shingles.byte_spans(rows["start"])
+    places = starts[first], ends[last], starts[low], ends[high]
+    return doc_ids[first], doc_ids[low], *places, last - first + rule.shingle_words, table[4].copy()
+
+
+def _partners(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row, with those of later documents in its tile's other block that share a club."""
+    doc_ids, tiles = rows["doc_id"], np.flatnonzero(run_starts(rows["tile"])).tolist()
+    for low, high in pairwise([*tiles, len(doc_ids)]):
+        # By block and club, a bit for each row.
+        members = defaultdict(lambda: defaultdict(int))
+        for row in reversed(range(low, high)):
+            own, other = members[rows["block"][row]], members[rows["other"][row]]
+            bit, met = 1 << (row - low), 0
+            for club in rows["clubs"][row].tolist():
+                met |= other[club]
+                own[club] |= bit
+            if met:
+                bits = np.frombuffer(met.to_bytes((high - low + 7) // 8, "little"), np.uint8)
+                later = low + np.flatnonzero(np.unpackbits(bits, bitorder="little"))
+                yield row, later[doc_ids[later] > doc_ids[row]]
+
+
+def _stretches_in_line(
+    shingles: _Shingles, here: np.ndarray, there: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inexact ``_similar_stretches`` of many texts, given where one source has their shingles.
+
+    Where no shingle repeats and the shared ones keep their order, the similarity follows from
+    lengths alone. The other texts, and those with many runs, are returned undone.
+    """
+    opens = run_starts(shingles.text_of[here], here - np.arange(len(here)), there - here)
+    before = np.append(np.flatnonzero(opens), len(here))
+    firsts, lows = here[before[:-1]], there[before[:-1]]
+    lasts, highs = here[before[1:] - 1], there[before[1:] - 1]
+    texts, runs = shingles.text_of[firsts], np.arange(len(firsts))
+    ahead = np.searchsorted(texts, texts, "right") - runs
+    final, repeats = runs + ahead - 1, shingles.repeats_before
+    out_of_line = (ahead > 1) & (np.roll(lows, -1) < highs)
+    for starts, ends in (firsts, lasts), (lows, highs):
+        out_of_line |= repeats[ends[final] + 1] > repeats[starts]
+    tangled = np.unique(texts[out_of_line | (ahead > _FEW_RUNS)])
+
+    run, end = spread(runs, ahead * ~np.isin(texts, tangled))
+    common, length = before[end + 1] - before[run], lasts[end] - firsts[run] + 1
+    similarity = common / (length + highs[end] - lows[run] + 1 - common)
+    similar = np.flatnonzero((length >= rule.min_shingles) & (similarity >= rule.similarity))
+    longest = similar[np.roll(run_starts(run[similar]), -1)]
+    widest = longest[run_starts(np.maximum.accumulate(end[longest])) & (similarity[longest] < 1)]
+    run, end = run[widest], end[widest]
+    columns = firsts[run], lasts[end], lows[run], highs[end], similarity[widest]
+    return np.column_stack(columns), tangled
 
 
 def _similar_stretches(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
@@ -434,11 +657,5 @@ def _find(wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(high > low, np.append(order, -1)[low], -1), high - low == 1
 
 
-def _stacked(names: Sequence[str], *tables: Columns) -> Columns:
-    """Tables one below the other, with zeros in the columns that a table lacks."""
-    padded = [(table, np.zeros(len(table.get("doc_id", ())), int)) for table in tables]
-    return {name: np.concatenate([t.get(name, zeros) for t, zeros in padded]) for name in names}
-
-
 def _schema(names: Sequence[str]) -> str:
     return ", ".join(f"{name} {_TYPES.get(name, 'int')}" for name in names)

@@ -1,6 +1,7 @@
 """Repeated passages against a table of every subsequence."""
 
 import re
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
@@ -162,6 +163,66 @@ def test_moved_phrases_do_not_hide_a_passage():
         assert stretches(own, other, rule) == plain_passages(own, other, rule) != []
 
 
+def test_an_edited_passage_is_found_though_earlier_documents_hold_its_halves(spark):
+    rows = []
+    for n in range(20):
+        passage = words(70, n)
+        for at in range(0, 36, 5):
+            half = " ".join(passage[at : at + 35])
+            rows.append((100 * n + at, f"{half} {prose(16, (n, at))}"))
+        rows.append((10_000 + n, " ".join(passage)))
+        rows.append((20_000 + n, " ".join(changed_at(passage, 25 + n))))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+    lengths = sorted((row.doc_id, row.source_id, row.n_words) for row in found)
+    assert lengths == [(20_000 + n, 10_000 + n, 70) for n in range(20)]
+
+
+@pytest.mark.parametrize("block_bytes", [3_000, 250_000])
+def test_no_link_between_different_versions_is_lost(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes, raising=False)
+    random, versions = Random(0), [words(150, "original")]
+    for n in range(60):
+        version = list(random.choice(versions[:12]))
+        for at in random.sample(range(130), 2):
+            repeated, new = version[at - 7 : at + 1], [f"new{n}"]
+            version[at : at + 1] = random.choice([new, new * 2, new + repeated])
+        versions.append(version[40:] + version[:40] if n % 10 == 9 else version)
+    rows = [(n, " ".join(version)) for n, version in enumerate(versions)]
+    rows += [(100 + n, rows[5][1]) for n in range(10)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+
+    numbers = {}
+    shingles = [
+        [numbers.setdefault(run, len(numbers)) for run in zip(*(version[at:] for at in range(5)))]
+        for version in versions
+    ]
+    reported, expected = defaultdict(list), []
+    for doc_id, source_id, start, end, *_ in found:
+        reported[doc_id, source_id].append(dict(rows)[doc_id].encode()[start:end].decode())
+    for earlier, later in combinations(range(len(versions)), 2):
+        own, other = np.array(shingles[later]), np.array(shingles[earlier])
+        for first, last, low, high, _ in passages._similar_stretches(own, other, PassageRule()):
+            # A passage begins and ends with shingles that its source has.
+            held = first + np.flatnonzero(np.isin(own[first : last + 1], other[low : high + 1]))
+            if (text := " ".join(versions[later][held[0] : held[-1] + 5])) not in rows[earlier][1]:
+                expected.append((later, earlier, text))
+    assert len(expected) > 1500
+    for later, earlier, text in expected:
+        assert any(text in passage for passage in reported[later, earlier]), (later, earlier)
+    copies = {(row.doc_id, row.source_id, row.n_words) for row in found if row.doc_id >= 100}
+    assert copies == {(100 + n, 5, len(versions[5])) for n in range(10)}
+
+
+def test_a_phrase_said_over_and_over_is_one_copy_at_any_length(spark):
+    rows = [(n, "tick tock " * (30 + n)) for n in range(20)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert_whole_and_true(rows, found)
+    lengths = sorted((row.doc_id, row.source_id, row.n_words) for row in found)
+    assert lengths == [(n, 0, 60 + 2 * n) for n in range(1, 20)]
+
+
 def test_odd_rows_and_removal(spark):
     shared, long = prose(60, "shared"), prose(100_000, "long")
     untouched = [(None, shared), (1, None), (2, ""), (3, f"{shared} {shared}"), (4, long)]
