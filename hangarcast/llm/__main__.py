@@ -17,6 +17,7 @@ QUERIES = {
         queries.quality_scores,
         queries.near_duplicate_groups,
         queries.repeated_passages,
+        queries.repeated_passage_classes,
         queries.benchmark_copies,
         queries.personal_data_report,
         queries.sampled_token_ids,

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangarcast.llm.arrays import run_starts
 from hangarcast.llm.tasks import Columns, as_arrays, map_batches, settle
 from hangarcast.operators.hot_keys import splittable_join
 from hangarcast.runtime import release
@@ -49,6 +50,21 @@ def stars(one: np.ndarray, other: np.ndarray) -> Columns:
     return {"node": nodes[below], "parent": nodes[root[below]]}
 
 
+def spanning_links(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Mark the fewest of the given links that connect what all of them do."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    links, marked = np.arange(len(one)), np.zeros(len(one), bool)
+    while len(links := links[root[ends[0, links]] != root[ends[1, links]]]):
+        low, high = np.sort(root[ends[:, links]], axis=0)
+        order = np.lexsort((low, high))
+        lowest = order[run_starts(high[order])]
+        root[high[lowest]], marked[links[lowest]] = low[lowest], True
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return marked
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     while some := list(islice(batches, BATCHES_AT_ONCE)):
         links = as_arrays(some)

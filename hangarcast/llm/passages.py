@@ -13,7 +13,7 @@ nothing to chance:
 3. A passage and its source have a rarest shingle in common, and both consist mostly of shingles
    that are at least as frequent. So at each level of frequency, the *segments* that are dense in
    such shingles meet all others with which they share a club of that level. A stock phrase is too
-   short to be a segment, and brings no documents together.
+   short to be a segment, and segments stay apart if they share too little for any passage.
 4. Segments that meet are verified by their exact Jaccard similarity.
 
 In the tables here, a window stands for the subsequences of the least length that begin from byte
@@ -23,7 +23,7 @@ In the tables here, a window stands for the subsequences of the least length tha
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,11 +31,14 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hangarcast.llm.arrays import combine, gram_hashes, mix, offsets_of, run_starts, spread
 from hangarcast.llm.characters import NON_SPACE, Words
+from hangarcast.llm.components import connected_components, spanning_links
 from hangarcast.llm.tasks import SLICE_BYTES, Columns, map_groups, map_slices, settle, whole_text
 from hangarcast.operators.hot_keys import splittable_join
 from hangarcast.runtime import release
@@ -44,26 +47,35 @@ from hangarcast.runtime import release
 MAX_HASHES = 64
 # Many versions of one text are dealt into blocks of about this size, which tasks compare in twos.
 BLOCK_BYTES = 250_000
+# Windows and shingles are grouped by a hash of their key into buckets of about this many.
+BUCKET_ROWS = 400_000
 PAIR = ["doc_id", "source_id"]
 SPANS = ["start", "end", "source_start", "source_end"]
 
 _WINDOW = ["signature", "doc_id", "start", "stop", "end"]
-_OCCURRENCE = ["signature", "region", "at", "before", "after"]
+_TALLY = ["signature", "holders", "club", "before", "after"]
 _MARK = ["holders", "club", "joins", "forks"]
 _PASSAGE = [*PAIR, *SPANS, "n_words", "similarity"]
+_LISTED = ["start", "end", "source_id", "source_start", "source_end", "n_words", "similarity"]
 _TYPES = {
-    **dict.fromkeys(["signature", *PAIR, "region", "before", "after"], "long"),
+    **dict.fromkeys(["signature", *PAIR, "club", "before", "after"], "long"),
+    **dict.fromkeys(["surplus", "joins", "forks"], "boolean"),
     "similarity": "double",
     "windows": "array<struct<signature: long, start: int, stop: int, end: int, size: int>>",
     "segments": (
         "array<struct<start: int, end: int, passage: string, content: long, home: long, "
-        "clubs: array<long>>>"
+        "clubs: array<long>, shares: array<double>>>"
     ),
 }
+_DTYPES = {"long": np.int64, "int": np.int32, "boolean": np.bool_}
 # Pairs with up to this many runs of shared shingles are verified many at a time.
 _FEW_RUNS = 256
 # An odd number and so a reversible scrambler of 32-bit positions.
 _SCRAMBLER = 0x9E3779B1
+# A usual word with its space. It only serves to size the buckets.
+_WORD_BYTES = 5
+# Bounds that are sums of fractions are given this much room.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -105,16 +117,33 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     Repeats within one document do not count. Null ids and null, empty or short texts have no
     passages. An id counts once, with the first of its texts by value. Other columns are ignored.
     """
-    all_regions = _regions(_one_text_per_id(docs), rule)
-    copied_regions, regions = _set_copies_aside(all_regions, ["passage"], rule)
-    release(all_regions)
-    parts = _shared_parts(regions, rule)
-    windows, segments = (parts.select("doc_id", F.inline(name)) for name in ("windows", "segments"))
-    copied_segments, segments = _set_copies_aside(segments, ["content", "home"], rule)
-    verify = partial(_verify_in_slices, rule)
-    near = map_groups(_tiles(segments), ["tile"], ["doc_id"], verify, _schema(_PASSAGE))
-    exact = _exact_repeats(windows, rule).union(copied_regions).union(copied_segments)
-    return _unless_enclosed(near.union(exact))
+    return _unless_enclosed(_links(_one_text_per_id(docs), rule, _verify), PAIR).select(*_PASSAGE)
+
+
+def passage_classes(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """What ``find_repeated_passages`` finds, in one row per ``doc_id`` for any number of versions.
+
+    ``class_id`` is the smallest id that repeated passages lead to, the document's own included.
+    ``passages`` lists in order those that lie within no other of the document, each with its
+    earliest source, and ``repeated_bytes`` is how much of the text they cover. The same pairs are
+    verified, but a task passes on only the links that add to a class or to what is covered.
+    Null ids give no row.
+    """
+    texts = _one_text_per_id(docs)
+    links = settle(_links(texts, rule, _verify_for_classes))
+    classes = connected_components(links.select(*PAIR).toDF("node", "parent"))
+    widest = _unless_enclosed(links, ["doc_id"]).groupBy("doc_id")
+    covered = widest.agg(
+        F.sum(F.col("end") - F.greatest("start", "reached")).alias("repeated_bytes"),
+        F.sort_array(F.collect_list(F.struct(*_LISTED))).alias("passages"),
+    )
+    rows = texts.select("doc_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    return rows.join(covered, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("repeated_bytes", F.lit(0)).alias("repeated_bytes"),
+        F.coalesce("passages", F.array()).alias("passages"),
+    )
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -172,12 +201,28 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
     return texts.withColumn("text", whole_text("text"))
 
 
+def _links(texts: DataFrame, rule: PassageRule, verify: Callable[..., Columns]) -> DataFrame:
+    """The exact repeats, and the near ones that ``verify`` gives for the tiles."""
+    all_regions = _regions(texts, rule)
+    copied_regions, regions = _set_copies_aside(all_regions, ["passage"], rule)
+    release(all_regions)
+    parts = _shared_parts(regions, rule)
+    windows, segments = (parts.select("doc_id", F.inline(name)) for name in ("windows", "segments"))
+    copied_segments, segments = _set_copies_aside(segments, ["content", "home"], rule)
+    in_slices = partial(_in_slices_of_tiles, partial(verify, rule))
+    near = map_groups(_tiles(segments), ["tile"], ["doc_id"], in_slices, _schema(_PASSAGE))
+    return near.union(_exact_repeats(windows, rule)).union(copied_regions).union(copied_segments)
+
+
 def _regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The stretches of the documents that are worth comparing, with their text as ``passage``."""
-    windows = map_slices(texts, "text", partial(_windows, rule), _schema([*_WINDOW, "salt"]))
-    shared, join = _unless_alone(windows), partial(_join_intervals, rule)
-    numbered = shared.withColumn("signature", F.pmod("signature", F.lit(MAX_HASHES)))
-    spans = map_groups(numbered, ["doc_id"], ["start"], join, _schema(["doc_id", "start", "end"]))
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _WORD_BYTES
+    buckets = 2 * words * rule.hashes // (rule.min_shingles * BUCKET_ROWS) + 1
+    find, sift = partial(_windows, rule, buckets), partial(_unless_alone, buckets)
+    windows = map_slices(texts, "text", find, _bucket_schema([*_WINDOW, "surplus"]))
+    shared = settle(map_groups(windows, ["bucket"], [], sift, _bucket_schema(_WINDOW)))
+    join = partial(_join_intervals, rule)
+    spans = map_groups(shared, ["bucket"], [], join, _schema(["doc_id", "start", "end"]))
     start, end = F.col("start"), F.col("end")
     passage = F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
     regions = settle(spans.join(texts, "doc_id").withColumn("passage", passage).drop("text"))
@@ -185,21 +230,18 @@ def _regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return regions
 
 
-def _unless_alone(windows: DataFrame) -> DataFrame:
-    """Store the windows whose signature another has too. Most drop out here, after one shuffle."""
-    holders = F.count("*").over(Window.partitionBy("signature", "salt"))
-    shared = windows.withColumn("holders", holders).where("holders > 1 OR salt != 0")
-    return settle(shared.drop("holders", "salt"))
-
-
-def _unless_enclosed(passages: DataFrame) -> DataFrame:
-    """The passages that reach further than those before them with the same source document."""
-    by_place = Window.partitionBy(*PAIR).orderBy(
-        "start", F.desc("end"), F.desc("similarity"), "source_start", F.desc("source_end")
+def _unless_enclosed(passages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The passages that end beyond what those before them with the same key have ``reached``."""
+    by_place = Window.partitionBy(*key).orderBy(
+        "start",
+        F.desc("end"),
+        "source_id",
+        F.desc("similarity"),
+        "source_start",
+        F.desc("source_end"),
     )
     reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = F.coalesce(F.col("end") > reached, F.lit(True))
-    return passages.withColumn("is_new", is_new).where("is_new").drop("is_new")
+    return passages.withColumn("reached", F.coalesce(reached, F.lit(0))).where("end > reached")
 
 
 def _with_first_holder(copies: DataFrame, how: str = "inner") -> DataFrame:
@@ -237,26 +279,25 @@ def _shared_parts(regions: DataFrame, rule: PassageRule) -> DataFrame:
     """For each region, the ``windows`` that others may hold word for word, and its ``segments``.
 
     A shingle ``joins`` unless all its holders have the same word before it, and ``forks`` unless
-    they have the same word after it.
+    they have the same word after it. Shingles are first tallied within each ``parcel``, a slice's
+    worth of regions, so the holders of a very common one never meet in one task.
     """
-
-    def varies(side: str) -> Column:
-        return (F.min(side) != F.max(side)) | (F.min(side) == 0)
-
+    size = regions.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    parcel = F.pmod("region", F.lit(size // SLICE_BYTES + 1)).cast("int")
     regions = regions.withColumn("region", F.xxhash64("doc_id", "start"))
-    held = map_slices(regions, "passage", partial(_occurrences, rule), _schema(_OCCURRENCE))
-    facts = F.count("*"), F.bit_xor("region"), varies("before"), varies("after")
-    shingles = held.groupBy("signature").agg(*(f.alias(name) for f, name in zip(facts, _MARK)))
-    shared = settle(shingles.where("holders > 1"))
-    marks = (
-        held.join(shared, "signature")
-        .repartition("region")
-        .groupBy("region")
-        .agg(F.collect_list(F.struct("at", *_MARK)).alias("marks"))
+    parcels = regions.withColumn("parcel", parcel).groupBy("parcel")
+    buckets = size // (_WORD_BYTES * BUCKET_ROWS) + 1
+    held = parcels.applyInArrow(
+        lambda some: _occurrences(rule, buckets, some), _bucket_schema([*_TALLY, "parcel"])
     )
-    marked, schema = regions.join(marks, "region"), _schema(["doc_id", "windows", "segments"])
-    parts = settle(map_slices(marked, "passage", partial(_parts, rule), schema))
-    release(shared)
+    marks = settle(map_groups(held, ["bucket"], [], _marks, _bucket_schema(["signature", *_MARK])))
+    schema = _schema(["doc_id", "windows", "segments"])
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    parts = parcels.cogroup(marks.groupBy("bucket")).applyInArrow(
+        lambda some, marked: pa.table(_parts(rule, some, marked), schema=fields), schema
+    )
+    parts = settle(parts)
+    release(marks)
     return parts
 
 
@@ -288,33 +329,38 @@ def _chain(links: DataFrame, resumes_at: str) -> DataFrame:
 
 
 def _tiles(segments: DataFrame) -> DataFrame:
-    """Repeat the segments so that any two with a club in common lie together in one ``tile``.
+    """Repeat the segments so that any two with a passage in common lie together in one ``tile``.
 
     A tile is a pair of blocks, a segment's own ``block`` and an ``other``. Blocks are made of
     segments with the same largest club, their ``home``, so one trip serves many comparisons.
+    A tile can hold a passage only if some segment's ``shares`` of the other block's clubs reach 1.
     """
     segments = segments.withColumn("segment", F.xxhash64("doc_id", "start", "home"))
     blocks = F.ceil(F.sum(F.col("end") - F.col("start")) / BLOCK_BYTES).alias("blocks")
     members = splittable_join(segments, segments.groupBy("home").agg(blocks), ["home"]).select(
         "segment",
         F.xxhash64("home", F.pmod("segment", "blocks")).alias("block"),
-        F.explode("clubs").alias("club"),
+        F.inline(F.arrays_zip("clubs", "shares")).alias("club", "share"),
     )
     clubs = members.groupBy("club").agg(
         F.collect_set("block").alias("others"), F.count("*").alias("size")
     )
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
     trips = (
         splittable_join(members, clubs.where("size > 1"), ["club"])
         .repartition("segment")
-        .select("segment", "block", F.explode("others").alias("other"))
-        .distinct()
+        .select("segment", "block", "share", F.explode("others").alias("other"))
+        .groupBy("segment", "block", "other")
+        .agg(F.sum("share").alias("share"))
+        .withColumn("tile", tile)
+        .withColumn("best", F.max("share").over(Window.partitionBy("tile")))
+        .where(F.col("best") >= 1 - _ROUNDING)
     )
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    columns = "block", "other", "doc_id", "start", "passage", "clubs"
-    return trips.join(segments, "segment").select(tile, *columns)
+    columns = "tile", "block", "other", "doc_id", "start", "passage", "clubs"
+    return trips.join(segments, "segment").select(*columns)
 
 
-def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
+def _windows(rule: PassageRule, buckets: int, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"].to_pylist(), NON_SPACE)
     shingles = gram_hashes(words.hashes, rule.shingle_words)
     ranges = np.column_stack([words.first_word[:-1], words.first_word[1:] - rule.shingle_words + 1])
@@ -330,27 +376,50 @@ def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     signatures, first, last = np.hstack(parts)
     doc_ids = batch["doc_id"].to_numpy()[words.text_of[first]]
     (starts, ends), last_word = words.byte_spans(), last + rule.min_words - 1
-    return _salted(signatures, doc_ids, starts[first], starts[last + 1], ends[last_word])
-
-
-def _salted(*columns: np.ndarray) -> dict[str, np.ndarray]:
-    """Windows with a ``salt``. Two show that a signature is shared; further ones are spread out."""
-    windows = dict(zip(_WINDOW, columns))
-    signatures = pd.Series(windows["signature"])
-    surplus = signatures.groupby(signatures, sort=False).cumcount().to_numpy() >= 2
-    return windows | {"salt": _salt(windows) * surplus}
-
-
-def _salt(rows: dict[str, np.ndarray]) -> np.ndarray:
-    return (rows["doc_id"] + rows["start"]).astype(np.int32) | 1
-
-
-def _join_intervals(rule: PassageRule, windows: dict[str, np.ndarray]) -> Columns:
+    places = starts[first], starts[last + 1], ends[last_word]
+    # Two windows show that a signature is shared; further ones are spread out.
+    surplus = ~_is_new(signatures)
+    surplus[surplus] = ~_is_new(signatures[surplus])
+    windows = dict(zip(_WINDOW, (signatures, doc_ids, *places)), surplus=surplus)
+    return _to_buckets(windows, combine(signatures, (doc_ids + first) * surplus) % buckets)
+
+
+def _unless_alone(buckets: int, rows: dict[str, np.ndarray]) -> Columns:
+    """The windows whose signature another has too, by document. Most drop out here."""
+    windows = _from_buckets(rows)
+    shared = windows["surplus"] | pd.Index(windows["signature"]).duplicated(keep=False)
+    windows = {name: windows[name][shared] for name in _WINDOW}
+    windows["signature"] %= MAX_HASHES
+    return _to_buckets(windows, combine(windows["doc_id"]) % buckets)
+
+
+def _to_buckets(rows: dict[str, np.ndarray], bucket_of: np.ndarray) -> Columns:
+    """One row for each ``bucket``, with each column as bytes: far cheaper to shuffle than many."""
+    order = np.argsort(bucket_of := bucket_of.astype(np.int32))
+    firsts = np.flatnonzero(run_starts(bucket_of[order]))
+    cuts = np.append(firsts, len(order)).astype(np.int32)
+    buckets = {"bucket": bucket_of[order[firsts]]}
+    for name, values in rows.items():
+        values = values.astype(_dtype(name), copy=False)[order]
+        buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
+        buckets[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return buckets
+
+
+def _from_buckets(buckets: Columns) -> dict[str, np.ndarray]:
+    names = (name for name in buckets if name != "bucket")
+    return {name: np.frombuffer(b"".join(buckets[name]), _dtype(name)) for name in names}
+
+
+def _join_intervals(rule: PassageRule, buckets: dict[str, np.ndarray]) -> Columns:
     """Unite into regions the windows that overlap with those of enough other hash functions.
 
     One hash function's windows do not overlap, so wherever a window starts, only the latest of
     each function can cover it.
     """
+    windows = _from_buckets(buckets)
+    order = np.argsort(pd.factorize(windows["doc_id"])[0] << 32 | windows["start"])
+    windows = {name: values[order] for name, values in windows.items()}
     doc_ids, starts, rows = windows["doc_id"], windows["start"], np.arange(len(windows["start"]))
     probes = rows[np.roll(run_starts(doc_ids, starts), -1)]
     of_function = windows["signature"] % MAX_HASHES == np.arange(rule.hashes)[:, None]
@@ -371,6 +440,7 @@ class _Shingles:
     """The shingles of several texts, end to end. Each text's begin at its entry in ``offsets``.
 
     ``word`` is a shingle's first word, and ``kind`` is the same for equal shingles of one text.
+    No passage of a text has fewer different shingles than the text's ``least_variety``.
     """
 
     def __init__(self, texts: Sequence[str], rule: PassageRule):
@@ -384,6 +454,8 @@ class _Shingles:
         self.is_last = _is_new(self.kind[::-1])[::-1]
         self.repeats = ~(self.is_new & self.is_last)
         self.repeats_before = offsets_of(self.repeats)
+        seen_before = np.bincount(self.text_of[~self.is_new], minlength=len(texts))
+        self.least_variety = (rule.min_shingles - seen_before).clip(1)
 
     def byte_spans(self, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each shingle starts and ends, given the byte at which each text starts."""
@@ -409,28 +481,48 @@ class _Shingles:
         return combine(hashes, np.arange(len(hashes))).view(np.int64).sum()
 
 
-def _occurrences(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    """Each region's distinct shingles and the words around them: 0 at an end, or if it repeats."""
-    shingles = _Shingles(batch["passage"].to_pylist(), rule)
+def _occurrences(rule: PassageRule, buckets: int, regions: pa.Table) -> pa.Table:
+    """A parcel's shingles, tallied with the words around them: 0 at an end, or if it repeats."""
+    shingles = _Shingles(regions["passage"].to_pylist(), rule)
     words, opens = np.pad(shingles.words.hashes, 1).view(np.int64), run_starts(shingles.text_of)
     columns = (
         shingles.hashes.view(np.int64),
-        batch["region"].to_numpy()[shingles.text_of],
-        np.arange(len(opens)) - shingles.offsets[shingles.text_of],
+        np.ones(len(opens), np.int32),
+        regions["region"].to_numpy()[shingles.text_of],
         words[shingles.word] * ~(shingles.repeats | opens),
         words[shingles.word + rule.shingle_words + 1] * ~(shingles.repeats | np.roll(opens, -1)),
     )
-    return {name: values[shingles.is_new] for name, values in zip(_OCCURRENCE, columns)}
+    tally, _ = _tally({name: values[shingles.is_new] for name, values in zip(_TALLY, columns)})
+    tally["parcel"] = np.full(len(tally["signature"]), regions["parcel"][0].as_py())
+    return pa.table(_to_buckets(tally, tally["signature"] % buckets))
 
 
-def _parts(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    shingles, marks = _Shingles(batch["passage"].to_pylist(), rule), batch["marks"].flatten()
-    origins = np.repeat(shingles.offsets[:-1], batch["marks"].value_lengths().to_numpy())
-    mark_of = np.full(len(shingles.kind), -1)
-    mark_of[shingles.kind[origins + marks.field("at").to_numpy()]] = np.arange(len(marks))
-    holders, clubs, joins, forks = (
-        np.pad(np.array(marks.field(name)), (0, 1))[mark_of[shingles.kind]] for name in _MARK
-    )
+def _tally(held: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Add up the rows of each shingle, and say where each went. Words that differ become 0."""
+    place, signatures = pd.factorize(held["signature"])
+    holders, club, before, after = np.zeros((4, len(signatures)), np.int64)
+    holders[:] = np.bincount(place, held["holders"])
+    np.bitwise_xor.at(club, place, held["club"])
+    for word, words in (before, held["before"]), (after, held["after"]):
+        word[place] = words
+        word[place[word[place] != words]] = 0
+    return dict(zip(_TALLY, (signatures, holders, club, before, after))), place
+
+
+def _marks(buckets: dict[str, np.ndarray]) -> Columns:
+    """The shingles that several regions hold, for each parcel that has them."""
+    tally, place = _tally(held := _from_buckets(buckets))
+    tally |= {"joins": tally["before"] == 0, "forks": tally["after"] == 0}
+    shared = tally["holders"][place] > 1
+    place, parcels = place[shared], held["parcel"][shared]
+    return _to_buckets({name: tally[name][place] for name in ("signature", *_MARK)}, parcels)
+
+
+def _parts(rule: PassageRule, batch: pa.Table, buckets: pa.Table) -> Columns:
+    shingles = _Shingles(batch["passage"].to_pylist(), rule)
+    marks = _from_buckets(buckets.to_pydict())
+    mark_of = pd.Index(marks["signature"]).get_indexer(shingles.hashes.view(np.int64))
+    holders, clubs, joins, forks = (np.pad(marks[name], (0, 1))[mark_of] for name in _MARK)
     starts, ends = shingles.byte_spans(batch["start"].to_numpy())
 
     first, last = _uniform_windows(shingles, holders > 0, joins | np.roll(forks, 1), rule)
@@ -445,9 +537,12 @@ def _parts(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     # From one level to the next, shingles have four times as many holders.
     levels, segments = np.frexp(holders)[1] // 2, [[] for _ in range(len(batch))]
     for level in np.flatnonzero(np.bincount(levels[levels > 0])):
+        shares = _shares(shingles, levels > level, rule)
         for low, high in _dense_stretches(shingles, levels >= level, rule):
             if len(rarest := low + np.flatnonzero(levels[low : high + 1] == level)):
-                keys = clubs[rarest[holders[rarest].argmax()]], pd.unique(clubs[rarest])
+                own, club_of = np.unique(clubs[rarest], return_inverse=True)
+                home = clubs[rarest[holders[rarest].argmax()]]
+                keys = home, own, np.bincount(club_of, shares[rarest])
                 text = shingles.text(low, high), shingles.content(low, high, rule.min_shingles)
                 segments[shingles.text_of[low]].append((starts[low], ends[high], *text, *keys))
     return {"doc_id": batch["doc_id"], "windows": windows, "segments": segments}
@@ -475,28 +570,58 @@ def _dense_stretches(
     A stretch has at most the shared shingles that were met by its end and not used up before its
     start, and at least the unshared ones that are first met in it.
     """
-    here, rounding = np.flatnonzero(shared), 1e-4
+    here = np.flatnonzero(shared)
     met, used_up = np.cumsum(shingles.is_new[here]), offsets_of(shingles.is_last[here])[:-1]
     # The end of a text costs more than any stretch can gain.
     cost = np.cumsum(shingles.is_new & ~shared)[here] * rule.similarity
     cost, gain = cost + shingles.text_of[here] * (len(shared) + 1), 1 - rule.similarity
     best_ahead = np.maximum.accumulate((met * gain - cost)[::-1])
-    furthest = here[::-1][np.searchsorted(best_ahead, used_up * gain - cost - rounding)]
-    wide = furthest - here + 1 >= rule.similarity * rule.min_shingles - rounding
+    furthest = here[::-1][np.searchsorted(best_ahead, used_up * gain - cost - _ROUNDING)]
+    wide = furthest - here + 1 >= rule.similarity * rule.min_shingles - _ROUNDING
     firsts, reached = here[wide], np.maximum.accumulate(furthest[wide])
     opens = firsts > np.append(-1, reached)[:-1]
     return zip(firsts[opens].tolist(), reached[np.roll(opens, -1)].tolist())
 
 
-def _verify_in_slices(rule: PassageRule, rows: dict[str, np.ndarray]) -> Columns:
+def _shares(shingles: _Shingles, commoner: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Weights for the shingles such that the rarest that a passage shares add up to at least 1.
+
+    Even if its source has all the ``commoner`` shingles of a stretch, the stretch needs a number
+    of others. A shingle weighs the inverse of the least need of any stretch around it.
+    """
+    width = rule.min_shingles
+    steps = np.where(commoner, rule.similarity - 1, rule.similarity * shingles.is_new)
+    # No stretch gains by passing the end of a text.
+    after = np.cumsum(steps) + shingles.text_of * 2 * len(steps)
+    least_ahead = np.minimum.accumulate(after[::-1])[::-1][width - 1 :]
+    needs = least_ahead - np.maximum.accumulate(after - steps)[: len(least_ahead)]
+    needs, spanned = np.pad(needs, width - 1, constant_values=np.inf), 1
+    while spanned < width:
+        shift = min(spanned, width - spanned)
+        needs, spanned = np.minimum(needs[:-shift], needs[shift:]), spanned + shift
+    return 1 / needs.clip(1)
+
+
+def _in_slices_of_tiles(verify: Callable[..., Columns], rows: dict[str, np.ndarray]) -> Columns:
     tiles = np.flatnonzero(run_starts(rows["tile"]))
     before = offsets_of([len(passage) for passage in rows["passage"]])
     cuts = pairwise([*tiles[run_starts(before[tiles] // SLICE_BYTES)], len(rows["tile"])])
-    found = [_verify(rule, {name: rows[name][low:high] for name in rows}) for low, high in cuts]
-    return dict(zip(_PASSAGE, map(np.concatenate, zip(*found))))
+    found = [verify({name: rows[name][low:high] for name in rows}) for low, high in cuts]
+    return {name: np.concatenate([part[name] for part in found]) for name in _PASSAGE}
+
 
+def _verify_for_classes(rule: PassageRule, rows: dict[str, np.ndarray]) -> Columns:
+    """Each document's widest passages in some tiles, and enough others to keep it connected."""
+    found = _verify(rule, rows)
+    doc_ids, source_ids, starts, ends, lows, highs, _, similarity = map(found.get, _PASSAGE)
+    order = np.lexsort((-highs, lows, -similarity, source_ids, -ends, starts, doc_ids))
+    reach = (np.cumsum(run_starts(doc_ids[order])) << 32) + ends[order]
+    kept = spanning_links(doc_ids, source_ids)
+    kept[order[run_starts(np.maximum.accumulate(reach))]] = True
+    return {name: values[kept] for name, values in found.items()}
 
-def _verify(rule: PassageRule, rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+
+def _verify(rule: PassageRule, rows: dict[str, np.ndarray]) -> Columns:
     """The columns of the passages in some tiles, but for those that a source has word for word."""
     shingles = _Shingles(rows["passage"], rule)
     offsets, codes = shingles.offsets, pd.factorize(shingles.hashes)[0]
@@ -519,7 +644,8 @@ def _verify(rule: PassageRule, rows: dict[str, np.ndarray]) -> tuple[np.ndarray,
     first, last, low, high = table[:4].astype(np.int64)
     doc_ids, (starts, ends) = rows["doc_id"][shingles.text_of], shingles.byte_spans(rows["start"])
     places = starts[first], ends[last], starts[low], ends[high]
-    return doc_ids[first], doc_ids[low], *places, last - first + rule.shingle_words, table[4].copy()
+    n_words = last - first + rule.shingle_words
+    return dict(zip(_PASSAGE, (doc_ids[first], doc_ids[low], *places, n_words, table[4].copy())))
 
 
 def _partners(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
@@ -546,7 +672,8 @@ def _stretches_in_line(
     """The inexact ``_similar_stretches`` of many texts, given where one source has their shingles.
 
     Where no shingle repeats and the shared ones keep their order, the similarity follows from
-    lengths alone. The other texts, and those with many runs, are returned undone.
+    lengths alone. The other texts, and those with many runs, are returned undone, unless they
+    share too few shingles for even their least varied stretch.
     """
     opens = run_starts(shingles.text_of[here], here - np.arange(len(here)), there - here)
     before = np.append(np.flatnonzero(opens), len(here))
@@ -559,6 +686,9 @@ def _stretches_in_line(
     for starts, ends in (firsts, lasts), (lows, highs):
         out_of_line |= repeats[ends[final] + 1] > repeats[starts]
     tangled = np.unique(texts[out_of_line | (ahead > _FEW_RUNS)])
+    opening = np.searchsorted(texts, tangled)
+    shared = before[final[opening] + 1] - before[opening]
+    undone = tangled[shared / shingles.least_variety[tangled] >= rule.similarity]
 
     run, end = spread(runs, ahead * ~np.isin(texts, tangled))
     common, length = before[end + 1] - before[run], lasts[end] - firsts[run] + 1
@@ -568,7 +698,7 @@ def _stretches_in_line(
     widest = longest[run_starts(np.maximum.accumulate(end[longest])) & (similarity[longest] < 1)]
     run, end = run[widest], end[widest]
     columns = firsts[run], lasts[end], lows[run], highs[end], similarity[widest]
-    return np.column_stack(columns), tangled
+    return np.column_stack(columns), undone
 
 
 def _similar_stretches(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
@@ -600,17 +730,20 @@ def _widest_stretches(
 
     A stretch is held against the part of the source that has all its shared shingles, and against
     the part between its two ends, which leaves out a phrase that was moved in from afar. It is
-    spared the comparison only where an upper bound of its similarity is too low.
+    spared the comparison only where an upper bound of its similarity is too low, or where a wider
+    stretch has the same sets of shingles on both sides.
     """
     shared, here = there >= 0, np.flatnonzero(there >= 0)
     opens = run_starts(here - np.arange(len(here)), there[here] - here)
     firsts, lasts = here[opens], here[np.roll(opens, -1)]
     lows, highs = there[firsts], there[lasts]
-    shared_before, own_only = offsets_of(shared), offsets_of(_is_new(own) & ~shared)
-    other_only = offsets_of(_is_new(other) & (_find(other, own)[0] < 0))
-    reached = -1
-    for run, first in enumerate(firsts):
-        last, least = lasts[run:], max(reached + 1, first + rule.min_shingles - 1)
+    own_previous, other_previous = _previous(own), _previous(other)
+    shared_before, own_only = offsets_of(shared), offsets_of((own_previous < 0) & ~shared)
+    other_only = offsets_of((other_previous < 0) & (_find(other, own)[0] < 0))
+    reached, differs = -1, run_starts(lows, highs) | _leaves_behind(own_previous, firsts, rule)
+    for run in np.flatnonzero(differs):
+        first, last = firsts[run], lasts[run:]
+        least = max(reached + 1, first + rule.min_shingles - 1)
         if last[-1] < least:
             break
         low = np.array([np.minimum.accumulate(lows[run:]), np.full(len(last), lows[run])])
@@ -624,24 +757,37 @@ def _widest_stretches(
         end, side = np.nonzero(possible.T)
         last, low, high, apart = last[end], low[side, end], high[side, end], apart[side, end]
         stretch = slice(first, last[-1] + 1)
-        new = _is_new(own[stretch])
+        new = own_previous[stretch] < first
         one, common = (np.cumsum(marks)[last - first] for marks in (new, new & shared[stretch]))
-        two = np.cumsum(_is_new(other[lows[run] : high.max() + 1]))[high - lows[run]]
+        two = np.cumsum(other_previous[lows[run] : high.max() + 1] < lows[run])[high - lows[run]]
         common = np.minimum(common, two + lows[run] - low)
         bound = common / np.maximum(common + apart, one + two - common)
-        for at in np.flatnonzero(bound >= rule.similarity)[::-1]:
+        hopeful = bound >= rule.similarity
+        while hopeful.any():
+            at = np.flatnonzero(hopeful)[-1]
             place = first, last[at], low[at], high[at]
             if (similarity := _jaccard(own, other, *place)) >= rule.similarity:
                 yield *place, similarity
                 reached = last[at]
                 break
+            # Stretches that start alike have the same shingles if they have equally many.
+            hopeful &= (one != one[at]) | (two != two[at]) | (low != low[at])
+
+
+def _leaves_behind(previous: np.ndarray, firsts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Mark the starts whose shortest passage lacks a shingle met since the start before."""
+    again = np.full(len(previous), len(previous) + rule.min_shingles)
+    again[previous[previous >= 0]] = np.flatnonzero(previous >= 0)
+    all_back = np.maximum.reduceat(again, firsts)[:-1]
+    return np.append(True, all_back >= firsts[1:] + rule.min_shingles)
 
 
 def _jaccard(
     own: np.ndarray, other: np.ndarray, first: int, last: int, low: int, high: int
 ) -> float:
     sides = own[first : last + 1], other[low : high + 1]
-    one, two, either = (len(pd.unique(side)) for side in (*sides, np.concatenate(sides)))
+    in_order = map(np.sort, (*sides, np.concatenate(sides)))
+    one, two, either = (np.count_nonzero(side[1:] != side[:-1]) + 1 for side in in_order)
     return (one + two - either) / either
 
 
@@ -650,12 +796,32 @@ def _is_new(values: np.ndarray) -> np.ndarray:
     return ~pd.Index(values).duplicated()
 
 
+def _previous(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    previous, in_order = np.full(len(values), -1), np.sort(values)
+    if len(recurs := np.flatnonzero(in_order[1:] == in_order[:-1])):
+        order = np.argsort(values, kind="stable")
+        previous[order[recurs + 1]] = order[recurs]
+    return previous
+
+
 def _find(wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value first occurs, or -1, and whether it occurs exactly once."""
-    order = np.argsort(values, kind="stable")
-    low, high = (np.searchsorted(values[order], wanted, side) for side in ("left", "right"))
-    return np.where(high > low, np.append(order, -1)[low], -1), high - low == 1
+    order = np.argsort(values)
+    opens = np.flatnonzero(run_starts(values[order]))
+    first, last = np.minimum.reduceat(order, opens), np.maximum.reduceat(order, opens)
+    at = np.searchsorted(values[first[:-1]], wanted)
+    found = values[first[at]] == wanted
+    return np.where(found, first[at], -1), found & (first == last)[at]
 
 
 def _schema(names: Sequence[str]) -> str:
     return ", ".join(f"{name} {_TYPES.get(name, 'int')}" for name in names)
+
+
+def _bucket_schema(names: Sequence[str]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _dtype(name: str) -> type:
+    return _DTYPES[_TYPES.get(name, "int")]

@@ -119,6 +119,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("source_id", "source_doc_id")
 
 
+def repeated_passage_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repeated passages, and the smallest ``doc_id`` that repeats lead to."""
+    return passages.passage_classes(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, by the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

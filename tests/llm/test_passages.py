@@ -223,6 +223,89 @@ def test_a_phrase_said_over_and_over_is_one_copy_at_any_length(spark):
     assert lengths == [(n, 0, 60 + 2 * n) for n in range(1, 20)]
 
 
+def test_a_long_loop_takes_no_more_comparisons_than_a_short_one(monkeypatch):
+    compared, jaccard = [], passages._jaccard
+    monkeypatch.setattr(passages, "_jaccard", lambda *given: compared.append(1) or jaccard(*given))
+    other, counts = [0, 1, 2, 3, 4] * 5 + [6, 7, 8, 9, 5, 6, 7, 8, 9] + [0, 1, 2, 3, 4] * 5, []
+    for turns in 30, 120:
+        compared.clear()
+        assert stretches([0, 1, 2, 3, 4, 5] * turns, other, PassageRule(similarity=0.9)) == []
+        counts.append(len(compared))
+    assert counts[1] <= counts[0] < 10
+
+
+def test_long_texts_that_share_only_a_phrase_are_not_brought_together(spark, monkeypatch):
+    rows, made, tiles = [], [], passages._tiles
+    monkeypatch.setattr(passages, "_tiles", lambda parts: made.append(tiles(parts)) or made[0])
+    for n in range(10):
+        text = [*words(100, (n, 1)), *words(6, ("phrase", n // 2)), *words(100, (n, 2))]
+        text += [*words(6, ("saying", (n + 1) // 2)), *words(100, (n, 3))]
+        rows += [(n, " ".join(text)), (100 + n, " ".join(changed_at(text, 150)))]
+        # Its opening is what a text shares most widely, which gives it a block of its own.
+        rows += [(copy + n, " ".join(text[: 60 + copy // 100])) for copy in (200, 300, 400)]
+    assert_whole_and_true(rows, find_repeated_passages(documents(spark, rows)).collect())
+    families = {(row.tile, row.doc_id % 100) for row in made[0].collect()}
+    assert len(families) == len(dict(families)) >= 10
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 5), min_size=6, max_size=25), min_size=1), st.randoms())
+def test_the_shares_of_a_passage_reach_one(texts, random):
+    rule = PassageRule(6, 2)
+    shingles = passages._Shingles([" ".join(map(str, text)) for text in texts], rule)
+    level_of = random.choices([0, 1, 2], [1, 5, 3], k=len(shingles.kind))
+    shares = passages._shares(shingles, np.array(level_of)[shingles.kind] == 2, rule)
+    for low, high in zip(shingles.offsets, shingles.offsets[1:]):
+        for first, end in combinations(range(low, high + 1), 2):
+            held = {shingles.kind[at]: shares[at] for at in range(first, end)}
+            rarest = [share for kind, share in held.items() if level_of[kind] == 1]
+            similarity = sum(level_of[kind] > 0 for kind in held) / len(held)
+            if rarest and end - first >= rule.min_shingles and similarity >= rule.similarity:
+                assert sum(rarest) >= 1 - 1e-9
+
+
+def plain_classes(doc_ids, found):
+    """Each document's class, covered bytes and widest passages, from the list of all links."""
+    members, own = {doc_id: {doc_id} for doc_id in doc_ids}, defaultdict(dict)
+    for doc_id, source_id, start, end, *rest in sorted(found, reverse=True):
+        own[doc_id][start, end] = (start, end, source_id, *rest)
+        united = members[doc_id] | members[source_id]
+        members.update(dict.fromkeys(united, united))
+    for doc_id in sorted(members):
+        spans = sorted(own[doc_id])
+        widest = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
+        covered = len({at for span in spans for at in range(*span)})
+        yield doc_id, min(members[doc_id]), covered, [own[doc_id][span] for span in widest]
+
+
+def test_classes_keep_every_link_and_passage_in_one_row_per_document(spark, monkeypatch):
+    random, versions = Random(0), [words(120, family) for family in range(3)]
+    for n in range(120):
+        version = list(random.choice(versions[:12]))
+        for at in random.sample(range(120), 3):
+            version[at] = f"new{n}"
+        versions.append(version)
+    random.shuffle(versions)
+    rows = [(n, " ".join(version)) for n, version in enumerate(versions)]
+    rows += [(200, rows[7][1]), (201, None), (201, None), (-1, ""), (None, rows[0][1])]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert len(found) > 5 * len(rows)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(passages, "BUCKET_ROWS", 100)
+    classes = sorted(passages.passage_classes(documents(spark, rows)).collect())
+    assert classes == list(plain_classes(dict(rows).keys() - {None}, found))
+
+
+def test_the_classes_of_the_corpus_follow_from_its_links(spark, corpus_dir, corpus):
+    found = queries.repeated_passages(spark, corpus_dir).collect()
+    classes = sorted(queries.repeated_passage_classes(spark, corpus_dir).collect())
+    assert classes == list(plain_classes([row.doc_id for row in corpus.collect()], found))
+
+
+def test_no_rows_have_no_classes(spark):
+    assert passages.passage_classes(documents(spark, [])).collect() == []
+
+
 def test_odd_rows_and_removal(spark):
     shared, long = prose(60, "shared"), prose(100_000, "long")
     untouched = [(None, shared), (1, None), (2, ""), (3, f"{shared} {shared}"), (4, long)]
