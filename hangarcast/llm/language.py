op3_language_id, pipeline: join rare words only where they matter

Symptom: Language identification shuffled about four times what it read: 405 MB written and 427 MB read for 0.10 GB of documents.
Evidence: Every text carried its rare words through the shuffle by digest (38 MB) and into a four-pass join (228 MB), and each pass shuffled the whole rare-word table again. Most of those words belong to texts whose lead is too wide for them to change any digit of the result.
Fix: Bound what a text's rare words can move, and drop its word list before the first shuffle when its score is exactly 1 even in the worst case. The other texts are joined as before, in as few passes as keep each within a quarter of all unknown words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 620 -> 665 s, shuffle 1.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.02 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 126 -> 106 MB; at 6 GB of input CPU 2818 -> 2575 s, shuffle 13.62 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 27.01 -> 19.11 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 344 -> 172 MB; with hot keys, at 0.6 GB of input CPU 396 -> 456 s, shuffle 0.84 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -3,7 +3,7 @@
 A word that some language knows scores its log frequency in each language. Any other word scores
 the mean over its known n-grams of the greatest length that has one. Spark counts words and
 n-grams over all labelled text; the frequent ones go to every executor, and the rarer words are
-joined to the texts that hold them.
+joined to the texts whose language or score they could change.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ UNSEEN_FACTOR = 10
 MAX_MODEL_CELLS = 50_000_000
 # Gains are whole multiples of this, so that their sum does not depend on the order of the rows.
 GAIN_UNIT = 2.0**-24
-# Texts meet the rare words in so many passes, each of which frees its shuffle's disk for the next.
+# Texts meet the rare words in up to so many passes; each frees its shuffle's disk for the next.
 JOIN_PASSES = 4
+# Odds this small vanish when they are added to 1 in a double, with room to spare for rounding.
+VANISHING_ODDS = 2.0**-56
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -46,8 +48,8 @@ _LETTER = regex.compile(r"\p{L}")
 class LanguageModel:
     """Log frequencies, with a row for each hashed word or n-gram and a column for each language.
 
-    ``rare_words`` has every other hashed ``word`` that was seen, and the ``gains`` of its own log
-    frequencies over those of its n-grams.
+    ``rare_words`` has every other hashed ``word`` that was seen, the ``gains`` of its own log
+    frequencies over those of its n-grams, and the ``gap`` between its highest and its lowest one.
     """
 
     languages: list[str]
@@ -57,11 +59,16 @@ class LanguageModel:
     rare_words: DataFrame | None = None
 
     def tally(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's totals by the frequent features, and the words that are not among them."""
+        """Each text's totals by the frequent features, and the words that are not among them.
+
+        ``gram_gaps`` adds up how far apart the n-grams of each such word put any two languages.
+        """
         strings = texts.to_pylist()
         words = Words(strings, LETTERS)
-        totals = _sum_by(words.text_of, self._word_scores(words), len(strings)).astype(float)
+        scores = self._word_scores(words)
+        totals = _sum_by(words.text_of, scores, len(strings)).astype(float)
         unknown = self.features.get_indexer(words.hashes + WORD) < 0
+        gaps = np.bincount(words.text_of[unknown], np.ptp(scores[unknown], axis=1), len(strings))
         columns = {
             "lettered": pa.array([bool(_LETTER.search(text)) for text in strings], pa.bool_()),
             "n_words": pa.array(np.diff(words.first_word), pa.int64()),
@@ -69,6 +76,7 @@ class LanguageModel:
             "unknown": _lists(
                 offsets_of(unknown)[words.first_word], words.hashes[unknown].view(np.int64)
             ),
+            "gram_gaps": pa.array(gaps, pa.float64()),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -191,20 +199,21 @@ def keep_identified(
 def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A table of ``digest``, ``lang_pred`` and ``score`` with one row for each distinct text."""
     tallies = docs.select(_digest(), _tally(docs.sparkSession, "text", model))
-    texts = scored = settle(tallies.select("digest", "tally.*").dropDuplicates(["digest"]))
+    tallies = tallies.select("digest", "tally.*").withColumn("n_unknown", F.size("unknown"))
+    tallies = tallies.withColumn("unknown", F.when(_is_contested(model), F.col("unknown")))
+    texts = scored = settle(tallies.drop("gram_gaps").dropDuplicates(["digest"]))
     parts = []
-    if model.rare_words is not None:
+    if model.rare_words is not None and (passes := _passes_needed(texts)):
         words = texts.select("digest", F.explode("unknown").alias("word"))
         sums = F.array(*(F.sum(F.col("gains")[at]) for at in range(len(model.languages))))
-        for number in range(JOIN_PASSES):
-            some = words.where(F.crc32("digest") % JOIN_PASSES == number)
+        for number in range(passes):
+            some = words.where(F.crc32("digest") % passes == number)
             known = splittable_join(some, model.rare_words, ["word"])
             parts.append(settle(known.groupBy("digest").agg(sums.alias("gains"))))
         totals = F.zip_with("totals", "gains", lambda total, gain: total + gain * GAIN_UNIT)
         scored = texts.join(reduce(DataFrame.union, parts), "digest", "left")
         scored = scored.withColumn("totals", F.coalesce(totals, "totals"))
-    # Words are far from independent, so their evidence counts by its square root.
-    best, weight = F.array_max("totals"), F.sqrt(F.greatest("n_words", F.lit(1)))
+    best, weight = F.array_max("totals"), _weight()
     odds = F.aggregate("totals", F.lit(0.0), lambda odds, t: odds + F.exp((t - best) / weight))
     name = F.element_at(F.lit(model.languages), F.array_position("totals", best).cast("int"))
     name = F.when(F.col("lettered"), name).otherwise(UNDETERMINED).alias("lang_pred")
@@ -214,20 +223,53 @@ def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return identified
 
 
+def _is_contested(model: LanguageModel) -> Column:
+    """Whether the rare words could change a tallied text's language or any digit of its score.
+
+    At worst a rare word takes back all the lead that its n-grams gave, and then favours another
+    language by the widest gap in ``rare_words``. If every unknown word did so and the odds of the
+    other languages still vanished, the leader scores exactly 1 with or without the gains.
+    """
+    if model.rare_words is None:
+        return F.lit(False)
+    widest = model.rare_words.where(F.col("word").isNotNull()).agg(F.max("gap")).first()[0] or 0.0
+    at_stake = F.col("gram_gaps") + F.col("n_unknown") * (widest + 2 * GAIN_UNIT)
+    safe_lead = math.log(len(model.languages) / VANISHING_ODDS) * _weight()
+    in_reach = F.array_max("totals") - at_stake - safe_lead
+    return F.size(F.filter("totals", lambda total: total >= in_reach)) > 1
+
+
+def _passes_needed(texts: DataFrame) -> int:
+    """The fewest passes in which none joins more than one in ``JOIN_PASSES`` unknown words."""
+    contested = F.when(F.col("unknown").isNotNull(), F.col("n_unknown"))
+    to_join, unknown = texts.agg(F.sum(contested), F.sum("n_unknown")).first()
+    return math.ceil(JOIN_PASSES * to_join / unknown) if to_join else 0
+
+
+def _weight() -> Column:
+    # Words are far from independent, so their evidence counts by its square root.
+    return F.sqrt(F.greatest("n_words", F.lit(1)))
+
+
 def _gains(shares: DataFrame, model: LanguageModel, floor: float) -> DataFrame:
     """What each word scores in each language beyond what the model's n-grams give it."""
     words = shares.select("lang", "share", _tally(shares.sparkSession, "gram", model))
     word = F.when(F.col("tally.n_words") == 1, F.get("tally.unknown", 0)).alias("word")
-    gains = []
+    gains, logs = [], []
     for at, name in enumerate(model.languages):
         share = F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("share"))), F.lit(floor))
         gains.append(((F.log(share) - F.min(F.col("tally.totals")[at])) / GAIN_UNIT).cast("long"))
-    return words.groupBy(word).agg(F.array(*gains).alias("gains"))
+        logs.append(F.log(share))
+    gap = F.array_max(F.array(*logs)) - F.array_min(F.array(*logs))
+    return words.groupBy(word).agg(F.array(*gains).alias("gains"), gap.alias("gap"))
 
 
 def _tally(spark: SparkSession, text: str, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(replace(model, rare_words=None))
-    result = "struct<lettered: boolean, n_words: long, totals: array<double>, unknown: array<long>>"
+    result = (
+        "struct<lettered: boolean, n_words: long, totals: array<double>, unknown: array<long>, "
+        "gram_gaps: double>"
+    )
     tally = array_column(spark, lambda texts: shared.value.tally(texts), result, whole_text(text))
     return tally.alias("tally")
 

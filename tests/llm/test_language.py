@@ -27,6 +27,13 @@ def model(spark):
     return language.fit_languages(table(spark, rows, "text string, lang string"))
 
 
+@pytest.fixture(scope="module")
+def lookalikes(spark):
+    # Made-up languages: each has one rare word that is spelled like the other's common one.
+    rows = [("abab " * 199 + "cdcdcd", "aa"), ("cdcd " * 199 + "ababab", "cc")]
+    return language.fit_languages(table(spark, rows, "text string, lang string"), min_share=0.01)
+
+
 def plain_identification(text):
     def features(word, order):
         return [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)]
@@ -93,6 +100,30 @@ def test_a_rare_word_counts_for_the_language_that_it_was_seen_in(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+@pytest.mark.parametrize(("contested_words", "passes"), [(0, 0), (10, 1), (1000, 4)])
+def test_only_contested_texts_meet_the_rare_words(
+    spark, lookalikes, written_plans, contested_words, passes
+):
+    rows = [(1, "abab " * 1000 + "ababab " * 100), (2, "cdcd " + "ababab " * contested_words)]
+    found = sorted(language.identify_languages(documents(spark, rows), lookalikes).collect())
+    assert [row.lang_pred for row in found] == ["aa", "cc"] and found[0].score == 1
+    assert sum("explode(unknown" in plan for plan in written_plans) == passes
+
+
+def test_sparing_clear_texts_the_join_changes_no_digit(spark, lookalikes, monkeypatch):
+    # The rare words wear the lead of the common ones down, and from 660 on they overturn it.
+    rows = [(rare, "abab " * 200 + "ababab " * rare) for rare in range(0, 1500, 5)]
+    rows += [(-1, None), (-1, ""), (-2, "12"), (-3, "abababab"), (None, rows[1][1]), *rows[::100]]
+    docs = documents(spark, rows)
+    found = language.identify_languages(docs, lookalikes).collect()
+    assert {(5, "aa", 1.0), (None, "aa", 1.0), (1495, "cc", 1.0), (-1, "und", 0.0)} <= set(found)
+    assert min(row.doc_id for row in found if row.lang_pred == "cc") == 660
+    assert len(found) == len(rows)
+    monkeypatch.setattr(language, "_is_contested", lambda model: F.lit(True))
+    assert Counter(found) == Counter(language.identify_languages(docs, lookalikes).collect())
+    assert not language.identify_languages(docs.limit(0), lookalikes).collect()
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, corpus, tmp_path):
     truth = dict(corpus.select("doc_id", "lang").collect())
     held_out = [doc_id for doc_id in truth if crc32(str(doc_id).encode()) % 5 == 0]
