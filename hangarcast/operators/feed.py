stream_sensor_alerts: work out each batch's flights once

Symptom: The alert stream went over each cached batch again and again: 14 stages scanned 282 MB for 61 MB of readings. The source files were read only once.
Evidence: Spark repeated the count of high values for each side of the union of stored and new values. The peaks were cached, rescanned and shuffled only to size the flights, and from the second batch on each of the two lookups scanned the batch twice.
Fix: Reduce the batch to rows per flight once and reuse them. One tally names the suspect flights and tells whether any is too long for a task, one join picks their readings, and both lookups share one list of flights. Long flights are still cut into ranges. suspect_readings now takes the flights that suspect_flights finds.
Effect: at 1 GB of input CPU 565 -> 532 s, shuffle 0.92 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.31 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1676 -> 1747 s, shuffle 5.39 -> 5.34 GB, spill 0.73 -> 0.60 GB, read 18.40 -> 12.72 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 760 -> 557 s, shuffle 1.26 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.16 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -96,18 +96,24 @@ def peak_values(readings: DataFrame) -> DataFrame:
     return usable.groupBy(*INSTANT).agg(F.max("value").alias("value"))
 
 
-def suspect_readings(readings: DataFrame, limit: float, min_readings: int) -> DataFrame:
-    """The readings of those few flights that have enough high values to hold an alert."""
-    highs = readings.where(F.col("value") > limit).groupBy("flight_id").count()
-    suspect = highs.where(F.col("count") >= min_readings)
-    return splittable_join(readings, suspect, ["flight_id"], "left_semi")
+def suspect_flights(readings: DataFrame, limit: float, min_readings: int) -> DataFrame:
+    """The few flights with enough high values to hold an alert, and their number of readings."""
+    highs = F.count_if(F.col("value") > limit).alias("highs")
+    flights = readings.groupBy("flight_id").agg(F.count("*").alias("readings"), highs)
+    return flights.where(F.col("highs") >= min_readings).drop("highs")
+
+
+def suspect_readings(readings: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The readings of the flights in ``suspects``, which has one row for each."""
+    # Spark would repeat a semi join for each part of a union of readings.
+    return splittable_join(readings, suspects.select("flight_id"), ["flight_id"])
 
 
 def sustained_highs(
     peaks: DataFrame,
     limit: float = ALERT_LIMIT,
     min_readings: int = ALERT_READINGS,
-    task_rows: int = TASK_ROWS,
+    task_rows: int | None = TASK_ROWS,
 ) -> DataFrame:
     """Each flight's unbroken runs of at least ``min_readings`` values above ``limit``.
 

@@ -38,14 +38,17 @@ def running_totals(
     group: Sequence[str],
     order: str,
     amounts: Sequence[str],
-    task_rows: int = TASK_ROWS,
+    task_rows: int | None = TASK_ROWS,
 ) -> DataFrame:
     """Add ``<amount>_so_far`` and ``<amount>_total`` for each non-null amount within a group.
 
     The first sums the group's rows in ``order`` up to and including the current one; tied rows
     come in any order. The group sizes are counted at once. Ordinary groups then go through a
-    window, and oversized ones are cut into ranges that are summed side by side.
+    window, and oversized ones are cut into ranges that are summed side by side. A caller that
+    knows all groups to be ordinary saves the count with ``task_rows=None``.
     """
+    if task_rows is None:
+        return _window_totals(rows, group, order, amounts)
     sizes = rows.groupBy(*group).count()
     with cached(sizes.where(F.col("count") > task_rows).drop("count")) as found:
         groups = found.count()

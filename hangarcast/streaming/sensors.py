@@ -6,6 +6,7 @@ Each takes a streaming DataFrame and the location of its table in ``sources.kept
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from hangarcast.jobs.incremental import add_tally, unmerged_files
 from hangarcast.jobs.output import QUARANTINE
 from hangarcast.operators import feed
 from hangarcast.operators.daily_means import is_usable_reading
+from hangarcast.operators.hot_keys import TASK_ROWS
 from hangarcast.operators.sensor_files import tally_files
 from hangarcast.runtime import cached, scratch_scope
 from hangarcast.sources import SensorFolder, kept
@@ -118,14 +120,25 @@ def raise_alerts(
     seen = kept.flight_values(readings.sparkSession, f"{location}/values")
 
     def apply(batch: DataFrame, load: str) -> None:
-        with cached(batch), cached(seen.lookup(batch, ["flight_id"])) as earlier:
+        with (
+            cached(batch),
+            cached(batch.select("flight_id").distinct()) as flights,
+            cached(seen.lookup(flights, ["flight_id"])) as earlier,
+        ):
             if not seen.has_load(load):
                 seen.append(batch, load)
             # On a replay the batch is among the earlier values too, which changes no peak.
-            suspect = feed.suspect_readings(earlier.unionByName(batch), limit, min_readings)
-            with cached(feed.peak_values(suspect)) as peaks:
-                after = feed.sustained_highs(peaks, limit, min_readings)
-                alerts.replace(alerts.lookup(batch, ["flight_id"]), after, load)
+            revise(alerts.lookup(flights, ["flight_id"]), earlier.unionByName(batch), load)
+
+    def revise(before: DataFrame, values: DataFrame, load: str) -> None:
+        with cached(feed.suspect_flights(values, limit, min_readings)) as suspects:
+            longest = suspects.agg(F.max("readings")).first()[0] or 0
+            task_rows = TASK_ROWS if longest > TASK_ROWS else None
+            peaks = feed.peak_values(feed.suspect_readings(values, suspects))
+            # The peaks are read more than once only if a flight is too long for one task.
+            with cached(peaks) if task_rows else nullcontext():
+                after = feed.sustained_highs(peaks, limit, min_readings, task_rows)
+                alerts.replace(before, after, load)
 
     usable = readings.where(is_usable_reading(*feed.INSTANT)).select(*feed.INSTANT, "value")
     return start(usable, alerts, apply, interval)

@@ -67,3 +67,20 @@ def test_a_late_reading_costs_no_more_in_a_tenfold_fleet(spark, tmp_path, config
 
     small, large = cost(200), cost(2000)
     assert 0 < large <= 2 * small and large < 2000 * READINGS_PER_AIRCRAFT / 10
+
+
+def test_alerts_go_over_a_batch_only_a_few_times(spark, tmp_path, configure):
+    # Spark counts a cached block as one record, so each block gets a single row.
+    configure({"spark.sql.inMemoryColumnarStorage.batchSize": "1"})
+    inbox, aircraft = f"{tmp_path}/inbox", 100
+    value = F.when(F.col("aircraft_id") == "0", 70.0).otherwise(F.col("value"))
+    # Storing, tallying and picking the suspects take a pass each. A later batch also fills its
+    # cache beforehand, lists its flights for both lookups, and reads the day's stored values.
+    for batch, passes in enumerate([3, 6]):
+        changes = {"flight_id": F.concat("flight_id", F.lit(f"-{batch}")), "value": value}
+        readings(spark, aircraft, 0).withColumns(changes).write.parquet(inbox, mode="append")
+        feed = FileTable(inbox).stream(spark, schemas.SENSOR_READINGS)
+        with records_read(spark, tmp_path / f"log-{batch}") as counts:
+            alerts = sensors.raise_alerts(feed, f"{tmp_path}/table").result()
+        assert [row.readings for row in alerts.collect()] == [READINGS_PER_AIRCRAFT] * (batch + 1)
+        assert 0 < sum(counts) < (passes + 0.5) * aircraft * READINGS_PER_AIRCRAFT

@@ -122,6 +122,30 @@ def test_alerts(roughly, odd_fleet):
     assert_matches_sql(alerts, odd_fleet, streams_sql.STREAM_SENSOR_ALERTS)
 
 
+@pytest.mark.parametrize("task_rows", [4, 100])
+def test_alerts_of_odd_rows_and_of_a_flight_that_outgrows_a_task(
+    odd_fleet, tmp_path, deliver, monkeypatch, written_plans, task_rows
+):
+    monkeypatch.setattr(sensors, "TASK_ROWS", task_rows)
+    schema = pq.read_schema(f"{odd_fleet}/{READINGS}.parquet")
+    at = [datetime(2016, 3, 1, hour) for hour in range(7)]
+
+    def alerts_after(*readings):
+        rows = [dict(zip(("flight_id", "ts", "value"), reading)) for reading in readings]
+        feed = deliver(READINGS, pa.Table.from_pylist(rows, schema))
+        return sensors.raise_alerts(feed, f"{tmp_path}/table").result()
+
+    highs = [(flight, ts, 61.0) for flight in ("f", "", None) for ts in at[:3]]
+    odd = [("f", None, 1.0), ("f", at[1], None), ("f", at[2], float("nan"))]
+    repeated = [("g", at[0], 99.0)] * 3
+    expected = [(flight, at[0], at[2], 3, 61.0) for flight in ("f", "")]
+    assert_same_rows(alerts_after(*highs, *odd, *repeated), expected)
+    assert_same_rows(alerts_after(), expected)
+    late = [("f", at[3], 60.0), *(("f", ts, 62.0) for ts in at[4:])]
+    assert_same_rows(alerts_after(*late), [*expected, ("f", at[4], at[6], 3, 62.0)])
+    assert any("rangepartitioning" in plan for plan in written_plans) == (task_rows < len(at))
+
+
 def test_labels(roughly, odd_fleet):
     labels = roughly(days.track_labels, UTILIZATION, MAINTENANCE).read()
     assert_matches_sql(labels, odd_fleet, streams_sql.STREAM_LABEL_DAYS)
