op3_language_id, pipeline: send the totals to the word counts

Symptom: Fitting the language model shuffled every word and n-gram count once more, only to divide it by its language's total.
Evidence: Spark saw how small the totals were only after it had shuffled the counts for the join, which took 22 MB at 0.10 GB and 57 MB at 0.51 GB.
Fix: Broadcast the totals from the start. They hold one row for each language and n-gram length, however large the corpus.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 620 -> 665 s, shuffle 1.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.02 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 126 -> 106 MB; at 6 GB of input CPU 2818 -> 2575 s, shuffle 13.62 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 27.01 -> 19.11 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 344 -> 172 MB; with hot keys, at 0.6 GB of input CPU 396 -> 456 s, shuffle 0.84 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -136,7 +136,8 @@ def fit_languages(
     An n-gram that is as rare in its language is left to the next shorter ones.
     """
     counts, kind = count_features(labelled, max_order), ["lang", "order"]
-    totals = counts.groupBy(*kind).agg(F.sum("count").alias("total"))
+    # One row for each language and order, however large the corpus.
+    totals = F.broadcast(counts.groupBy(*kind).agg(F.sum("count").alias("total")))
     shares = splittable_join(counts, totals, kind).withColumn("share", F.expr("count / total"))
     is_word, is_frequent = F.col("order") == WORD, F.col("share") >= min_share
     frequent = F.max(is_frequent).over(Window.partitionBy("order", "gram")).alias("frequent")

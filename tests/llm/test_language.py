@@ -87,6 +87,15 @@ def test_the_model_is_bounded_by_the_smallest_share(corpus):
     assert 0 < len(model.features) <= len(model.languages) * 3 * 100
 
 
+def test_the_counts_are_not_shuffled_to_meet_their_totals(spark, model, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fitted = language.fit_languages(table(spark, LABELLED, "text string, lang string"))
+    assert not any("SortMergeJoin" in plan for plan in written_plans)
+    assert fitted.languages == model.languages and set(fitted.features) == set(model.features)
+    in_model_order = fitted.features.get_indexer(model.features)
+    assert (fitted.log_shares[in_model_order] == model.log_shares).all()
+
+
 def test_a_rare_word_counts_for_the_language_that_it_was_seen_in(spark):
     # Made-up languages: each has one rare word that is spelled like the other's common one.
     rows = [("abab " * 199 + "cdcdcd", "aa"), ("cdcd " * 199 + "ababab", "cc")]
